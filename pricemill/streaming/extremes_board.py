@@ -1,8 +1,8 @@
 """A live board of every symbol's latest close and 52-week range."""
 
+import math
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from pricemill.session import materialize
 from pricemill.sources.warehouse import Warehouse
 from pricemill.streaming.feeds import Schedule
 
-_STATE = "close double, days array<int>, highs array<double>"
+# The latest bar's day and close, and the non-null highs of its range with their days, ascending.
+_STATE = "last_day int, close double, days array<int>, highs array<double>"
 
 
 def stream_latest_extremes(warehouse: Warehouse, bars: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -27,11 +28,10 @@ def stream_latest_extremes(warehouse: Warehouse, bars: DataFrame, schedule: Sche
         bars.select("symbol", F.unix_date("trade_date").alias("day"), "high", "close")
         .groupBy("symbol")
         .applyInPandasWithState(_advance, f"symbol string, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout)
-        .withColumn("highs", F.expr("transform(highs, high -> nanvl(high, NULL))"))
     )
     board = years.select(
         "symbol",
-        F.date_from_unix_date(F.array_max("days")).alias("trade_date"),
+        F.date_from_unix_date("last_day").alias("trade_date"),
         F.expr("nanvl(close, NULL) AS close"),
         *_with_first_date(F.array_max("highs"), "week_high_52"),
         *_with_first_date(F.array_min("highs"), "week_low_52"),
@@ -46,16 +46,17 @@ def _with_first_date(extreme: Column, name: str) -> tuple[Column, Column]:
 
 def _advance(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge one symbol's new bars into its last year, and emit that year if it has changed."""
-    close, known_days, highs = state.get if state.exists else (None, [], [])
-    days = np.array(known_days, dtype=np.int32)
+    last_day, close, days, highs = state.get if state.exists else (None, None, [], [])
+    high_on = dict(zip(days, highs))
+    known = (last_day, list(days))
     for bars in arrivals:
-        new_days = bars["day"].to_numpy()
-        if not len(days) or new_days.max() > days[-1]:
-            close = float(bars["close"].iat[new_days.argmax()])
-        days, first_seen = np.unique(np.concatenate([days, new_days]), return_index=True)
-        in_range = days >= days[-1] - YEAR_DAYS
-        days, highs = days[in_range], np.concatenate([highs, bars["high"].to_numpy()])[first_seen[in_range]]
-    if days.tolist() != list(known_days):
-        year = (close, days.tolist(), highs.tolist())
-        state.update(year)
-        yield pd.DataFrame([(*key, *year)], columns=["symbol", "close", "days", "highs"])
+        for day, high, day_close in zip(bars["day"].tolist(), bars["high"].tolist(), bars["close"].tolist()):
+            if last_day is None or day > last_day:
+                last_day, close = day, day_close
+            if not math.isnan(high):
+                high_on.setdefault(day, high)
+    days = sorted(day for day in high_on if day >= last_day - YEAR_DAYS)
+    if (last_day, days) != known:
+        year = {"last_day": last_day, "close": close, "days": days, "highs": [high_on[day] for day in days]}
+        state.update(tuple(year.values()))
+        yield pd.DataFrame([{"symbol": key[0], **year}])
