@@ -3,33 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricemill.functions.text import without
+from pricemill.functions.text import strip, without
 
 # Spark's cast also accepts 'inf', 'NaN', '1d' and hexadecimal, none of which is a price.
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def ungroup(text: Column | str) -> Column:
-    """Number text without the commas and spaces that group its digits."""
-    return without(without(text, ","), " ")
+def read_amounts(texts: Column) -> Column:
+    """An array of dirty number texts as doubles, with null for what is no finite number."""
+    return F.transform(F.transform(texts, _number_text).try_cast("array<double>"), finite)
 
 
-def read_double(text: Column) -> Column:
-    """Decimal or exponent notation as a double, infinite if it overflows. Other text is null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.cast("double"))
-
-
-def read_count(text: Column) -> Column:
-    """Number text as the nearest 64-bit integer, halves away from zero, or null if there is none.
-
-    Decimal arithmetic keeps all 19 digits. The double only screens out extreme exponents.
-    """
-    size = F.abs(read_double(text))
-    return (
-        F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.cast("long"))
-        .when(size < 0.25, 0)
-        .when(size < 1e19, text.try_cast("decimal(20,0)").try_cast("long"))
-    )
+def read_counts(texts: Column) -> Column:
+    """An array of dirty number texts as the nearest 64-bit integers, halves away from zero, or null."""
+    return F.transform(F.transform(texts, _number_text), _nearest_integer)
 
 
 def finite(number: Column) -> Column:
@@ -58,3 +45,15 @@ def exact_sum(count: str) -> Column:
 def clamp(number: Column, lowest: float, highest: float) -> Column:
     """``number`` held within two bounds. A null becomes the lower bound."""
     return F.least(F.greatest(number, F.lit(float(lowest))), F.lit(float(highest)))
+
+
+def _number_text(text: Column) -> Column:
+    """The number without padding, commas and spaces, or empty text. A clean value costs one match."""
+    ungrouped = without(without(strip(text), ","), " ")
+    return F.when(text.rlike(_DECIMAL_NUMBER), text).otherwise(F.regexp_extract(ungrouped, _DECIMAL_NUMBER, 0))
+
+
+def _nearest_integer(number: Column) -> Column:
+    """Decimal arithmetic keeps all 19 digits. The double only screens out extreme exponents."""
+    size = F.abs(number.try_cast("double"))
+    return F.when(size < 0.25, 0).when(size < 1e19, number.try_cast("decimal(20,0)").try_cast("long"))

@@ -25,7 +25,8 @@ def without(text: Column | str, unwanted: str) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null for empty text and for 'nan' in any case. 'NA' and 'NULL' can be real codes and stay."""
-    return F.when(text.rlike(r"\A(?!(?i:nan)?\z)"), text)
+    is_nan = (F.octet_length(text) == 3) & text.rlike("(?i)nan")
+    return F.when((text != "") & ~is_nan, text)
 
 
 def non_blank_lines(text: Column) -> Column:

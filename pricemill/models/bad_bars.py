@@ -21,6 +21,8 @@ TRADED_PRICES = ("open", "high", "low", "close", "last")
 
 # The daily log move that is assumed for a symbol without history, and the least that any is granted.
 DEFAULT_MOVE, LEAST_MOVE = 0.02, 0.005
+# Up to this many usual moves can happen in a day without anything being wrong.
+LARGE_MOVE = 8
 # Signals are binned in half octaves from a sixteenth of a daily move; a broken rule takes the last bin.
 LAST_BIN = 31
 
@@ -51,6 +53,7 @@ def _in_context(bars: DataFrame, log: DataFrame) -> DataFrame:
     history = symbol_history()
     own, before, after = F.col("level"), F.lag("level", 1).over(history), F.lead("level", 1).over(history)
     middle = F.greatest(F.least(before, after), F.least(F.greatest(before, after), own))
+    median_move = F.median("move").over(Window.partitionBy("symbol"))
     average_price = F.log(F.try_divide("tottrdval", "tottrdqty"))
     # Turnover and the previous close agree with unadjusted prices, so they are compared first.
     unadjusted = bars.select(
@@ -72,13 +75,14 @@ def _in_context(bars: DataFrame, log: DataFrame) -> DataFrame:
                 "move": F.abs(own - before),
             }
         )
-        .withColumn("usual_move", F.median("move").over(Window.partitionBy("symbol")))
+        .withColumn("usual_move", F.greatest(F.coalesce(median_move, F.lit(DEFAULT_MOVE)), F.lit(LEAST_MOVE)))
     )
 
 
 def _signals() -> dict[str, Column]:
     lowest, highest, agreed = F.array_min("logs"), F.array_max("logs"), F.col("agreed")
     impossible = (F.least(*PRICE_FIELDS) <= 0) | (F.least(*VOLUME_FIELDS) < 0)
+    beyond_a_days_move = F.abs(F.log("prevclose") - F.col("level")) - LARGE_MOVE * F.col("usual_move")
     broken_rule = F.lit(float("inf"))
     return {
         "IMPOSSIBLE_VALUE": F.when(impossible, broken_rule),
@@ -90,7 +94,7 @@ def _signals() -> dict[str, Column]:
             F.col("off_range")
         ),
         # A previous close is suspect only if it fits neither the bar before nor its own bar.
-        "PREVCLOSE_MISMATCH": F.least("off_previous", F.abs(F.log("prevclose") - F.col("level"))),
+        "PREVCLOSE_MISMATCH": F.least("off_previous", beyond_a_days_move),
         "MISSING_VALUE": F.when(F.array_size(F.array_compact(F.array(*NUMBER_FIELDS))) < len(NUMBER_FIELDS), broken_rule),
     }
 
@@ -100,8 +104,7 @@ def _outside_range(lowest: Column, highest: Column) -> Column:
 
 
 def _bin(signal: Column) -> Column:
-    usual_move = F.greatest(F.coalesce("usual_move", F.lit(DEFAULT_MOVE)), F.lit(LEAST_MOVE))
-    return clamp(2 * F.log2(signal / usual_move) + 9, 0, LAST_BIN).cast("int")
+    return clamp(2 * F.log2(signal / F.col("usual_move")) + 9, 0, LAST_BIN).cast("int")
 
 
 def _learn_surprises(binned: DataFrame, signal_count: int) -> Column:

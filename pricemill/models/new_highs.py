@@ -34,7 +34,7 @@ def predict_new_highs(bars: DataFrame, log: DataFrame) -> Predictions:
     training = rows.where(F.col("age") >= YOUNGEST_TRAINING_AGE)
     test = rows.where(F.col("age").between(DAYS_AHEAD, OLDEST_TEST_AGE))
 
-    share = training.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
+    share = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     if 0 < share < 1:
         model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5, probabilityCol="chances").fit(training)
         test = model.transform(test).withColumn("probability", vector_to_array(F.col("chances"))[1])

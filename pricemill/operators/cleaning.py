@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricemill.functions.columns import evaluated_once
 from pricemill.functions.dates import TRADE_DATE_FORMS, file_name_date, read_trade_date
-from pricemill.functions.numbers import finite, read_count, read_double, ungroup
+from pricemill.functions.numbers import read_amounts, read_counts
 from pricemill.functions.text import null_if_missing, strip
 from pricemill.schemas import (
     BAR_KEY,
@@ -19,6 +19,7 @@ from pricemill.schemas import (
     NUMBER_FIELDS,
     ROW_KEY,
     SOURCED_BARS,
+    TEXT_FIELDS,
 )
 
 
@@ -30,22 +31,27 @@ class Sifted(NamedTuple):
 
 
 def normalize_strings(rows: DataFrame) -> DataFrame:
-    """Trim the file fields, make empty and 'nan' ones null, and upper-case the codes."""
+    """Trim the codes and the date text, make empty and 'nan' ones null, and upper-case the codes."""
     return (
-        rows.withColumns({name: strip(name) for name in FILE_FIELDS})
-        .withColumns({name: null_if_missing(F.col(name)) for name in FILE_FIELDS})
+        rows.withColumns({name: strip(name) for name in TEXT_FIELDS})
+        .withColumns({name: null_if_missing(F.col(name)) for name in TEXT_FIELDS})
         .withColumns({name: F.upper(name) for name in CODE_FIELDS})
     )
 
 
 def coerce_numerics(rows: DataFrame) -> DataFrame:
-    """Type the trimmed number fields. A value that is no finite number becomes null; its row stays."""
+    """Type the number fields. A value that is no finite number becomes null; its row stays.
+
+    The fields are read as arrays. Nine copies of the expression would generate a method that is too
+    large for the JVM to compile, and run at half the speed.
+    """
     amounts = [name for name in NUMBER_FIELDS if name not in COUNT_FIELDS]
+    arrays = {"amounts": read_amounts(F.array(*amounts)), "counts": read_counts(F.array(*COUNT_FIELDS))}
     return (
-        rows.withColumns({name: ungroup(name) for name in NUMBER_FIELDS})
-        .withColumns({name: read_double(F.col(name)) for name in amounts})
-        .withColumns({name: finite(F.col(name)) for name in amounts})
-        .withColumns({name: read_count(F.col(name)) for name in COUNT_FIELDS})
+        rows.withColumns(arrays)
+        .withColumns({name: F.expr(f"amounts[{i}]") for i, name in enumerate(amounts)})
+        .withColumns({name: F.expr(f"counts[{i}]") for i, name in enumerate(COUNT_FIELDS)})
+        .drop(*arrays)
     )
 
 
@@ -75,7 +81,7 @@ def check_keys(raw: DataFrame) -> DataFrame:
     ``error_reason`` is MISSING_PK without a symbol or date text, INVALID_DATE if the text is no date,
     and null for a valid row.
     """
-    rows = normalize_trade_dates(fill_date_from_filename(normalize_price_fields(raw)))
+    rows = coerce_numerics(normalize_trade_dates(fill_date_from_filename(normalize_strings(raw))))
     lacks_key = F.isnull("symbol") | F.isnull("timestamp")
     return rows.withColumn("error_reason", F.when(lacks_key, "MISSING_PK").when(F.isnull("trade_date"), "INVALID_DATE"))
 
@@ -85,7 +91,7 @@ def validate_with_reasons(raw: DataFrame) -> DataFrame:
 
     ``error_reason`` lists MISSING_SYMBOL and INVALID_DATE as they apply, and is null for a valid row.
     """
-    rows = normalize_trade_dates(normalize_price_fields(raw))
+    rows = coerce_numerics(normalize_trade_dates(normalize_strings(raw)))
     reasons = F.when(F.isnull("symbol"), "MISSING_SYMBOL"), F.when(F.isnull("trade_date"), "INVALID_DATE")
     return rows.withColumn("error_reason", F.nullif(F.concat_ws("|", *reasons), F.lit("")))
 

@@ -26,6 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges.select(_with_priority("a", seed), _with_priority("b", seed))
             .hint("rebalance", F.col("b"))
             .mapInArrow(_contract, "node string, leader string")
+            .repartition("node")
+            .distinct()
             .withColumn("component", F.min("leader").over(Window.partitionBy("node")))
             .select(*map(_without_priority, ("node", "leader", "component")))
         )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricemill.audits import deliveries
 from pricemill.operators import cleaning, merging
 from pricemill.queries.sql_text import date_in_form, present
-from pricemill.schemas import BARS, CODE_FIELDS, COUNT_FIELDS, FILE_FIELDS, HISTORY_LAYOUT, NUMBER_FIELDS, ROW_KEY
+from pricemill.schemas import BARS, CODE_FIELDS, COUNT_FIELDS, HISTORY_LAYOUT, NUMBER_FIELDS, ROW_KEY, TEXT_FIELDS
 from pricemill.sources.datasets import read_table, use_all_cores
 
 
@@ -15,7 +15,7 @@ def read_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with trimmed text, upper-case codes and nulls for missing values."""
+    """Every raw row with trimmed date text, upper-case codes and nulls where these are missing."""
     return cleaning.normalize_strings(read_price_rows(spark, data_dir))
 
 
@@ -25,7 +25,7 @@ def _clean_text_sql(name: str) -> str:
 
 
 NORMALIZED_STRINGS_SQL = f"""
-SELECT source_file, row_index, {", ".join(map(_clean_text_sql, FILE_FIELDS))} FROM price_rows
+SELECT * REPLACE ({", ".join(map(_clean_text_sql, TEXT_FIELDS))}) FROM price_rows
 """
 
 
@@ -35,7 +35,7 @@ def normalize_price_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _number_sql(name: str) -> str:
-    text = f"""regexp_replace("{name}", '[, ]', '', 'g')"""
+    text = "regexp_replace({}, '[, ]', '', 'g')".format(present(f'"{name}"'))
     typed = f"try_cast(try_cast({text} AS DECIMAL(38, 12)) AS BIGINT)" if name in COUNT_FIELDS else f"{text}::DOUBLE"
     return rf"""
     CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')

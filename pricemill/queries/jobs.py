@@ -107,7 +107,7 @@ FROM member_lists WHERE symbol IS NOT NULL GROUP BY symbol
 
 def build_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unadjusted universe after the members' missing bars are copied into it."""
-    warehouse = Warehouse.working_copy(spark, data_dir, "bars", "universe_raw")
+    warehouse = Warehouse.working_copy(spark, data_dir, "universe_raw", read_only=["bars"])
     universe.build_universe(warehouse, read_table(spark, data_dir, "member_lists"))
     return warehouse.universe_raw.read()
 
@@ -117,14 +117,14 @@ EXTENDED_UNIVERSE_SQL = f"SELECT * FROM universe_raw UNION ALL {MISSING_MEMBER_B
 
 def update_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted universe as stored with its 4, 12, 24 and 52-week highs and lows."""
-    warehouse = Warehouse.working_copy(spark, data_dir, "universe_raw", "action_log")
+    warehouse = Warehouse.working_copy(spark, data_dir, read_only=["universe_raw", "action_log"])
     indicators.update_indicators(warehouse)
     return warehouse.universe.read()
 
 
 def rebuild_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted universe with its indicators, rebuilt from the stored bars with their corrections."""
-    warehouse = Warehouse.working_copy(spark, data_dir, "bars", "action_log")
+    warehouse = Warehouse.working_copy(spark, data_dir, read_only=["bars", "action_log"])
     universe.rebuild_universe(warehouse, read_table(spark, data_dir, "member_lists"))
     return warehouse.universe.read()
 
@@ -134,7 +134,7 @@ REBUILT_UNIVERSE_SQL = with_tables(ADJUSTED_UNIVERSE_SQL, universe_raw=MEMBER_BA
 
 def refresh_changed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator rows that are inserted or updated once the universe is extended."""
-    warehouse = Warehouse.working_copy(spark, data_dir, "bars", "universe_raw", "action_log")
+    warehouse = Warehouse.working_copy(spark, data_dir, "universe_raw", read_only=["bars", "action_log"])
     indicators.update_indicators(warehouse)
     universe.build_universe(warehouse, read_table(spark, data_dir, "member_lists"))
     return indicators.refresh_changed_indicators(warehouse).select(*BAR_KEY, "change_type", *INDICATOR_COLUMNS)

@@ -28,6 +28,7 @@ FILE_FIELDS = [
     "tottrdqty", "tottrdval", "timestamp", "totaltrades", "isin",
 ]
 CODE_FIELDS = ["symbol", "series", "isin"]
+TEXT_FIELDS = [*CODE_FIELDS, "timestamp"]
 PRICE_FIELDS = ["open", "high", "low", "close", "last", "prevclose"]
 VOLUME_FIELDS = ["tottrdqty", "tottrdval", "totaltrades"]
 COUNT_FIELDS = ["tottrdqty", "totaltrades"]

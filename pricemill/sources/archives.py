@@ -95,7 +95,14 @@ class _StoredFile:
 
     def __init__(self, file: pa.NativeFile):
         self._file = file
-        self.seek, self.tell, self.seekable = file.seek, file.tell, file.seekable
+        self.tell, self.seekable = file.tell, file.seekable
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # zipfile probes positions before the start, and expects them to fail as in a plain file.
+            raise OSError(str(error)) from error
 
     def read(self, size: int = -1) -> bytes:
         left = self._file.size() - self._file.tell()

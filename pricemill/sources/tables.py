@@ -148,3 +148,16 @@ class Table:
             for name in names
             if name.startswith(prefix)
         }
+
+
+@dataclass(frozen=True)
+class ReadOnlyTable:
+    """Rows that lie elsewhere, standing in for a table that a job only reads."""
+
+    rows: DataFrame
+
+    def read(self) -> DataFrame:
+        return self.rows
+
+    def read_months_of(self, _rows: DataFrame) -> DataFrame:
+        return self.rows

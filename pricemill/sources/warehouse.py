@@ -1,7 +1,9 @@
 """The stored tables that the jobs maintain under one root folder."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,7 +13,7 @@ from pricemill.schemas import ACTION_KEY, BAR_KEY, ROW_KEY
 from pricemill.session import no_rows, scratch_folder
 from pricemill.sources.datasets import read_table
 from pricemill.sources.folders import Folder, Location
-from pricemill.sources.tables import Table
+from pricemill.sources.tables import ReadOnlyTable, Table
 
 
 class Warehouse:
@@ -43,20 +45,27 @@ class Warehouse:
         self.weekly_bars = self._declare("weekly_bars", schemas.WEEKLY_BARS, ["symbol", "week_start"], "week_start")
 
     @classmethod
-    def working_copy(cls, spark: SparkSession, data_dir: str, *names: str) -> "Warehouse":
-        """A new warehouse in the shared folder that starts with some tables of a dataset.
+    def working_copy(cls, spark: SparkSession, data_dir: str, *copied: str, read_only: Sequence[str] = ()) -> "Warehouse":
+        """A new warehouse in the shared folder, on which jobs can be tried while a dataset stays as it is.
 
-        Jobs can be tried on it while the dataset stays as it is.
+        It starts with its own copy of the ``copied`` tables, and reads the ``read_only`` ones in place.
         """
         warehouse = cls(spark, scratch_folder(spark, "warehouse"))
-        warehouse.import_tables(data_dir, *names)
+        warehouse.import_tables(data_dir, *copied)
+        for name in read_only:
+            setattr(warehouse, name, ReadOnlyTable(read_table(spark, data_dir, name)))
         return warehouse
 
     def import_tables(self, data_dir: str, *names: str) -> None:
-        """Replace the named tables by a dataset's tables of the same names."""
-        for name in names:
+        """Replace the named tables by a dataset's tables of the same names, all at once."""
+
+        @inheritable_thread_target(self.spark)
+        def copy(name: str) -> None:
             self.tables[name].replace(read_table(self.spark, data_dir, name))
 
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(copy, names))
+
     def write_rejects(self, rejects: DataFrame) -> None:
         """Log rejected rows or files with the run time. What is already logged is not logged again.
 
