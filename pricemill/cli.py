@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricemill.operators import progress, screens
-from pricemill.plans import bulk_load, corporate_actions, end_of_day, export, indicators, ingest, universe
+from pricemill.plans import bulk_load, corporate_actions, downloads, end_of_day, export, indicators, ingest, universe
 from pricemill.schemas import APPROVALS, HORIZONS
 from pricemill.session import build_session
 from pricemill.sources.warehouse import Warehouse
@@ -67,12 +67,16 @@ def _parser() -> argparse.ArgumentParser:
     fetch = command("fetch-range", _fetch_range)
     fetch.add_argument("--today", type=datetime.date.fromisoformat, default=datetime.date.today())
     fetch.add_argument("--start", type=datetime.date.fromisoformat, help="first date to fetch if nothing is loaded")
-    command("unpack", ingest.unpack_archives, "downloads", "landing")
+    command("unpack", downloads.unpack_archives, "downloads", "landing")
+    command("pending", ingest.list_pending_files, "landing")
+    command("quarantine", ingest.quarantine_files, "landing")
     command("ingest", ingest.ingest_history, "landing").add_argument("--overwrite", action="store_true")
+    command("ingest-archives", downloads.ingest_archives, "downloads", "landing")
     command("bulk-load", bulk_load.bulk_load, "folder")
     command("add-members", universe.load_member_list).add_argument("symbols", nargs="+")
     command("build-universe", universe.build_universe)
     command("rebuild-universe", universe.rebuild_universe)
+    command("check-announcements", corporate_actions.check_announcements, "folder")
     plan = command("plan-actions", corporate_actions.plan_corporate_actions, "folder")
     plan.add_argument("--approvals", help=APPROVALS_HELP)
     apply = command("apply-actions", corporate_actions.apply_corporate_actions, "folder")
@@ -124,6 +128,7 @@ def _export(warehouse: Warehouse, target: str) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, table: str) -> DataFrame:
-    """Rewrite a table in one piece, and show the folders that it no longer needs."""
+    """Merge a table's small appends, and show the folders that it no longer needs."""
     warehouse.tables[table].compact()
-    return warehouse.spark.createDataFrame([(uri,) for uri in warehouse.tables[table].superseded()], "folder string")
+    unused = warehouse.tables[table].unused_folders()
+    return warehouse.spark.createDataFrame([(uri,) for uri in unused], "folder string")

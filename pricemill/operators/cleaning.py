@@ -98,10 +98,11 @@ def validate_with_reasons(raw: DataFrame) -> DataFrame:
 
 def split_rejects(checked: DataFrame) -> Sifted:
     """Part the rows of ``check_keys`` or ``validate_with_reasons`` by their verdict."""
-    return Sifted(checked.where("error_reason IS NULL"), as_rejects(checked.where("error_reason IS NOT NULL")))
+    is_valid = F.isnull("error_reason")
+    return Sifted(checked.where(is_valid).drop("error_reason"), _as_rejects(checked.where(~is_valid)))
 
 
-def as_rejects(rows: DataFrame) -> DataFrame:
+def _as_rejects(rows: DataFrame) -> DataFrame:
     """Cleaned rows with an ``error_reason``, in the layout of the rejects table."""
     fields = F.expr(f"struct({', '.join(f'`{name}` AS `{name.upper()}`' for name in FILE_FIELDS)})")
     return rows.select(
@@ -121,15 +122,16 @@ def preferred_row(*columns: str) -> Column:
     return F.max_by(F.struct(*columns), F.struct("source_file", F.bitwise_not("row_index")))
 
 
-def dedupe_bars(valid: DataFrame) -> DataFrame:
-    """The winning row of each symbol and day, with its file and position.
+def dedupe_bars(checked: DataFrame) -> DataFrame:
+    """Reduce the valid rows of ``check_keys`` to the winner of each symbol and day. Rejected rows all stay.
 
     Each task reduces its own rows before the shuffle, so a heavily repeated key costs no more than
     any other.
     """
     values = [name for name in SOURCED_BARS.names if name not in BAR_KEY]
-    winners = valid.groupBy(BAR_KEY).agg(preferred_row(*values).alias("winner"))
-    return winners.select(*BAR_KEY, "winner.*").select(SOURCED_BARS.names)
+    alone_if_rejected = F.when(F.isnotnull("error_reason"), F.struct(*ROW_KEY))
+    winners = checked.groupBy(*BAR_KEY, "error_reason", alone_if_rejected).agg(preferred_row(*values).alias("winner"))
+    return winners.select(*BAR_KEY, "winner.*", "error_reason").select(*SOURCED_BARS.names, "error_reason")
 
 
 def conform_bars(rows: DataFrame, layout: Mapping[str, str] | None = None) -> DataFrame:
@@ -141,8 +143,7 @@ def conform_bars(rows: DataFrame, layout: Mapping[str, str] | None = None) -> Da
 
 def clean_bars(raw: DataFrame) -> Sifted:
     """Raw rows as one bar per symbol and day, and rejects for the rows without a usable key."""
-    valid, rejects = split_rejects(check_keys(raw))
-    return Sifted(dedupe_bars(valid), rejects)
+    return split_rejects(dedupe_bars(check_keys(raw)))
 
 
 def preview_staging(bars: DataFrame, limit: int = 5) -> DataFrame:

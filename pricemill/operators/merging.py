@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricemill.operators.joins import broadcast_if_small
 from pricemill.schemas import BAR_KEY, NUMBER_FIELDS
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, nulls included, and the stored rows whose key they don't have."""
-    return stored.join(incoming, list(key), "left_anti").select(stored.columns).unionByName(incoming)
+    replaced = broadcast_if_small(incoming.select(*key))
+    return stored.join(replaced, list(key), "left_anti").select(stored.columns).unionByName(incoming)
 
 
 def missing_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ from pricemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+WARNINGS_TO_LOG = 20
+
 
 def bulk_load(warehouse: Warehouse, folder: Location) -> DataFrame:
     """Append every valid row of the ``.csv`` files in ``folder``, and return the ``load_summary``.
@@ -26,7 +28,7 @@ def bulk_load(warehouse: Warehouse, folder: Location) -> DataFrame:
     if not file_set.count:
         raise FileNotFoundError(f"no CSV files in {file_set.folder.uri}")
     files = PriceFiles(file_set)
-    _warn_of_missing_columns(files)
+    _warn_of_missing_columns(warehouse, files)
 
     checked = append_bars(warehouse, materialize(validate_with_reasons(files.rows())))
     unreadable = files.quarantine_files()
@@ -63,7 +65,11 @@ def _csv_files(spark: SparkSession, folder: Location) -> FileSet:
     return FileSet.matching(spark, folder, has_suffix(".csv"))
 
 
-def _warn_of_missing_columns(files: PriceFiles) -> None:
-    incomplete = files.audit_headers().where("missing_columns != ''")
-    for file in incomplete.toLocalIterator():
+def _warn_of_missing_columns(warehouse: Warehouse, files: PriceFiles) -> None:
+    """Store a warning for each file of this load that lacks columns, and echo the first few to the log."""
+    warehouse.header_warnings.replace(files.audit_headers().where("missing_columns != ''"))
+    first = warehouse.header_warnings.read().orderBy("source_file").take(WARNINGS_TO_LOG)
+    for file in first:
         logger.warning("%s lacks the columns %s", file.source_file, file.missing_columns)
+    if len(first) == WARNINGS_TO_LOG:
+        logger.warning("the header_warnings table lists all files that lack columns")

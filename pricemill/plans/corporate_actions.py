@@ -17,6 +17,13 @@ from pricemill.sources.folders import Location
 from pricemill.sources.warehouse import Warehouse
 
 
+def check_announcements(warehouse: Warehouse, folder: Location) -> DataFrame:
+    """Read the announcement files in ``folder`` and log their bad lines as rejects, without planning."""
+    lines = materialize(scan_announcements(warehouse.spark, folder))
+    warehouse.write_rejects(bad_line_rejects(lines))
+    return lines.drop("bad_line")
+
+
 def plan_corporate_actions(warehouse: Warehouse, folder: Location, approvals: DataFrame | None = None) -> DataFrame:
     """Say for every action announced in ``folder`` whether it would be applied, and if not why.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from pricemill.plans.corporate_actions import log_actions, plan_corporate_actions
+from pricemill.plans.downloads import unpack_archives
 from pricemill.plans.indicators import update_indicators
-from pricemill.plans.ingest import ingest_history, unpack_archives
+from pricemill.plans.ingest import ingest_history
 from pricemill.plans.universe import Symbols, build_universe
 from pricemill.sources.folders import Location
 from pricemill.sources.warehouse import Warehouse

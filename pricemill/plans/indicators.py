@@ -8,7 +8,7 @@ from pricemill.operators import extremes
 from pricemill.operators.joins import broadcast_if_small
 from pricemill.operators.merging import changed_rows, missing_rows
 from pricemill.operators.universe import derive_universe
-from pricemill.schemas import BAR_KEY, HORIZONS, INDICATOR_COLUMNS
+from pricemill.schemas import BAR_KEY, HORIZONS, INDICATOR_COLUMNS, extreme_columns
 from pricemill.session import materialize
 from pricemill.sources.warehouse import Warehouse
 
@@ -23,12 +23,18 @@ def refresh_extremes(warehouse: Warehouse, weeks: int) -> None:
     warehouse.universe.replace(extremes.rolling_extremes(warehouse.universe.read(), weeks))
 
 
-def fill_missing_extremes(warehouse: Warehouse, weeks: int) -> None:
-    """Recompute one horizon on the rows where any of its four columns is null, and nowhere else."""
+def fill_missing_extremes(warehouse: Warehouse, weeks: int) -> DataFrame:
+    """Recompute one horizon on the rows where any of its four columns is null, and nowhere else.
+
+    Returns those columns of the whole table afterwards, with ``was_incomplete``.
+    """
     stored = warehouse.universe.read()
     gaps = _Spans(stored.where(extremes.is_incomplete(weeks)))
-    filled = extremes.fill_missing_extremes(gaps.rows_around(stored, days_before=7 * weeks), weeks)
-    warehouse.universe.upsert(materialize(filled.where("was_incomplete")))
+    recomputed = extremes.fill_missing_extremes(gaps.rows_around(stored, days_before=7 * weeks), weeks)
+    filled = materialize(recomputed.where("was_incomplete"))
+    warehouse.universe.upsert(filled)
+    written = warehouse.universe.read().select(*BAR_KEY, *extreme_columns(weeks))
+    return written.join(filled.select(*BAR_KEY, "was_incomplete"), BAR_KEY, "left").fillna({"was_incomplete": False})
 
 
 def refresh_changed_indicators(warehouse: Warehouse) -> DataFrame:

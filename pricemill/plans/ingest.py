@@ -1,60 +1,43 @@
-"""The keyed load: from downloads and price files into the stored bars."""
+"""The keyed load: from price files into the stored bars."""
 
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricemill.operators.cleaning import check_keys, dedupe_bars, split_rejects
-from pricemill.operators.merging import mark_new
 from pricemill.operators.progress import latest_watermark, pending_files
-from pricemill.schemas import BAR_KEY, BARS, SOURCED_BARS
+from pricemill.schemas import SOURCED_BARS
 from pricemill.session import materialize, no_rows
-from pricemill.sources.archives import open_archives
 from pricemill.sources.folders import FileSet, Folder, Location, list_files
-from pricemill.sources.price_files import PriceFiles, is_price_file
+from pricemill.sources.price_files import PriceFiles, is_price_file, scan_bars_csv
 from pricemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def unpack_archives(warehouse: Warehouse, downloads: Location, landing: Location) -> DataFrame:
-    """Unpack the ZIP files in ``downloads`` into ``landing``, and log broken ones as rejects.
-
-    Returns each file written, with its archive, size and checksum. The archives stay where they are.
-    """
-    archives = open_archives(warehouse.spark, downloads)
-    warehouse.write_rejects(
-        archives.broken().selectExpr(
-            "archive_name AS source_file", "-1L AS row_index", "'ARCHIVE_READ_ERROR: ' || error AS error_reason"
-        )
-    )
-    return archives.unpack(Folder.at(warehouse.spark, landing))
-
-
 def ingest_history(warehouse: Warehouse, landing: Location, overwrite: bool = False) -> DataFrame:
     """Load the price files in ``landing`` that the ledger lacks, and return the bars that they gave.
 
     With ``overwrite``, load all of them and start the ledger afresh. Stored bars are never removed.
     """
     folder = Folder.at(warehouse.spark, landing)
-    files = list_files(warehouse.spark, folder).where(is_price_file())
-    return load_price_files(warehouse, folder, files, overwrite)
+    return load_price_files(warehouse, folder, list_files(warehouse.spark, folder), overwrite)
 
 
-def load_price_files(warehouse: Warehouse, folder: Folder, files: DataFrame, overwrite: bool = False) -> DataFrame:
+def load_price_files(warehouse: Warehouse, folder: Folder, listing: DataFrame, overwrite: bool = False) -> DataFrame:
     """``ingest_history`` for some listed files of a folder.
 
     The ledger is written last. After a stop the same files are pending again, and every earlier
     step leaves alone what it has done before.
     """
+    files = listing.where(is_price_file())
     pending = FileSet.of(folder, files if overwrite else pending_files(files, warehouse.file_ledger.read()))
     logger.info("loading %d price files of %d bytes from %s", pending.count, pending.total_bytes, folder.uri)
     loaded = no_rows(warehouse.spark, SOURCED_BARS)
     if pending.count:
         price_files = PriceFiles(pending)
         loaded = upsert_bars(warehouse, price_files.rows(), unreadable=price_files.quarantine_files())
-    record_watermark(warehouse, warehouse.bars.read_last_month())
+    record_watermark(warehouse)
     record_files(warehouse, pending, overwrite)
     return loaded
 
@@ -64,18 +47,17 @@ def upsert_bars(warehouse: Warehouse, raw: DataFrame, unreadable: DataFrame | No
 
     Rows without a usable key go to the rejects table, and so do the ``unreadable`` files.
     """
-    valid, rejects = split_rejects(materialize(check_keys(raw)))
+    bars, rejects = split_rejects(materialize(dedupe_bars(check_keys(raw))))
     if unreadable is not None:
         rejects = rejects.unionByName(unreadable, allowMissingColumns=True)
     warehouse.write_rejects(rejects)
-    bars = materialize(dedupe_bars(valid))
     warehouse.bars.upsert(bars)
     return bars
 
 
-def record_watermark(warehouse: Warehouse, bars: DataFrame) -> None:
-    """Add the latest trade date of ``bars`` to the watermarks."""
-    warehouse.watermarks.insert_missing(latest_watermark(bars))
+def record_watermark(warehouse: Warehouse) -> None:
+    """Add the latest stored trade date to the watermarks."""
+    warehouse.watermarks.insert_missing(latest_watermark(warehouse.bars.read_last_month()))
 
 
 def record_files(warehouse: Warehouse, processed: FileSet, overwrite: bool = False) -> None:
@@ -86,14 +68,14 @@ def record_files(warehouse: Warehouse, processed: FileSet, overwrite: bool = Fal
         warehouse.file_ledger.append(processed.files)
 
 
-def ingest_archives(warehouse: Warehouse, downloads: Location, landing: Location) -> DataFrame:
-    """Unpack downloads and load them. Returns the bars written, with their archive and file.
+def list_pending_files(warehouse: Warehouse, landing: Location) -> DataFrame:
+    """List the price files in ``landing`` that the next load would read, with their sizes."""
+    files = list_files(warehouse.spark, Folder.at(warehouse.spark, landing)).where(is_price_file())
+    return pending_files(files, warehouse.file_ledger.read())
 
-    ``replaced`` says whether the key was stored before.
-    """
-    before = warehouse.bars.read()
-    unpacked = unpack_archives(warehouse, downloads, landing)
-    loaded = mark_new(ingest_history(warehouse, landing), before, BAR_KEY)
-    return loaded.join(unpacked, "source_file", "left").select(
-        *BARS.names, "archive_name", "source_file", (~F.col("is_new")).alias("replaced")
-    )
+
+def quarantine_files(warehouse: Warehouse, landing: Location) -> DataFrame:
+    """Find the unreadable price files in ``landing`` and log them as rejects, without loading any."""
+    unreadable = scan_bars_csv(warehouse.spark, landing).quarantine_files()
+    warehouse.write_rejects(unreadable)
+    return unreadable

@@ -17,6 +17,7 @@ from pricemill.session import scratch_folder
 from pricemill.sources.datasets import read_table
 from pricemill.sources.warehouse import Warehouse
 
+# A dataset is a snapshot, so its fetch range is worked out for a fixed day unless another is given.
 FETCH_DATE = datetime.date(2025, 5, 2)
 
 
@@ -50,9 +51,9 @@ FROM ({CHECKED_ROWS_SQL}) WHERE error_reason IS NOT NULL
 
 def record_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermarks after the latest stored trade date is added."""
-    warehouse = Warehouse.working_copy(spark, data_dir, "watermarks")
+    warehouse = Warehouse.working_copy(spark, data_dir, "bars", "watermarks")
     before = warehouse.watermarks.read()
-    ingest.record_watermark(warehouse, read_table(spark, data_dir, "bars"))
+    ingest.record_watermark(warehouse)
     return mark_new(warehouse.watermarks.read(), before, ["last_crawled_date"])
 
 
@@ -107,7 +108,7 @@ FROM member_lists WHERE symbol IS NOT NULL GROUP BY symbol
 
 def build_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unadjusted universe after the members' missing bars are copied into it."""
-    warehouse = Warehouse.working_copy(spark, data_dir, "universe_raw", read_only=["bars"])
+    warehouse = Warehouse.working_copy(spark, data_dir, "universe_raw", "bars")
     universe.build_universe(warehouse, read_table(spark, data_dir, "member_lists"))
     return warehouse.universe_raw.read()
 
@@ -117,14 +118,14 @@ EXTENDED_UNIVERSE_SQL = f"SELECT * FROM universe_raw UNION ALL {MISSING_MEMBER_B
 
 def update_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted universe as stored with its 4, 12, 24 and 52-week highs and lows."""
-    warehouse = Warehouse.working_copy(spark, data_dir, read_only=["universe_raw", "action_log"])
+    warehouse = Warehouse.working_copy(spark, data_dir, "universe_raw", "action_log")
     indicators.update_indicators(warehouse)
     return warehouse.universe.read()
 
 
 def rebuild_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted universe with its indicators, rebuilt from the stored bars with their corrections."""
-    warehouse = Warehouse.working_copy(spark, data_dir, read_only=["bars", "action_log"])
+    warehouse = Warehouse.working_copy(spark, data_dir, "bars", "action_log")
     universe.rebuild_universe(warehouse, read_table(spark, data_dir, "member_lists"))
     return warehouse.universe.read()
 
@@ -134,7 +135,7 @@ REBUILT_UNIVERSE_SQL = with_tables(ADJUSTED_UNIVERSE_SQL, universe_raw=MEMBER_BA
 
 def refresh_changed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator rows that are inserted or updated once the universe is extended."""
-    warehouse = Warehouse.working_copy(spark, data_dir, "universe_raw", read_only=["bars", "action_log"])
+    warehouse = Warehouse.working_copy(spark, data_dir, "universe_raw", "bars", "action_log")
     indicators.update_indicators(warehouse)
     universe.build_universe(warehouse, read_table(spark, data_dir, "member_lists"))
     return indicators.refresh_changed_indicators(warehouse).select(*BAR_KEY, "change_type", *INDICATOR_COLUMNS)

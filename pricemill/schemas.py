@@ -98,6 +98,9 @@ APPROVALS = schema_of(symbol=TEXT, exec_date=DATE, answer=TEXT)
 # Tables that the batch jobs maintain
 BARS = schema_of(**_BAR)
 BARS_HISTORY = schema_of(**{name: _BAR[source] for name, source in HISTORY_LAYOUT.items()})
+FILE_LISTING = schema_of(source_file=TEXT, size_bytes=LONG)
+UNPACKED_FILES = schema_of(source_file=TEXT, archive_name=TEXT, size_bytes=LONG, sha256=TEXT)
+HEADER_WARNINGS = schema_of(source_file=TEXT, missing_columns=TEXT, extra_columns=TEXT)
 FILE_LEDGER = schema_of(source_file=TEXT)
 WATERMARKS = schema_of(last_crawled_date=DATE)
 REJECTS = schema_of(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pricemill.schemas import INT, LONG, TEXT, schema_of
+from pricemill.schemas import INT, LONG, TEXT, UNPACKED_FILES, schema_of
 from pricemill.session import materialize, scratch_folder
 from pricemill.sources.folders import TASK_BYTES, FileSet, Folder, Location
 from pricemill.sources.price_files import PriceFiles, scan_bars_csv
@@ -55,38 +55,39 @@ class Archives:
         )
 
     def broken(self) -> DataFrame:
-        """``archive_name`` and ``error`` of each archive that cannot be unpacked completely."""
-        return self._entries.where("error IS NOT NULL").groupBy("archive_name").agg(F.min("error").alias("error"))
+        """One reject for each archive that cannot be unpacked completely."""
+        errors = self._entries.where("error IS NOT NULL").groupBy("archive_name").agg(F.min("error").alias("error"))
+        return errors.selectExpr(
+            "archive_name AS source_file", "-1L AS row_index", "'ARCHIVE_READ_ERROR: ' || error AS error_reason"
+        )
 
-    def unpack(self, target: Folder) -> DataFrame:
+    def unpack(self, target: Folder, earlier: DataFrame | None = None) -> DataFrame:
         """Write the sound archives' top-level entries to ``target`` and return what was written.
 
-        Of entries with one name, that of the greatest archive name wins, and within it the last.
+        Of entries with one name, that of the greatest archive name wins, and within it the last. The
+        files that ``earlier`` calls returned take part, so the order of unpacking doesn't matter.
         """
-        winner = F.max(F.struct("archive_name", "entry_index", "run_start", "size_bytes", "sha256"))
+        broken = self.broken().selectExpr("source_file AS archive_name")
+        entries = self._entries.where(_IS_FILE_NAME).join(broken, "archive_name", "left_anti")
+        if earlier is not None:
+            entries = entries.unionByName(earlier, allowMissingColumns=True)
         winners = (
-            self._entries.where(_IS_FILE_NAME)
-            .join(self.broken(), "archive_name", "left_anti")
-            .groupBy("source_file")
-            .agg(winner.alias("winner"))
+            entries.groupBy("source_file")
+            .agg(F.max(F.struct("archive_name", "entry_index", "run_start", "size_bytes", "sha256")).alias("winner"))
             .select("source_file", "winner.*")
+            .where("entry_index IS NOT NULL")
             .repartition(self._tasks, "archive_name", "run_start")
             .sortWithinPartitions("archive_name", "entry_index")
         )
         target.create()
-        written = materialize(winners.mapInArrow(partial(_extract, self._folder, target), winners.schema))
-        return written.select("source_file", "archive_name", "size_bytes", "sha256")
-
-
-def open_archives(spark: SparkSession, downloads: Location) -> Archives:
-    """Open every file in ``downloads`` as an archive, whatever its suffix."""
-    return Archives(FileSet.matching(spark, downloads, F.lit(True)))
+        written = winners.mapInArrow(partial(_extract, self._folder, target), winners.schema)
+        return materialize(written.select(UNPACKED_FILES.names))
 
 
 def scan_bar_archives(spark: SparkSession, downloads: Location) -> PriceFiles:
     """Open the price files inside the archives in ``downloads`` without touching a landing folder."""
     unpacked = scratch_folder(spark, "unpacked")
-    open_archives(spark, downloads).unpack(Folder.at(spark, unpacked))
+    Archives(FileSet.matching(spark, downloads, F.lit(True))).unpack(Folder.at(spark, unpacked))
     return scan_bars_csv(spark, unpacked)
 
 

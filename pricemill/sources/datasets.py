@@ -20,9 +20,14 @@ DATASET_SCHEMAS = {
 }
 
 
+def table_location(data_dir: str, name: str) -> str:
+    """Where a dataset keeps one table, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset, with its declared schema."""
-    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemill.schemas import LONG, TEXT, schema_of
+from pricemill.schemas import FILE_LISTING
 from pricemill.session import materialize
 
 Location = str | os.PathLike
@@ -72,7 +72,7 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     listing = [(entry.base_name, entry.size) for entry in folder.entries() if entry.is_file]
     # Built from a list, the frame has no size estimate. With one, Spark would take the rows read
     # from these files for as small as their listing, and broadcast them.
-    return spark.createDataFrame(listing, schema_of(source_file=TEXT, size_bytes=LONG), verifySchema=False)
+    return spark.createDataFrame(listing, FILE_LISTING, verifySchema=False)
 
 
 def has_suffix(suffix: str, any_case: bool = False) -> Column:

@@ -1,23 +1,25 @@
 """Parquet tables whose writes are all-or-nothing.
 
 Overwriting Parquet in place deletes the old files before the new ones are in position, so a stop at
-the wrong moment loses rows. Here every write goes to a new numbered folder, which counts once Spark
-has put ``_SUCCESS`` into it::
+the wrong moment loses rows. Here Spark always writes to a new folder. A small manifest, published
+afterwards, names the folders that now make up the table::
 
-    bars/000001-replace/trade_month=2025-01-01/
-    bars/000001-replace/trade_month=2025-02-01/     superseded by the next line
-    bars/000002-patch/trade_month=2025-02-01/
+    bars/data/5f0c.../trade_month=2025-01-01/
+    bars/data/5f0c.../trade_month=2025-02-01/     no longer named
+    bars/data/9e41.../trade_month=2025-02-01/
+    bars/manifests/000000002.json
 
-Nothing is deleted, so a DataFrame keeps showing the table as it was when it was read. A table takes
-one writer at a time.
+Nothing is deleted, so a DataFrame keeps showing the table as it was when it was read.
 """
 
-import datetime
-import re
-from collections.abc import Collection, Iterator, Sequence
+import io
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,22 +27,27 @@ from pyspark.sql.types import StructType
 from pricemill.functions.dates import month_of
 from pricemill.operators.merging import missing_rows, upsert
 from pricemill.session import no_rows
-from pricemill.sources.folders import Folder
+from pricemill.sources.folders import Folder, Location
 
 MONTH = "trade_month"
+# The part that holds rows which are not sorted into months.
+UNPARTITIONED = "all"
 
-_WRITE_NAME = re.compile(r"(?P<number>[0-9]+)-(?P<mode>append|patch|replace)")
 
+class Manifest(NamedTuple):
+    """One state of a table: the folders of each part, which is a month's first day or ``UNPARTITIONED``."""
 
-class _Part(NamedTuple):
-    uri: str
-    month: datetime.date | None
-    is_current: bool
+    version: int
+    parts: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is empty until first written, partitioned by the month of ``date_column`` if given."""
+    """A table that is empty until first written, partitioned by the month of ``date_column`` if given.
+
+    It takes one writer at a time. The merging methods read their ``rows`` more than once, so
+    materialize those first if they are costly.
+    """
 
     spark: SparkSession
     folder: Folder
@@ -48,116 +55,118 @@ class Table:
     key: Sequence[str] = ()
     date_column: str | None = None
 
-    def read(self, months: Collection[datetime.date] | None = None) -> DataFrame:
-        """The current rows, or only those of some months, each given by its first day."""
-        uris = [part.uri for part in self._parts() if part.is_current and (months is None or part.month in months)]
-        if not uris:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*uris)
+    def manifest(self) -> Manifest:
+        """The current state. Its version rises with every write that changes anything."""
+        manifests = self.folder / "manifests"
+        latest = max((entry.base_name for entry in manifests.entries() if entry.extension == "json"), default=None)
+        if latest is None:
+            return Manifest(0, {})
+        with manifests.open(latest) as file:
+            return Manifest(**json.load(file))
+
+    def read(self) -> DataFrame:
+        """All current rows."""
+        current = self.manifest()
+        return self._read(current, current.parts)
 
     def read_last_month(self) -> DataFrame:
-        """The rows of the latest month that has any."""
-        return self.read(self.months()[-1:])
+        """The rows of the latest month, and any that are not sorted into months."""
+        current = self.manifest()
+        latest = max(current.parts.keys() - {UNPARTITIONED}, default=None)
+        return self._read(current, current.parts.keys() & {latest, UNPARTITIONED})
 
     def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that ``rows`` could collide with: those of the months that they touch."""
-        if not self.months():
-            return self.read()
-        # At most twelve values for each calendar year, however many rows there are.
-        touched = rows.select(month_of(self.date_column)).distinct().collect()
-        return self.read({month for (month,) in touched})
+        """The stored rows that could share a key with ``rows``."""
+        current = self.manifest()
+        return self._read(current, self._parts_touched(current, rows))
 
-    def months(self) -> list[datetime.date]:
-        """The months that have rows, ascending; none if the table is not partitioned."""
-        return sorted({part.month for part in self._parts() if part.is_current and part.month})
+    def adopt(self, location: Location) -> None:
+        """Make existing Parquet files the table, without copying them. They are never written to."""
+        self._publish(self.manifest(), {UNPARTITIONED: [Folder.at(self.spark, location).uri]})
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without regard to keys."""
-        self._write(rows, "append")
+        self._commit(self.manifest(), rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "replace")
-
-    def replace_months(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of the months that they touch, or of an unpartitioned table."""
-        self._write(rows, "patch" if self.date_column else "replace")
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows``, one per key, in place of stored rows with their keys.
-
-        Only the months that they touch are rewritten. ``rows`` is read more than once, so
-        materialize it first if it is costly.
-        """
-        self.replace_months(upsert(self.read_months_of(rows), rows.select(self.schema.names), self.key))
+        current = self.manifest()
+        self._commit(current, rows, replaced=current.parts)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet."""
-        self.append(missing_rows(self.read_months_of(rows), rows, self.key))
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one write, so that many small ones are superseded."""
-        self.replace(self.read())
-
-    def superseded(self) -> list[str]:
-        """Folders that later writes have replaced, for a retention policy to expire."""
-        return sorted(part.uri for part in self._parts(whole_history=True) if not part.is_current)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        rows = rows.select(self.schema.names).to(self.schema)
-        if self.date_column:
-            # Rebalancing gathers small months into one task and splits large ones among many.
-            by_month = rows.withColumn(MONTH, month_of(self.date_column)).hint("rebalance", F.col(MONTH))
-            writer = by_month.sortWithinPartitions(MONTH, *self.key).write.partitionBy(MONTH)
-        else:
-            writer = rows.hint("rebalance").write
-        number = max((int(write["number"]) for write in self._writes()), default=0) + 1
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.folder.uri}/{number:06d}-{mode}"
-        )
-
-    def _writes(self) -> list[re.Match]:
-        """The parsed folder names of all writes, finished or not, newest first."""
-        matches = (_WRITE_NAME.fullmatch(entry.base_name) for entry in self.folder.entries())
-        return sorted(filter(None, matches), key=lambda write: -int(write["number"]))
-
-    def _parts(self, whole_history: bool = False) -> Iterator[_Part]:
-        """The data folders of finished writes, back to the latest full replacement or to the first."""
-        patched: set[datetime.date] = set()
-        replaced = False
-        for write in self._writes():
-            folder = self.folder / write.group()
-            names = [entry.base_name for entry in folder.entries()]
-            if "_SUCCESS" not in names:
-                continue
-            parts = self._month_folders(folder, names) if self.date_column else {None: folder.uri}
-            for month, uri in parts.items():
-                yield _Part(uri, month, is_current=not replaced and month not in patched)
-            if write["mode"] == "patch":
-                patched.update(parts)
-            elif write["mode"] == "replace":
-                if not whole_history:
-                    return
-                replaced = True
-
-    @staticmethod
-    def _month_folders(folder: Folder, names: Sequence[str]) -> dict[datetime.date, str]:
-        prefix = f"{MONTH}="
-        return {
-            datetime.date.fromisoformat(name.removeprefix(prefix)): (folder / name).uri
-            for name in names
-            if name.startswith(prefix)
-        }
+        current = self.manifest()
+        self._commit(current, missing_rows(self._read(current, self._parts_touched(current, rows)), rows, self.key))
 
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the months that ``rows`` touch, and no others, as ``combine(stored, rows)``."""
+        current = self.manifest()
+        touched = self._parts_touched(current, rows)
+        self._commit(current, combine(self._read(current, touched), rows.select(self.schema.names)), replaced=touched)
 
-@dataclass(frozen=True)
-class ReadOnlyTable:
-    """Rows that lie elsewhere, standing in for a table that a job only reads."""
-
-    rows: DataFrame
+    def upsert(self, rows: DataFrame) -> None:
+        """Store ``rows``, one per key, in place of any stored rows with their keys."""
+        self.merge(rows, lambda stored, incoming: upsert(stored, incoming, self.key))
 
-    def read(self) -> DataFrame:
-        return self.rows
+    def compact(self) -> None:
+        """Rewrite each part that appends have spread over several folders."""
+        current = self.manifest()
+        scattered = [part for part, folders in current.parts.items() if len(folders) > 1]
+        if scattered:
+            self._commit(current, self._read(current, scattered), replaced=scattered)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced, empty and unfinished writes, for a retention policy to expire."""
+        in_use = {name for folders in self.manifest().parts.values() for name in folders}
+        writes = [f"data/{entry.base_name}" for entry in (self.folder / "data").entries()]
+        written = {name for write in writes for name in self._month_folders(write).values() or [write]}
+        return [(self.folder / name).uri for name in sorted(written - in_use)]
+
+    def _read(self, manifest: Manifest, parts: Collection[str]) -> DataFrame:
+        names = [name for part in sorted(parts) for name in manifest.parts[part]]
+        if not names:
+            return no_rows(self.spark, self.schema)
+        uris = [(self.folder / name).uri if name.startswith("data/") else name for name in names]
+        return self.spark.read.schema(self.schema).parquet(*uris)
 
-    def read_months_of(self, _rows: DataFrame) -> DataFrame:
-        return self.rows
+    def _parts_touched(self, manifest: Manifest, rows: DataFrame) -> Collection[str]:
+        if not manifest.parts or UNPARTITIONED in manifest.parts:
+            return manifest.parts
+        # At most twelve values for each calendar year, however many rows there are.
+        months = rows.select(month_of(self.date_column)).distinct().collect()
+        return manifest.parts.keys() & {month.isoformat() for (month,) in months}
+
+    def _commit(self, base: Manifest, rows: DataFrame, replaced: Collection[str] = ()) -> None:
+        parts = {part: folders for part, folders in base.parts.items() if part not in replaced}
+        for part, folder in self._write(rows.select(self.schema.names).to(self.schema)).items():
+            parts[part] = [*parts.get(part, []), folder]
+        if parts != base.parts:
+            self._publish(base, parts)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` to a new folder, and return the folder of each part that got any."""
+        name = f"data/{uuid.uuid4().hex}"
+        target = self.folder / name
+        if not self.date_column:
+            rows.hint("rebalance").write.parquet(target.uri)
+            return {UNPARTITIONED: name} if _has_rows(target) else {}
+        # Rebalancing gathers small months into one task and splits large ones among many.
+        by_month = rows.withColumn(MONTH, month_of(self.date_column)).hint("rebalance", F.col(MONTH))
+        by_month.sortWithinPartitions(MONTH, *self.key).write.partitionBy(MONTH).parquet(target.uri)
+        return self._month_folders(name)
+
+    def _month_folders(self, write: str) -> dict[str, str]:
+        names = (entry.base_name for entry in (self.folder / write).entries())
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names if name.startswith(f"{MONTH}=")}
+
+    def _publish(self, base: Manifest, parts: dict[str, list[str]]) -> None:
+        if self.manifest().version != base.version:
+            raise RuntimeError(f"another job changed {self.folder.uri} in the meantime; run this one again")
+        manifest, manifests = Manifest(base.version + 1, parts), self.folder / "manifests"
+        manifests.create()
+        manifests.publish(f"{manifest.version:09d}.json", io.BytesIO(json.dumps(manifest._asdict()).encode()))
+
+
+def _has_rows(folder: Folder) -> bool:
+    files = (entry.path for entry in folder.entries() if entry.extension == "parquet")
+    return any(pq.read_metadata(path, filesystem=folder.filesystem).num_rows for path in files)

@@ -1,19 +1,19 @@
 """The stored tables that the jobs maintain under one root folder."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricemill import schemas
+from pricemill.operators.joins import broadcast_if_small
+from pricemill.operators.merging import missing_rows
 from pricemill.schemas import ACTION_KEY, BAR_KEY, ROW_KEY
 from pricemill.session import no_rows, scratch_folder
-from pricemill.sources.datasets import read_table
+from pricemill.sources.datasets import read_table, table_location
 from pricemill.sources.folders import Folder, Location
-from pricemill.sources.tables import ReadOnlyTable, Table
+from pricemill.sources.tables import Table
 
 
 class Warehouse:
@@ -28,8 +28,11 @@ class Warehouse:
         self.root = Folder.at(spark, root)
         self.tables: dict[str, Table] = {}
 
+        self.archive_ledger = self._declare("archive_ledger", schemas.FILE_LISTING, ["source_file", "size_bytes"])
+        self.unpacked_files = self._declare("unpacked_files", schemas.UNPACKED_FILES, ["source_file"])
         self.bars = self._declare("bars", schemas.BARS, BAR_KEY, "trade_date")
         self.bars_history = self._declare("bars_history", schemas.BARS_HISTORY, (), "trade_date")
+        self.header_warnings = self._declare("header_warnings", schemas.HEADER_WARNINGS, ["source_file"])
         self.file_ledger = self._declare("file_ledger", schemas.FILE_LEDGER, ["source_file"])
         self.watermarks = self._declare("watermarks", schemas.WATERMARKS, ["last_crawled_date"])
         self.rejects = self._declare("rejects", schemas.REJECTS, [*ROW_KEY, "error_reason", "raw_row_json"])
@@ -45,35 +48,33 @@ class Warehouse:
         self.weekly_bars = self._declare("weekly_bars", schemas.WEEKLY_BARS, ["symbol", "week_start"], "week_start")
 
     @classmethod
-    def working_copy(cls, spark: SparkSession, data_dir: str, *copied: str, read_only: Sequence[str] = ()) -> "Warehouse":
-        """A new warehouse in the shared folder, on which jobs can be tried while a dataset stays as it is.
+    def working_copy(cls, spark: SparkSession, data_dir: str, *names: str) -> "Warehouse":
+        """A new warehouse in the shared folder that starts from the named tables of a dataset.
 
-        It starts with its own copy of the ``copied`` tables, and reads the ``read_only`` ones in place.
+        Jobs can be tried on it. They write only what they change, and the dataset stays as it is.
         """
         warehouse = cls(spark, scratch_folder(spark, "warehouse"))
-        warehouse.import_tables(data_dir, *copied)
-        for name in read_only:
-            setattr(warehouse, name, ReadOnlyTable(read_table(spark, data_dir, name)))
+        for name in names:
+            warehouse.tables[name].adopt(table_location(data_dir, name))
         return warehouse
 
     def import_tables(self, data_dir: str, *names: str) -> None:
-        """Replace the named tables by a dataset's tables of the same names, all at once."""
-
-        @inheritable_thread_target(self.spark)
-        def copy(name: str) -> None:
+        """Replace the named tables by copies of a dataset's tables of the same names."""
+        for name in names:
             self.tables[name].replace(read_table(self.spark, data_dir, name))
 
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(copy, names))
-
     def write_rejects(self, rejects: DataFrame) -> None:
         """Log rejected rows or files with the run time. What is already logged is not logged again.
 
         A rejected file has no row to show, so ``raw_timestamp`` and ``raw_row_json`` may be left out.
         """
-        stamped = rejects.withColumn("execution_timestamp", F.current_timestamp())
-        complete = no_rows(self.spark, schemas.REJECTS).unionByName(stamped, allowMissingColumns=True)
-        self.rejects.insert_missing(complete.fillna({"raw_row_json": ""}))
+        new = no_rows(self.spark, schemas.REJECTS).unionByName(rejects, allowMissingColumns=True)
+        new = new.fillna({"raw_row_json": ""})
+        if self.rejects.manifest().parts:
+            # Of the ever-growing log, only the entries of these files need to be shuffled.
+            files = broadcast_if_small(new.select("source_file").distinct())
+            new = missing_rows(self.rejects.read().join(files, "source_file", "left_semi"), new, self.rejects.key)
+        self.rejects.append(new.withColumn("execution_timestamp", F.current_timestamp()))
 
     def _declare(self, name: str, schema: StructType, key: Sequence[str], date_column: str | None = None) -> Table:
         self.tables[name] = Table(self.spark, self.root / name, schema, key, date_column)

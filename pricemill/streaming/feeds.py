@@ -55,7 +55,10 @@ def watch_file_names(spark: SparkSession, folder: Folder, max_files: int | None
 
 
 def arrived_files(spark: SparkSession, folder: Folder, names: DataFrame) -> DataFrame:
-    """The listing of one batch of ``watch_file_names``, plus the files that no batch can name."""
+    """The listing of one batch of ``watch_file_names``, plus the files that no batch can name.
+
+    Such files don't start a batch by themselves; they go along with the next one.
+    """
     named = names.distinct().withColumn("in_batch", F.lit(True))
     listing = list_files(spark, folder).join(named, "source_file", "left")
     return listing.where(f"in_batch OR {_IS_HIDDEN_FROM_SPARK}").drop("in_batch")

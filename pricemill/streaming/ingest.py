@@ -7,10 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pricemill.functions.dates import file_name_date
 from pricemill.operators.cleaning import check_keys, dedupe_bars, split_rejects
 from pricemill.plans.ingest import load_price_files
-from pricemill.schemas import SOURCED_BARS
 from pricemill.session import materialize
 from pricemill.sources.folders import Folder, Location
-from pricemill.sources.price_files import is_price_file
 from pricemill.sources.warehouse import Warehouse
 from pricemill.streaming.feeds import Schedule, arrived_files, watch_file_names
 
@@ -25,7 +23,7 @@ def stream_ingest(
     spark, folder = warehouse.spark, Folder.at(warehouse.spark, landing)
 
     def load(names: DataFrame) -> None:
-        load_price_files(warehouse, folder, arrived_files(spark, folder, names).where(is_price_file()))
+        load_price_files(warehouse, folder, arrived_files(spark, folder, names))
 
     return schedule.start(watch_file_names(spark, folder, max_files), load)
 
@@ -36,12 +34,14 @@ def stream_clean_bars(warehouse: Warehouse, raw: DataFrame, schedule: Schedule)
     Stored bars remember their file and position and compete with new rows on equal terms. So the
     order of arrival doesn't matter, and the stream needs no state beside the table.
     """
-    table = warehouse.sourced_bars
+
+    def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return dedupe_bars(stored.unionByName(new).withColumn("error_reason", F.lit(None).cast("string")))
 
     def merge(checked: DataFrame) -> None:
-        valid, rejects = split_rejects(materialize(checked))
-        warehouse.write_rejects(rejects.distinct())
-        table.replace_months(dedupe_bars(table.read_months_of(valid).unionByName(valid.select(SOURCED_BARS.names))))
+        bars, rejects = split_rejects(materialize(dedupe_bars(checked)))
+        warehouse.write_rejects(rejects)
+        warehouse.sourced_bars.merge(bars, winners)
 
     return schedule.start(check_keys(raw), merge)
 

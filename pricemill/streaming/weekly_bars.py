@@ -19,14 +19,9 @@ WEEK_KEY = ["symbol", "week_start"]
 
 def stream_weekly_bars(warehouse: Warehouse, bars: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Fold each batch of daily bars into the ``weekly_bars`` table. A day counts once, however often it comes."""
-    table = warehouse.weekly_bars
 
     def fold(batch: DataFrame) -> None:
-        days = materialize(_as_weeks(batch.dropDuplicates(BAR_KEY)))
-        stored = table.read_months_of(days)
-        included = stored.select(*WEEK_KEY, F.col("weekday_bits").alias("included"))
-        unseen = days.join(included, WEEK_KEY, "left").where("weekday_bits & coalesce(included, 0) = 0")
-        table.replace_months(_merge_weeks(stored.unionByName(unseen.drop("included"))))
+        warehouse.weekly_bars.merge(materialize(_as_weeks(batch.dropDuplicates(BAR_KEY))), _add_days)
 
     return schedule.start(bars, fold)
 
@@ -60,8 +55,10 @@ def _as_weeks(bars: DataFrame) -> DataFrame:
     )
 
 
-def _merge_weeks(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(WEEK_KEY).agg(
+def _add_days(weeks: DataFrame, days: DataFrame) -> DataFrame:
+    included = weeks.select(*WEEK_KEY, F.col("weekday_bits").alias("included"))
+    unseen = days.join(included, WEEK_KEY, "left").where("weekday_bits & coalesce(included, 0) = 0").drop("included")
+    return weeks.unionByName(unseen).groupBy(WEEK_KEY).agg(
         F.min_by("open", "open_date").alias("open"),
         F.min("open_date").alias("open_date"),
         F.max("high").alias("high"),

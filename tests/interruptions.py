@@ -12,16 +12,16 @@ from tests.builders import tuples
 
 
 @contextmanager
-def stop_before_writing(table: Table) -> Iterator[None]:
-    """Expect the enclosed job to reach a write to ``table``, and make it fail there."""
-    write = Table._write
+def stop_while_writing(table: Table) -> Iterator[None]:
+    """Expect the enclosed job to change ``table``, and make it fail with the files written but not yet named."""
+    publish = Table._publish
 
-    def write_unless_doomed(self: Table, *arguments: object) -> None:
+    def publish_unless_doomed(self: Table, *arguments: object) -> None:
         if self is table:
             raise RuntimeError("made-up crash")
-        write(self, *arguments)
+        publish(self, *arguments)
 
-    with mock.patch.object(Table, "_write", write_unless_doomed), pytest.raises(Exception, match="made-up crash"):
+    with mock.patch.object(Table, "_publish", publish_unless_doomed), pytest.raises(Exception, match="made-up crash"):
         yield
 
 

@@ -5,7 +5,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from pricemill.plans.ingest import ingest_archives, unpack_archives
+from pricemill.plans.downloads import ingest_archives, unpack_archives
 from pricemill.schemas import BARS
 from pricemill.sources.archives import Archives, scan_bar_archives
 from pricemill.sources.folders import FileSet, Folder
@@ -42,6 +42,19 @@ def test_the_last_entry_of_the_greatest_sound_archive_wins(warehouse, tmp_path):
     assert tuples(warehouse.rejects.read(), "source_file", "row_index") == [(f"{i}.zip", -1) for i in (3, 4, 5, 6)]
 
 
+def test_later_runs_read_only_new_archives_and_keep_the_precedence(warehouse, tmp_path):
+    downloads = write_files(tmp_path / "downloads", {"2.zip": archive(("a.csv", "2"), ("b.csv", "2")), "3.zip": b"PK"})
+    landing = tmp_path / "landing"
+    unpack_archives(warehouse, downloads, landing)
+    write_files(landing, {"a.csv": "edited"})
+    write_files(downloads, {"1.zip": archive(("a.csv", "1"), ("c.csv", "1")), "3.zip": archive(("b.csv", "3"))})
+
+    unpacked = unpack_archives(warehouse, downloads, landing)
+
+    assert contents(landing) == {"a.csv": b"edited", "b.csv": b"3", "c.csv": b"1"}
+    assert dict(tuples(unpacked, "source_file", "archive_name")) == {"a.csv": "2.zip", "b.csv": "3.zip", "c.csv": "1.zip"}
+
+
 def test_an_archive_shared_among_tasks_is_sound_or_broken_as_a_whole(spark, tmp_path):
     entries = [(f"{i}.csv", f"content {i:02d}") for i in range(20)]
     damaged = archive(*entries, ("other.csv", "last entry"), compression=zipfile.ZIP_STORED).replace(b"last", b"lost")
@@ -49,7 +62,7 @@ def test_an_archive_shared_among_tasks_is_sound_or_broken_as_a_whole(spark, tmp_
     archives = Archives(FileSet.matching(spark, tmp_path / "downloads", F.lit(True)), run_bytes=25)
     archives.unpack(Folder.at(spark, tmp_path / "landing"))
     assert contents(tmp_path / "landing") == {name: text.encode() for name, text in entries}
-    assert tuples(archives.broken(), "archive_name") == [("b.zip",)]
+    assert tuples(archives.broken(), "source_file") == [("b.zip",)]
 
 
 def test_archives_can_be_scanned_in_place(spark, tmp_path):

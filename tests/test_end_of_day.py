@@ -8,9 +8,20 @@ from pricemill.plans.universe import build_universe, rebuild_universe
 from pricemill.schemas import APPROVALS, BARS
 from pricemill.sources.warehouse import Warehouse
 from tests.builders import announcement_file, archive, bar, day, frame, price_file, tuples, write_files
-from tests.interruptions import state_of, stop_before_writing
-
-TABLES_IN_WRITE_ORDER = ("rejects", "bars", "watermarks", "file_ledger", "members", "universe_raw", "action_log", "universe")
+from tests.interruptions import state_of, stop_while_writing
+
+TABLES_IN_WRITE_ORDER = (
+    "rejects",
+    "unpacked_files",
+    "archive_ledger",
+    "bars",
+    "watermarks",
+    "file_ledger",
+    "members",
+    "universe_raw",
+    "action_log",
+    "universe",
+)
 
 
 def deliver(folder):
@@ -47,7 +58,7 @@ def test_highs_and_lows_are_those_of_adjusted_prices(finished):
 def test_a_run_that_is_stopped_at_every_write_ends_like_any_other(finished, warehouse, tmp_path):
     folders = deliver(tmp_path)
     for name in TABLES_IN_WRITE_ORDER:
-        with stop_before_writing(warehouse.tables[name]):
+        with stop_while_writing(warehouse.tables[name]):
             run(warehouse, folders)
     for _ in range(2):
         run(warehouse, folders)

@@ -9,9 +9,6 @@ from pricemill.plans.bulk_load import bulk_load, preview_bulk_load
 from pricemill.plans.ingest import ingest_history
 from pricemill.schemas import FILE_LEDGER, WATERMARKS
 from tests.builders import HEADER, day, frame, price_file, tuples, write_files
-from tests.interruptions import state_of
-
-LOAD_TABLES = ("bars", "rejects", "file_ledger", "watermarks")
 
 
 @pytest.fixture
@@ -41,9 +38,9 @@ def test_each_file_is_loaded_once(spark, warehouse, landing):
         ("header.csv", True, 0),
         ("listed.csv", False, 0),
     ]
-    first = state_of(warehouse, *LOAD_TABLES)
+    manifests = [table.manifest() for table in warehouse.tables.values()]
     assert ingest_history(warehouse, landing).isEmpty()
-    assert state_of(warehouse, *LOAD_TABLES) == first
+    assert [table.manifest() for table in warehouse.tables.values()] == manifests
 
 
 def test_a_later_load_wins_but_an_edit_needs_a_reload(spark, warehouse, landing):

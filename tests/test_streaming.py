@@ -18,7 +18,7 @@ from pricemill.streaming.universe import stream_universe
 from pricemill.streaming.weekly_bars import read_weekly_bars, stream_weekly_bars
 from tests.builders import announcement_file, bar, day, frame, price_file, tuples, write_files
 from tests.comparison import assert_matches_sql
-from tests.interruptions import state_of, stop_before_writing
+from tests.interruptions import state_of, stop_while_writing
 
 
 @pytest.fixture
@@ -43,7 +43,7 @@ def test_streamed_files_give_the_tables_of_one_batch_load(spark, warehouse, sche
 
     late = {"c.CSV": price_file(("AAA", "2-Jan-24", 2), ("AAA", "2-Jan-95", 3)), "_d.csv": price_file(("B", "1", 4))}
     write_files(landing, {**late, "e.txt": price_file(("NOTE", "2-Jan-24", 5))})
-    with stop_before_writing(warehouse.file_ledger):
+    with stop_while_writing(warehouse.file_ledger):
         stream_ingest(warehouse, landing, schedule).awaitTermination()
     stream_ingest(warehouse, landing, schedule).awaitTermination()
 
@@ -57,7 +57,7 @@ def test_streamed_files_give_the_tables_of_one_batch_load(spark, warehouse, sche
 def test_clean_bars_do_not_depend_on_arrival(spark, warehouse, feed, awkward_data):
     rows = read_table(spark, awkward_data, "price_rows")
     feed(stream_clean_bars, rows.where(F.col("row_index") % 2 == 1))
-    with stop_before_writing(warehouse.sourced_bars):
+    with stop_while_writing(warehouse.sourced_bars):
         feed(stream_clean_bars, rows.union(rows))
     feed(stream_clean_bars, rows.where(F.col("row_index") % 3 == 1))
     assert_matches_sql(warehouse.sourced_bars.read(), cleaning.SOURCED_BARS_SQL, awkward_data)
@@ -70,7 +70,7 @@ def test_load_counts_survive_a_replay(spark, warehouse, feed):
 
     feed(stream_load_monitor, rows("20240110_a.csv", "10-Jan-24", None, "bad"))
     assert tuples(warehouse.load_monitor.read()) == [("20240110_a.csv", 3, 1, 1, 0, None)]
-    with stop_before_writing(warehouse.load_monitor):
+    with stop_while_writing(warehouse.load_monitor):
         feed(stream_load_monitor, rows("20240110_a.csv", "9-Jan-24", "1-Jan-24", "11-Jan-24"))
     feed(stream_load_monitor, rows("undated.csv", "1-Jan-24", None))
     assert tuples(warehouse.load_monitor.read()) == [("20240110_a.csv", 6, 1, 1, 2, 9), ("undated.csv", 2, 1, 0, 0, None)]
@@ -94,7 +94,7 @@ def test_the_board_follows_each_symbols_own_last_year(spark, warehouse, feed):
     blank = (first, None, None, None, None, None, False)
     assert deliver(bar("BLANK", first)) == {"BLANK": blank}
     deliver(bar("AAA", last, high=10.0, close=9.9))
-    with stop_before_writing(warehouse.extremes_board):
+    with stop_while_writing(warehouse.extremes_board):
         deliver(bar("AAA", first, high=20.0, close=1.0), bar("AAA", "2022-12-31", high=99.0))
     assert deliver(bar("AAA", second, high=10.0))["AAA"] == (last, 9.9, 20.0, first, 10.0, second, False)
     assert deliver(bar("AAA", "2024-01-01", close=9.6)) == {
@@ -128,7 +128,7 @@ def test_prices_catch_up_with_the_log_after_a_crash(spark, warehouse, schedule,
     stream_corporate_actions(warehouse, inbox, approvals, schedule).awaitTermination()
     revised = announcement_file(("A", "Bonus 9:1", "02-Jan-2024"), ("B", "Bonus 3:1", "02-Jan-2024"))
     write_files(inbox, {"b.csv": revised + "cut,off"})
-    with stop_before_writing(warehouse.universe):
+    with stop_while_writing(warehouse.universe):
         stream_corporate_actions(warehouse, inbox, approvals, schedule).awaitTermination()
     stream_corporate_actions(warehouse, inbox, approvals, schedule).awaitTermination()
 

@@ -1,13 +1,12 @@
 """Stored tables: merges, untouched months, and writes that fail."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from pricemill.plans.export import export_bars_by_month
 from pricemill.schemas import BARS
 from tests.builders import bar, day, frame, tuples
+from tests.interruptions import stop_while_writing
 
 STORED = [("A", 1.0), ("B", 2.0), ("OLD", 9.0)]
 
@@ -37,7 +36,7 @@ def test_upsert_replaces_whole_rows_and_rewrites_only_their_months(table, incomi
     earlier = table.read()
     table.upsert(incoming)
     assert closes(table.read()) == [("A", 1.0), ("B", None), ("C", 3.0), ("OLD", 9.0)]
-    assert [uri.rpartition("=")[2] for uri in table.superseded()] == ["2024-02-01"]
+    assert [uri.rpartition("=")[2] for uri in table.unused_folders()] == ["2024-02-01"]
     assert closes(earlier) == STORED
 
 
@@ -53,7 +52,8 @@ def test_appends_and_upserts_can_alternate(spark, table, incoming):
     table.append(frame(spark, BARS, [bar("E", "2024-02-06", close=5.0), bar("F", "0987-06-05", close=6.0)]))
     expected = [("A", 1.0), ("B", None), ("C", 3.0), ("D", 4.0), ("E", 5.0), ("F", 6.0), ("OLD", 9.0)]
     assert closes(table.read()) == expected
-    assert table.months() == [day("0987-06-01"), day("2024-01-01"), day("2024-02-01")]
+    assert sorted(table.manifest().parts) == ["0987-06-01", "2024-01-01", "2024-02-01"]
+    assert closes(table.read_last_month()) == expected[:5]
     table.compact()
     assert closes(table.read()) == expected
     assert len(table.read().inputFiles()) == 3
@@ -72,13 +72,34 @@ def test_a_failed_write_changes_nothing(table):
     assert closes(table.read()) == STORED
 
 
-def test_a_write_that_stopped_before_its_marker_is_ignored(table, incoming):
-    incoming.write.parquet(str(Path(table.folder.path, "000002-patch", "trade_month=2024-02-01")))
+def test_a_stopped_write_loses_nothing_and_a_retry_completes_it(table, incoming):
+    with stop_while_writing(table):
+        table.upsert(incoming)
     assert closes(table.read()) == STORED
     table.upsert(incoming)
     assert closes(table.read()) == [("A", 1.0), ("B", None), ("C", 3.0), ("OLD", 9.0)]
 
 
+def test_a_write_based_on_an_outdated_state_is_refused(table, incoming):
+    def overtaken(stored, rows):
+        table.insert_missing(rows)
+        return stored
+
+    with pytest.raises(RuntimeError, match="another job"):
+        table.merge(incoming, overtaken)
+    assert ("C", 3.0) in closes(table.read())
+
+
+def test_adopted_files_are_left_as_they_are(spark, table, incoming, tmp_path):
+    table.read().write.parquet(str(tmp_path / "flat"))
+    table.adopt(tmp_path / "flat")
+    table.append(frame(spark, BARS, [bar("D", "2024-03-01", close=4.0)]))
+    table.upsert(incoming)
+    assert closes(table.read()) == [("A", 1.0), ("B", None), ("C", 3.0), ("D", 4.0), ("OLD", 9.0)]
+    assert sorted(table.manifest().parts) == ["2024-01-01", "2024-02-01", "2024-03-01"]
+    assert closes(spark.read.parquet(str(tmp_path / "flat"))) == STORED
+
+
 def test_exporting_twice_gives_the_same_table(table, tmp_path):
     first, second = (tuples(export_bars_by_month(table.read(), tmp_path / "export")) for _ in range(2))
     assert first == second
