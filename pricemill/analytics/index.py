@@ -20,6 +20,7 @@ def equal_weight_index(returns: DataFrame, base_level: float = 1000.0) -> DataFr
 
 def market_betas(returns: DataFrame, min_returns: int = 20) -> DataFrame:
     """Slope and correlation of each symbol's log returns against those of the index."""
+    # One row per date, so the calendar bounds its broadcast.
     market = daily_mean_returns(returns).select("trade_date", F.log("mean_gross_return").alias("x"))
     own = returns.where("gross_return IS NOT NULL").withColumn("y", F.log("gross_return"))
     # The variance of a constant series can come out a hair above zero, so constancy is tested directly.

@@ -15,6 +15,7 @@ def momentum_ranks(closes: DataFrame) -> DataFrame:
 
     The return runs from the latest close that is at least the horizon old. Ties share a rank.
     """
+    # One row per month, so the calendar bounds its broadcast.
     month_ends = closes.groupBy(month_of("trade_date")).agg(F.max("trade_date").alias("trade_date"))
     bases = F.array(
         *(

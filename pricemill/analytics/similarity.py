@@ -31,6 +31,7 @@ MAX_CELLS = 8192
 # A cell with more members or more searchers than this is cut into blocks for separate tasks.
 BLOCK_ROWS = 4096
 
+VECTORS = "symbol string, vector array<double>"
 PEERS = schema_of(symbol=TEXT, peer_symbol=TEXT, similarity=DOUBLE)
 
 
@@ -46,7 +47,7 @@ def return_vectors(returns: DataFrame, last_date: Column) -> DataFrame:
         F.collect_list(F.struct("age", "log_return")).alias("series"), F.expr("any(log_return != 0) AS has_moved")
     )
     eligible = series.where(f"has_moved AND size(series) >= {MIN_RETURNS}")
-    return eligible.mapInArrow(_to_unit_vectors, "symbol string, vector array<double>")
+    return eligible.mapInArrow(_to_unit_vectors, VECTORS)
 
 
 def nearest_peers(
@@ -59,7 +60,7 @@ def nearest_peers(
     if count < 2:
         return no_rows(spark, PEERS)
     centres = spark.sparkContext.broadcast(_cell_centres(vectors, count))
-    members = materialize(vectors.mapInArrow(partial(_place, centres), "symbol string, vector array<double>, cell long"))
+    members = materialize(vectors.mapInArrow(partial(_place, centres), f"{VECTORS}, cell long"))
     cell_sizes = np.zeros(len(centres.value), dtype=np.int64)
     for cell, size in members.groupBy("cell").count().collect():
         cell_sizes[cell] = size
@@ -88,6 +89,7 @@ def _cells_to_search(members: DataFrame, centres: Broadcast, peers: int, target_
 def _in_blocks(members: DataFrame, visits: DataFrame, block_rows: int) -> GroupedData:
     """Group members and visitors so that each visitor meets each member of the cell in one bounded block."""
     roles = members.selectExpr("symbol", "cell", "true AS is_member").union(visits.selectExpr("*", "false"))
+    # One row per cell, so MAX_CELLS bounds its broadcast.
     grid = roles.groupBy("cell").agg(
         F.expr(f"1 + count_if(is_member) div {block_rows} AS member_parts"),
         F.expr(f"1 + count_if(NOT is_member) div {block_rows} AS visitor_parts"),

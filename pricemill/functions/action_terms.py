@@ -9,6 +9,7 @@ the terms leave it undefined.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricemill.functions.columns import array_sum
 from pricemill.functions.numbers import finite, plain_decimal, whole_number
 
 
@@ -88,8 +89,8 @@ def price_rights(terms: Column, prior_close: Column) -> Column:
 
 def price_legs(legs: Column, prior_close: Column) -> Column:
     """The legs of an offer are priced together, as if the holder of one share took them all up."""
-    new_shares = F.aggregate(legs, F.lit(0.0), lambda total, leg: total + F.try_divide(*_shares(leg)))
-    cost = F.aggregate(legs, F.lit(0.0), lambda total, leg: total + F.try_divide(*_shares(leg)) * leg["offer_price"])
+    new_shares = array_sum(F.transform(legs, lambda leg: F.try_divide(*_shares(leg))))
+    cost = array_sum(F.transform(legs, lambda leg: F.try_divide(*_shares(leg)) * leg["offer_price"]))
     # A zero close or a leg on zero old shares makes a division null, and the offer moves no price.
     factor = F.coalesce(F.try_divide((prior_close + cost) / (1 + new_shares), prior_close), F.lit(1.0))
     offers = F.transform(legs, lambda leg: F.concat_ws(" at ", _ratio_text(leg), plain_decimal(leg["offer_price"])))

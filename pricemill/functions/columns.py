@@ -13,6 +13,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array of doubles, added from first to last."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def labels_where(rules: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the order of ``rules``."""
     return F.array_compact(F.array(*(F.when(condition, label) for label, condition in rules.items())))

@@ -15,6 +15,7 @@ from pricemill.schemas import ROW_KEY
 from pricemill.session import materialize
 from pricemill.sources.folders import Location
 
+MAX_LABELS = 1000
 HASHED_TERMS = 2**14
 # Well below 1, or the many unused hash slots would outweigh the evidence for rare labels.
 SMOOTHING = 0.01
@@ -31,7 +32,9 @@ class WordingModel:
     def train(cls, examples: DataFrame) -> "WordingModel | None":
         """Learn ``label`` from ``purpose``; None if there are no examples."""
         counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-        labels = [row.label for row in counts.collect()]
+        labels = [row.label for row in counts.take(MAX_LABELS + 1)]
+        if len(labels) > MAX_LABELS:
+            raise ValueError(f"more than {MAX_LABELS} distinct labels; they should be categories, not free text")
         if not labels:
             return None
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricemill.functions.columns import any_of, array_sum
 from pricemill.functions.numbers import clamp
 from pricemill.functions.windows import symbol_history
 from pricemill.operators.adjustment import adjust_prices
@@ -19,11 +20,21 @@ from pricemill.session import materialize
 
 TRADED_PRICES = ("open", "high", "low", "close", "last")
 
+# An impossible value has no logarithm and so silences the other signals. It counts double instead.
+SIGNAL_WEIGHTS = {
+    "IMPOSSIBLE_VALUE": 2,
+    "MISSING_VALUE": 1,
+    "PRICE_SPIKE": 1,
+    "OUTSIDE_RANGE": 1,
+    "TURNOVER_MISMATCH": 1,
+    "PREVCLOSE_MISMATCH": 1,
+}
+
 # The daily log move that is assumed for a symbol without history, and the least that any is granted.
 DEFAULT_MOVE, LEAST_MOVE = 0.02, 0.005
 # Up to this many usual moves can happen in a day without anything being wrong.
 LARGE_MOVE = 8
-# Signals are binned in half octaves from a sixteenth of a daily move; a broken rule takes the last bin.
+# Signals are binned in half octaves from a sixteenth of a usual move; a broken rule takes the last bin.
 LAST_BIN = 31
 
 
@@ -34,16 +45,14 @@ def detect_bad_bars(bars: DataFrame, log: DataFrame) -> DataFrame:
     strong a signal. It is 0 for a bar that shows none.
     """
     signals = _signals()
-    binned = materialize(
-        _in_context(bars, log).select(*BAR_KEY, F.array(*map(_bin, signals.values())).alias("bins"))
-    )
-    # Each signal's tail is a row of a small table: its size depends on the bins, not on the bars.
-    surprises = F.zip_with("bins", _learn_surprises(binned, len(signals)), lambda bin_no, tail: tail[bin_no])
-    strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
+    bins = F.array(*(_bin(signals[name]) for name in SIGNAL_WEIGHTS))
+    binned = materialize(_in_context(bars, log).select(*BAR_KEY, bins.alias("bins")))
+
+    surprises = F.zip_with("bins", _learn_surprises(binned), lambda bin_no, by_bin: by_bin[bin_no])
+    strongest = F.array_max("surprises")
+    name = F.element_at(F.lit(list(SIGNAL_WEIGHTS)), F.array_position("surprises", strongest).cast("int"))
     scored = binned.withColumn("surprises", surprises).select(
-        *BAR_KEY,
-        F.aggregate("surprises", F.lit(0.0), lambda total, surprise: total + surprise).alias("error_score"),
-        F.when(F.array_max("surprises") > 0, F.element_at(F.lit(list(signals)), strongest)).alias("main_signal"),
+        *BAR_KEY, array_sum("surprises").alias("error_score"), F.when(strongest > 0, name).alias("main_signal")
     )
     return rank_descending(scored, "error_score", "error_rank")
 
@@ -51,51 +60,42 @@ def detect_bad_bars(bars: DataFrame, log: DataFrame) -> DataFrame:
 def _in_context(bars: DataFrame, log: DataFrame) -> DataFrame:
     """Add adjusted log prices, the level that the bar and its neighbours agree on, and the usual move."""
     history = symbol_history()
-    own, before, after = F.col("level"), F.lag("level", 1).over(history), F.lead("level", 1).over(history)
-    middle = F.greatest(F.least(before, after), F.least(F.greatest(before, after), own))
-    median_move = F.median("move").over(Window.partitionBy("symbol"))
-    average_price = F.log(F.try_divide("tottrdval", "tottrdqty"))
     # Turnover and the previous close agree with unadjusted prices, so they are compared first.
+    average_price = F.log(F.try_divide("tottrdval", "tottrdqty"))
     unadjusted = bars.select(
         *BAR_KEY,
         *NUMBER_FIELDS,
         _outside_range(average_price, average_price).alias("off_range"),
         F.abs(F.log("prevclose") - F.log(F.lag("close").over(history))).alias("off_previous"),
     )
+
+    own, before, after = F.col("level"), F.lag("level").over(history), F.lead("level").over(history)
+    middle = F.greatest(F.least(before, after), F.least(F.greatest(before, after), own))
+    # At either end of a history, the one neighbour can't tell a jump from an error and gets half a say.
+    halfway = (own + F.coalesce(before, after, own)) / 2
+    agreed = F.when(before.isNotNull() & after.isNotNull(), middle).otherwise(halfway)
+    median_move = F.median("move").over(Window.partitionBy("symbol"))
     return (
         adjust_prices(unadjusted, log)
         .withColumn("logs", F.sort_array(F.array_compact(F.array(*map(F.log, TRADED_PRICES)))))
         .withColumn("level", F.expr("get(logs, int(size(logs) div 2))"))
-        .withColumns(
-            {
-                # At either end of a history one neighbour can't tell a jump from an error, and gets half a say.
-                "agreed": F.when(before.isNotNull() & after.isNotNull(), middle).otherwise(
-                    (own + F.coalesce(before, after, own)) / 2
-                ),
-                "move": F.abs(own - before),
-            }
-        )
+        .withColumns({"agreed": agreed, "move": F.abs(own - before)})
         .withColumn("usual_move", F.greatest(F.coalesce(median_move, F.lit(DEFAULT_MOVE)), F.lit(LEAST_MOVE)))
     )
 
 
 def _signals() -> dict[str, Column]:
     lowest, highest, agreed = F.array_min("logs"), F.array_max("logs"), F.col("agreed")
-    impossible = (F.least(*PRICE_FIELDS) <= 0) | (F.least(*VOLUME_FIELDS) < 0)
-    beyond_a_days_move = F.abs(F.log("prevclose") - F.col("level")) - LARGE_MOVE * F.col("usual_move")
-    broken_rule = F.lit(float("inf"))
+    large_move = LARGE_MOVE * F.col("usual_move")
+    broken_rule = float("inf")
     return {
-        "IMPOSSIBLE_VALUE": F.when(impossible, broken_rule),
-        "PRICE_SPIKE": F.when(F.least(*TRADED_PRICES) <= 0, broken_rule).otherwise(
-            F.greatest(highest - agreed, agreed - lowest)
-        ),
+        "IMPOSSIBLE_VALUE": F.when((F.least(*PRICE_FIELDS) <= 0) | (F.least(*VOLUME_FIELDS) < 0), broken_rule),
+        "MISSING_VALUE": F.when(any_of(map(F.isnull, NUMBER_FIELDS)), broken_rule),
+        "PRICE_SPIKE": F.greatest(highest - agreed, agreed - lowest) - large_move,
         "OUTSIDE_RANGE": _outside_range(lowest, highest),
-        "TURNOVER_MISMATCH": F.when(F.signum("tottrdqty") != F.signum("tottrdval"), broken_rule).otherwise(
-            F.col("off_range")
-        ),
+        "TURNOVER_MISMATCH": F.col("off_range"),
         # A previous close is suspect only if it fits neither the bar before nor its own bar.
-        "PREVCLOSE_MISMATCH": F.least("off_previous", beyond_a_days_move),
-        "MISSING_VALUE": F.when(F.array_size(F.array_compact(F.array(*NUMBER_FIELDS))) < len(NUMBER_FIELDS), broken_rule),
+        "PREVCLOSE_MISMATCH": F.least("off_previous", F.abs(F.log("prevclose") - F.col("level")) - large_move),
     }
 
 
@@ -107,11 +107,15 @@ def _bin(signal: Column) -> Column:
     return clamp(2 * F.log2(signal / F.col("usual_move")) + 9, 0, LAST_BIN).cast("int")
 
 
-def _learn_surprises(binned: DataFrame, signal_count: int) -> Column:
-    """Per signal and bin: minus the logarithm of the share of bars in that bin or a later one."""
-    counts = np.zeros((signal_count, LAST_BIN + 1))
+def _learn_surprises(binned: DataFrame) -> Column:
+    """Per signal and bin: minus the weighted logarithm of the share of bars in that bin or a later one.
+
+    The histogram that is collected has one row per signal and bin, however many bars there are.
+    """
+    counts = np.zeros((len(SIGNAL_WEIGHTS), LAST_BIN + 1))
     histogram = binned.select(F.posexplode("bins").alias("signal_no", "bin_no")).groupBy("signal_no", "bin_no").count()
     for signal_no, bin_no, count in histogram.collect():
         counts[signal_no, bin_no] = count
     at_least = np.maximum(counts[:, ::-1].cumsum(axis=1)[:, ::-1], 1)
-    return F.array(*(F.lit(tail) for tail in np.log(at_least[:, :1] / at_least)))
+    surprises = np.log(at_least[:, :1] / at_least)
+    return F.array(*(F.lit(weight * by_bin) for weight, by_bin in zip(SIGNAL_WEIGHTS.values(), surprises)))

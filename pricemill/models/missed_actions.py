@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricemill.analytics.returns import adjusted_closes, adjusted_returns
 from pricemill.functions import action_terms as terms
+from pricemill.functions.columns import array_sum, evaluated_once
 from pricemill.models.announcement_labels import WordingModel
 from pricemill.operators.announcements import ANNOUNCEMENT_KEY, clean_announcements, combine_actions, drop_noop_actions
 from pricemill.operators.joins import prior_close
@@ -22,8 +23,10 @@ from pricemill.session import materialize
 # The labels of wording that moves prices, each with the type that is proposed for it.
 ACTION_TYPES = {"split": terms.SPLIT, "bonus": terms.BONUS, "rights": terms.RIGHTS, "restructuring": "Restructuring"}
 
-# Prior chances that an announced action doesn't take place, and that it does so on other terms.
-CALLED_OFF, OTHER_TERMS = 0.15, 0.15
+# Prior chances that an announced action takes place: if its text has usable terms, and if it has none.
+TAKES_PLACE, TAKES_PLACE_WITHOUT_TERMS = 0.85, 0.3
+# Prior chance that it takes place on other terms than those stated.
+OTHER_TERMS = 0.15
 LEAST_DAILY_NOISE = 0.01
 # Mean and least spread of log factors, for as long as the audit log has too few to learn from.
 DEFAULT_LOG_FACTOR, LEAST_SPREAD = -0.5, 0.2
@@ -47,18 +50,7 @@ def infer_missed_actions(
     no_opinion = F.lit(None).cast("map<string, double>")
     scored = model.score(unexplained) if model else unexplained.withColumn("label_probabilities", no_opinion)
 
-    numbers = F.regexp_extract_all("purpose", F.lit(r"[0-9]+(?:\.[0-9]+)?"), 0).cast("array<double>")
-    factor_priors = _learn_factor_priors(log)
-    explanations = F.array(*(_explanation(label, *factor_priors[label]) for label in ACTION_TYPES))
-    any_action = sum(_prior(label) for label in ACTION_TYPES)
-    nothing_happened = (1 - (1 - CALLED_OFF) * any_action) * _density(F.col("log_move"), F.col("noise"))
-    proposals = (
-        materialize(scored.withColumn("numbers", numbers))
-        .withColumn("explanations", explanations)
-        .withColumn("best", F.array_max("explanations"))
-        .withColumn("total", F.aggregate("explanations.weight", nothing_happened, lambda total, weight: total + weight))
-        .selectExpr("*", "best.*", "try_divide(best.weight, total) AS confidence")
-    )
+    proposals = _weigh_explanations(scored, _learn_factor_priors(log))
     reported = ["purpose", "action_type", "proposed_factor", "observed_factor", "basis", "confidence"]
     return (
         proposals.groupBy(_EX_DAY)
@@ -73,7 +65,7 @@ def _examples(cleaned: DataFrame, parsed: DataFrame, log: DataFrame) -> DataFram
     """Texts labelled by the action that they led to, or else by a reader."""
     labels = F.coalesce(*(F.when(F.col("action_type").contains(kind), label) for label, kind in ACTION_TYPES.items()))
     applied = parsed.join(log, ACTION_KEY, "left_semi").select(*ROW_KEY, labels.alias("logged_label"))
-    labelled = cleaned.join(applied, ROW_KEY, "left").selectExpr("purpose", "coalesce(logged_label, review_label) label")
+    labelled = cleaned.join(applied, ROW_KEY, "left").withColumn("label", F.coalesce("logged_label", "review_label"))
     return labelled.where("label IS NOT NULL AND purpose != ''")
 
 
@@ -88,14 +80,13 @@ def _with_price_move(texts: DataFrame, bars: DataFrame, log: DataFrame) -> DataF
     """Add the adjusted return across the ex-date, and the noise to expect over so many days."""
     # The median absolute return, scaled to a standard deviation, is not inflated by the very jumps sought.
     daily_noise = 1.48 * F.median(F.abs(F.log("gross_return"))).over(Window.partitionBy("symbol"))
+    days = F.datediff("trade_date", "previous_date")
     moves = adjusted_returns(adjusted_closes(bars, log)).select(
         "symbol",
         F.col("previous_date").alias("prior_date"),
         F.col("gross_return").alias("observed_factor"),
         F.log("gross_return").alias("log_move"),
-        (F.greatest(daily_noise, F.lit(LEAST_DAILY_NOISE)) * F.sqrt(F.datediff("trade_date", "previous_date"))).alias(
-            "noise"
-        ),
+        (F.greatest(daily_noise, F.lit(LEAST_DAILY_NOISE)) * F.sqrt(days)).alias("noise"),
     )
     return prior_close(texts, bars.where("close > 0")).join(moves, ["symbol", "prior_date"])
 
@@ -112,8 +103,18 @@ def _learn_factor_priors(log: DataFrame) -> dict[str, tuple[float, float]]:
     return dict(zip(ACTION_TYPES, log.agg(*map(moments, ACTION_TYPES.values())).first()))
 
 
-def _prior(label: str) -> Column:
-    return F.coalesce(F.col("label_probabilities")[label], F.lit(0.0))
+def _weigh_explanations(scored: DataFrame, factor_priors: dict[str, tuple[float, float]]) -> DataFrame:
+    """Add the likeliest kind of action for each text, and its share of all explanations as ``confidence``."""
+    numbers = F.regexp_extract_all("purpose", F.lit(r"[0-9]+(?:\.[0-9]+)?"), 0).cast("array<double>")
+    explanations = F.array(*(_explanation(label, *factor_priors[label]) for label in ACTION_TYPES))
+    nothing_happened = (1 - array_sum("explanations.prior")) * _density(F.col("log_move"), F.col("noise"))
+    return (
+        scored.withColumn("numbers", numbers)
+        .withColumn("explanations", evaluated_once(explanations))
+        .withColumn("best", F.array_max("explanations"))
+        .withColumn("confidence", F.try_divide("best.weight", nothing_happened + array_sum("explanations.weight")))
+        .select("*", "best.*")
+    )
 
 
 def _stated_factor(label: str) -> Column:
@@ -137,9 +138,12 @@ def _explanation(label: str, usual_log_factor: float, spread: float) -> Column:
     on_other_terms = F.when(stated.isNull(), 1).otherwise(OTHER_TERMS) * _density(
         move - usual_log_factor, F.hypot(noise, spread)
     )
+    takes_place = F.when(stated.isNull(), TAKES_PLACE_WITHOUT_TERMS).otherwise(TAKES_PLACE)
+    prior = takes_place * F.coalesce(F.col("label_probabilities")[label], F.lit(0.0))
     terms_hold = on_stated_terms > on_other_terms
     return F.struct(
-        ((1 - CALLED_OFF) * _prior(label) * (on_stated_terms + on_other_terms)).alias("weight"),
+        (prior * (on_stated_terms + on_other_terms)).alias("weight"),
+        prior.alias("prior"),
         F.lit(ACTION_TYPES[label]).alias("action_type"),
         F.when(terms_hold, stated).otherwise(F.col("observed_factor")).alias("proposed_factor"),
         F.when(terms_hold, "STATED_TERMS").otherwise("PRICE_MOVE").alias("basis"),

@@ -29,9 +29,13 @@ def cluster_symbols(bars: DataFrame, segments: int = 6) -> Segments:
     profiles = materialize(
         bars.where("tottrdval > 0 AND low > 0 AND high >= low")
         .groupBy("symbol")
-        .agg(F.expr("avg(ln(tottrdval)) AS liquidity"), F.expr("avg(ln(high / low)) AS day_range"), F.count("*").alias("n"))
-        .where(F.col("n") >= MIN_BARS)
-        .drop("n")
+        .agg(
+            F.avg(F.log("tottrdval")).alias("liquidity"),
+            F.avg(F.log(F.col("high") / F.col("low"))).alias("day_range"),
+            F.count("*").alias("bar_count"),
+        )
+        .where(F.col("bar_count") >= MIN_BARS)
+        .drop("bar_count")
     )
     symbols = _assign(profiles, segments)
     centres = (F.avg(name).alias(name) for name in FEATURES)

@@ -97,13 +97,14 @@ def combine_actions(announcements: DataFrame, bars: DataFrame) -> DataFrame:
         _component(terms.RIGHTS, "rights", terms.price_rights(F.col("rights"), close)),
         _component(terms.BLENDED_RIGHTS, "legs", terms.price_legs(F.col("legs"), close)),
     )
+    product = F.aggregate("components.priced.factor", F.lit(1.0), lambda so_far, factor: so_far * factor)
     combined = parsed.withColumn("components", evaluated_once(F.array_compact(components))).select(
         *ANNOUNCEMENT_KEY,
         "purpose",
         "has_history",
         F.array_join("components.kind", " & ").alias("action_type"),
         F.array_join("components.priced.details", ", ").alias("action_details"),
-        finite(F.expr("aggregate(components, 1D, (product, c) -> product * c.priced.factor)")).alias("adjustment_factor"),
+        finite(product).alias("adjustment_factor"),
         _warnings(purpose, F.col("components.kind")).alias("warnings"),
     )
     factor = F.col("adjustment_factor")

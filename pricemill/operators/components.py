@@ -15,25 +15,25 @@ _PRIORITY_DIGITS = 16
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of the edges ``a``-``b``. A component is one of its nodes.
 
-    Each pass lets every task contract the edges that it holds. A node that several tasks saw links
+    Each pass lets every task collapse the edges that it holds. A node that several tasks saw links
     their leaders, and those links are the next pass's edges. Leaders are chosen by a hash that changes
     with the pass, so a chain of any length shrinks by a steady share each time, and a node with very
     many edges is reduced to one row per task before anything is grouped by it.
     """
     labels = None
     for seed in itertools.count():
-        contracted = materialize(
+        collapsed = materialize(
             edges.select(_with_priority("a", seed), _with_priority("b", seed))
             .hint("rebalance", F.col("b"))
-            .mapInArrow(_contract, "node string, leader string")
+            .mapInArrow(_collapse, "node string, leader string")
             .repartition("node")
             .distinct()
             .withColumn("component", F.min("leader").over(Window.partitionBy("node")))
             .select(*map(_without_priority, ("node", "leader", "component")))
         )
-        step = contracted.where("leader = component").select("node", "component")
+        step = collapsed.where("leader = component").select("node", "component")
         labels = step if labels is None else _follow(labels, step)
-        edges = contracted.where("leader != component").selectExpr("leader AS a", "component AS b").distinct()
+        edges = collapsed.where("leader != component").selectExpr("leader AS a", "component AS b").distinct()
         if edges.isEmpty():
             break
     return labels
@@ -53,7 +53,7 @@ def _follow(labels: DataFrame, step: DataFrame) -> DataFrame:
     return labels.join(merges, "component", "left").selectExpr("node", "coalesce(merged_into, component) AS component")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over one task's edges: each node with the least node that it is connected to."""
     parent: dict[str, str] = {}
 

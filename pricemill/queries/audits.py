@@ -43,7 +43,7 @@ def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRADING_GAPS_SQL = """
 SELECT symbol, min(s.trade_date) AS gap_start, max(s.trade_date) AS gap_end, count(*) AS missed_sessions
-FROM (SELECT symbol, trade_date, lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_date FROM bars) b
+FROM (SELECT *, lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_date FROM bars) b
 JOIN (SELECT DISTINCT trade_date FROM bars) s ON s.trade_date > b.trade_date AND s.trade_date < b.next_date
 GROUP BY symbol, b.trade_date
 """

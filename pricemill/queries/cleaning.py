@@ -163,7 +163,8 @@ def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CORRECTIONS_OF_FIELDS_SQL = " UNION ALL ".join(
     f"""
-    SELECT symbol, trade_date, '{name}' AS field, s."{name}"::DOUBLE AS stored_value, i."{name}"::DOUBLE AS incoming_value
+    SELECT symbol, trade_date, '{name}' AS field,
+           s."{name}"::DOUBLE AS stored_value, i."{name}"::DOUBLE AS incoming_value
     FROM bars s JOIN incoming i USING (symbol, trade_date) WHERE s."{name}" IS DISTINCT FROM i."{name}"
     """
     for name in NUMBER_FIELDS

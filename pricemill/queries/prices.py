@@ -74,8 +74,8 @@ def prices_as_of(spark: SparkSession, data_dir: str, moment: datetime.datetime =
 _WAS_KNOWN_SQL = f"applied_timestamp <= TIMESTAMPTZ '{RESTATEMENT_MOMENT}'"
 
 PRICES_AS_OF_SQL = f"""
-SELECT symbol, trade_date, {_scaled_sql("close", "known")} AS close_then, {_scaled_sql("close", "factors")} AS close_now,
-       coalesce(later, 0) AS later_actions
+SELECT symbol, trade_date, {_scaled_sql("close", "known")} AS close_then,
+       {_scaled_sql("close", "factors")} AS close_now, coalesce(later, 0) AS later_actions
 FROM universe_raw LEFT JOIN (
     SELECT b.symbol, b.trade_date, {_FACTORS_SQL} AS factors, {_FACTORS_SQL} FILTER ({_WAS_KNOWN_SQL}) AS known,
            count(*) FILTER (NOT {_WAS_KNOWN_SQL}) AS later

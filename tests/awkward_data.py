@@ -33,13 +33,37 @@ FILE_NAMES = [
     "20240105_a.csv", "20240105_a_rev.csv", "20240108_a (1).CSV", "20240231_a.csv", "20240109.csv", "Desk 100%.csv",
     "_early.csv", "é+[1]{a,b}*.csv", "a:b.csv", "20240110_a.csv.tmp",
 ]
+ODD_FILES = [
+    "", BYTE_ORDER_MARK + " \r\n\t\n", "SYMBOL,TIMESTAMP", 'SYMBOL,"TIME\nA,1', "SYMBOL\nA\nA,1", "<p>Busy</p>\nx",
+]
+LEDGER_LINES = [" 20240105_a.csv\t", "desk 100%.csv", "gone.csv", "gone.csv", ""]
+ODD_EX_DATES = [' "1-nov-2023" ', "31-Feb-2024", "1-Nov-23", "-", None]
 PURPOSE_PARTS = [
-    "Face Value Split From Rs.10 To Rs 2.50", "face value split re 1/- to\xa0rs 5/-", "Face Value Split Rs 0 To Rs 1",
-    "Face Value Split Rs 5 To Rs 5", "Face Value Split Rs 5 To Rs 0", "Face Value Split Proposed", "Bonus 1:2",
-    "Bonus\xa001 : 010", "Bonus Debentures 1:1", "Bonus 0:0", "Bonus 1:0", "Bonus Issue 1:1", "Rights 1:5 @Premium Rs.4",
-    "Rights-Eq 02:7 @ Rs 300", "Rights 1:5 @ Rs 0", "Rights 0:0 @ Rs 5", "Rights 1:5 At Par", "Voting Rights",
-    "Rights Offer 1:8 @ Rs 4 And 01:12 @ Rs 5.50", "Rights Offer 1:0 @ Rs 4", "Rights Offer 1:8\n@ Rs 4, 2:3 @ @ Rs\n6",
-    "Rights Offer 1:8 @ Rs.4", "Dividend Rs 3", "Yearly Meeting", "Shareholders 7",
+    "Face Value Split From Rs.10 To Rs 2.50",
+    "face value split re 1/- to\xa0rs 5/-",
+    "Face Value Split Rs 0 To Rs 1",
+    "Face Value Split Rs 5 To Rs 5",
+    "Face Value Split Rs 5 To Rs 0",
+    "Face Value Split Proposed",
+    "Bonus 1:2",
+    "Bonus\xa001 : 010",
+    "Bonus Debentures 1:1",
+    "Bonus 0:0",
+    "Bonus 1:0",
+    "Bonus Issue 1:1",
+    "Rights 1:5 @Premium Rs.4",
+    "Rights-Eq 02:7 @ Rs 300",
+    "Rights 1:5 @ Rs 0",
+    "Rights 0:0 @ Rs 5",
+    "Rights 1:5 At Par",
+    "Voting Rights",
+    "Rights Offer 1:8 @ Rs 4 And 01:12 @ Rs 5.50",
+    "Rights Offer 1:0 @ Rs 4",
+    "Rights Offer 1:8\n@ Rs 4, 2:3 @ @ Rs\n6",
+    "Rights Offer 1:8 @ Rs.4",
+    "Dividend Rs 3",
+    "Yearly Meeting",
+    "Shareholders 7",
 ]
 
 
@@ -54,11 +78,12 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
 def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
     bars = _bars(rng)
-    copied = [row if rng.random() < 0.9 else {**row, "close": None, "isin": "OLD"} for row in bars if rng.random() < 0.8]
+    outdated = {"close": None, "isin": "OLD"}
+    copied = [row if rng.random() < 0.9 else row | outdated for row in bars if rng.random() < 0.8]
     ex_dates = [FIRST_DAY + datetime.timedelta(offset) for offset in (-5, 0, 40, 41, 200, 333, DAYS + 9)]
     price_rows, announcements = _price_rows(rng), _announcements(rng, ex_dates)
     price_files = [{"source_file": name, "content": _price_file(rng, price_rows)} for name in FILE_NAMES]
-    price_files += [{"source_file": f"odd{i}.csv", "content": text} for i, text in enumerate(_ODD_FILES)]
+    price_files += [{"source_file": f"odd{i}.csv", "content": text} for i, text in enumerate(ODD_FILES)]
     return write_dataset(
         folder,
         bars=bars,
@@ -79,18 +104,16 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
         price_rows=price_rows,
         price_files=price_files,
         price_archives=_archives(rng, price_rows),
-        file_ledger=[{"source_file": line} for line in [" 20240105_a.csv\t", "desk 100%.csv", "gone.csv", "gone.csv", ""]],
+        file_ledger=[{"source_file": line} for line in LEDGER_LINES],
         watermarks=[{"last_crawled_date": FIRST_DAY}],
     )
 
 
-_ODD_FILES = ["", BYTE_ORDER_MARK + " \r\n\t\n", "SYMBOL,TIMESTAMP", 'SYMBOL,"TIME\nA,1', "SYMBOL\nA\nA,1", "<p>Busy</p>\nx"]
-
-
 def _bars(rng: random.Random) -> list[dict]:
     bars = []
     for number, symbol in enumerate(SYMBOLS):
         prices = [8.0] if symbol == "FLAT" else [9.5, 10.0, 10.0, 10.1, 10.4, 12.5, 20.0] * 3 + [0.0, -1.0, None]
+        codes = [f"ZZ{number // 2}", f"ZZ{(number + 1) // 2}" if number < 4 else "", None]
         for offset in range(DAYS):
             is_suspended = symbol == "BBB" and 30 < offset < 420
             if offset % 30 != 7 and not is_suspended and rng.random() < (0.02 if symbol == "THIN" else 0.6):
@@ -100,7 +123,7 @@ def _bars(rng: random.Random) -> list[dict]:
                     "tottrdqty": rng.choice([10, 1200, 0, -3, 2**62, None]),
                     "tottrdval": rng.choice([100.0, 2500.5, 0.0, -1.0, None]),
                     "totaltrades": rng.choice([1, 10, None]),
-                    "isin": rng.choice([f"ZZ{number // 2}", f"ZZ{min(number + 1, 4) // 2}" if number < 4 else "", None]),
+                    "isin": rng.choice(codes),
                 }
                 bars.append(bar(symbol, FIRST_DAY + datetime.timedelta(offset), **values))
     return bars
@@ -120,7 +143,7 @@ def _price_rows(rng: random.Random) -> list[dict]:
 
 
 def _announcements(rng: random.Random, ex_dates: list[datetime.date]) -> list[dict]:
-    written_dates = [f"{date:%d-%b-%Y}" for date in ex_dates] * 4 + [' "1-nov-2023" ', "31-Feb-2024", "1-Nov-23", "-", None]
+    written_dates = [f"{date:%d-%b-%Y}" for date in ex_dates] * 4 + ODD_EX_DATES
     return [
         {
             "source_file": rng.choice(FILE_NAMES),
@@ -152,7 +175,8 @@ def _csv(rng: random.Random, lines: list[list[str | None]]) -> str:
         return '"' + text.replace('"', '""') + '"' if "," in text or '"' in text or rng.random() < 0.1 else text
 
     ends = ["\n", "\n", "\r\n", "\n \t\n"]
-    return rng.choice(["", BYTE_ORDER_MARK, "\n"]) + "".join(",".join(map(written, line)) + rng.choice(ends) for line in lines)
+    start = rng.choice(["", BYTE_ORDER_MARK, "\n"])
+    return start + "".join(",".join(map(written, line)) + rng.choice(ends) for line in lines)
 
 
 def _price_file(rng: random.Random, price_rows: list[dict]) -> str:
@@ -171,6 +195,8 @@ def _announcement_file(rng: random.Random, announcements: list[dict]) -> str:
 
 
 def _archives(rng: random.Random, price_rows: list[dict]) -> list[dict]:
-    contents = [archive(*((name, _price_file(rng, price_rows)) for name in rng.choices(FILE_NAMES, k=3))) for _ in range(4)]
+    contents = [
+        archive(*((name, _price_file(rng, price_rows)) for name in rng.choices(FILE_NAMES, k=3))) for _ in range(4)
+    ]
     contents += [contents[0][:-30], b"", archive(), archive(("old/a.csv", "x"), ("latin.csv", b"SYMBOL\n\xe9"))]
     return [{"archive_name": f"download {i}.zip", "content": content} for i, content in enumerate(contents)]

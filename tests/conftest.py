@@ -14,7 +14,11 @@ from tests.awkward_data import write_awkward_dataset, write_dataset
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("pricemill-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -52,7 +52,8 @@ def test_later_runs_read_only_new_archives_and_keep_the_precedence(warehouse, tm
     unpacked = unpack_archives(warehouse, downloads, landing)
 
     assert contents(landing) == {"a.csv": b"edited", "b.csv": b"3", "c.csv": b"1"}
-    assert dict(tuples(unpacked, "source_file", "archive_name")) == {"a.csv": "2.zip", "b.csv": "3.zip", "c.csv": "1.zip"}
+    origins = dict(tuples(unpacked, "source_file", "archive_name"))
+    assert origins == {"a.csv": "2.zip", "b.csv": "3.zip", "c.csv": "1.zip"}
 
 
 def test_an_archive_shared_among_tasks_is_sound_or_broken_as_a_whole(spark, tmp_path):

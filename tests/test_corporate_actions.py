@@ -84,7 +84,8 @@ def test_factors_compound_and_spare_the_ex_date(spark):
     ]
     log = [logged("AAA", "2024-01-02", 0.2, "Face Split"), logged("AAA", "2024-01-03", 0.5)]
     adjusted = adjust_prices(frame(spark, UNIVERSE_RAW, bars), frame(spark, ACTION_LOG, log))
-    assert tuples(adjusted, "tottrdqty", "close", "prevclose") == [(5, 100, 99), (6, 100, 500), (7, 100, 200), (8, 3, None)]
+    expected = [(5, 100, 99), (6, 100, 500), (7, 100, 200), (8, 3, None)]
+    assert tuples(adjusted, "tottrdqty", "close", "prevclose") == expected
 
 
 def test_a_moment_needs_a_time_zone(warehouse):
@@ -115,7 +116,8 @@ def test_each_approved_action_is_applied_once(spark, warehouse, tmp_path):
     )
     folder = write_files(tmp_path / "announcements", {"a.csv": announced + "cut,off"})
     answers = {"2024-01-01": "y", "2024-01-02": " Y ", "2024-01-03": "yes"}
-    approvals = frame(spark, APPROVALS, ({"symbol": "AAA", "exec_date": day(d), "answer": a} for d, a in answers.items()))
+    answered = ({"symbol": "AAA", "exec_date": day(date), "answer": answer} for date, answer in answers.items())
+    approvals = frame(spark, APPROVALS, answered)
 
     plan = plan_corporate_actions(warehouse, folder, approvals)
     assert tuples(plan, "row_index", "status") == [(0, "APPLY"), (1, "REPEAT"), (2, "NO_HISTORY"), (3, "NOT_APPROVED")]

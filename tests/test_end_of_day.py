@@ -68,7 +68,8 @@ def test_a_run_that_is_stopped_at_every_write_ends_like_any_other(finished, ware
 def test_corrections_reach_the_universe_only_by_a_rebuild(spark, warehouse):
     warehouse.bars.upsert(frame(spark, BARS, [bar("AAA", "2024-01-02", close=1.0), bar("aaa", "2024-01-02")]))
     build_universe(warehouse, ["AAA"])
-    warehouse.bars.upsert(frame(spark, BARS, [bar("AAA", "2024-01-02", close=2.0), bar("AAA", "2023-05-02", close=3.0)]))
+    corrected, backfilled = bar("AAA", "2024-01-02", close=2.0), bar("AAA", "2023-05-02", close=3.0)
+    warehouse.bars.upsert(frame(spark, BARS, [corrected, backfilled]))
     build_universe(warehouse)
     assert tuples(warehouse.universe_raw.read(), "close") == [(1.0,), (3.0,)]
     rebuild_universe(warehouse)

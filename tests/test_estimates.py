@@ -40,7 +40,7 @@ def test_turnover_quantiles(spark):
         "2024-02-01": [7.0],
     }
     ignored = [bar("A", "2024-03-01", tottrdval=value) for value in (None, 0.0, -1.0)]
-    bars = [bar(f"S{i}", month, tottrdval=value) for month, values in turnovers.items() for i, value in enumerate(values)]
+    bars = [bar(f"S{i}", month, tottrdval=value) for month in turnovers for i, value in enumerate(turnovers[month])]
     months = approx_turnover_quantiles(frame(spark, BARS, bars + ignored)).collect()
     assert sorted(str(row.trade_month) for row in months) == list(turnovers)
     for row in months:

@@ -72,7 +72,8 @@ def test_labels_are_learned_without_the_held_out_rows(spark, sample_data, tmp_pa
 @pytest.mark.parametrize("label", [None, "other"])
 def test_labelling_with_one_label_or_none(spark, tmp_path, label):
     texts = ["Meeting", "???", " ", None]
-    rows = ({"source_file": "a", "row_index": i, "purpose": text, "review_label": label} for i, text in enumerate(texts))
+    shared = {"source_file": "a", "review_label": label}
+    rows = ({**shared, "row_index": i, "purpose": text} for i, text in enumerate(texts))
     labelled, _ = classify_announcements(frame(spark, ANNOUNCEMENTS, rows), tmp_path / "model")
     assert tuples(labelled) == [("a", 0, label is not None, label), ("a", 1, False, label)]
 
@@ -89,7 +90,8 @@ def test_turnover_forecasts_beat_the_previous_day_without_seeing_their_own(spark
     assert_matches_sql(rows.drop("predicted_turnover"), tested_sql, sample_data)
 
     is_last_day = F.col("trade_date") == bars.agg(F.max("trade_date")).first()[0]
-    altered, _ = forecast_turnover(bars.withColumn("tottrdval", F.col("tottrdval") * F.when(is_last_day, 9).otherwise(1)))
+    inflated = F.col("tottrdval") * F.when(is_last_day, 9).otherwise(1)
+    altered, _ = forecast_turnover(bars.withColumn("tottrdval", inflated))
     assert_same_table(altered.drop("actual_turnover").toArrow(), rows.drop("actual_turnover").toArrow())
 
 
@@ -101,7 +103,8 @@ def test_new_high_probabilities_beat_the_base_rate_without_later_prices(spark, s
     WITH universe AS MATERIALIZED ({ADJUSTED_UNIVERSE_SQL})
     SELECT symbol, trade_date, EXISTS (
         FROM universe later
-        WHERE later.symbol = u.symbol AND later.trade_date - u.trade_date BETWEEN 1 AND 28 AND later.high > u.week_high_52
+        WHERE later.symbol = u.symbol AND later.trade_date - u.trade_date BETWEEN 1 AND 28
+            AND later.high > u.week_high_52
     ) AS made_new_high
     FROM universe u
     WHERE "close" > 0 AND week_high_52 > 0 AND (SELECT max(trade_date) FROM universe) - trade_date BETWEEN 28 AND 181
@@ -185,7 +188,8 @@ def test_unusual_wording_is_matched_with_the_price_move(spark):
         {**position, "source_file": symbol, "symbol": symbol, "purpose": text, "review_label": label}
         for symbol, (text, label, _) in cases.items()
     ]
-    log = [logged(f"T{i + j}", EX_DATE, 0.5, kind) for i in (0, 7, 14) for j, kind in enumerate(["Face Split", "Bonus"])]
+    log = [logged(f"T{i}", EX_DATE, 0.5, "Face Split") for i in (0, 7, 14)]
+    log += [logged(f"T{i}", EX_DATE, 0.5, "Bonus") for i in (1, 8, 15)]
 
     inputs = frame(spark, ANNOUNCEMENTS, announcements), frame(spark, UNIVERSE_RAW, bars), frame(spark, ACTION_LOG, log)
     proposals = infer_missed_actions(*inputs).where(F.col("symbol").isin(*tested))

@@ -39,7 +39,8 @@ def test_blocks_may_be_cut_anywhere(spark, tmp_path, block_bytes):
     body = "\n\n \nSYMBOL,CLOSE\r\n" + "".join(f"{symbol},1\r\n" + "\n" * (i % 3) for i, symbol in enumerate(symbols))
     write_files(tmp_path, {"good.csv": BYTE_ORDER_MARK + body, "late_fault.csv": body + "A,1,2"})
     files = PriceFiles(FileSet.matching(spark, tmp_path, is_price_file()), block_bytes)
-    assert tuples(files.rows(), "row_index", "symbol", "close") == [(i, symbol, "1") for i, symbol in enumerate(symbols)]
+    expected = [(i, symbol, "1") for i, symbol in enumerate(symbols)]
+    assert tuples(files.rows(), "row_index", "symbol", "close") == expected
     assert tuples(files.quarantine_files(), "source_file", "cause") == [("late_fault.csv", "TOO_MANY_FIELDS")]
 
 

@@ -86,7 +86,8 @@ def test_ranks_are_exact_when_a_third_of_the_rows_tie(spark, as_if_large, within
     ranked = rank_descending(frame(spark, schema_of(id=LONG, group=TEXT, value=DOUBLE), rows), "value", "rank", within)
 
     def rank_of(row):
-        return 1 + sum(other["value"] > row["value"] and all(other[key] == row[key] for key in within) for other in rows)
+        rivals = (other for other in rows if all(other[key] == row[key] for key in within))
+        return 1 + sum(rival["value"] > row["value"] for rival in rivals)
 
     assert dict(ranked.select("id", "rank").collect()) == {row["id"]: rank_of(row) for row in rows}
 
@@ -95,7 +96,7 @@ def test_components_of_a_long_chain_and_a_large_star_across_tasks(spark, as_if_l
     chain = [(f"chain{i:03d}", f"chain{i + 1:03d}") for i in range(300)]
     star = [(f"star{i:03d}", "star999") for i in range(200)]
     edges = [*chain, *star, *star[:5], ("loop000", "loop000")]
-    labels = connected_components(frame(spark, schema_of(a=TEXT, b=TEXT), ({"a": a, "b": b} for a, b in edges))).collect()
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
     assert sorted(node for node, _ in labels) == sorted({node for edge in edges for node in edge})
     assert all(node[:-3] == component[:-3] for node, component in labels)
     assert len({component for _, component in labels}) == 3

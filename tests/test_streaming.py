@@ -38,7 +38,8 @@ def feed(spark, warehouse, schedule, tmp_path):
 
 
 def test_streamed_files_give_the_tables_of_one_batch_load(spark, warehouse, schedule, tmp_path):
-    landing = write_files(tmp_path / "in box", {"a 1%.csv": price_file(("AAA", "2-Jan-24", 1), ("", "", 1)), "b.csv": ""})
+    early = {"a 1%.csv": price_file(("AAA", "2-Jan-24", 1), ("", "", 1)), "b.csv": ""}
+    landing = write_files(tmp_path / "in box", early)
     stream_ingest(warehouse, landing, schedule).awaitTermination()
 
     late = {"c.CSV": price_file(("AAA", "2-Jan-24", 2), ("AAA", "2-Jan-95", 3)), "_d.csv": price_file(("B", "1", 4))}
@@ -73,15 +74,19 @@ def test_load_counts_survive_a_replay(spark, warehouse, feed):
     with stop_while_writing(warehouse.load_monitor):
         feed(stream_load_monitor, rows("20240110_a.csv", "9-Jan-24", "1-Jan-24", "11-Jan-24"))
     feed(stream_load_monitor, rows("undated.csv", "1-Jan-24", None))
-    assert tuples(warehouse.load_monitor.read()) == [("20240110_a.csv", 6, 1, 1, 2, 9), ("undated.csv", 2, 1, 0, 0, None)]
+    assert tuples(warehouse.load_monitor.read()) == [
+        ("20240110_a.csv", 6, 1, 1, 2, 9),
+        ("undated.csv", 2, 1, 0, 0, None),
+    ]
 
 
 def test_the_universe_gains_only_missing_member_bars(spark, warehouse, feed):
     load_member_list(warehouse, ["AAA"])
     warehouse.universe_raw.append(frame(spark, UNIVERSE_RAW, [bar("AAA", "2024-01-02", close=1.0)]))
     late = bar("AAA", "1995-01-02", close=3.0)
+    arrivals = frame(spark, BARS, [bar("AAA", "2024-01-02", close=2.0), late, late, bar("B", "2024-01-02")])
     for _ in range(2):
-        feed(stream_universe, frame(spark, BARS, [bar("AAA", "2024-01-02", close=2.0), late, late, bar("B", "2024-01-02")]))
+        feed(stream_universe, arrivals)
         assert tuples(warehouse.universe_raw.read(), "symbol", "close") == [("AAA", 1.0), ("AAA", 3.0)]
 
 
