@@ -27,9 +27,9 @@ def near_high_forward_returns(bars: DataFrame, log: DataFrame, days_ahead: int =
     adjusted = adjust_prices(bars.select(*BAR_KEY, "high", "close"), log)
     ahead = symbol_history().rangeBetween(1, days_ahead)
     last_close_ahead = F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True).over(ahead)
+    with_outcome = adjusted.withColumn("forward_return", F.try_divide(last_close_ahead, "close"))
     return (
-        rolling_extremes(adjusted, 52)
-        .withColumn("forward_return", F.try_divide(last_close_ahead, "close"))
+        rolling_extremes(with_outcome, 52)
         .where("close > 0 AND week_high_52 > 0")
         .where(F.col("trade_date") <= latest_date(bars, days_ahead))
         .groupBy("trade_date", is_near_high().alias("selected"))

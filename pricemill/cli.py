@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--approvals", required=True, help=APPROVALS_HELP)
     command("snapshot", _snapshot)
     command("near-high", _near_high).add_argument("--threshold", type=float, default=screens.NEAR_HIGH_THRESHOLD)
-    command("show", _show, "table")
+    command("sql", _sql, "query")
     command("export", _export, "target")
     command("compact", _compact, "table")
     return parser
@@ -117,9 +117,10 @@ def _near_high(warehouse: Warehouse, threshold: float) -> DataFrame:
     return screens.near_high_screen(_snapshot(warehouse), threshold)
 
 
-def _show(warehouse: Warehouse, table: str) -> DataFrame:
-    """Show a stored table."""
-    return warehouse.tables[table].read()
+def _sql(warehouse: Warehouse, query: str) -> DataFrame:
+    """Run a Spark SQL query over the stored tables."""
+    warehouse.create_views()
+    return warehouse.spark.sql(query)
 
 
 def _export(warehouse: Warehouse, target: str) -> DataFrame:

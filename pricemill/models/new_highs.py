@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pricemill.functions.numbers import clamp
 from pricemill.functions.windows import symbol_history
 from pricemill.models.evaluation import Predictions, evaluate
+from pricemill.operators.adjustment import adjust_prices
+from pricemill.operators.extremes import rolling_extremes
 from pricemill.operators.screens import YEAR_DAYS, latest_date
-from pricemill.operators.universe import derive_universe
 from pricemill.schemas import BAR_KEY
 from pricemill.session import materialize
 
@@ -25,9 +26,10 @@ def predict_new_highs(bars: DataFrame, log: DataFrame) -> Predictions:
     The baseline always predicts the share of training bars that made a new high.
     """
     high_ahead = F.max("high").over(symbol_history().rangeBetween(1, DAYS_AHEAD))
+    adjusted = adjust_prices(bars.select(*BAR_KEY, "high", "close"), log).withColumn("high_ahead", high_ahead)
     rows = materialize(
-        derive_universe(bars.select(*BAR_KEY, "high", "close"), log)
-        .withColumn("made_new_high", F.coalesce(high_ahead > F.col("week_high_52"), F.lit(False)))
+        rolling_extremes(adjusted, (4, 52))
+        .withColumn("made_new_high", F.expr("coalesce(high_ahead > week_high_52, false)"))
         .where("close > 0 AND week_high_52 > 0")
         .select(*BAR_KEY, "made_new_high", _features(), F.datediff(latest_date(bars), "trade_date").alias("age"))
     ).withColumns({"label": F.col("made_new_high").cast("double"), "features": array_to_vector(F.col("features"))})

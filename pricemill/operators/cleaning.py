@@ -21,6 +21,7 @@ from pricemill.schemas import (
     SOURCED_BARS,
     TEXT_FIELDS,
 )
+from pricemill.session import materialize
 
 
 class Sifted(NamedTuple):
@@ -122,16 +123,15 @@ def preferred_row(*columns: str) -> Column:
     return F.max_by(F.struct(*columns), F.struct("source_file", F.bitwise_not("row_index")))
 
 
-def dedupe_bars(checked: DataFrame) -> DataFrame:
-    """Reduce the valid rows of ``check_keys`` to the winner of each symbol and day. Rejected rows all stay.
+def dedupe_bars(valid: DataFrame, *kept_apart: str) -> DataFrame:
+    """The winning row of each symbol and day, and of each value of the ``kept_apart`` columns.
 
     Each task reduces its own rows before the shuffle, so a heavily repeated key costs no more than
     any other.
     """
     values = [name for name in SOURCED_BARS.names if name not in BAR_KEY]
-    alone_if_rejected = F.when(F.isnotnull("error_reason"), F.struct(*ROW_KEY))
-    winners = checked.groupBy(*BAR_KEY, "error_reason", alone_if_rejected).agg(preferred_row(*values).alias("winner"))
-    return winners.select(*BAR_KEY, "winner.*", "error_reason").select(*SOURCED_BARS.names, "error_reason")
+    winners = valid.groupBy(*BAR_KEY, *kept_apart).agg(preferred_row(*values).alias("winner"))
+    return winners.select("*", "winner.*").select(*SOURCED_BARS.names, *kept_apart)
 
 
 def conform_bars(rows: DataFrame, layout: Mapping[str, str] | None = None) -> DataFrame:
@@ -143,7 +143,15 @@ def conform_bars(rows: DataFrame, layout: Mapping[str, str] | None = None) -> Da
 
 def clean_bars(raw: DataFrame) -> Sifted:
     """Raw rows as one bar per symbol and day, and rejects for the rows without a usable key."""
-    return split_rejects(dedupe_bars(check_keys(raw)))
+    valid, rejects = split_rejects(check_keys(raw))
+    return Sifted(dedupe_bars(valid), rejects)
+
+
+def stage_bars(checked: DataFrame) -> Sifted:
+    """Both outputs of ``clean_bars`` for the rows of ``check_keys``, computed now and in one pass."""
+    rejected_row = F.when(F.isnotnull("error_reason"), F.struct(*ROW_KEY, "error_reason"))
+    staged = dedupe_bars(checked.withColumn("rejected_row", rejected_row), "rejected_row")
+    return split_rejects(materialize(staged.select(*SOURCED_BARS.names, "rejected_row.error_reason")))
 
 
 def preview_staging(bars: DataFrame, limit: int = 5) -> DataFrame:

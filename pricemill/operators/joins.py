@@ -19,6 +19,11 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def matching_rows(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that ``wanted`` has. For few values, no row is shuffled."""
+    return rows.join(broadcast_if_small(wanted.select(column).distinct()), column, "left_semi")
+
+
 def prior_close(announcements: DataFrame, bars: DataFrame) -> DataFrame:
     """As-of join: add the date and close of the symbol's last bar strictly before ``exec_date``.
 

@@ -40,22 +40,20 @@ def next_fetch_range(watermarks: DataFrame, today: datetime.date, start: datetim
 
 def load_summary(files: DataFrame, unreadable: DataFrame, checked: DataFrame) -> DataFrame:
     """Rows inserted and rejected per file, and a TOTAL row. An unreadable file counts as one error."""
+    is_valid = F.isnull("error_reason")
     outcomes = (
-        files.selectExpr("source_file", "'LISTED' AS outcome")
-        .union(unreadable.selectExpr("source_file", "'UNREADABLE'"))
-        .union(checked.selectExpr("source_file", "if(error_reason IS NULL, 'INSERTED', 'REJECTED')"))
+        files.selectExpr("source_file", "'NO_ROWS' AS status", "0L AS inserted", "0L AS errors")
+        .union(unreadable.selectExpr("source_file", "'UNREADABLE'", "0", "1"))
+        .union(checked.groupBy("source_file", F.lit("READ")).agg(F.count_if(is_valid), F.count_if(~is_valid)))
+        .withColumn("source_file", F.expr("explode(array(source_file, NULL))"))
+        .union(files.sparkSession.sql("SELECT NULL, NULL, 0, 0"))
     )
-    counts = outcomes.groupBy("source_file").agg(
-        *(F.count_if(F.col("outcome") == name.upper()).alias(name) for name in ("unreadable", "inserted", "rejected"))
+    # Every outcome also counts under a null name, for the total. NO_ROWS sorts before the other statuses.
+    return outcomes.groupBy("source_file").agg(
+        F.expr("if(source_file IS NULL, 'TOTAL', max(status)) AS status"),
+        F.sum("inserted").alias("inserted"),
+        F.sum("errors").alias("errors"),
     )
-    per_file = counts.selectExpr(
-        "source_file",
-        "CASE WHEN unreadable > 0 THEN 'UNREADABLE' WHEN inserted + rejected = 0 THEN 'NO_ROWS' ELSE 'READ' END status",
-        "inserted",
-        "unreadable + rejected AS errors",
-    )
-    total = per_file.selectExpr("NULL", "'TOTAL'", "coalesce(sum(inserted), 0)", "coalesce(sum(errors), 0)")
-    return per_file.union(total)
 
 
 def file_accounts(ledger: DataFrame, earlier_ledger: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pricemill.operators.announcements import (
     drop_noop_actions,
 )
 from pricemill.operators.approval import approved_actions, log_entries, plan_actions
+from pricemill.operators.joins import matching_rows
 from pricemill.plans.indicators import update_indicators
 from pricemill.schemas import APPROVALS
 from pricemill.session import materialize, no_rows
@@ -40,7 +41,9 @@ def plan_lines(warehouse: Warehouse, lines: DataFrame, approvals: DataFrame) ->
     Rights are priced on unadjusted closes, so a factor doesn't depend on what was applied before.
     """
     lines = materialize(lines)
-    combined = materialize(combine_actions(clean_announcements(lines), warehouse.universe_raw.read()))
+    announcements = clean_announcements(lines)
+    histories = matching_rows(warehouse.universe_raw.read(), announcements, "symbol")
+    combined = materialize(combine_actions(announcements, histories))
     warehouse.write_rejects(bad_line_rejects(lines).unionByName(bad_factor_rejects(combined)))
     warehouse.action_plan.replace(plan_actions(drop_noop_actions(combined), warehouse.action_log.read(), approvals))
     return warehouse.action_plan.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricemill.functions.dates import date_literal
 from pricemill.operators import extremes
-from pricemill.operators.joins import broadcast_if_small
+from pricemill.operators.joins import broadcast_if_small, matching_rows
 from pricemill.operators.merging import changed_rows, missing_rows
 from pricemill.operators.universe import derive_universe
 from pricemill.schemas import BAR_KEY, HORIZONS, INDICATOR_COLUMNS, extreme_columns
@@ -55,8 +55,7 @@ def refresh_changed_indicators(warehouse: Warehouse) -> DataFrame:
 
 def refresh_symbols(warehouse: Warehouse, symbols: DataFrame) -> None:
     """Derive the whole history of some symbols again, as is needed when they get new actions."""
-    wanted = broadcast_if_small(symbols.select("symbol").distinct())
-    history = warehouse.universe_raw.read().join(wanted, "symbol", "left_semi")
+    history = matching_rows(warehouse.universe_raw.read(), symbols, "symbol")
     warehouse.universe.upsert(materialize(derive_universe(history, warehouse.action_log.read())))
 
 

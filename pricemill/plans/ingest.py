@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from pricemill.operators.cleaning import check_keys, dedupe_bars, split_rejects
+from pricemill.operators.cleaning import check_keys, stage_bars
 from pricemill.operators.progress import latest_watermark, pending_files
 from pricemill.schemas import SOURCED_BARS
-from pricemill.session import materialize, no_rows
+from pricemill.session import no_rows
 from pricemill.sources.folders import FileSet, Folder, Location, list_files
 from pricemill.sources.price_files import PriceFiles, is_price_file, scan_bars_csv
 from pricemill.sources.warehouse import Warehouse
@@ -47,7 +47,7 @@ def upsert_bars(warehouse: Warehouse, raw: DataFrame, unreadable: DataFrame | No
 
     Rows without a usable key go to the rejects table, and so do the ``unreadable`` files.
     """
-    bars, rejects = split_rejects(materialize(dedupe_bars(check_keys(raw))))
+    bars, rejects = stage_bars(check_keys(raw))
     if unreadable is not None:
         rejects = rejects.unionByName(unreadable, allowMissingColumns=True)
     warehouse.write_rejects(rejects)

@@ -30,8 +30,11 @@ def build_universe(warehouse: Warehouse, symbols: Symbols | None = None) -> None
     """
     if symbols is not None:
         load_member_list(warehouse, symbols)
-    member_keys = select_universe(warehouse.bars.read(), warehouse.members.read()).select(BAR_KEY)
-    missing = materialize(missing_rows(warehouse.universe_raw.read(), member_keys, BAR_KEY))
+    member_bars = select_universe(warehouse.bars.read(), warehouse.members.read())
+    if warehouse.universe_raw.is_empty():
+        warehouse.universe_raw.append(member_bars)
+        return
+    missing = materialize(missing_rows(warehouse.universe_raw.read(), member_bars.select(BAR_KEY), BAR_KEY))
     candidates = warehouse.bars.read_months_of(missing)
     warehouse.universe_raw.append(candidates.join(broadcast_if_small(missing), BAR_KEY, "left_semi"))
 

@@ -64,6 +64,10 @@ class Table:
         with manifests.open(latest) as file:
             return Manifest(**json.load(file))
 
+    def is_empty(self) -> bool:
+        """Whether the table has no data folders, which takes no Spark job to tell."""
+        return not self.manifest().parts
+
     def read(self) -> DataFrame:
         """All current rows."""
         current = self.manifest()

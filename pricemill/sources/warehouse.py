@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricemill import schemas
-from pricemill.operators.joins import broadcast_if_small
+from pricemill.operators.joins import matching_rows
 from pricemill.operators.merging import missing_rows
 from pricemill.schemas import ACTION_KEY, BAR_KEY, ROW_KEY
 from pricemill.session import no_rows, scratch_folder
@@ -63,6 +63,11 @@ class Warehouse:
         for name in names:
             self.tables[name].replace(read_table(self.spark, data_dir, name))
 
+    def create_views(self) -> None:
+        """Offer every table to Spark SQL under its name, as it stands now."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
     def write_rejects(self, rejects: DataFrame) -> None:
         """Log rejected rows or files with the run time. What is already logged is not logged again.
 
@@ -70,10 +75,9 @@ class Warehouse:
         """
         new = no_rows(self.spark, schemas.REJECTS).unionByName(rejects, allowMissingColumns=True)
         new = new.fillna({"raw_row_json": ""})
-        if self.rejects.manifest().parts:
+        if not self.rejects.is_empty():
             # Of the ever-growing log, only the entries of these files need to be shuffled.
-            files = broadcast_if_small(new.select("source_file").distinct())
-            new = missing_rows(self.rejects.read().join(files, "source_file", "left_semi"), new, self.rejects.key)
+            new = missing_rows(matching_rows(self.rejects.read(), new, "source_file"), new, self.rejects.key)
         self.rejects.append(new.withColumn("execution_timestamp", F.current_timestamp()))
 
     def _declare(self, name: str, schema: StructType, key: Sequence[str], date_column: str | None = None) -> Table:

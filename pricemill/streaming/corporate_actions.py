@@ -28,10 +28,10 @@ def stream_corporate_actions(
         files = FileSet.of(folder, arrived_files(spark, folder, names).where(is_announcement_file()))
         plan = plan_lines(warehouse, read_announcements(files), approvals)
         log_actions(warehouse, plan)
-        if warehouse.universe.manifest().parts:
+        if warehouse.universe.is_empty():
+            update_indicators(warehouse)
+        else:
             # A replayed batch finds its actions logged, but their prices may not have been written.
             refresh_symbols(warehouse, plan.where("status IN ('APPLY', 'ALREADY_APPLIED')"))
-        else:
-            update_indicators(warehouse)
 
     return schedule.start(watch_file_names(spark, folder, max_files), apply)

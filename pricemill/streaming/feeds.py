@@ -50,7 +50,7 @@ def watch_file_names(spark: SparkSession, folder: Folder, max_files: int | None
 
     Content is left to the batch readers, which cut large files into blocks.
     """
-    files = _file_stream(spark, max_files).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder.uri)
+    files = _file_stream(spark, max_files).load(folder.uri, "binaryFile", _BINARY_FILE_SCHEMA, ignoreMissingFiles=True)
     return files.select(F.substring_index("path", "/", -1).alias("source_file"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricemill.functions.dates import file_name_date
-from pricemill.operators.cleaning import check_keys, dedupe_bars, split_rejects
+from pricemill.operators.cleaning import check_keys, dedupe_bars, stage_bars
 from pricemill.plans.ingest import load_price_files
 from pricemill.session import materialize
 from pricemill.sources.folders import Folder, Location
@@ -35,13 +35,10 @@ def stream_clean_bars(warehouse: Warehouse, raw: DataFrame, schedule: Schedule)
     order of arrival doesn't matter, and the stream needs no state beside the table.
     """
 
-    def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return dedupe_bars(stored.unionByName(new).withColumn("error_reason", F.lit(None).cast("string")))
-
     def merge(checked: DataFrame) -> None:
-        bars, rejects = split_rejects(materialize(dedupe_bars(checked)))
+        bars, rejects = stage_bars(checked)
         warehouse.write_rejects(rejects)
-        warehouse.sourced_bars.merge(bars, winners)
+        warehouse.sourced_bars.merge(bars, lambda stored, new: dedupe_bars(stored.unionByName(new)))
 
     return schedule.start(check_keys(raw), merge)
 

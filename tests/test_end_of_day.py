@@ -89,6 +89,7 @@ def test_command_line(spark, finished, tmp_path, capsys):
     assert state_of(stored, *TABLES_IN_WRITE_ORDER) == state_of(finished, *TABLES_IN_WRITE_ORDER)
 
     assert "ALREADY_APPLIED" in pricemill("plan-actions", folders["announcements"])
+    assert "Rights" in pricemill("sql", "SELECT action_type FROM action_log JOIN members USING (symbol)")
     pricemill("--output", tmp_path / "screen", "near-high")
     assert tuples(spark.read.parquet(str(tmp_path / "screen"))) == [("AAA", 96.0, 96.0, 100.0)]
 

@@ -68,6 +68,12 @@ def test_rolling_extremes_shuffle_four_columns_once(spark, sample_data):
     assert "struct<symbol:string,high:double,low:double,trade_date:date>" in plan
 
 
+def test_adjusting_looking_ahead_and_extremes_share_one_shuffle_of_the_bars(spark, as_if_large, sample_data):
+    plan = plan_of(analytics.near_high_forward_returns(spark, sample_data))
+    one_each_for_bars_and_log = 2
+    assert plan.count("Exchange hashpartitioning(symbol") == one_each_for_bars_and_log
+
+
 def test_the_monthly_top_list_is_cut_before_its_shuffle(spark, sample_data):
     assert re.search("WindowGroupLimit.*Partial", plan_of(analytics.liquidity_leaders(spark, sample_data)))
 
