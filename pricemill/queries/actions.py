@@ -7,7 +7,7 @@ from pricemill.operators.announcements import ANNOUNCEMENT_KEY
 from pricemill.queries.sql_text import SPACE, date_in_form, trimmed
 from pricemill.schemas import ACTION_COLUMNS, ROW_KEY
 from pricemill.session import materialize
-from pricemill.sources.datasets import read_table
+from pricemill.sources.datasets import read_for_parsing, read_table
 
 _KEY_SQL = ", ".join(ANNOUNCEMENT_KEY)
 _AMOUNT = rf"R[SE]\.?{SPACE}*(\d+(?:\.\d+)?)"
@@ -18,7 +18,7 @@ _LEG = rf"(\d+):(\d+).*?@.*?RS{SPACE}*(\d+(?:\.\d+)?)"
 
 def clean_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announcements that have a symbol and a real ex-date, normalised."""
-    return announcements.clean_announcements(read_table(spark, data_dir, "announcements"))
+    return announcements.clean_announcements(read_for_parsing(spark, data_dir, "announcements"))
 
 
 _EX_DATE_SQL = date_in_form(trimmed("replace(ex_date, chr(34), '')"), r"\d\d?-[A-Za-z]{3}-\d{4}", "%d-%b-%Y")

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pricemill.models import announcement_labels, bad_bars, missed_actions, new_highs, segments, turnover
 from pricemill.queries.prices import read_bars_and_log
 from pricemill.session import scratch_folder
-from pricemill.sources.datasets import read_table
+from pricemill.sources.datasets import read_for_parsing, read_table
 
 
 def classify_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned label for every announcement. The model is saved in the shared folder."""
-    announcements = read_table(spark, data_dir, "announcements")
+    announcements = read_for_parsing(spark, data_dir, "announcements")
     return announcement_labels.classify_announcements(announcements, scratch_folder(spark, "wording-model")).rows
 
 
@@ -36,5 +36,5 @@ def detect_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_missed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and factor of corporate actions whose wording the patterns don't recognise."""
-    announcements = read_table(spark, data_dir, "announcements")
+    announcements = read_for_parsing(spark, data_dir, "announcements")
     return missed_actions.infer_missed_actions(announcements, *read_bars_and_log(spark, data_dir))
