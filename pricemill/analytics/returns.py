@@ -81,6 +81,6 @@ def _smooth(averages: dict[str, int], batches: Iterator[pd.DataFrame]) -> Iterat
         rows = pd.concat([*carried, batch.assign(**dict.fromkeys(averages, batch["close"]))], ignore_index=True)
         by_symbol = rows.groupby("symbol", sort=False)
         for name, span in averages.items():
-            rows[name] = by_symbol[name].ewm(span=span, adjust=False).mean().to_numpy()
+            rows[name] = by_symbol[name].ewm(span=span, adjust=False).mean().droplevel("symbol")
         yield rows.tail(len(batch))
         carried = [rows.tail(1)]

@@ -30,6 +30,7 @@ TEST_SYMBOLS = 256
 MAX_CELLS = 8192
 # A cell with more members or more searchers than this is cut into blocks for separate tasks.
 BLOCK_ROWS = 4096
+SLICE_ROWS = 512
 
 VECTORS = "symbol string, vector array<double>"
 PEERS = schema_of(symbol=TEXT, peer_symbol=TEXT, similarity=DOUBLE)
@@ -112,15 +113,22 @@ def _best(candidates: DataFrame, peers: int) -> DataFrame:
     return candidates.withColumn("place", place).where(F.col("place") <= peers).drop("place")
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few enough rows at a time that their cosines with all centres fit in memory."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
 def _to_unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
+    for batch in _in_slices(batches):
         ages, log_returns = (field.to_numpy() for field in batch["series"].flatten().flatten())
         vectors = np.zeros((len(batch), DIMENSIONS))
-        vectors[pc.list_parent_indices(batch["series"]).to_numpy(), ages] = log_returns
+        vectors[np.arange(len(batch)).repeat(batch["series"].value_lengths()), ages] = log_returns
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         column = pa.FixedSizeListArray.from_arrays(vectors.ravel(), DIMENSIONS).cast(pa.list_(pa.float64()))
         yield pa.record_batch({"symbol": batch["symbol"], "vector": column})
@@ -131,7 +139,7 @@ def _cells_by_nearness(rows: pa.RecordBatch | pa.Table, centres: Broadcast) -> n
 
 
 def _place(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
+    for batch in _in_slices(batches):
         yield batch.append_column("cell", pa.array((_matrix(batch) @ centres.value.T).argmax(axis=1)))
 
 
@@ -139,7 +147,7 @@ def _plan_visits(
     centres: Broadcast, cell_sizes: np.ndarray, reach: int, peers: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each symbol visits its ``reach`` nearest cells, and further ones until they hold enough peers."""
-    for batch in filter(len, batches):
+    for batch in _in_slices(batches):
         cells = _cells_by_nearness(batch, centres)
         sizes = cell_sizes[cells]
         wanted = (np.arange(cells.shape[1]) < reach) | (sizes.cumsum(axis=1) - sizes <= peers)
@@ -173,7 +181,7 @@ def _exact_peers(
     tests: pa.Table, centres: Broadcast, peers: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     cells_needed = _cells_by_nearness(tests, centres).argsort(axis=1) + 1
-    for batch in filter(len, batches):
+    for batch in _in_slices(batches):
         pairs, test_rows, member_rows = _top_pairs(tests, batch, peers)
         needed = cells_needed[test_rows, batch["cell"].to_numpy()[member_rows]]
         yield from _without_self(pairs.append_column("cells_needed", pa.array(needed))).to_batches()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricemill.analytics.returns import adjusted_closes, adjusted_returns
 from pricemill.functions import action_terms as terms
 from pricemill.functions.columns import array_sum, evaluated_once
+from pricemill.functions.numbers import finite
 from pricemill.models.announcement_labels import WordingModel
 from pricemill.operators.announcements import ANNOUNCEMENT_KEY, clean_announcements, combine_actions, drop_noop_actions
 from pricemill.operators.joins import prior_close
@@ -128,7 +129,7 @@ def _stated_factor(label: str) -> Column:
         factor = F.try_divide(second + first * third / F.col("prior_close"), first + second)
     else:
         return F.lit(None).cast("double")
-    return F.when((factor > 0) & (factor != 1), factor)
+    return F.when((factor > 0) & (factor != 1), finite(factor))
 
 
 def _explanation(label: str, usual_log_factor: float, spread: float) -> Column:

@@ -25,7 +25,9 @@ def rolling_extremes(bars: DataFrame, weeks: int | Sequence[int] = HORIZONS, low
     A bar's range is its symbol's bars from ``7 * weeks`` days before it through its own date. The
     high is the greatest ``high`` in the range and the low the least ``low_col``. By default that is
     ``high`` too, giving the lowest daily high; pass ``low`` for the lowest price. Ties take the
-    earliest date, and nulls are ignored. Select the columns that you need first: all are carried.
+    earliest date, and nulls are ignored.
+
+    ``bars`` must have one row per symbol and date. Select the columns that you need first: all are carried.
     """
     horizons = [weeks] if isinstance(weeks, int) else list(weeks)
     added = schema_of(**extreme_types(*horizons))
@@ -61,16 +63,18 @@ def _append_extremes(
         rows = pa.concat_batches([*carried, batch.select(needed)])
         clock = _clock(rows)
         ends = np.arange(len(rows) - len(batch), len(rows))
-        sides = _RangeExtremes(rows["high"], greatest=True), _RangeExtremes(rows[low_col], greatest=False)
+        starts = {weeks: np.searchsorted(clock, clock[ends] - 7 * weeks) for weeks in horizons}
+        longest = int((ends - starts[max(horizons)]).max()) + 1
+        highs = _RangeExtremes(rows["high"], longest, greatest=True)
+        lows = _RangeExtremes(rows[low_col], longest, greatest=False)
         columns, names = batch.columns, batch.schema.names
         for weeks in horizons:
-            starts = np.searchsorted(clock, clock[ends] - 7 * weeks)
-            for side in sides:
-                winners = side.positions(starts, ends)
+            for side in highs, lows:
+                winners = side.positions(starts[weeks], ends)
                 columns += [side.prices.take(winners), rows["trade_date"].take(winners)]
             names += extreme_columns(weeks)
         yield pa.RecordBatch.from_arrays(columns, names)
-        carried = [rows.slice(np.searchsorted(clock, clock[-1] - 7 * max(horizons)))]
+        carried = [rows.slice(starts[max(horizons)][-1])]
 
 
 def _clock(rows: pa.RecordBatch) -> np.ndarray:
@@ -82,9 +86,9 @@ def _clock(rows: pa.RecordBatch) -> np.ndarray:
 
 
 class _RangeExtremes:
-    """Finds the earliest greatest or least price of any run of rows, as a sparse table over ranks."""
+    """Finds the earliest greatest or least price of any run of up to ``longest`` rows, by a sparse table."""
 
-    def __init__(self, prices: pa.Array, greatest: bool):
+    def __init__(self, prices: pa.Array, longest: int, greatest: bool):
         self.prices = prices
         values = prices.to_numpy(zero_copy_only=False)
         self._is_null = np.isnan(values)
@@ -93,7 +97,7 @@ class _RangeExtremes:
         ranks = np.empty_like(self._by_rank)
         ranks[self._by_rank] = np.arange(len(values))
         # Level k holds the best rank among the 2**k rows from each row on.
-        self._levels = np.tile(ranks, ((7 * max(HORIZONS) + 1).bit_length(), 1))
+        self._levels = np.tile(ranks, (longest.bit_length(), 1))
         for k in range(1, len(self._levels)):
             below, half = self._levels[k - 1], 1 << (k - 1)
             np.minimum(below[:-half], below[half:], out=self._levels[k, :-half])

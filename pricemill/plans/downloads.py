@@ -35,9 +35,10 @@ def ingest_archives(warehouse: Warehouse, downloads: Location, landing: Location
 
     ``replaced`` says whether the key was stored before.
     """
-    before = warehouse.bars.read()
+    before = warehouse.bars.manifest()
     unpacked = unpack_archives(warehouse, downloads, landing)
-    loaded = mark_new(ingest_history(warehouse, landing), before, BAR_KEY)
-    return loaded.join(unpacked, "source_file", "left").select(
+    loaded = ingest_history(warehouse, landing)
+    marked = mark_new(loaded, warehouse.bars.read_months_of(loaded, as_of=before), BAR_KEY)
+    return marked.join(unpacked, "source_file", "left").select(
         *BARS.names, "archive_name", "source_file", (~F.col("is_new")).alias("replaced")
     )

@@ -10,7 +10,10 @@ from pricemill.sources.tables import Table
 
 
 def export_bars_by_month(bars: DataFrame, target: Location) -> DataFrame:
-    """Make ``bars`` the table at ``target``, and describe each month of it as read back."""
+    """Make ``bars`` the table at ``target``, and describe each month of it as read back.
+
+    Each export is one plain partitioned Parquet folder under ``data``, named by the latest manifest.
+    """
     table = Table(bars.sparkSession, Folder.at(bars.sparkSession, target), BARS, BAR_KEY, "trade_date")
     table.replace(bars)
     return table.read().groupBy(month_of("trade_date").alias("trade_month")).agg(

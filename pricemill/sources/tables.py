@@ -79,10 +79,10 @@ class Table:
         latest = max(current.parts.keys() - {UNPARTITIONED}, default=None)
         return self._read(current, current.parts.keys() & {latest, UNPARTITIONED})
 
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``."""
-        current = self.manifest()
-        return self._read(current, self._parts_touched(current, rows))
+    def read_months_of(self, rows: DataFrame, as_of: Manifest | None = None) -> DataFrame:
+        """The stored rows that could share a key with ``rows``, now or in an earlier state."""
+        state = as_of or self.manifest()
+        return self._read(state, self._parts_touched(state, rows))
 
     def adopt(self, location: Location) -> None:
         """Make existing Parquet files the table, without copying them. They are never written to."""
@@ -100,7 +100,7 @@ class Table:
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet."""
         current = self.manifest()
-        self._commit(current, missing_rows(self._read(current, self._parts_touched(current, rows)), rows, self.key))
+        self._commit(current, missing_rows(self.read_months_of(rows, current), rows, self.key))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the months that ``rows`` touch, and no others, as ``combine(stored, rows)``."""

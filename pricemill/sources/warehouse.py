@@ -10,7 +10,7 @@ from pricemill import schemas
 from pricemill.operators.joins import matching_rows
 from pricemill.operators.merging import missing_rows
 from pricemill.schemas import ACTION_KEY, BAR_KEY, ROW_KEY
-from pricemill.session import no_rows, scratch_folder
+from pricemill.session import materialize, no_rows, scratch_folder
 from pricemill.sources.datasets import read_table, table_location
 from pricemill.sources.folders import Folder, Location
 from pricemill.sources.tables import Table
@@ -76,6 +76,7 @@ class Warehouse:
         new = no_rows(self.spark, schemas.REJECTS).unionByName(rejects, allowMissingColumns=True)
         new = new.fillna({"raw_row_json": ""})
         if not self.rejects.is_empty():
+            new = materialize(new)
             # Of the ever-growing log, only the entries of these files need to be shuffled.
             new = missing_rows(matching_rows(self.rejects.read(), new, "source_file"), new, self.rejects.key)
         self.rejects.append(new.withColumn("execution_timestamp", F.current_timestamp()))
