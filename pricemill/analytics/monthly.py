@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricemill.functions.dates import month_of
 from pricemill.functions.numbers import exact_sum
+from pricemill.operators.ranking import first_rows
 from pricemill.operators.universe import member_symbols
 
 TURNOVER_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,18 +27,14 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
 
 
 def liquidity_leaders(bars: DataFrame, members: DataFrame, top: int = 50) -> DataFrame:
-    """Each month's ``top`` symbols by turnover, and whether they are members.
-
-    Spark applies the limit in every task before the shuffle, so no task sorts a whole month.
-    """
-    by_turnover = Window.partitionBy("trade_month").orderBy(F.desc("turnover"), "symbol")
-    leaders = (
+    """Each month's ``top`` symbols by turnover, and whether they are members."""
+    turnovers = (
         bars.where("tottrdval > 0")
         .groupBy(_trade_month(), "symbol")
         .agg(F.sum("tottrdval").alias("turnover"), F.count("*").alias("traded_days"))
-        .withColumn("turnover_rank", F.row_number().over(by_turnover))
-        .where(F.col("turnover_rank") <= top)
     )
+    by_turnover = Window.partitionBy("trade_month").orderBy(F.desc("turnover"), "symbol")
+    leaders = first_rows(turnovers, by_turnover, top, "turnover_rank")
     listed = member_symbols(members).withColumn("is_member", F.lit(True))
     return (
         leaders.join(listed, "symbol", "left")

@@ -1,194 +1,40 @@
-"""Approximate nearest neighbours among the members' return series.
+"""Finding the members whose returns moved most alike."""
 
-Unit vectors of returns are clustered into cells, and a symbol is compared only with the members of
-the cells nearest to it. How many cells that takes depends on how clustered the market is, so it is
-measured: a fixed number of test symbols get their exact peers in one linear pass, and as many cells
-are searched as would have found ``target_recall`` of those.
-"""
-
-import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricemill.operators.neighbours import VECTORS, nearest_peers
 from pricemill.operators.screens import YEAR_DAYS
-from pricemill.schemas import DOUBLE, TEXT, schema_of
-from pricemill.session import materialize, no_rows
 
-DIMENSIONS = YEAR_DAYS + 1
 MIN_RETURNS = 20
-TEST_SYMBOLS = 256
-# Keeps the broadcast centres under 25 MB.
-MAX_CELLS = 8192
-# A cell with more members or more searchers than this is cut into blocks for separate tasks.
-BLOCK_ROWS = 4096
-SLICE_ROWS = 512
-
-VECTORS = "symbol string, vector array<double>"
-PEERS = schema_of(symbol=TEXT, peer_symbol=TEXT, similarity=DOUBLE)
 
 
-def return_vectors(returns: DataFrame, last_date: Column) -> DataFrame:
-    """Per symbol, its log returns of the year to ``last_date`` as a unit vector with one entry per day.
+def similar_members(returns: DataFrame, last_date: Column, peers: int = 5) -> DataFrame:
+    """For each symbol, about the ``peers`` others with the most similar log returns in the year to ``last_date``.
 
-    Symbols with too few returns, or with nothing but zeros, are left out.
+    Similarity is the cosine of two series, in which a day without a return counts as 0. Symbols with
+    too few returns, or with nothing but zeros, are left out.
     """
     recent = returns.select(
         "symbol", F.datediff(last_date, "trade_date").alias("age"), F.log("gross_return").alias("log_return")
     ).where(f"age BETWEEN 0 AND {YEAR_DAYS} AND log_return IS NOT NULL")
+    # A series has at most one entry for each day of the year.
     series = recent.groupBy("symbol").agg(
         F.collect_list(F.struct("age", "log_return")).alias("series"), F.expr("any(log_return != 0) AS has_moved")
     )
     eligible = series.where(f"has_moved AND size(series) >= {MIN_RETURNS}")
-    return eligible.mapInArrow(_to_unit_vectors, VECTORS)
-
-
-def nearest_peers(
-    vectors: DataFrame, peers: int = 5, target_recall: float = 0.9, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """For each ``symbol`` with a unit ``vector``: about the ``peers`` most similar others, with exact cosines."""
-    spark = vectors.sparkSession
-    vectors = materialize(vectors)
-    count = vectors.count()
-    if count < 2:
-        return no_rows(spark, PEERS)
-    centres = spark.sparkContext.broadcast(_cell_centres(vectors, count))
-    members = materialize(vectors.mapInArrow(partial(_place, centres), f"{VECTORS}, cell long"))
-    cell_sizes = np.zeros(len(centres.value), dtype=np.int64)
-    for cell, size in members.groupBy("cell").count().collect():
-        cell_sizes[cell] = size
-
-    reach = _cells_to_search(members, centres, peers, target_recall)
-    visits = materialize(
-        vectors.mapInArrow(partial(_plan_visits, centres, cell_sizes, reach, peers), "symbol string, cell long")
-    )
-    candidates = _in_blocks(members, visits, block_rows).applyInArrow(lambda block: _search(block, peers), PEERS)
-    return _best(candidates, peers)
-
-
-def _cell_centres(vectors: DataFrame, count: int) -> np.ndarray:
-    cells = min(max(math.isqrt(count), 2), MAX_CELLS)
-    features = vectors.select(array_to_vector("vector").alias("features"))
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(features).clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-
-
-def _cells_to_search(members: DataFrame, centres: Broadcast, peers: int, target_recall: float) -> int:
-    tests = members.orderBy(F.xxhash64("symbol"), "symbol").limit(TEST_SYMBOLS).toArrow()
-    exact = members.mapInArrow(partial(_exact_peers, tests, centres, peers), f"{PEERS.toDDL()}, cells_needed long")
-    return _best(exact, peers).agg(F.percentile_approx("cells_needed", target_recall)).first()[0]
-
-
-def _in_blocks(members: DataFrame, visits: DataFrame, block_rows: int) -> GroupedData:
-    """Group members and visitors so that each visitor meets each member of the cell in one bounded block."""
-    roles = members.selectExpr("symbol", "cell", "true AS is_member").union(visits.selectExpr("*", "false"))
-    # One row per cell, so MAX_CELLS bounds its broadcast.
-    grid = roles.groupBy("cell").agg(
-        F.expr(f"1 + count_if(is_member) div {block_rows} AS member_parts"),
-        F.expr(f"1 + count_if(NOT is_member) div {block_rows} AS visitor_parts"),
-    )
-
-    def part(is_own_side: str, parts: str) -> Column:
-        return F.expr(f"explode(if({is_own_side}, array(pmod(xxhash64(symbol), {parts})), sequence(0L, {parts} - 1)))")
-
-    return (
-        roles.join(members.select("symbol", "vector"), "symbol")
-        .join(F.broadcast(grid), "cell")
-        .withColumn("member_part", part("is_member", "member_parts"))
-        .withColumn("visitor_part", part("NOT is_member", "visitor_parts"))
-        .groupBy("cell", "member_part", "visitor_part")
-    )
-
-
-def _best(candidates: DataFrame, peers: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer_symbol"))
-    return candidates.withColumn("place", place).where(F.col("place") <= peers).drop("place")
-
-
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Few enough rows at a time that their cosines with all centres fit in memory."""
-    for batch in batches:
-        for start in range(0, len(batch), SLICE_ROWS):
-            yield batch.slice(start, SLICE_ROWS)
-
-
-def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    return nearest_peers(eligible.mapInArrow(_to_unit_vectors, VECTORS), peers)
 
 
 def _to_unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _in_slices(batches):
+    for batch in filter(len, batches):
+        owners = np.arange(len(batch)).repeat(batch["series"].value_lengths())
         ages, log_returns = (field.to_numpy() for field in batch["series"].flatten().flatten())
-        vectors = np.zeros((len(batch), DIMENSIONS))
-        vectors[np.arange(len(batch)).repeat(batch["series"].value_lengths()), ages] = log_returns
+        vectors = np.zeros((len(batch), YEAR_DAYS + 1))
+        vectors[owners, ages] = log_returns
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        column = pa.FixedSizeListArray.from_arrays(vectors.ravel(), DIMENSIONS).cast(pa.list_(pa.float64()))
-        yield pa.record_batch({"symbol": batch["symbol"], "vector": column})
-
-
-def _cells_by_nearness(rows: pa.RecordBatch | pa.Table, centres: Broadcast) -> np.ndarray:
-    return np.argsort(-_matrix(rows) @ centres.value.T, axis=1, kind="stable")
-
-
-def _place(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _in_slices(batches):
-        yield batch.append_column("cell", pa.array((_matrix(batch) @ centres.value.T).argmax(axis=1)))
-
-
-def _plan_visits(
-    centres: Broadcast, cell_sizes: np.ndarray, reach: int, peers: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each symbol visits its ``reach`` nearest cells, and further ones until they hold enough peers."""
-    for batch in _in_slices(batches):
-        cells = _cells_by_nearness(batch, centres)
-        sizes = cell_sizes[cells]
-        wanted = (np.arange(cells.shape[1]) < reach) | (sizes.cumsum(axis=1) - sizes <= peers)
-        yield pa.record_batch({"symbol": batch["symbol"].take(wanted.nonzero()[0]), "cell": cells[wanted]})
-
-
-def _top_pairs(
-    visitors: pa.Table, members: pa.RecordBatch | pa.Table, peers: int
-) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """Each visitor's best members as rows of ``PEERS``, with both sides' row numbers.
-
-    One more than ``peers`` is taken, as the visitor may be among the members.
-    """
-    cosines = _matrix(visitors) @ _matrix(members).T
-    taken = min(peers + 1, len(members))
-    member_rows = np.argpartition(-cosines, taken - 1, axis=1)[:, :taken].ravel()
-    visitor_rows = np.arange(len(visitors)).repeat(taken)
-    pairs = {
-        "symbol": visitors["symbol"].take(visitor_rows),
-        "peer_symbol": members["symbol"].take(member_rows),
-        "similarity": cosines[visitor_rows, member_rows].clip(-1, 1),
-    }
-    return pa.table(pairs), visitor_rows, member_rows
-
-
-def _without_self(pairs: pa.Table) -> pa.Table:
-    return pairs.filter(pc.not_equal(pairs["symbol"], pairs["peer_symbol"]))
-
-
-def _exact_peers(
-    tests: pa.Table, centres: Broadcast, peers: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    cells_needed = _cells_by_nearness(tests, centres).argsort(axis=1) + 1
-    for batch in _in_slices(batches):
-        pairs, test_rows, member_rows = _top_pairs(tests, batch, peers)
-        needed = cells_needed[test_rows, batch["cell"].to_numpy()[member_rows]]
-        yield from _without_self(pairs.append_column("cells_needed", pa.array(needed))).to_batches()
-
-
-def _search(block: pa.Table, peers: int) -> pa.Table:
-    members, visitors = block.filter(block["is_member"]), block.filter(pc.invert(block["is_member"]))
-    if not len(members) or not len(visitors):
-        return pa.schema({"symbol": pa.string(), "peer_symbol": pa.string(), "similarity": pa.float64()}).empty_table()
-    return _without_self(_top_pairs(visitors, members, peers)[0])
+        yield pa.record_batch({"symbol": batch["symbol"], "vector": list(vectors)})

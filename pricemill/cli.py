@@ -50,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, job: Callable, *positional: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        description = job.__doc__.replace("``", "")
+        subparser = commands.add_parser(name, help=description.splitlines()[0], description=description)
         subparser.set_defaults(job=job)
         for argument in positional:
             subparser.add_argument(argument)
@@ -130,6 +131,6 @@ def _export(warehouse: Warehouse, target: str) -> DataFrame:
 
 def _compact(warehouse: Warehouse, table: str) -> DataFrame:
     """Merge a table's small appends, and show the folders that it no longer needs."""
-    warehouse.tables[table].compact()
-    unused = warehouse.tables[table].unused_folders()
+    warehouse.table(table).compact()
+    unused = warehouse.table(table).unused_folders()
     return warehouse.spark.createDataFrame([(uri,) for uri in unused], "folder string")

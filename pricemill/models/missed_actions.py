@@ -73,8 +73,9 @@ def _examples(cleaned: DataFrame, parsed: DataFrame, log: DataFrame) -> DataFram
 def _unexplained_texts(cleaned: DataFrame, parsed: DataFrame, log: DataFrame) -> DataFrame:
     """The distinct texts of each ex-date without a known action, each with its first position."""
     texts = cleaned.where("purpose != ''").groupBy(*_EX_DAY, "purpose").agg(F.min(F.struct(*ROW_KEY)).alias("first"))
-    known = parsed.select(_EX_DAY).union(log.select(_EX_DAY))
-    return texts.select("first.*", *_EX_DAY, "purpose").join(materialize(known.distinct()), _EX_DAY, "left_anti")
+    # Spark splits a hot key among tasks only if no aggregation feeds the join directly.
+    known = materialize(parsed.select(_EX_DAY).union(log.select(_EX_DAY)).distinct())
+    return texts.select("first.*", *_EX_DAY, "purpose").join(known, _EX_DAY, "left_anti")
 
 
 def _with_price_move(texts: DataFrame, bars: DataFrame, log: DataFrame) -> DataFrame:

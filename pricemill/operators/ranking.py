@@ -1,14 +1,24 @@
-"""Exact ranks within groups that are too large for one task."""
+"""Top rows and exact ranks within groups that are too large for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricemill.operators.joins import salt_of
 from pricemill.session import materialize
 
 
+def first_rows(rows: DataFrame, order: WindowSpec, count: int, name: str | None = None) -> DataFrame:
+    """The first ``count`` rows of each group of a window, with their place from 1 as ``name`` if given.
+
+    Spark applies a small limit in every task before the shuffle, so no task sorts a whole group.
+    """
+    place = name or "place"
+    kept = rows.withColumn(place, F.row_number().over(order)).where(F.col(place) <= count)
+    return kept if name else kept.drop(place)
+
+
 def rank_descending(rows: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: one more than the number of rows of the same group with a greater ``value``.
 

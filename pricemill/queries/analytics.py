@@ -191,7 +191,7 @@ def approx_turnover_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each member, five others whose returns moved most alike over the last year."""
     last_date = latest_date(read_table(spark, data_dir, "universe_raw"))
-    return similarity.nearest_peers(similarity.return_vectors(adjusted_returns(spark, data_dir), last_date))
+    return similarity.similar_members(adjusted_returns(spark, data_dir), last_date)
 
 
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ class Table:
             self._commit(current, self._read(current, scattered), replaced=scattered)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced, empty and unfinished writes, for a retention policy to expire."""
+        """The folders of replaced, empty and unfinished writes, which can go once no job is using the table."""
         in_use = {name for folders in self.manifest().parts.values() for name in folders}
         writes = [f"data/{entry.base_name}" for entry in (self.folder / "data").entries()]
         written = {name for write in writes for name in self._month_folders(write).values() or [write]}

@@ -55,13 +55,19 @@ class Warehouse:
         """
         warehouse = cls(spark, scratch_folder(spark, "warehouse"))
         for name in names:
-            warehouse.tables[name].adopt(table_location(data_dir, name))
+            warehouse.table(name).adopt(table_location(data_dir, name))
         return warehouse
 
+    def table(self, name: str) -> Table:
+        """A table by its name."""
+        if name not in self.tables:
+            raise ValueError(f"no table {name!r}; there are {', '.join(self.tables)}")
+        return self.tables[name]
+
     def import_tables(self, data_dir: str, *names: str) -> None:
         """Replace the named tables by copies of a dataset's tables of the same names."""
         for name in names:
-            self.tables[name].replace(read_table(self.spark, data_dir, name))
+            self.table(name).replace(read_table(self.spark, data_dir, name))
 
     def create_views(self) -> None:
         """Offer every table to Spark SQL under its name, as it stands now."""

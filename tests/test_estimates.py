@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pricemill.analytics.monthly import TURNOVER_QUANTILES, approx_turnover_quantiles
-from pricemill.analytics.similarity import nearest_peers
+from pricemill.operators.neighbours import nearest_peers
 from pricemill.queries import analytics, cleaning
 from pricemill.schemas import BARS
 from tests.builders import bar, frame
