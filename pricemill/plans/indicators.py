@@ -8,7 +8,7 @@ from pricemill.operators import extremes
 from pricemill.operators.joins import broadcast_if_small, matching_rows
 from pricemill.operators.merging import changed_rows, missing_rows
 from pricemill.operators.universe import derive_universe
-from pricemill.schemas import BAR_KEY, HORIZONS, INDICATOR_COLUMNS, extreme_columns
+from pricemill.schemas import BAR_KEY, HORIZONS, INDICATOR_COLUMNS, PRICE_FIELDS, extreme_columns
 from pricemill.session import materialize
 from pricemill.sources.warehouse import Warehouse
 
@@ -54,9 +54,14 @@ def refresh_changed_indicators(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_symbols(warehouse: Warehouse, symbols: DataFrame) -> None:
-    """Derive the whole history of some symbols again, as is needed when they get new actions."""
-    history = matching_rows(warehouse.universe_raw.read(), symbols, "symbol")
-    warehouse.universe.upsert(materialize(derive_universe(history, warehouse.action_log.read())))
+    """Derive the whole history of some symbols again, as is needed when they get new actions.
+
+    Only months in which a value changes are rewritten, so symbols that are up to date cost no write.
+    """
+    raw = matching_rows(warehouse.universe_raw.read(), symbols, "symbol")
+    stored = matching_rows(warehouse.universe.read(), symbols, "symbol")
+    derived = derive_universe(raw, warehouse.action_log.read())
+    warehouse.universe.upsert(materialize(changed_rows(stored, derived, BAR_KEY, PRICE_FIELDS + INDICATOR_COLUMNS)))
 
 
 class _Spans:

@@ -104,6 +104,8 @@ class Table:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the months that ``rows`` touch, and no others, as ``combine(stored, rows)``."""
+        if rows.isEmpty():
+            return
         current = self.manifest()
         touched = self._parts_touched(current, rows)
         self._commit(current, combine(self._read(current, touched), rows.select(self.schema.names)), replaced=touched)

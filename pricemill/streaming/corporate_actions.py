@@ -8,7 +8,7 @@ from pricemill.plans.indicators import refresh_symbols, update_indicators
 from pricemill.sources.announcement_files import is_announcement_file, read_announcements
 from pricemill.sources.folders import FileSet, Folder, Location
 from pricemill.sources.warehouse import Warehouse
-from pricemill.streaming.feeds import Schedule, arrived_files, watch_file_names
+from pricemill.streaming.feeds import Schedule, watch_files
 
 
 def stream_corporate_actions(
@@ -22,10 +22,10 @@ def stream_corporate_actions(
 
     A file is planned only when it arrives. Actions that are approved later need the batch job.
     """
-    spark, folder = warehouse.spark, Folder.at(warehouse.spark, announcements)
+    folder = Folder.at(warehouse.spark, announcements)
 
-    def apply(names: DataFrame) -> None:
-        files = FileSet.of(folder, arrived_files(spark, folder, names).where(is_announcement_file()))
+    def apply(listing: DataFrame) -> None:
+        files = FileSet.of(folder, listing.where(is_announcement_file()))
         plan = plan_lines(warehouse, read_announcements(files), approvals)
         log_actions(warehouse, plan)
         if warehouse.universe.is_empty():
@@ -34,4 +34,4 @@ def stream_corporate_actions(
             # A replayed batch finds its actions logged, but their prices may not have been written.
             refresh_symbols(warehouse, plan.where("status IN ('APPLY', 'ALREADY_APPLIED')"))
 
-    return schedule.start(watch_file_names(spark, folder, max_files), apply)
+    return watch_files(warehouse.spark, folder, apply, schedule, max_files)

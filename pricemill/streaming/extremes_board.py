@@ -36,7 +36,7 @@ def stream_latest_extremes(warehouse: Warehouse, bars: DataFrame, schedule: Sche
         *_with_first_date(F.array_max("highs"), "week_high_52"),
         *_with_first_date(F.array_min("highs"), "week_low_52"),
     ).withColumn("near_high", is_near_high())
-    return schedule.start(board, lambda changed: warehouse.extremes_board.upsert(materialize(changed)), "update")
+    return schedule.run(board, lambda changed: warehouse.extremes_board.upsert(materialize(changed)), "update")
 
 
 def _with_first_date(extreme: Column, name: str) -> tuple[Column, Column]:

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from pricemill.sources.folders import Folder, Location, list_files
 
+BatchHandler = Callable[[DataFrame], object]
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # The files that Spark's file sources pass over.
@@ -21,23 +23,25 @@ _IS_HIDDEN_FROM_SPARK = "size_bytes = 0 OR left(source_file, 1) IN ('_', '.')"
 class Schedule:
     """Where a stream keeps its progress, and when it runs.
 
-    With ``every``, such as ``"5 minutes"``, it runs until stopped. Without, it works off what has
-    arrived and ends; started again with the same ``checkpoint``, it goes on from there.
+    With ``every``, such as ``"5 minutes"``, it runs in the background until stopped. Without, it works
+    off what has arrived and then returns; run again with the same ``checkpoint``, it goes on from there.
     """
 
     checkpoint: Location
     every: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
-        """Start passing each micro-batch of ``stream`` to ``handle``."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+    def run(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """Pass each micro-batch of ``stream`` to ``handle``."""
+        writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(lambda batch, _batch_id: handle(batch))
             .option("checkpointLocation", os.fspath(self.checkpoint))
-            .trigger(**trigger)
-            .start()
         )
+        if self.every:
+            return writer.trigger(processingTime=self.every).start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
 
 
 def watch_parquet(spark: SparkSession, folder: Location, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -45,23 +49,27 @@ def watch_parquet(spark: SparkSession, folder: Location, schema: StructType, max
     return _file_stream(spark, max_files).schema(schema).parquet(os.fspath(folder))
 
 
-def watch_file_names(spark: SparkSession, folder: Folder, max_files: int | None = None) -> DataFrame:
-    """``source_file`` of each file that arrives in ``folder``, oldest first.
+def watch_files(
+    spark: SparkSession, folder: Folder, handle: BatchHandler, schedule: Schedule, max_files: int | None = None
+) -> StreamingQuery:
+    """Pass the listing of each batch of files that arrives in ``folder`` to ``handle``, oldest first.
 
-    Content is left to the batch readers, which cut large files into blocks.
+    Content is left to the batch readers, which cut large files into blocks. Files that Spark's source
+    cannot see go along with every batch, and with a single run that found nothing else.
     """
     files = _file_stream(spark, max_files).load(folder.uri, "binaryFile", _BINARY_FILE_SCHEMA, ignoreMissingFiles=True)
-    return files.select(F.substring_index("path", "/", -1).alias("source_file"))
-
-
-def arrived_files(spark: SparkSession, folder: Folder, names: DataFrame) -> DataFrame:
-    """The listing of one batch of ``watch_file_names``, plus the files that no batch can name.
-
-    Such files don't start a batch by themselves; they go along with the next one.
-    """
-    named = names.distinct().withColumn("in_batch", F.lit(True))
-    listing = list_files(spark, folder).join(named, "source_file", "left")
-    return listing.where(f"in_batch OR {_IS_HIDDEN_FROM_SPARK}").drop("in_batch")
+    names = files.select(F.substring_index("path", "/", -1).alias("source_file"), F.lit(True).alias("in_batch"))
+
+    def handle_listing(batch: DataFrame) -> None:
+        listing = list_files(spark, folder).join(batch, "source_file", "left")
+        handle(listing.where(f"in_batch OR {_IS_HIDDEN_FROM_SPARK}").drop("in_batch"))
+
+    query = schedule.run(names, handle_listing)
+    if not query.isActive and not any(progress.numInputRows for progress in query.recentProgress):
+        hidden = list_files(spark, folder).where(_IS_HIDDEN_FROM_SPARK)
+        if not hidden.isEmpty():
+            handle(hidden)
+    return query
 
 
 def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:

@@ -1,5 +1,7 @@
 """Streams of price files and of raw price rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from pricemill.plans.ingest import load_price_files
 from pricemill.session import materialize
 from pricemill.sources.folders import Folder, Location
 from pricemill.sources.warehouse import Warehouse
-from pricemill.streaming.feeds import Schedule, arrived_files, watch_file_names
+from pricemill.streaming.feeds import Schedule, watch_files
 
 
 def stream_ingest(
@@ -20,12 +22,8 @@ def stream_ingest(
 
     The stream honours and extends the ledger, so it can take over from batch runs and hand back.
     """
-    spark, folder = warehouse.spark, Folder.at(warehouse.spark, landing)
-
-    def load(names: DataFrame) -> None:
-        load_price_files(warehouse, folder, arrived_files(spark, folder, names))
-
-    return schedule.start(watch_file_names(spark, folder, max_files), load)
+    folder = Folder.at(warehouse.spark, landing)
+    return watch_files(warehouse.spark, folder, partial(load_price_files, warehouse, folder), schedule, max_files)
 
 
 def stream_clean_bars(warehouse: Warehouse, raw: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -40,7 +38,7 @@ def stream_clean_bars(warehouse: Warehouse, raw: DataFrame, schedule: Schedule)
         warehouse.write_rejects(rejects)
         warehouse.sourced_bars.merge(bars, lambda stored, new: dedupe_bars(stored.unionByName(new)))
 
-    return schedule.start(check_keys(raw), merge)
+    return schedule.run(check_keys(raw), merge)
 
 
 def load_counts(raw: DataFrame) -> DataFrame:
@@ -67,4 +65,4 @@ def load_counts(raw: DataFrame) -> DataFrame:
 
 def stream_load_monitor(warehouse: Warehouse, raw: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Publish running ``load_counts`` to the ``load_monitor`` table after each batch of raw rows."""
-    return schedule.start(load_counts(raw), lambda counts: warehouse.load_monitor.upsert(materialize(counts)), "update")
+    return schedule.run(load_counts(raw), lambda counts: warehouse.load_monitor.upsert(materialize(counts)), "update")

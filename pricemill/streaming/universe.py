@@ -17,4 +17,4 @@ def stream_universe(warehouse: Warehouse, bars: DataFrame, schedule: Schedule) -
         member_bars = select_universe(batch, warehouse.members.read()).dropDuplicates(BAR_KEY)
         warehouse.universe_raw.insert_missing(materialize(member_bars))
 
-    return schedule.start(bars, insert)
+    return schedule.run(bars, insert)

@@ -23,7 +23,7 @@ def stream_weekly_bars(warehouse: Warehouse, bars: DataFrame, schedule: Schedule
     def fold(batch: DataFrame) -> None:
         warehouse.weekly_bars.merge(materialize(_as_weeks(batch.dropDuplicates(BAR_KEY))), _add_days)
 
-    return schedule.start(bars, fold)
+    return schedule.run(bars, fold)
 
 
 def read_weekly_bars(warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,7 @@
 """The streams: late and repeated input, restarts, and batches that are replayed after a crash."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def feed(spark, warehouse, schedule, tmp_path):
 
     def deliver(stream, rows):
         rows.write.parquet(str(tmp_path / "inbox"), mode="append")
-        stream(warehouse, watch_parquet(spark, tmp_path / "inbox", rows.schema), schedule).awaitTermination()
+        stream(warehouse, watch_parquet(spark, tmp_path / "inbox", rows.schema), schedule)
 
     return deliver
 
@@ -40,19 +42,37 @@ def feed(spark, warehouse, schedule, tmp_path):
 def test_streamed_files_give_the_tables_of_one_batch_load(spark, warehouse, schedule, tmp_path):
     early = {"a 1%.csv": price_file(("AAA", "2-Jan-24", 1), ("", "", 1)), "b.csv": ""}
     landing = write_files(tmp_path / "in box", early)
-    stream_ingest(warehouse, landing, schedule).awaitTermination()
+    stream_ingest(warehouse, landing, schedule)
 
     late = {"c.CSV": price_file(("AAA", "2-Jan-24", 2), ("AAA", "2-Jan-95", 3)), "_d.csv": price_file(("B", "1", 4))}
     write_files(landing, {**late, "e.txt": price_file(("NOTE", "2-Jan-24", 5))})
     with stop_while_writing(warehouse.file_ledger):
-        stream_ingest(warehouse, landing, schedule).awaitTermination()
-    stream_ingest(warehouse, landing, schedule).awaitTermination()
+        stream_ingest(warehouse, landing, schedule)
+    stream_ingest(warehouse, landing, schedule)
+
+    write_files(landing, {"_alone.csv": price_file(("C", "1", 6))})
+    stream_ingest(warehouse, landing, schedule)
 
     batch = Warehouse(spark, tmp_path / "batch")
     ingest_history(batch, landing)
     tables = ("bars", "rejects", "file_ledger", "watermarks")
     assert state_of(warehouse, *tables) == state_of(batch, *tables)
-    assert tuples(warehouse.bars.read(), "close") == [(2.0,), (3.0,), (4.0,)]
+    assert tuples(warehouse.bars.read(), "close") == [(2.0,), (3.0,), (4.0,), (6.0,)]
+
+
+def test_a_running_stream_takes_files_in_order_of_arrival(warehouse, tmp_path):
+    landing = write_files(tmp_path / "landing", {"z.csv": price_file(("AAA", "2-Jan-24", 1))})
+    query = stream_ingest(warehouse, landing, Schedule(tmp_path / "progress", every="1 second"), max_files=1)
+    try:
+        query.processAllAvailable()
+        write_files(tmp_path, {"a.csv": price_file(("AAA", "2-Jan-24", 2))})
+        # The file appears at once and whole, with a modification time long past.
+        os.utime(tmp_path / "a.csv", (1e9, 1e9))
+        os.link(tmp_path / "a.csv", landing / "a.csv")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(warehouse.bars.read(), "close") == [(2.0,)]
 
 
 def test_clean_bars_do_not_depend_on_arrival(spark, warehouse, feed, awkward_data):
@@ -130,14 +150,20 @@ def test_prices_catch_up_with_the_log_after_a_crash(spark, warehouse, schedule,
         each.universe_raw.append(bars)
 
     inbox = write_files(tmp_path / "inbox", {"a.csv": announcement_file(("A", "Bonus 1:1", "02-Jan-2024"))})
-    stream_corporate_actions(warehouse, inbox, approvals, schedule).awaitTermination()
+    stream_corporate_actions(warehouse, inbox, approvals, schedule)
     revised = announcement_file(("A", "Bonus 9:1", "02-Jan-2024"), ("B", "Bonus 3:1", "02-Jan-2024"))
     write_files(inbox, {"b.csv": revised + "cut,off"})
     with stop_while_writing(warehouse.universe):
-        stream_corporate_actions(warehouse, inbox, approvals, schedule).awaitTermination()
-    stream_corporate_actions(warehouse, inbox, approvals, schedule).awaitTermination()
+        stream_corporate_actions(warehouse, inbox, approvals, schedule)
+    stream_corporate_actions(warehouse, inbox, approvals, schedule)
 
     assert tuples(warehouse.universe.read(), "symbol", "close") == [("A", 50.0), ("B", 25.0), ("C", 100.0)]
+
+    in_step = warehouse.universe.manifest()
+    write_files(inbox, {"c.csv": revised})
+    stream_corporate_actions(warehouse, inbox, approvals, schedule)
+    assert warehouse.universe.manifest() == in_step
+
     apply_corporate_actions(batch, inbox, approvals)
     tables = ("action_log", "universe", "rejects")
     assert state_of(warehouse, *tables) == state_of(batch, *tables)
