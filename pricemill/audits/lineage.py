@@ -1,10 +1,11 @@
 """Finding which symbols are one company: a rename keeps the security code, a split keeps the symbol."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.operators.components import connected_components
 from pricemill.operators.joins import salt_of
+from pricemill.schemas import BAR_KEY
 from pricemill.session import materialize
 
 
@@ -26,7 +27,7 @@ def symbol_lineage(bars: DataFrame) -> DataFrame:
     lineage = Window.partitionBy("lineage")
     summaries = (
         symbols.groupBy("lineage", "salt")
-        .agg(F.min(F.struct(-F.unix_date("last_date"), "symbol")).alias("latest"), F.count("*").alias("size"))
+        .agg(F.min(_latest_first()).alias("latest"), F.count("*").alias("size"))
         .select(
             "lineage",
             "salt",
@@ -37,3 +38,22 @@ def symbol_lineage(bars: DataFrame) -> DataFrame:
     return symbols.join(summaries, ["lineage", "salt"]).select(
         "symbol", "first_date", "last_date", "current_symbol", "lineage_size"
     )
+
+
+def company_histories(bars: DataFrame) -> DataFrame:
+    """One unbroken history per lineage under its current symbol, with the symbol of the day as ``traded_as``.
+
+    Where symbols of a lineage overlap, the one that traded on for longest supplies the bar.
+    """
+    values = [name for name in bars.columns if name not in BAR_KEY]
+    bar = F.struct(F.col("symbol").alias("traded_as"), *values)
+    return (
+        bars.join(symbol_lineage(bars), "symbol")
+        .groupBy(F.col("current_symbol").alias("symbol"), "trade_date")
+        .agg(F.min_by(bar, _latest_first()).alias("bar"))
+        .select(*BAR_KEY, "bar.*")
+    )
+
+
+def _latest_first() -> Column:
+    return F.struct(-F.unix_date("last_date"), "symbol")

@@ -1,6 +1,6 @@
 """Deciding which parsed actions are applied."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.functions.text import strip
@@ -8,6 +8,11 @@ from pricemill.operators.joins import salt_of
 from pricemill.schemas import ACTION_COLUMNS, ACTION_KEY, ROW_KEY
 
 
+def is_answer(letter: str) -> Column:
+    """Whether an approval's ``answer`` is this lower-case letter, in any case and with any padding."""
+    return F.lower(strip("answer")) == letter
+
+
 def plan_actions(actions: DataFrame, log: DataFrame, approvals: DataFrame) -> DataFrame:
     """Give every action the first ``status`` that applies to it.
 
@@ -24,7 +29,7 @@ def plan_actions(actions: DataFrame, log: DataFrame, approvals: DataFrame) -> Da
     salted = actions.withColumn("salt", salt_of(*ROW_KEY))
     logged = log.select(*ACTION_KEY, F.lit(True).alias("is_logged")).distinct()
     approved = (
-        approvals.where(strip("answer").isin("y", "Y"))
+        approvals.where(is_answer("y"))
         .select("symbol", "exec_date", F.lit(True).alias("is_approved"))
         .distinct()
     )

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemill.audits import adjustments, bars, lineage, universe
-from pricemill.queries.actions import CLEAN_ANNOUNCEMENTS_SQL, clean_announcements
+from pricemill.audits import actions, adjustments, bars, lineage, universe
+from pricemill.queries.actions import ACTIONS_SQL, CLEAN_ANNOUNCEMENTS_SQL, clean_announcements, combine_actions
 from pricemill.queries.analytics import ADJUSTED_RETURNS_SQL, adjusted_returns
 from pricemill.queries.prices import MEMBER_BARS_SQL, read_bars_and_log
+from pricemill.queries.sql_text import trimmed
 from pricemill.schemas import BAR_KEY, UNIVERSE_RAW
 from pricemill.sources.datasets import read_table
 
@@ -144,3 +145,46 @@ SELECT s.symbol, s.first_date, s.last_date, first(o.symbol ORDER BY o.last_date
        count(*) AS lineage_size
 FROM symbols s JOIN reach r ON r.symbol = s.symbol JOIN symbols o ON o.symbol = r.relative GROUP BY 1, 2, 3
 """
+
+
+def company_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars joined up across renames, under each company's current symbol."""
+    return lineage.company_histories(read_table(spark, data_dir, "bars"))
+
+
+COMPANY_HISTORIES_SQL = f"""
+SELECT l.current_symbol AS symbol, b.trade_date, b.symbol AS traded_as, b.* EXCLUDE (symbol, trade_date)
+FROM bars b JOIN ({SYMBOL_LINEAGE_SQL}) l ON l.symbol = b.symbol
+QUALIFY row_number() OVER (PARTITION BY l.current_symbol, b.trade_date ORDER BY l.last_date DESC, b.symbol) = 1
+"""
+
+
+def revised_action_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged actions that are announced with a factor other than the one applied."""
+    return actions.revised_action_terms(combine_actions(spark, data_dir), read_table(spark, data_dir, "action_log"))
+
+
+REVISED_TERMS_SQL = f"""
+SELECT symbol, exec_date, action_type, l.adjustment_factor AS logged_factor, count(*) OVER same_action AS revisions,
+       a.adjustment_factor AS announced_factor, source_file, row_index
+FROM ({ACTIONS_SQL}) a JOIN action_log l USING (symbol, exec_date, action_type)
+WHERE abs(a.adjustment_factor - l.adjustment_factor) > 1e-6
+WINDOW same_action AS (PARTITION BY symbol, exec_date, action_type)
+QUALIFY row_number() OVER (same_action ORDER BY source_file DESC, row_index DESC) = 1
+"""
+
+
+def approval_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers that conflict, are unclear or approve no known action."""
+    return actions.approval_issues(read_table(spark, data_dir, "approvals"), combine_actions(spark, data_dir))
+
+
+APPROVAL_ISSUES_SQL = f"""
+WITH answers AS (
+    SELECT symbol, exec_date, list(coalesce(lower({trimmed("answer")}), '')) AS given FROM approvals GROUP BY 1, 2
+)
+SELECT symbol, exec_date, 'CONFLICT' AS issue FROM answers WHERE 'y' IN given AND 'n' IN given
+UNION ALL SELECT symbol, exec_date, 'UNCLEAR' FROM answers WHERE NOT ('y' IN given OR 'n' IN given)
+UNION ALL SELECT symbol, exec_date, 'NO_SUCH_ACTION'
+FROM answers ANTI JOIN ({ACTIONS_SQL}) USING (symbol, exec_date) WHERE 'y' IN given
+"""

@@ -56,6 +56,9 @@ STATEMENTS = {
     audits.unexplained_price_jumps: audits.PRICE_JUMPS_SQL,
     audits.adjustment_continuity: audits.ADJUSTMENT_CONTINUITY_SQL,
     audits.symbol_lineage: audits.SYMBOL_LINEAGE_SQL,
+    audits.company_histories: audits.COMPANY_HISTORIES_SQL,
+    audits.revised_action_terms: audits.REVISED_TERMS_SQL,
+    audits.approval_issues: audits.APPROVAL_ISSUES_SQL,
     analytics.adjusted_returns: analytics.ADJUSTED_RETURNS_SQL,
     analytics.monthly_adjusted_bars: analytics.MONTHLY_BARS_SQL,
     analytics.high_low_breadth: analytics.BREADTH_SQL,
