@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from pricemill.schemas import ROW_KEY
 
 SALT_BUCKETS = 256
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 * 2**20
+# What a row takes in a hash table beside its values.
+ROW_OVERHEAD_BYTES = 64
 
 
 def salt_of(*identity: str) -> Column:
@@ -15,8 +17,10 @@ def salt_of(*identity: str) -> Column:
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Hint a broadcast of a narrow, cheaply counted frame if it is short enough; else it is shuffled."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    """Hint a broadcast of a cheaply read frame if its measured size allows it; otherwise it is shuffled."""
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES
+    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(keys) if size <= BROADCAST_BYTES else keys
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

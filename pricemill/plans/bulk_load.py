@@ -56,8 +56,8 @@ def append_bars(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
         warehouse.bars_history.append(conform_bars(split_rejects(checked).kept, HISTORY_LAYOUT))
     except (Py4JJavaError, PySparkException, OSError) as error:
         logger.exception("could not append to %s", warehouse.bars_history.folder.uri)
-        first_line = str(error).partition("\n")[0]
-        return checked.fillna({"error_reason": f"DB_INSERT_ERROR: {first_line}"})
+        cause, _, _ = str(error.java_exception if isinstance(error, Py4JJavaError) else error).partition("\n")
+        return checked.fillna({"error_reason": f"DB_INSERT_ERROR: {cause}"})
     return checked
 
 

@@ -61,7 +61,8 @@ def watch_files(
     names = files.select(F.substring_index("path", "/", -1).alias("source_file"), F.lit(True).alias("in_batch"))
 
     def handle_listing(batch: DataFrame) -> None:
-        listing = list_files(spark, folder).join(batch, "source_file", "left")
+        # Beside a name with wildcard characters, Spark's source can report other files twice.
+        listing = list_files(spark, folder).join(batch.distinct(), "source_file", "left")
         handle(listing.where(f"in_batch OR {_IS_HIDDEN_FROM_SPARK}").drop("in_batch"))
 
     query = schedule.run(names, handle_listing)

@@ -56,10 +56,10 @@ def test_rows_from_files_are_not_mistaken_for_small(spark, tmp_path):
     assert "Broadcast" not in plan_of(spark.range(10**12).toDF("row_index").join(rows, "row_index", "left_anti"))
 
 
-def test_a_broadcast_is_hinted_only_below_the_limit(spark, as_if_large):
-    for count, expected in (joins.BROADCAST_ROWS, True), (joins.BROADCAST_ROWS + 1, False):
-        joined = spark.range(10).join(joins.broadcast_if_small(spark.range(count)), "id")
-        assert ("Broadcast" in plan_of(joined)) == expected
+@pytest.mark.parametrize(("count", "width", "hinted"), [(10_000, 10, True), (10_000, 2000, False), (10**6, 10, False)])
+def test_a_broadcast_is_hinted_only_below_the_size_limit(spark, as_if_large, count, width, hinted):
+    keys = spark.range(count).selectExpr(f"lpad(id, {width}) AS symbol")
+    assert ("Broadcast" in plan_of(keys.join(joins.broadcast_if_small(keys), "symbol"))) == hinted
 
 
 def test_rolling_extremes_shuffle_four_columns_once(spark, sample_data):

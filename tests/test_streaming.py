@@ -11,10 +11,11 @@ from pricemill.plans.universe import load_member_list
 from pricemill.queries import cleaning, jobs
 from pricemill.schemas import APPROVALS, BARS, PRICE_ROWS, UNIVERSE_RAW
 from pricemill.sources.datasets import read_table
+from pricemill.sources.folders import Folder
 from pricemill.sources.warehouse import Warehouse
 from pricemill.streaming.corporate_actions import stream_corporate_actions
 from pricemill.streaming.extremes_board import stream_latest_extremes
-from pricemill.streaming.feeds import Schedule, watch_parquet
+from pricemill.streaming.feeds import Schedule, watch_files, watch_parquet
 from pricemill.streaming.ingest import stream_clean_bars, stream_ingest, stream_load_monitor
 from pricemill.streaming.universe import stream_universe
 from pricemill.streaming.weekly_bars import read_weekly_bars, stream_weekly_bars
@@ -60,6 +61,14 @@ def test_streamed_files_give_the_tables_of_one_batch_load(spark, warehouse, sche
     assert tuples(warehouse.bars.read(), "close") == [(2.0,), (3.0,), (4.0,), (6.0,)]
 
 
+@pytest.mark.parametrize("names", [["a*.csv", "a.csv", "ab.csv"], ["x[1].csv"], ["y.csv", "y[1].csv", "{a,b}.csv"]])
+def test_each_file_is_listed_once_whatever_its_name(spark, schedule, tmp_path, names):
+    folder = Folder.at(spark, write_files(tmp_path / "inbox", dict.fromkeys(names, "x")))
+    listed = []
+    watch_files(spark, folder, lambda listing: listed.extend(row.source_file for row in listing.collect()), schedule)
+    assert sorted(listed) == names
+
+
 def test_a_running_stream_takes_files_in_order_of_arrival(warehouse, tmp_path):
     landing = write_files(tmp_path / "landing", {"z.csv": price_file(("AAA", "2-Jan-24", 1))})
     query = stream_ingest(warehouse, landing, Schedule(tmp_path / "progress", every="1 second"), max_files=1)
