@@ -57,7 +57,7 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
         .sortWithinPartitions("symbol")
         .withColumn("features", array_to_vector(point))
     )
-    model = KMeans(k=segments, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
+    model = KMeans(k=segments, seed=1, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -65,7 +65,9 @@ def nearest_peers(
 def _cell_centres(vectors: DataFrame, count: int) -> np.ndarray:
     cells = min(max(math.isqrt(count), 2), MAX_CELLS)
     features = vectors.select(array_to_vector("vector").alias("features"))
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(features).clusterCenters())
+    # Spark's block solver fails when copies leave it fewer than k distinct centres to start from.
+    model = KMeans(k=cells, initMode="random", maxIter=5, seed=1, solver="row").fit(features)
+    centres = np.array(model.clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 

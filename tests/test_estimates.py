@@ -80,11 +80,11 @@ def test_similar_members(spark, request, dataset):
     assert_good_peers(analytics.approx_similar_members(spark, data_dir).collect(), vectors)
 
 
-@pytest.mark.parametrize("count", [1, 2, 4, 900])
-def test_peers_when_a_third_of_the_symbols_move_as_one(spark, count):
+@pytest.mark.parametrize(("count", "days"), [(1, 40), (2, 40), (4, 40), (900, 40), (300, 365)])
+def test_peers_when_a_third_of_the_symbols_move_as_one(spark, count, days):
     rng = np.random.default_rng(1)
-    sectors = rng.normal(size=(12, 40))
-    vectors = {f"S{i}": sectors[i % 12] + rng.normal(size=40) if i % 3 else sectors[0] for i in range(count)}
+    sectors = rng.normal(size=(12, days))
+    vectors = {f"S{i}": sectors[i % 12] + rng.normal(size=days) if i % 3 else sectors[0] for i in range(count)}
     rows = [(symbol, (vector / np.linalg.norm(vector)).tolist()) for symbol, vector in vectors.items()]
     found = nearest_peers(spark.createDataFrame(rows, "symbol string, vector array<double>"), block_rows=64)
     assert_good_peers(found.collect(), vectors)
