@@ -27,8 +27,8 @@ AMOUNT = _pattern(r"R[SE]\.?\s*(\d+(?:\.\d+)?)")
 NEW_FACE_VALUE = _pattern(r"TO\s+R[SE]\.?\s*(\d+(?:\.\d+)?)")
 BONUS_RATIO = _pattern(r"BONUS(?:\s+DEBENTURES)?\s+(\d+)\s*:\s*(\d+)")
 RIGHTS_RATIO = _pattern(r"RIGHTS(?:-EQ)?\s*(\d+)\s*:\s*(\d+)")
-# The atomic group finds the same legs as a plain one, without cubic backtracking on long texts.
-RIGHTS_LEG = _pattern(r"(\d+):(\d+)(?>.*?@).*?RS\s*(\d+(?:\.\d+)?)")
+# Possessive digits and the atomic group find the same legs as plain ones, without cubic backtracking.
+RIGHTS_LEG = _pattern(r"(\d++):(\d++)(?>.*?@).*?RS\s*(\d+(?:\.\d+)?)")
 
 
 def mentions_action(purpose: Column) -> Column:

@@ -71,7 +71,7 @@ def test_details_and_warnings(assessed):
 
 
 def test_a_leg_is_found_after_a_long_run_of_near_misses(spark):
-    purpose = "Rights Offer " + "1:2 @ par, " * 2000 + "\n3:4 @ Rs 5"
+    purpose = "Rights Offer " + "1:2 @ par, " * 2000 + f"{'9' * 1500}:{'9' * 1500}" + "\n3:4 @ Rs 5"
     assert tuples(rights_legs(cleaned(spark, [purpose])), "new_shares", "old_shares", "offer_price") == [(3, 4, 5)]
 
 
