@@ -1,16 +1,16 @@
-"""Connected components of a graph of text ids."""
+"""Connected components of a graph whose ids are numbers or text."""
 
 import itertools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricemill.operators.joins import lookup, salt_of
 from pricemill.session import materialize
 
-_PRIORITY_DIGITS = 16
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of the edges ``a``-``b``. A component is one of its nodes.
@@ -20,53 +20,60 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the pass, so a chain of any length shrinks by a steady share each time, and a node with very
     many edges is reduced to one row per task before anything is grouped by it.
     """
-    labels = None
+    id_type = edges.schema["a"].dataType.simpleString()
+    passes = []
     for seed in itertools.count():
         collapsed = materialize(
-            edges.select(_with_priority("a", seed), _with_priority("b", seed))
+            edges.select("a", "b", _priority("a", seed), _priority("b", seed))
             .hint("rebalance", F.col("b"))
-            .mapInArrow(_collapse, "node string, leader string")
+            .mapInArrow(_collapse, f"node {id_type}, leader {id_type}, priority long")
             .repartition("node")
             .distinct()
-            .withColumn("component", F.min("leader").over(Window.partitionBy("node")))
-            .select(*map(_without_priority, ("node", "leader", "component")))
+            .withColumn("component", F.min(F.struct("priority", "leader")).over(Window.partitionBy("node"))["leader"])
         )
-        step = collapsed.where("leader = component").select("node", "component")
-        labels = step if labels is None else _follow(labels, step)
-        edges = collapsed.where("leader != component").selectExpr("leader AS a", "component AS b").distinct()
+        passes.append(collapsed.where("leader = component").select("node", "component"))
+        edges = collapsed.where("leader != component").selectExpr("leader AS a", "component AS b")
         if edges.isEmpty():
             break
+    # Later passes are smaller, so following them from the last one back joins the largest only once.
+    labels = passes.pop()
+    while passes:
+        labels = materialize(_follow(passes.pop(), labels))
     return labels
 
 
-def _with_priority(column: str, seed: int) -> Column:
-    priority = F.lpad(F.hex(F.xxhash64(F.lit(seed), column)), _PRIORITY_DIGITS, "0")
-    return F.concat(priority, column).alias(column)
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``count`` - 1 of one task's edges, the least node that each is connected to."""
+    leader = np.arange(count)
+    while len(a):
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := leader[leader], leader):
+            leader = further
+        a, b = leader[a], leader[b]
+        a, b = a[a != b], b[a != b]
+    return leader
 
 
-def _without_priority(column: str) -> Column:
-    return F.substr(column, F.lit(_PRIORITY_DIGITS + 1)).alias(column)
+def _priority(column: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), column).alias(f"{column}_priority")
 
 
-def _follow(labels: DataFrame, step: DataFrame) -> DataFrame:
-    merges = step.selectExpr("node AS component", "component AS merged_into")
-    return labels.join(merges, "component", "left").selectExpr("node", "coalesce(merged_into, component) AS component")
+def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
+    merges = later.selectExpr("node AS component", "component AS merged_into")
+    merged = lookup(labels, merges, ["component"], salt_of("node"))
+    return merged.selectExpr("node", "coalesce(merged_into, component) AS component")
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one task's edges: each node with the least node that it is connected to."""
-    parent: dict[str, str] = {}
-
-    def leader(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            least, other = sorted((leader(a), leader(b)))
-            parent[other] = least
-    if parent:
-        nodes = list(parent)
-        yield pa.record_batch({"node": nodes, "leader": [leader(node) for node in nodes]})
+    """Each node of one task's edges with the node of least priority that it is connected to."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[side] for side in "ab" for batch in batches]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    priority = np.empty(len(ends.dictionary), np.int64)
+    priority[codes] = np.concatenate([batch[f"{side}_priority"] for side in "ab" for batch in batches])
+    order = np.argsort(priority)
+    leaders = order[least_connected(len(order), *np.split(np.argsort(order)[codes], 2))]
+    nodes = ends.dictionary
+    yield pa.record_batch({"node": nodes.take(order), "leader": nodes.take(leaders), "priority": priority[leaders]})

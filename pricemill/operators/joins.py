@@ -1,5 +1,7 @@
 """Join helpers that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,16 +13,37 @@ BROADCAST_BYTES = 16 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
 
-def salt_of(*identity: str) -> Column:
+def salt_of(*identity: Column | str) -> Column:
     """A bucket number, stable across retries, that spreads the rows of a hot key over tasks."""
     return F.pmod(F.xxhash64(*identity), F.lit(SALT_BUCKETS))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a cheaply read frame measures at most ``BROADCAST_BYTES``, taking values at their printed size."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Hint a broadcast of a cheaply read frame if its measured size allows it; otherwise it is shuffled."""
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES
-    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], salt: Column, how: str = "left") -> DataFrame:
+    """A left or inner join in which the rows of one key are shared among tasks by their ``salt``.
+
+    A row of ``table`` is copied once for each salt that its key really has, so rare keys cost nothing extra.
+    """
+    salted = rows.withColumn("join_salt", salt)
+    spread = salted.select(*key, "join_salt").distinct().join(table, list(key))
+    return salted.join(spread, [*key, "join_salt"], how).drop("join_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], salt: Column, how: str = "left") -> DataFrame:
+    """Join a cheaply read ``table`` to rows with hot keys: by broadcast if it measures small, else salted."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, salt, how)
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
