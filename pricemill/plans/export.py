@@ -6,17 +6,30 @@ from pyspark.sql import functions as F
 from pricemill.functions.dates import month_of
 from pricemill.schemas import BAR_KEY, BARS
 from pricemill.sources.folders import Folder, Location
-from pricemill.sources.tables import Table
+from pricemill.sources.tables import MONTH, write_by_month
 
 
 def export_bars_by_month(bars: DataFrame, target: Location) -> DataFrame:
-    """Make ``bars`` the table at ``target``, and describe each month of it as read back.
+    """Write ``bars`` to ``target`` as plain ``trade_month=`` folders, and describe each month as read back.
 
-    Each export is one plain partitioned Parquet folder under ``data``, named by the latest manifest.
+    Exporting again adds the bars that the target lacks, which also completes an export that was stopped.
+    Nothing there is ever removed, so a target with other files, or with bars revised since, is refused.
     """
-    table = Table(bars.sparkSession, Folder.at(bars.sparkSession, target), BARS, BAR_KEY, "trade_date")
-    table.replace(bars)
-    return table.read().groupBy(month_of("trade_date").alias("trade_month")).agg(
+    folder = Folder.at(bars.sparkSession, target)
+    names = [entry.base_name for entry in folder.entries() if not entry.base_name.startswith(("_", "."))]
+    if not all(name.startswith(f"{MONTH}=") for name in names):
+        raise FileExistsError(f"{folder.uri} holds something other than an export")
+
+    def exported() -> DataFrame:
+        return bars.sparkSession.read.schema(BARS).parquet(folder.uri).select(BARS.names)
+
+    new = bars.select(BARS.names)
+    if names:
+        if not exported().exceptAll(new).isEmpty():
+            raise FileExistsError(f"{folder.uri} holds bars that have changed since; export to a new folder")
+        new = new.exceptAll(exported())
+    write_by_month(new, "trade_date", BAR_KEY, folder)
+    return exported().groupBy(month_of("trade_date").alias(MONTH)).agg(
         F.count("*").alias("bar_count"),
         F.count_distinct("symbol").alias("symbol_count"),
         F.min("trade_date").alias("first_date"),

@@ -98,14 +98,18 @@ APPROVALS = schema_of(symbol=TEXT, exec_date=DATE, answer=TEXT)
 # Tables that the batch jobs maintain
 BARS = schema_of(**_BAR)
 BARS_HISTORY = schema_of(**{name: _BAR[source] for name, source in HISTORY_LAYOUT.items()})
-FILE_LISTING = schema_of(source_file=TEXT, size_bytes=LONG)
+FILE_LISTING = schema_of(source_file=TEXT, size_bytes=LONG, modified_ns=LONG)
+ARCHIVE_LEDGER = StructType([*FILE_LISTING, *schema_of(landing=TEXT)])
 UNPACKED_FILES = schema_of(source_file=TEXT, archive_name=TEXT, size_bytes=LONG, sha256=TEXT)
+LANDED_FILES = StructType([*UNPACKED_FILES, *schema_of(landing=TEXT)])
 HEADER_WARNINGS = schema_of(source_file=TEXT, missing_columns=TEXT, extra_columns=TEXT)
-FILE_LEDGER = schema_of(source_file=TEXT)
+# A line that a load wrote is exact. Lines from elsewhere may be padded.
+FILE_LEDGER = schema_of(source_file=TEXT, is_exact=BooleanType())
 WATERMARKS = schema_of(last_crawled_date=DATE)
 REJECTS = schema_of(
     **_POSITION, error_reason=TEXT, raw_timestamp=TEXT, raw_row_json=TEXT, execution_timestamp=TimestampType()
 )
+REJECT_OUTCOMES = schema_of(**_POSITION, **_BAR, status=TEXT)
 MEMBERS = schema_of(symbol=TEXT)
 UNIVERSE_RAW = schema_of(**_MEMBER_BAR)
 UNIVERSE = schema_of(**_MEMBER_BAR, **extreme_types(*HORIZONS))
@@ -117,7 +121,9 @@ SOURCED_BARS = schema_of(**_BAR, **_POSITION)
 LOAD_MONITOR = schema_of(
     source_file=TEXT, row_count=LONG, rejected_rows=LONG, filled_dates=LONG, late_rows=LONG, max_days_late=INT
 )
-EXTREMES_BOARD = schema_of(symbol=TEXT, trade_date=DATE, close=DOUBLE, **extreme_types(52), near_high=BooleanType())
+EXTREMES_BOARD = schema_of(
+    symbol=TEXT, trade_date=DATE, close=DOUBLE, highs=ArrayType(schema_of(high=DOUBLE, date=DATE))
+)
 WEEKLY_BARS = schema_of(
     symbol=TEXT,
     week_start=DATE,

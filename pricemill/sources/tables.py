@@ -9,20 +9,21 @@ afterwards, names the folders that now make up the table::
     bars/data/9e41.../trade_month=2025-02-01/
     bars/manifests/000000002.json
 
-Nothing is deleted, so a DataFrame keeps showing the table as it was when it was read.
+No write deletes anything, so a DataFrame keeps showing the table as it was when it was read.
 """
 
+import datetime
 import io
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from pricemill.functions.dates import month_of
 from pricemill.operators.merging import missing_rows, upsert
@@ -35,10 +36,16 @@ UNPARTITIONED = "all"
 
 
 class Manifest(NamedTuple):
-    """One state of a table: the folders of each part, which is a month's first day or ``UNPARTITIONED``."""
+    """One state of a table: the folders of each part, which is a month's first day or ``UNPARTITIONED``.
+
+    Since the version ``revised_in``, rows have only been added. ``inputs`` are the versions of other
+    tables that this one is known to reflect.
+    """
 
     version: int
     parts: dict[str, list[str]]
+    revised_in: int = 0
+    inputs: dict[str, int] | None = None
 
 
 @dataclass(frozen=True)
@@ -54,14 +61,17 @@ class Table:
     schema: StructType
     key: Sequence[str] = ()
     date_column: str | None = None
+    own_writes: set[str] = field(default_factory=set, compare=False)
 
-    def manifest(self) -> Manifest:
-        """The current state. Its version rises with every write that changes anything."""
+    def manifest(self, version: int | None = None) -> Manifest:
+        """The current state, or an earlier one. The version rises with every write that changes anything."""
         manifests = self.folder / "manifests"
-        latest = max((entry.base_name for entry in manifests.entries() if entry.extension == "json"), default=None)
-        if latest is None:
+        if version is None:
+            names = (entry.base_name for entry in manifests.entries() if entry.extension == "json")
+            version = int(max(names, default="0").removesuffix(".json"))
+        if not version:
             return Manifest(0, {})
-        with manifests.open(latest) as file:
+        with manifests.open(f"{version:09d}.json") as file:
             return Manifest(**json.load(file))
 
     def is_empty(self) -> bool:
@@ -69,7 +79,7 @@ class Table:
         return not self.manifest().parts
 
     def read(self) -> DataFrame:
-        """All current rows."""
+        """All current rows. A filter for one date scans only that date's month."""
         current = self.manifest()
         return self._read(current, current.parts)
 
@@ -79,14 +89,29 @@ class Table:
         latest = max(current.parts.keys() - {UNPARTITIONED}, default=None)
         return self._read(current, current.parts.keys() & {latest, UNPARTITIONED})
 
+    def read_between(self, first: datetime.date, last: datetime.date) -> DataFrame:
+        """The rows of the months from that of ``first`` to that of ``last``, and any not sorted into months."""
+        current, start, end = self.manifest(), first.replace(day=1).isoformat(), last.isoformat()
+        return self._read(current, [part for part in current.parts if part == UNPARTITIONED or start <= part <= end])
+
     def read_months_of(self, rows: DataFrame, as_of: Manifest | None = None) -> DataFrame:
         """The stored rows that could share a key with ``rows``, now or in an earlier state."""
         state = as_of or self.manifest()
-        return self._read(state, self._parts_touched(state, rows))
+        has_months = state.parts.keys() - {UNPARTITIONED}
+        return self._read(state, state.parts.keys() & self._parts_of(rows) if has_months else state.parts)
+
+    def read_written_since(self, version: int) -> DataFrame:
+        """The rows of the folders that an earlier version lacked: all added or changed rows, and maybe others."""
+        known = {name for folders in self.manifest(version).parts.values() for name in folders}
+        current = self.manifest()
+        new = {part: [name for name in folders if name not in known] for part, folders in current.parts.items()}
+        return self._read(current._replace(parts=new), new)
 
     def adopt(self, location: Location) -> None:
-        """Make existing Parquet files the table, without copying them. They are never written to."""
-        self._publish(self.manifest(), {UNPARTITIONED: [Folder.at(self.spark, location).uri]})
+        """Make existing Parquet files the table. They are never changed; the first write copies them into months."""
+        current = self.manifest()
+        parts = {UNPARTITIONED: [Folder.at(self.spark, location).uri]}
+        self._publish(current, Manifest(current.version, parts, revised_in=current.version + 1))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without regard to keys."""
@@ -95,7 +120,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         current = self.manifest()
-        self._commit(current, rows, replaced=current.parts)
+        self._commit(current, rows, current.parts, revised_in=current.version + 1, inputs=None)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet."""
@@ -104,75 +129,108 @@ class Table:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the months that ``rows`` touch, and no others, as ``combine(stored, rows)``."""
-        if rows.isEmpty():
-            return
         current = self.manifest()
-        touched = self._parts_touched(current, rows)
-        self._commit(current, combine(self._read(current, touched), rows.select(self.schema.names)), replaced=touched)
+        if parts := self._parts_of(rows):
+            touched = current.parts.keys() & parts
+            combined = combine(self._read(current, touched), rows.select(self.schema.names))
+            self._commit(current, combined, touched, revised_in=current.version + 1)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of any stored rows with their keys."""
         self.merge(rows, lambda stored, incoming: upsert(stored, incoming, self.key))
 
+    def record_inputs(self, versions: dict[str, int] | None) -> None:
+        """Note which versions of other tables this one now reflects, so that a later run can skip what they held."""
+        current = self.manifest()
+        if versions != current.inputs:
+            self._publish(current, current._replace(inputs=versions))
+
     def compact(self) -> None:
-        """Rewrite each part that appends have spread over several folders."""
+        """Rewrite each part that appends have spread over several folders, and sort adopted rows into months."""
         current = self.manifest()
         scattered = [part for part, folders in current.parts.items() if len(folders) > 1]
-        if scattered:
-            self._commit(current, self._read(current, scattered), replaced=scattered)
+        if scattered or self.date_column and UNPARTITIONED in current.parts:
+            self._commit(current, self._read(current, scattered), scattered)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced, empty and unfinished writes, which can go once no job is using the table."""
+        return [(self.folder / name).uri for name in self._unused()]
+
+    def reclaim(self) -> None:
+        """Remove the unused folders that this very object wrote. Frames read before then may stop working.
+
+        What earlier runs wrote is left alone, since nothing here can tell who is still reading it.
+        """
+        # Once all months of a write are gone, its own folder is unused too.
+        while own := [name for name in self._unused() if name.startswith(tuple(self.own_writes))]:
+            for name in own:
+                self.folder.filesystem.delete_dir((self.folder / name).path)
+
+    def _unused(self) -> list[str]:
         in_use = {name for folders in self.manifest().parts.values() for name in folders}
         writes = [f"data/{entry.base_name}" for entry in (self.folder / "data").entries()]
-        written = {name for write in writes for name in self._month_folders(write).values() or [write]}
-        return [(self.folder / name).uri for name in sorted(written - in_use)]
+        return sorted({name for write in writes for name in self._month_folders(write).values() or [write]} - in_use)
 
     def _read(self, manifest: Manifest, parts: Collection[str]) -> DataFrame:
         names = [name for part in sorted(parts) for name in manifest.parts[part]]
         if not names:
             return no_rows(self.spark, self.schema)
         uris = [(self.folder / name).uri if name.startswith("data/") else name for name in names]
-        return self.spark.read.schema(self.schema).parquet(*uris)
-
-    def _parts_touched(self, manifest: Manifest, rows: DataFrame) -> Collection[str]:
-        if not manifest.parts or UNPARTITIONED in manifest.parts:
-            return manifest.parts
+        if UNPARTITIONED in parts:
+            return self.spark.read.schema(self.schema).parquet(*uris)
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(MONTH, DateType())]))
+        rows = reader.options(basePath=(self.folder / "data").uri, ignoreInvalidPartitionPaths=True).parquet(*uris)
+        # This always holds. Given a date, Spark puts it in here and so finds the one folder to scan.
+        return rows.where(F.col(MONTH).eqNullSafe(month_of(self.date_column))).drop(MONTH)
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that could hold the keys of ``rows``; none if there are no rows."""
+        if not self.date_column:
+            return set() if rows.isEmpty() else {UNPARTITIONED}
         # At most twelve values for each calendar year, however many rows there are.
         months = rows.select(month_of(self.date_column)).distinct().collect()
-        return manifest.parts.keys() & {month.isoformat() for (month,) in months}
+        return {part for (month,) in months for part in (month.isoformat(), UNPARTITIONED)}
 
-    def _commit(self, base: Manifest, rows: DataFrame, replaced: Collection[str] = ()) -> None:
+    def _commit(self, base: Manifest, rows: DataFrame, replaced: Collection[str] = (), **changes: object) -> None:
+        rows = rows.select(self.schema.names).to(self.schema)
         parts = {part: folders for part, folders in base.parts.items() if part not in replaced}
-        for part, folder in self._write(rows.select(self.schema.names).to(self.schema)).items():
+        if self.date_column and parts.pop(UNPARTITIONED, None):
+            rows = rows.union(self._read(base, [UNPARTITIONED]))
+        for part, folder in self._write(rows).items():
             parts[part] = [*parts.get(part, []), folder]
         if parts != base.parts:
-            self._publish(base, parts)
+            self._publish(base, base._replace(parts=parts, **changes))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` to a new folder, and return the folder of each part that got any."""
         name = f"data/{uuid.uuid4().hex}"
         target = self.folder / name
+        self.own_writes.add(name)
         if not self.date_column:
             rows.hint("rebalance").write.parquet(target.uri)
             return {UNPARTITIONED: name} if _has_rows(target) else {}
-        # Rebalancing gathers small months into one task and splits large ones among many.
-        by_month = rows.withColumn(MONTH, month_of(self.date_column)).hint("rebalance", F.col(MONTH))
-        by_month.sortWithinPartitions(MONTH, *self.key).write.partitionBy(MONTH).parquet(target.uri)
+        write_by_month(rows, self.date_column, self.key, target)
         return self._month_folders(name)
 
     def _month_folders(self, write: str) -> dict[str, str]:
         names = (entry.base_name for entry in (self.folder / write).entries())
         return {name.partition("=")[2]: f"{write}/{name}" for name in names if name.startswith(f"{MONTH}=")}
 
-    def _publish(self, base: Manifest, parts: dict[str, list[str]]) -> None:
+    def _publish(self, base: Manifest, changed: Manifest) -> None:
         if self.manifest().version != base.version:
             raise RuntimeError(f"another job changed {self.folder.uri} in the meantime; run this one again")
-        manifest, manifests = Manifest(base.version + 1, parts), self.folder / "manifests"
+        manifest, manifests = changed._replace(version=base.version + 1), self.folder / "manifests"
         manifests.create()
         manifests.publish(f"{manifest.version:09d}.json", io.BytesIO(json.dumps(manifest._asdict()).encode()))
 
 
+def write_by_month(rows: DataFrame, date_column: str, order: Sequence[str], target: Folder) -> None:
+    """Add ``rows`` to the month folders of ``target``."""
+    # Rebalancing gathers small months into one task and splits large ones among many.
+    by_month = rows.withColumn(MONTH, month_of(date_column)).hint("rebalance", F.col(MONTH))
+    by_month.sortWithinPartitions(MONTH, *order).write.parquet(target.uri, mode="append", partitionBy=MONTH)
+
+
 def _has_rows(folder: Folder) -> bool:
     files = (entry.path for entry in folder.entries() if entry.extension == "parquet")
     return any(pq.read_metadata(path, filesystem=folder.filesystem).num_rows for path in files)

@@ -28,14 +28,16 @@ class Warehouse:
         self.root = Folder.at(spark, root)
         self.tables: dict[str, Table] = {}
 
-        self.archive_ledger = self._declare("archive_ledger", schemas.FILE_LISTING, ["source_file", "size_bytes"])
-        self.unpacked_files = self._declare("unpacked_files", schemas.UNPACKED_FILES, ["source_file"])
+        self.archive_ledger = self._declare("archive_ledger", schemas.ARCHIVE_LEDGER, schemas.ARCHIVE_LEDGER.names)
+        self.unpacked_files = self._declare("unpacked_files", schemas.LANDED_FILES, ["landing", "source_file"])
         self.bars = self._declare("bars", schemas.BARS, BAR_KEY, "trade_date")
         self.bars_history = self._declare("bars_history", schemas.BARS_HISTORY, (), "trade_date")
         self.header_warnings = self._declare("header_warnings", schemas.HEADER_WARNINGS, ["source_file"])
         self.file_ledger = self._declare("file_ledger", schemas.FILE_LEDGER, ["source_file"])
         self.watermarks = self._declare("watermarks", schemas.WATERMARKS, ["last_crawled_date"])
         self.rejects = self._declare("rejects", schemas.REJECTS, [*ROW_KEY, "error_reason", "raw_row_json"])
+        self.announcement_rejects = self._declare("announcement_rejects", schemas.REJECTS, self.rejects.key)
+        self.reject_outcomes = self._declare("reject_outcomes", schemas.REJECT_OUTCOMES, ROW_KEY)
         self.members = self._declare("members", schemas.MEMBERS, ["symbol"])
         self.universe_raw = self._declare("universe_raw", schemas.UNIVERSE_RAW, BAR_KEY, "trade_date")
         self.universe = self._declare("universe", schemas.UNIVERSE, BAR_KEY, "trade_date")
@@ -70,22 +72,39 @@ class Warehouse:
             self.table(name).replace(read_table(self.spark, data_dir, name))
 
     def create_views(self) -> None:
-        """Offer every table to Spark SQL under its name, as it stands now."""
+        """Offer every table to Spark SQL under its name as it stands now, and ``read_rejects`` as ``all_rejects``."""
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
+        self.read_rejects().createOrReplaceTempView("all_rejects")
 
-    def write_rejects(self, rejects: DataFrame) -> None:
-        """Log rejected rows or files with the run time. What is already logged is not logged again.
+    def versions(self, *names: str) -> dict[str, int]:
+        """The current version of each named table."""
+        return {name: self.table(name).manifest().version for name in names}
+
+    def reclaim(self) -> None:
+        """Remove what the jobs run through this object have written and then superseded."""
+        for table in self.tables.values():
+            table.reclaim()
+
+    def read_rejects(self) -> DataFrame:
+        """The rejects of prices and of announcements, which are stored apart so that both can load at once."""
+        return self.rejects.read().union(self.announcement_rejects.read())
+
+    def write_rejects(self, rejects: DataFrame, table: Table | None = None) -> None:
+        """Log rejected rows or files, by default of prices, with the run time. Nothing is logged twice.
 
         A rejected file has no row to show, so ``raw_timestamp`` and ``raw_row_json`` may be left out.
         """
+        table = table or self.rejects
         new = no_rows(self.spark, schemas.REJECTS).unionByName(rejects, allowMissingColumns=True)
         new = new.fillna({"raw_row_json": ""})
-        if not self.rejects.is_empty():
+        if not table.is_empty():
             new = materialize(new)
+            if new.isEmpty():
+                return
             # Of the ever-growing log, only the entries of these files need to be shuffled.
-            new = missing_rows(matching_rows(self.rejects.read(), new, "source_file"), new, self.rejects.key)
-        self.rejects.append(new.withColumn("execution_timestamp", F.current_timestamp()))
+            new = missing_rows(matching_rows(table.read(), new, "source_file"), new, table.key)
+        table.append(new.withColumn("execution_timestamp", F.current_timestamp()))
 
     def _declare(self, name: str, schema: StructType, key: Sequence[str], date_column: str | None = None) -> Table:
         self.tables[name] = Table(self.spark, self.root / name, schema, key, date_column)

@@ -26,6 +26,6 @@ def stop_while_writing(table: Table) -> Iterator[None]:
 
 
 def state_of(warehouse: Warehouse, *names: str) -> dict[str, list[tuple]]:
-    """The rows of some tables, without the ids and times that differ from run to run."""
-    varying = ("execution_timestamp", "applied_timestamp", "log_id")
+    """The rows of some tables, without the ids, times and folders that differ from run to run."""
+    varying = ("execution_timestamp", "applied_timestamp", "log_id", "modified_ns", "landing")
     return {name: tuples(warehouse.tables[name].read().drop(*varying)) for name in names}

@@ -1,11 +1,14 @@
 """Stored tables: merges, untouched months, and writes that fail."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
 from pricemill.plans.export import export_bars_by_month
 from pricemill.schemas import BARS
-from tests.builders import bar, day, frame, tuples
+from pricemill.sources.warehouse import Warehouse
+from tests.builders import bar, day, frame, tuples, write_files
 from tests.interruptions import stop_while_writing
 
 STORED = [("A", 1.0), ("B", 2.0), ("OLD", 9.0)]
@@ -104,3 +107,57 @@ def test_exporting_twice_gives_the_same_table(table, tmp_path):
     first, second = (tuples(export_bars_by_month(table.read(), tmp_path / "export")) for _ in range(2))
     assert first == second
     assert [(month, bar_count) for month, bar_count, *_ in first] == [(day("2024-01-01"), 1), (day("2024-02-01"), 2)]
+    assert tuples(table.spark.read.parquet(str(tmp_path / "export")), *BARS.names) == tuples(table.read())
+
+
+def test_an_export_grows_but_never_removes_anything(spark, table, incoming, tmp_path):
+    export_bars_by_month(table.read(), tmp_path / "export")
+    table.insert_missing(incoming)
+    export_bars_by_month(table.read(), tmp_path / "export")
+    grown = closes(table.read())
+
+    table.upsert(incoming)
+    with pytest.raises(FileExistsError, match="have changed"):
+        export_bars_by_month(table.read(), tmp_path / "export")
+    assert closes(spark.read.parquet(str(tmp_path / "export"))) == grown
+    with pytest.raises(FileExistsError, match="something other"):
+        export_bars_by_month(table.read(), write_files(tmp_path / "letters", {"a.txt": "x"}))
+
+
+def test_a_filter_for_one_day_opens_only_its_month(table, tmp_path):
+    # January is corrupted on purpose, so opening it would fail.
+    for path in tmp_path.glob("warehouse/bars/data/*/trade_month=2024-01-01/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    assert closes(table.read().where("trade_date = DATE '2024-02-01'")) == STORED[:2]
+    assert closes(table.read_between(day("2024-02-20"), day("2024-03-01"))) == STORED[:2]
+
+
+@pytest.mark.parametrize("first_write", ["append", "compact"])
+def test_adopted_rows_are_sorted_into_months_by_the_first_write(table, incoming, tmp_path, first_write):
+    table.read().write.parquet(str(tmp_path / "flat"))
+    table.adopt(tmp_path / "flat")
+    if first_write == "append":
+        table.append(incoming.limit(0))
+    else:
+        table.compact()
+    assert sorted(table.manifest().parts) == ["2024-01-01", "2024-02-01"] and closes(table.read()) == STORED
+
+
+def test_a_run_reclaims_only_what_it_wrote_and_superseded(spark, warehouse, table, incoming):
+    later_run = Warehouse(spark, warehouse.root.uri)
+    later_run.bars.upsert(incoming)
+    left_by_first_run = table.unused_folders()
+    later_run.bars.upsert(incoming)
+    for _ in range(2):
+        later_run.reclaim()
+        assert table.unused_folders() == left_by_first_run
+    warehouse.reclaim()
+    assert not table.unused_folders()
+    assert closes(table.read()) == [("A", 1.0), ("B", None), ("C", 3.0), ("OLD", 9.0)]
+
+
+def test_prices_and_announcements_can_log_rejects_at_once(spark, warehouse):
+    reject = spark.sql("SELECT 'a.csv' AS source_file, 0L AS row_index, 'BAD' AS error_reason")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(warehouse.write_rejects, [reject] * 2, [warehouse.rejects, warehouse.announcement_rejects]))
+    assert warehouse.read_rejects().count() == 2
