@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricemill.operators.joins import lookup, salt_of
 from pricemill.operators.merging import mark_new, missing_rows
 from pricemill.plans.ingest import ingest_history
 from pricemill.schemas import BAR_KEY, BARS
@@ -14,20 +15,26 @@ from pricemill.sources.warehouse import Warehouse
 def unpack_archives(warehouse: Warehouse, downloads: Location, landing: Location) -> DataFrame:
     """Unpack the new ZIP files in ``downloads`` into ``landing``, and log broken ones as rejects.
 
-    Archives stay where they are. A ledger of their names and sizes spares sound ones a second reading,
-    while broken ones are tried again. Returns every file unpacked so far, with its archive and checksum.
+    Archives stay where they are. A sound one is spared a second reading only if its name, size and time of
+    modification are unchanged and it went to this same folder; broken ones are tried again. Returns every
+    file unpacked to ``landing`` so far, with its archive and checksum.
     """
     spark, ledger = warehouse.spark, warehouse.archive_ledger
     source, target = Folder.at(spark, downloads), Folder.at(spark, landing)
-    pending = FileSet.of(source, missing_rows(ledger.read(), list_files(spark, source), ledger.key))
+    here = F.lit(target.uri).alias("landing")
+
+    def unpacked() -> DataFrame:
+        return warehouse.unpacked_files.read().where(F.col("landing") == target.uri).drop("landing")
+
+    pending = FileSet.of(source, missing_rows(ledger.read(), list_files(spark, source).select("*", here), ledger.key))
     target.create()
     if pending.count:
         archives = Archives(pending)
         broken = archives.broken()
-        warehouse.write_rejects(broken)
-        warehouse.unpacked_files.upsert(archives.unpack(target, earlier=warehouse.unpacked_files.read()))
+        warehouse.write_rejects(broken.unionByName(archives.unwritable(), allowMissingColumns=True))
+        warehouse.unpacked_files.upsert(archives.unpack(target, earlier=unpacked()).select("*", here))
         ledger.append(missing_rows(broken, pending.files, ["source_file"]))
-    return warehouse.unpacked_files.read()
+    return unpacked()
 
 
 def ingest_archives(warehouse: Warehouse, downloads: Location, landing: Location) -> DataFrame:
@@ -39,6 +46,6 @@ def ingest_archives(warehouse: Warehouse, downloads: Location, landing: Location
     unpacked = unpack_archives(warehouse, downloads, landing)
     loaded = ingest_history(warehouse, landing)
     marked = mark_new(loaded, warehouse.bars.read_months_of(loaded, as_of=before), BAR_KEY)
-    return marked.join(unpacked, "source_file", "left").select(
+    return lookup(marked, unpacked, ["source_file"], salt_of(*BAR_KEY)).select(
         *BARS.names, "archive_name", "source_file", (~F.col("is_new")).alias("replaced")
     )

@@ -33,8 +33,9 @@ _ENTRIES = schema_of(
 # What the standard library raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
-# Entries in subfolders are left out, as are names that no file can have.
-_IS_FILE_NAME = "instr(source_file, '/') = 0 AND source_file NOT IN ('', '.', '..') AND octet_length(source_file) < 256"
+# Entries in subfolders are left out.
+_IS_TOP_LEVEL = "instr(source_file, '/') = 0"
+_IS_WRITABLE = "source_file NOT IN ('', '.', '..') AND octet_length(source_file) < 256"
 
 
 class StorageError(Exception):
@@ -61,14 +62,22 @@ class Archives:
             "archive_name AS source_file", "-1L AS row_index", "'ARCHIVE_READ_ERROR: ' || error AS error_reason"
         )
 
+    def unwritable(self) -> DataFrame:
+        """One reject for each top-level entry of a sound archive whose name no file can have."""
+        return self._wanted_entries().where(f"NOT ({_IS_WRITABLE})").selectExpr(
+            "archive_name AS source_file",
+            "bigint(entry_index) AS row_index",
+            "'UNWRITABLE_ENTRY' AS error_reason",
+            "to_json(named_struct('ENTRY', source_file)) AS raw_row_json",
+        )
+
     def unpack(self, target: Folder, earlier: DataFrame | None = None) -> DataFrame:
         """Write the sound archives' top-level entries to ``target`` and return what was written.
 
         Of entries with one name, that of the greatest archive name wins, and within it the last. The
         files that ``earlier`` calls returned take part, so the order of unpacking doesn't matter.
         """
-        broken = self.broken().selectExpr("source_file AS archive_name")
-        entries = self._entries.where(_IS_FILE_NAME).join(broken, "archive_name", "left_anti")
+        entries = self._wanted_entries().where(_IS_WRITABLE)
         if earlier is not None:
             entries = entries.unionByName(earlier, allowMissingColumns=True)
         winners = (
@@ -83,6 +92,10 @@ class Archives:
         written = winners.mapInArrow(partial(_extract, self._folder, target), winners.schema)
         return materialize(written.select(UNPACKED_FILES.names))
 
+    def _wanted_entries(self) -> DataFrame:
+        broken = self.broken().selectExpr("source_file AS archive_name")
+        return self._entries.where(_IS_TOP_LEVEL).join(broken, "archive_name", "left_anti")
+
 
 def scan_bar_archives(spark: SparkSession, downloads: Location) -> PriceFiles:
     """Open the price files inside the archives in ``downloads`` without touching a landing folder."""

@@ -1,17 +1,20 @@
 """Folders of delivered files, on any file system that both Spark and Arrow can reach."""
 
+import itertools
 import math
 import os
 import re
 import shutil
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricemill.schemas import FILE_LISTING
 from pricemill.session import materialize
@@ -20,6 +23,7 @@ Location = str | os.PathLike
 
 TASK_BYTES = 128 * 2**20
 FILES_PER_TASK = 1000
+LISTING_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,16 +67,27 @@ class Folder:
 
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """``source_file`` and ``size_bytes`` of every file directly in ``folder``, which must exist.
+    """``source_file``, ``size_bytes`` and ``modified_ns`` of every file directly in ``folder``, which must exist.
 
-    Unlike Spark's file sources, this includes empty files and names that start with ``_`` or ``.``.
+    Unlike Spark's file sources, this includes empty files and names that start with ``_`` or ``.``. The
+    folder is listed by a task, each time that the frame is computed.
     """
     if not folder.exists():
         raise FileNotFoundError(f"no such folder: {folder.uri}")
-    listing = [(entry.base_name, entry.size) for entry in folder.entries() if entry.is_file]
-    # Built from a list, the frame has no size estimate. With one, Spark would take the rows read
+    # Built from an RDD, the frame has no size estimate. With one, Spark would take the rows read
     # from these files for as small as their listing, and broadcast them.
-    return spark.createDataFrame(listing, FILE_LISTING, verifySchema=False)
+    one_task = spark.createDataFrame(spark.sparkContext.parallelize([(0,)], 1), "task int")
+    return one_task.mapInArrow(lambda _: _listing_batches(folder), FILE_LISTING)
+
+
+def _listing_batches(folder: Folder) -> Iterator[pa.RecordBatch]:
+    if isinstance(folder.filesystem, LocalFileSystem):
+        entries = (folder.filesystem.get_file_info(entry.path) for entry in os.scandir(folder.path))
+    else:
+        entries = folder.entries()
+    files = ((entry.base_name, entry.size, entry.mtime_ns or 0) for entry in entries if entry.is_file)
+    for rows in itertools.batched(files, LISTING_BATCH):
+        yield pa.record_batch(list(zip(*rows)), schema=to_arrow_schema(FILE_LISTING))
 
 
 def has_suffix(suffix: str, any_case: bool = False) -> Column:

@@ -1,6 +1,7 @@
 """Unpacking downloads. The archives are made up, and some are corrupted on purpose."""
 
 import hashlib
+import os
 import zipfile
 
 from pyspark.sql import functions as F
@@ -39,7 +40,28 @@ def test_the_last_entry_of_the_greatest_sound_archive_wins(warehouse, tmp_path):
     unpack_archives(warehouse, tmp_path / "downloads", landing)
     assert contents(landing) == {"kept.csv": b"kept", **{name: data for name, (_, data) in expected.items()}}
     assert contents(tmp_path / "downloads") == downloads
-    assert tuples(warehouse.rejects.read(), "source_file", "row_index") == [(f"{i}.zip", -1) for i in (3, 4, 5, 6)]
+    broken = [(f"{i}.zip", -1) for i in (3, 4, 5, 6)]
+    assert tuples(warehouse.rejects.read(), "source_file", "row_index") == [("2.zip", 4), *broken]
+
+
+def test_a_new_download_of_the_same_name_and_size_is_unpacked(warehouse, tmp_path):
+    for second, name in enumerate(["a.csv", "b.csv"]):
+        downloads = write_files(tmp_path / "downloads", {"1.zip": archive((name, "x"))})
+        os.utime(downloads / "1.zip", (second, second))
+        unpack_archives(warehouse, downloads, tmp_path / "landing")
+    assert contents(tmp_path / "landing") == {"a.csv": b"x", "b.csv": b"x"}
+
+    assert tuples(unpack_archives(warehouse, downloads, tmp_path / "other"), "source_file") == [("b.csv",)]
+    assert contents(tmp_path / "other") == {"b.csv": b"x"}
+
+
+def test_an_entry_that_cannot_be_written_is_reported(warehouse, tmp_path):
+    longest, too_long = "a" * 255, "é" * 128
+    write_files(tmp_path / "downloads", {"1.zip": archive((longest, "x"), (too_long, "y"))})
+    unpack_archives(warehouse, tmp_path / "downloads", tmp_path / "landing")
+    assert contents(tmp_path / "landing") == {longest: b"x"}
+    (reject,) = warehouse.rejects.read().collect()
+    assert reject[:3] == ("1.zip", 1, "UNWRITABLE_ENTRY") and too_long in reject.raw_row_json
 
 
 def test_later_runs_read_only_new_archives_and_keep_the_precedence(warehouse, tmp_path):
