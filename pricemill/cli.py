@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     command("quarantine", ingest.quarantine_files, "landing")
     command("ingest", ingest.ingest_history, "landing").add_argument("--overwrite", action="store_true")
     command("ingest-archives", downloads.ingest_archives, "downloads", "landing")
+    command("replay-rejects", ingest.replay_rejects)
     command("bulk-load", bulk_load.bulk_load, "folder")
     command("add-members", universe.load_member_list).add_argument("symbols", nargs="+")
     command("build-universe", universe.build_universe)
@@ -125,7 +126,7 @@ def _sql(warehouse: Warehouse, query: str) -> DataFrame:
 
 
 def _export(warehouse: Warehouse, target: str) -> DataFrame:
-    """Copy the stored bars to a table partitioned by month, and show its manifest."""
+    """Copy the stored bars to plain Parquet folders, one for each month, and describe those."""
     return export.export_bars_by_month(warehouse.bars.read(), target)
 
 

@@ -15,8 +15,12 @@ def ledger_names(ledger: DataFrame) -> DataFrame:
 
 
 def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The listed files that the ledger doesn't name. Case matters; content doesn't."""
-    return files.join(ledger_names(ledger), "source_file", "left_anti")
+    """The listed files that the ledger doesn't name. Case matters; content doesn't.
+
+    Lines are trimmed, except those that a load wrote itself, since a real name may start with white space.
+    """
+    name = F.when(F.col("is_exact"), F.col("source_file")).otherwise(strip("source_file"))
+    return files.join(ledger.select(name.alias("source_file")), "source_file", "left_anti")
 
 
 def latest_watermark(bars: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def file_accounts(ledger: DataFrame, earlier_ledger: DataFrame, rejects: DataFra
     entries = (
         ledger_names(ledger).selectExpr("source_file", "'LEDGER' AS origin")
         .union(ledger_names(earlier_ledger).selectExpr("source_file", "'EARLIER'"))
-        .union(rejects.selectExpr("source_file", "'REJECT'"))
+        .union(rejects.select(strip("source_file"), F.lit("REJECT")))
     )
     return (
         entries.groupBy("source_file")

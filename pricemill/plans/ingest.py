@@ -3,11 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricemill.operators.cleaning import check_keys, stage_bars
+from pricemill.operators.cleaning import check_keys, dedupe_bars, stage_bars
+from pricemill.operators.merging import missing_rows
 from pricemill.operators.progress import latest_watermark, pending_files
-from pricemill.schemas import SOURCED_BARS
-from pricemill.session import no_rows
+from pricemill.operators.repair import rejected_price_rows, repair_rows
+from pricemill.schemas import ROW_KEY, SOURCED_BARS
+from pricemill.session import materialize, no_rows
 from pricemill.sources.folders import FileSet, Folder, Location, list_files
 from pricemill.sources.price_files import PriceFiles, is_price_file, scan_bars_csv
 from pricemill.sources.warehouse import Warehouse
@@ -55,23 +58,41 @@ def upsert_bars(warehouse: Warehouse, raw: DataFrame, unreadable: DataFrame | No
     return bars
 
 
+def replay_rejects(warehouse: Warehouse) -> DataFrame:
+    """Repair the rejected price rows, store those that fill a gap in the bars, and say what became of each.
+
+    No stored bar changes and every reject stays logged. Outcomes are stored before the bars, so after a stop
+    they stand and only the insert is done again. Unrepaired rows get another chance in every run.
+    """
+    outcomes = warehouse.reject_outcomes
+    settled = outcomes.read().where("status != 'UNREPAIRED'")
+    rejected = missing_rows(settled, rejected_price_rows(warehouse.rejects.read()), ROW_KEY)
+    outcomes.upsert(materialize(repair_rows(rejected, warehouse.bars.read())))
+    warehouse.bars.insert_missing(dedupe_bars(outcomes.read().where("status = 'INSERTED'")))
+    return outcomes.read().select(*ROW_KEY, "symbol", "trade_date", "close", "status")
+
+
 def record_watermark(warehouse: Warehouse) -> None:
     """Add the latest stored trade date to the watermarks."""
-    warehouse.watermarks.insert_missing(latest_watermark(warehouse.bars.read_last_month()))
+    inputs = warehouse.versions("bars")
+    if warehouse.watermarks.manifest().inputs != inputs:
+        warehouse.watermarks.insert_missing(latest_watermark(warehouse.bars.read_last_month()))
+        warehouse.watermarks.record_inputs(inputs)
 
 
 def record_files(warehouse: Warehouse, processed: FileSet, overwrite: bool = False) -> None:
     """Enter processed files in the ledger, even empty and unreadable ones, or make them the ledger."""
+    lines = processed.files.withColumn("is_exact", F.lit(True))
     if overwrite:
-        warehouse.file_ledger.replace(processed.files)
+        warehouse.file_ledger.replace(lines)
     elif processed.count:
-        warehouse.file_ledger.append(processed.files)
+        warehouse.file_ledger.append(lines)
 
 
 def list_pending_files(warehouse: Warehouse, landing: Location) -> DataFrame:
     """List the price files in ``landing`` that the next load would read, with their sizes."""
     files = list_files(warehouse.spark, Folder.at(warehouse.spark, landing)).where(is_price_file())
-    return pending_files(files, warehouse.file_ledger.read())
+    return pending_files(files, warehouse.file_ledger.read()).select("source_file", "size_bytes")
 
 
 def quarantine_files(warehouse: Warehouse, landing: Location) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from pricemill.operators.progress import file_accounts, next_fetch_range
 from pricemill.plans.bulk_load import bulk_load, preview_bulk_load
-from pricemill.plans.ingest import ingest_history
+from pricemill.plans.ingest import ingest_history, replay_rejects
 from pricemill.schemas import FILE_LEDGER, WATERMARKS
 from tests.builders import HEADER, day, frame, price_file, tuples, write_files
+from tests.interruptions import stop_while_writing
 
 
 @pytest.fixture
@@ -54,11 +55,42 @@ def test_a_later_load_wins_but_an_edit_needs_a_reload(spark, warehouse, landing)
 
     ingest_history(warehouse, landing, overwrite=True)
     assert tuples(warehouse.bars.read(), "symbol", "close") == [("AAA", 1.0), ("BBB", 2.0), ("CCC", 7.0)]
-    assert tuples(warehouse.file_ledger.read()) == sorted((path.name,) for path in landing.iterdir())
+    assert tuples(warehouse.file_ledger.read(), "source_file") == sorted((path.name,) for path in landing.iterdir())
     assert tuples(warehouse.watermarks.read()) == [(day("2024-01-02"),), (day("2024-01-03"),)]
     assert warehouse.rejects.read().count() == 3
 
 
+def test_a_name_that_starts_with_a_space_is_loaded_once_too(warehouse, tmp_path):
+    files = {" a.csv": price_file(("AAA", "2-Jan-24", 1), ("", "", 1)), "b.csv": price_file(("AAA", "2-Jan-24", 2))}
+    landing, empty_ledger = write_files(tmp_path / "landing", files), warehouse.file_ledger.read()
+    for _ in range(3):
+        ingest_history(warehouse, landing)
+        assert tuples(warehouse.bars.read(), "close") == [(2.0,)]
+    assert tuples(warehouse.file_ledger.read(), "source_file") == [(" a.csv",), ("b.csv",)]
+    accounts = file_accounts(warehouse.file_ledger.read(), empty_ledger, warehouse.rejects.read())
+    assert tuples(accounts) == [("a.csv", True, 1), ("b.csv", True, 0)]
+
+    ingest_history(warehouse, write_files(landing, {"a.csv": price_file(("AAA", "2-Jan-24", 3))}))
+    assert tuples(warehouse.bars.read(), "close") == [(3.0,)]
+
+
+def test_repaired_rejects_fill_gaps_once_even_after_a_stop(warehouse, tmp_path):
+    files = {
+        "20240103_a.csv": price_file(("AAA", "2-Jan-24", 1), ("", "2-Jan-24", 2), ("", "bad", 3), ("AAA", "bad", 4)),
+        "undated.csv": price_file(("AAA", "bad", 5)),
+    }
+    ingest_history(warehouse, write_files(tmp_path / "landing", files))
+    with stop_while_writing(warehouse.bars):
+        replay_rejects(warehouse)
+    assert tuples(replay_rejects(warehouse), "close", "symbol", "trade_date", "status") == [
+        (2.0, "AAA", day("2024-01-02"), "ALREADY_STORED"),
+        (3.0, "AAA", day("2024-01-03"), "INSERTED"),
+        (4.0, "AAA", day("2024-01-03"), "DUPLICATE"),
+        (5.0, "AAA", None, "UNREPAIRED"),
+    ]
+    assert tuples(warehouse.bars.read(), "close") == [(1.0,), (3.0,)]
+
+
 def test_loads_need_their_folder(warehouse, tmp_path):
     for job in ingest_history, bulk_load:
         with pytest.raises(FileNotFoundError, match="no such folder"):
