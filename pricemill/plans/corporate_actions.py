@@ -10,7 +10,7 @@ from pricemill.operators.announcements import (
 )
 from pricemill.operators.approval import approved_actions, log_entries, plan_actions
 from pricemill.operators.joins import matching_rows
-from pricemill.plans.indicators import update_indicators
+from pricemill.plans.indicators import refresh_changed_indicators
 from pricemill.schemas import APPROVALS
 from pricemill.session import materialize, no_rows
 from pricemill.sources.announcement_files import bad_line_rejects, scan_announcements
@@ -21,7 +21,7 @@ from pricemill.sources.warehouse import Warehouse
 def check_announcements(warehouse: Warehouse, folder: Location) -> DataFrame:
     """Read the announcement files in ``folder`` and log their bad lines as rejects, without planning."""
     lines = materialize(scan_announcements(warehouse.spark, folder))
-    warehouse.write_rejects(bad_line_rejects(lines))
+    warehouse.write_rejects(bad_line_rejects(lines), warehouse.announcement_rejects)
     return lines.drop("bad_line")
 
 
@@ -44,7 +44,8 @@ def plan_lines(warehouse: Warehouse, lines: DataFrame, approvals: DataFrame) ->
     announcements = clean_announcements(lines)
     histories = matching_rows(warehouse.universe_raw.read(), announcements, "symbol")
     combined = materialize(combine_actions(announcements, histories))
-    warehouse.write_rejects(bad_line_rejects(lines).unionByName(bad_factor_rejects(combined)))
+    rejects = bad_line_rejects(lines).unionByName(bad_factor_rejects(combined))
+    warehouse.write_rejects(rejects, warehouse.announcement_rejects)
     warehouse.action_plan.replace(plan_actions(drop_noop_actions(combined), warehouse.action_log.read(), approvals))
     return warehouse.action_plan.read()
 
@@ -55,11 +56,11 @@ def log_actions(warehouse: Warehouse, plan: DataFrame) -> None:
 
 
 def apply_corporate_actions(warehouse: Warehouse, folder: Location, approvals: DataFrame) -> DataFrame:
-    """Log the approved actions announced in ``folder``, then derive the adjusted universe from the log.
+    """Log the approved actions announced in ``folder``, then adjust the prices of their symbols.
 
     ``approvals`` has ``symbol``, ``exec_date`` and ``answer``. Returns the plan that was carried out.
     """
     plan = plan_corporate_actions(warehouse, folder, approvals)
     log_actions(warehouse, plan)
-    update_indicators(warehouse)
+    refresh_changed_indicators(warehouse)
     return plan

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pricemill.plans.corporate_actions import log_actions, plan_corporate_actions
 from pricemill.plans.downloads import unpack_archives
-from pricemill.plans.indicators import update_indicators
+from pricemill.plans.indicators import refresh_changed_indicators
 from pricemill.plans.ingest import ingest_history
 from pricemill.plans.universe import Symbols, build_universe
 from pricemill.sources.folders import Location
@@ -20,13 +20,13 @@ def end_of_day_run(
     approvals: DataFrame,
     members: Symbols | None = None,
 ) -> None:
-    """Unpack downloads, load prices, extend the universe, log actions and recompute the indicators.
+    """Unpack downloads, load prices, extend the universe, log actions and refresh the indicators.
 
     Stages hand over through stored tables only, so each also runs alone, and after a stop the whole
-    run is simply started again.
+    run is simply started again. Only the months that new bars or actions change are written.
     """
     unpack_archives(warehouse, downloads, landing)
     ingest_history(warehouse, landing)
     build_universe(warehouse, members)
     log_actions(warehouse, plan_corporate_actions(warehouse, announcements, approvals))
-    update_indicators(warehouse)
+    refresh_changed_indicators(warehouse)

@@ -1,26 +1,36 @@
 """Deriving the adjusted universe with its highs and lows, in full or only where it has changed."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.functions.dates import date_literal
 from pricemill.operators import extremes
-from pricemill.operators.joins import broadcast_if_small, matching_rows
+from pricemill.operators.joins import broadcast_if_small
 from pricemill.operators.merging import changed_rows, missing_rows
 from pricemill.operators.universe import derive_universe
-from pricemill.schemas import BAR_KEY, HORIZONS, INDICATOR_COLUMNS, PRICE_FIELDS, extreme_columns
-from pricemill.session import materialize
+from pricemill.schemas import BAR_KEY, HORIZONS, INDICATOR_COLUMNS, PRICE_FIELDS, UNIVERSE, extreme_columns
+from pricemill.session import materialize, no_rows
+from pricemill.sources.tables import Table
 from pricemill.sources.warehouse import Warehouse
 
+_INPUTS = ("universe_raw", "action_log")
+_DERIVED_COLUMNS = PRICE_FIELDS + INDICATOR_COLUMNS
+
 
 def update_indicators(warehouse: Warehouse) -> None:
     """Adjust all members' bars by the whole audit log and recompute all 16 indicator columns."""
+    inputs = warehouse.versions(*_INPUTS)
     warehouse.universe.replace(derive_universe(warehouse.universe_raw.read(), warehouse.action_log.read()))
+    warehouse.universe.record_inputs(inputs)
 
 
 def refresh_extremes(warehouse: Warehouse, weeks: int) -> None:
     """Overwrite one horizon's four columns on every row of the adjusted universe."""
+    inputs = warehouse.universe.manifest().inputs
     warehouse.universe.replace(extremes.rolling_extremes(warehouse.universe.read(), weeks))
+    warehouse.universe.record_inputs(inputs)
 
 
 def fill_missing_extremes(warehouse: Warehouse, weeks: int) -> DataFrame:
@@ -28,9 +38,8 @@ def fill_missing_extremes(warehouse: Warehouse, weeks: int) -> DataFrame:
 
     Returns those columns of the whole table afterwards, with ``was_incomplete``.
     """
-    stored = warehouse.universe.read()
-    gaps = _Spans(stored.where(extremes.is_incomplete(weeks)))
-    recomputed = extremes.fill_missing_extremes(gaps.rows_around(stored, days_before=7 * weeks), weeks)
+    gaps = _Spans(warehouse.universe.read().where(extremes.is_incomplete(weeks)))
+    recomputed = extremes.fill_missing_extremes(gaps.rows_around(warehouse.universe, days_before=7 * weeks), weeks)
     filled = materialize(recomputed.where("was_incomplete"))
     warehouse.universe.upsert(filled)
     written = warehouse.universe.read().select(*BAR_KEY, *extreme_columns(weeks))
@@ -38,30 +47,37 @@ def fill_missing_extremes(warehouse: Warehouse, weeks: int) -> DataFrame:
 
 
 def refresh_changed_indicators(warehouse: Warehouse) -> DataFrame:
-    """Bring the adjusted universe up to date with new and backfilled bars, under an unchanged log.
+    """Bring the adjusted universe up to date with the bars and actions added since it was last derived.
 
-    A new bar can affect only its own symbol and the year after it, so only that much is recomputed.
-    Returns the rows that changed, with ``change_type`` INSERTED or UPDATED.
+    A new bar can affect only its own symbol and the year after it, and a new action only its symbol up to
+    a year after the ex-date. Only that much is recomputed, and only months in which a value changes are
+    rewritten. If an input was revised rather than added to, everything is derived again. Returns the rows
+    that changed, with ``change_type`` INSERTED or UPDATED.
     """
-    raw, stored = warehouse.universe_raw.read(), warehouse.universe.read()
+    universe, inputs = warehouse.universe, warehouse.versions(*_INPUTS)
+    reflected = universe.manifest().inputs
+    if inputs == reflected:
+        return _changes(no_rows(warehouse.spark, UNIVERSE), no_rows(warehouse.spark, UNIVERSE))
+    if not reflected or any(warehouse.table(name).manifest().revised_in > reflected[name] for name in _INPUTS):
+        old = universe.read()
+        update_indicators(warehouse)
+        return _changes(old, universe.read())
+
+    written = warehouse.universe_raw.read_written_since(reflected["universe_raw"]).select(BAR_KEY)
+    adjusted = warehouse.action_log.read_written_since(reflected["action_log"]).select(
+        "symbol", F.explode(F.array(date_literal(datetime.date.min), "exec_date"))
+    )
+    affected = _Spans(missing_rows(universe.read_months_of(written), written, BAR_KEY).union(adjusted))
     reach = 7 * max(HORIZONS)
-    arrivals = _Spans(missing_rows(stored, raw.select(BAR_KEY), BAR_KEY))
-    recomputed = derive_universe(arrivals.rows_around(raw, reach, reach), warehouse.action_log.read())
-    old, new = (arrivals.rows_around(rows, days_after=reach) for rows in (stored, recomputed))
-    changes = materialize(changed_rows(old, new, BAR_KEY, INDICATOR_COLUMNS))
-    warehouse.universe.upsert(changes)
+    derived = derive_universe(affected.rows_around(warehouse.universe_raw, reach, reach), warehouse.action_log.read())
+    changes = materialize(_changes(*(affected.rows_around(rows, days_after=reach) for rows in (universe, derived))))
+    universe.upsert(changes)
+    universe.record_inputs(inputs)
     return changes
 
 
-def refresh_symbols(warehouse: Warehouse, symbols: DataFrame) -> None:
-    """Derive the whole history of some symbols again, as is needed when they get new actions.
-
-    Only months in which a value changes are rewritten, so symbols that are up to date cost no write.
-    """
-    raw = matching_rows(warehouse.universe_raw.read(), symbols, "symbol")
-    stored = matching_rows(warehouse.universe.read(), symbols, "symbol")
-    derived = derive_universe(raw, warehouse.action_log.read())
-    warehouse.universe.upsert(materialize(changed_rows(stored, derived, BAR_KEY, PRICE_FIELDS + INDICATOR_COLUMNS)))
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    return changed_rows(old, new, BAR_KEY, _DERIVED_COLUMNS)
 
 
 class _Spans:
@@ -71,15 +87,14 @@ class _Spans:
         spans = materialize(
             bars.groupBy("symbol").agg(F.min("trade_date").alias("span_start"), F.max("trade_date").alias("span_end"))
         )
-        self._start, self._end = map(date_literal, spans.agg(F.min("span_start"), F.max("span_end")).first())
+        bounds = spans.agg(F.min("span_start"), F.max("span_end")).first()
+        self._start, self._end = ((day or datetime.date.min).toordinal() for day in bounds)
         self._spans = broadcast_if_small(spans)
 
-    def rows_around(self, bars: DataFrame, days_before: int = 0, days_after: int = 0) -> DataFrame:
-        """The bars in or near their symbol's stretch. The overall bounds let the scan skip files."""
-        date = F.col("trade_date")
-        return (
-            bars.where(date.between(F.date_sub(self._start, days_before), F.date_add(self._end, days_after)))
-            .join(self._spans, "symbol")
-            .where(date.between(F.date_sub("span_start", days_before), F.date_add("span_end", days_after)))
-            .select(bars.columns)
-        )
+    def rows_around(self, bars: Table | DataFrame, days_before: int = 0, days_after: int = 0) -> DataFrame:
+        """The bars in or near their symbol's stretch. Of a table, only the months that can hold any are read."""
+        if isinstance(bars, Table):
+            bounds = max(self._start - days_before, 1), min(self._end + days_after, datetime.date.max.toordinal())
+            bars = bars.read_between(*map(datetime.date.fromordinal, bounds))
+        near = F.col("trade_date").between(F.date_sub("span_start", days_before), F.date_add("span_end", days_after))
+        return bars.join(self._spans, "symbol").where(near).select(bars.columns)

@@ -25,23 +25,40 @@ def load_member_list(warehouse: Warehouse, symbols: Symbols) -> None:
 def build_universe(warehouse: Warehouse, symbols: Symbols | None = None) -> None:
     """Store any new members, then copy the members' bars that the unadjusted universe lacks.
 
-    Rows already there always win, so corrections to the bars need ``rebuild_universe``. The two
-    large tables are compared by key alone, and whole rows are fetched only for the missing keys.
+    Rows already there always win, so corrections to the bars need ``rebuild_universe``. After the first
+    build, only the bars written since and the histories of new members are looked at. They are compared
+    by key alone, and whole rows are fetched only for the missing keys.
     """
     if symbols is not None:
         load_member_list(warehouse, symbols)
-    member_bars = select_universe(warehouse.bars.read(), warehouse.members.read())
-    if warehouse.universe_raw.is_empty():
-        warehouse.universe_raw.append(member_bars)
+    inputs, built_from = warehouse.versions("bars", "members"), warehouse.universe_raw.manifest().inputs
+    if inputs == built_from:
         return
-    missing = materialize(missing_rows(warehouse.universe_raw.read(), member_bars.select(BAR_KEY), BAR_KEY))
-    candidates = warehouse.bars.read_months_of(missing)
-    warehouse.universe_raw.append(candidates.join(broadcast_if_small(missing), BAR_KEY, "left_semi"))
+    candidates = _member_bars_since(warehouse, built_from)
+    if not warehouse.universe_raw.is_empty():
+        stored = warehouse.universe_raw.read_months_of(candidates)
+        missing = materialize(missing_rows(stored, candidates.select(BAR_KEY), BAR_KEY))
+        candidates = warehouse.bars.read_months_of(missing).join(broadcast_if_small(missing), BAR_KEY, "left_semi")
+    warehouse.universe_raw.append(candidates)
+    warehouse.universe_raw.record_inputs(inputs)
 
 
 def rebuild_universe(warehouse: Warehouse, symbols: Symbols | None = None) -> None:
     """Copy all members' bars afresh, corrections included, and derive the adjusted universe again."""
     if symbols is not None:
         load_member_list(warehouse, symbols)
-    warehouse.universe_raw.replace(select_universe(warehouse.bars.read(), warehouse.members.read()))
+    inputs = warehouse.versions("bars", "members")
+    warehouse.universe_raw.replace(_member_bars_since(warehouse, None))
+    warehouse.universe_raw.record_inputs(inputs)
     update_indicators(warehouse)
+
+
+def _member_bars_since(warehouse: Warehouse, versions: dict[str, int] | None) -> DataFrame:
+    """The members' bars, each once, that a build from these versions of the two tables may not have seen."""
+    bars, members = warehouse.bars, warehouse.members
+    if versions is None:
+        return select_universe(bars.read(), members.read())
+    newcomers = members.read_written_since(versions["members"])
+    earlier = missing_rows(newcomers, members.read(), ["symbol"])
+    recent = select_universe(bars.read_written_since(versions["bars"]), earlier)
+    return recent.union(select_universe(bars.read(), newcomers))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricemill.plans.corporate_actions import log_actions, plan_lines
-from pricemill.plans.indicators import refresh_symbols, update_indicators
+from pricemill.plans.indicators import refresh_changed_indicators
 from pricemill.sources.announcement_files import is_announcement_file, read_announcements
 from pricemill.sources.folders import FileSet, Folder, Location
 from pricemill.sources.warehouse import Warehouse
@@ -26,12 +26,7 @@ def stream_corporate_actions(
 
     def apply(listing: DataFrame) -> None:
         files = FileSet.of(folder, listing.where(is_announcement_file()))
-        plan = plan_lines(warehouse, read_announcements(files), approvals)
-        log_actions(warehouse, plan)
-        if warehouse.universe.is_empty():
-            update_indicators(warehouse)
-        else:
-            # A replayed batch finds its actions logged, but their prices may not have been written.
-            refresh_symbols(warehouse, plan.where("status IN ('APPLY', 'ALREADY_APPLIED')"))
+        log_actions(warehouse, plan_lines(warehouse, read_announcements(files), approvals))
+        refresh_changed_indicators(warehouse)
 
     return watch_files(warehouse.spark, folder, apply, schedule, max_files)

@@ -132,4 +132,4 @@ def test_each_approved_action_is_applied_once(spark, warehouse, tmp_path):
     assert tuples(second_plan, "row_index", "status")[:2] == [(0, "ALREADY_APPLIED"), (1, "ALREADY_APPLIED")]
     assert tuples(warehouse.universe.read(), "close", "week_high_4") == [(50.0, 50.0), (55.0, 55.0)]
     assert tuples(warehouse.universe_raw.read(), "close") == [(55.0,), (100.0,)]
-    assert tuples(warehouse.rejects.read(), "row_index", "error_reason") == [(4, "BAD_FACTOR"), (5, "BAD_LINE")]
+    assert tuples(warehouse.read_rejects(), "row_index", "error_reason") == [(4, "BAD_FACTOR"), (5, "BAD_LINE")]

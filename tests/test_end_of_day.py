@@ -4,10 +4,11 @@ import pytest
 
 from pricemill.cli import main
 from pricemill.plans.end_of_day import end_of_day_run
+from pricemill.plans.indicators import refresh_changed_indicators, update_indicators
 from pricemill.plans.universe import build_universe, rebuild_universe
-from pricemill.schemas import APPROVALS, BARS
+from pricemill.schemas import ACTION_LOG, APPROVALS, BARS
 from pricemill.sources.warehouse import Warehouse
-from tests.builders import announcement_file, archive, bar, day, frame, price_file, tuples, write_files
+from tests.builders import announcement_file, archive, bar, day, frame, logged, price_file, tuples, write_files
 from tests.interruptions import state_of, stop_while_writing
 
 TABLES_IN_WRITE_ORDER = (
@@ -65,6 +66,42 @@ def test_a_run_that_is_stopped_at_every_write_ends_like_any_other(finished, ware
         assert state_of(warehouse, *TABLES_IN_WRITE_ORDER) == state_of(finished, *TABLES_IN_WRITE_ORDER)
 
 
+def test_a_run_writes_only_the_months_that_its_input_changes(spark, warehouse, tmp_path):
+    warehouse.bars.append(frame(spark, BARS, [bar("AAA", "2023-12-01", close=50.0, high=200.0)]))
+    folders = deliver(tmp_path)
+    run(warehouse, folders)
+    files, first = set(tmp_path.glob("warehouse/universe*/**")), warehouse.universe.manifest().parts
+    run(warehouse, folders)
+    assert set(tmp_path.glob("warehouse/universe*/**")) == files
+
+    write_files(folders["landing"], {"c.csv": price_file(("AAA", "4-Jan-24", 97))})
+    for name in "universe_raw", "universe":
+        with stop_while_writing(warehouse.tables[name]):
+            run(warehouse, folders)
+    run(warehouse, folders)
+    second, refreshed = warehouse.universe.manifest().parts, state_of(warehouse, "universe")
+    assert [month for month in second if second[month] != first[month]] == ["2024-01-01"]
+    update_indicators(warehouse)
+    assert state_of(warehouse, "universe") == refreshed and len(refreshed["universe"]) == 4
+
+
+def test_a_refresh_follows_new_members_new_actions_and_a_revised_log(spark, warehouse):
+    def refreshed_closes(*members):
+        build_universe(warehouse, members)
+        refresh_changed_indicators(warehouse)
+        return [row[2:] for row in tuples(warehouse.universe.read(), "symbol", "trade_date", "close", "week_high_52")]
+
+    dates = ("2020-01-02", "2024-01-02")
+    warehouse.bars.append(frame(spark, BARS, (bar(s, d, close=100.0, high=100.0) for s in "AB" for d in dates)))
+    assert refreshed_closes("A") == [(100, 100)] * 2
+    warehouse.bars.append(frame(spark, BARS, [bar("A", "2024-06-03", close=50.0, high=50.0)]))
+    assert refreshed_closes() == [(100, 100), (100, 100), (50, 100)]
+    warehouse.action_log.append(frame(spark, ACTION_LOG, [logged("A", "2024-02-01", 0.5)]))
+    assert refreshed_closes("B") == [(50, 50)] * 3 + [(100, 100)] * 2
+    warehouse.action_log.replace(frame(spark, ACTION_LOG, [logged("B", "2024-02-01", 0.1)]))
+    assert refreshed_closes() == [(100, 100), (100, 100), (50, 100), (10, 10), (10, 10)]
+
+
 def test_corrections_reach_the_universe_only_by_a_rebuild(spark, warehouse):
     warehouse.bars.upsert(frame(spark, BARS, [bar("AAA", "2024-01-02", close=1.0), bar("aaa", "2024-01-02")]))
     build_universe(warehouse, ["AAA"])
