@@ -1,62 +1,67 @@
-"""A live board of every symbol's latest close and 52-week range."""
+"""A live board of every symbol's latest close and 52-week range.
 
-import math
-from collections.abc import Iterable, Iterator
+A symbol's latest date only ever advances, so a high that has left its range can't return. The board
+therefore stores each symbol's last 365 days of highs, which merge in whatever order the bars arrive.
+"""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricemill.operators.screens import YEAR_DAYS, is_near_high
+from pricemill.schemas import BAR_KEY
 from pricemill.session import materialize
 from pricemill.sources.warehouse import Warehouse
 from pricemill.streaming.feeds import Schedule
 
-# The latest bar's day and close, and the non-null highs of its range with their days, ascending.
-_STATE = "last_day int, close double, days array<int>, highs array<double>"
+_WITHIN_YEAR = f"filter(highs, day -> day.date >= date_sub(trade_date, {YEAR_DAYS}))"
 
 
 def stream_latest_extremes(warehouse: Warehouse, bars: DataFrame, schedule: Schedule) -> StreamingQuery:
-    """Publish each symbol that a batch of bars changes to the ``extremes_board`` table.
+    """Merge each batch of bars into the ``extremes_board`` table. A day counts once, however often it comes."""
+    return schedule.run(bars, lambda batch: warehouse.extremes_board.merge(materialize(_as_years(batch)), _add_years))
 
-    A symbol's latest date only ever advances, so a high that has left its range can't return. The
-    state of a symbol is thus its last 365 days at most, in whatever order the bars arrive.
-    """
-    years = (
-        bars.select("symbol", F.unix_date("trade_date").alias("day"), "high", "close")
+
+def read_extremes_board(warehouse: Warehouse) -> DataFrame:
+    """Each symbol's latest bar with its greatest and least high of the year, their first dates, and ``near_high``."""
+    return (
+        warehouse.extremes_board.read()
+        .withColumn("top", F.expr("array_min(transform(highs, day -> struct(-day.high, day AS day))).day"))
+        .withColumn("bottom", F.array_min("highs"))
+        .selectExpr(
+            *BAR_KEY,
+            "close",
+            "top.high AS week_high_52",
+            "top.date AS week_high_52_date",
+            "bottom.high AS week_low_52",
+            "bottom.date AS week_low_52_date",
+        )
+        .withColumn("near_high", is_near_high())
+    )
+
+
+def _as_years(bars: DataFrame) -> DataFrame:
+    """One row per symbol. With one bar per day, the calendar bounds its list of highs."""
+    day = F.when(F.isnotnull("high"), F.struct("high", F.col("trade_date").alias("date")))
+    return (
+        bars.dropDuplicates(BAR_KEY)
         .groupBy("symbol")
-        .applyInPandasWithState(_advance, f"symbol string, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout)
+        .agg(F.max(F.struct("trade_date", "close")).alias("latest"), F.collect_list(day).alias("highs"))
+        .select("symbol", "latest.*", "highs")
+        .withColumn("highs", F.expr(_WITHIN_YEAR))
+    )
+
+
+def _add_years(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    unseen = "filter(new.highs, day -> NOT array_contains(old.highs.date, day.date))"
+    return (
+        stored.alias("old")
+        .join(arrived.alias("new"), "symbol", "full")
+        .selectExpr(
+            "symbol",
+            "greatest(old.trade_date, new.trade_date) AS trade_date",
+            "if(old.trade_date IS NULL OR new.trade_date > old.trade_date, new.close, old.close) AS close",
+            f"coalesce(concat(old.highs, {unseen}), old.highs, new.highs) AS highs",
+        )
+        .withColumn("highs", F.expr(_WITHIN_YEAR))
     )
-    board = years.select(
-        "symbol",
-        F.date_from_unix_date("last_day").alias("trade_date"),
-        F.expr("nanvl(close, NULL) AS close"),
-        *_with_first_date(F.array_max("highs"), "week_high_52"),
-        *_with_first_date(F.array_min("highs"), "week_low_52"),
-    ).withColumn("near_high", is_near_high())
-    return schedule.run(board, lambda changed: warehouse.extremes_board.upsert(materialize(changed)), "update")
-
-
-def _with_first_date(extreme: Column, name: str) -> tuple[Column, Column]:
-    day = F.try_element_at("days", F.array_position("highs", extreme).cast("int"))
-    return extreme.alias(name), F.date_from_unix_date(day).alias(f"{name}_date")
-
-
-def _advance(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge one symbol's new bars into its last year, and emit that year if it has changed."""
-    last_day, close, days, highs = state.get if state.exists else (None, None, [], [])
-    high_on = dict(zip(days, highs))
-    known = (last_day, list(days))
-    for bars in arrivals:
-        for day, high, day_close in zip(bars["day"].tolist(), bars["high"].tolist(), bars["close"].tolist()):
-            if last_day is None or day > last_day:
-                last_day, close = day, day_close
-            if not math.isnan(high):
-                high_on.setdefault(day, high)
-    days = sorted(day for day in high_on if day >= last_day - YEAR_DAYS)
-    if (last_day, days) != known:
-        year = {"last_day": last_day, "close": close, "days": days, "highs": [high_on[day] for day in days]}
-        state.update(tuple(year.values()))
-        yield pd.DataFrame([{"symbol": key[0], **year}])

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from pricemill.operators.merging import missing_rows
+from pricemill.schemas import FILE_LISTING
+from pricemill.session import materialize
 from pricemill.sources.folders import Folder, Location, list_files
+from pricemill.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame], object]
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-# The files that Spark's file sources pass over.
-_IS_HIDDEN_FROM_SPARK = "size_bytes = 0 OR left(source_file, 1) IN ('_', '.')"
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -52,28 +53,31 @@ def watch_parquet(spark: SparkSession, folder: Location, schema: StructType, max
 def watch_files(
     spark: SparkSession, folder: Folder, handle: BatchHandler, schedule: Schedule, max_files: int | None = None
 ) -> StreamingQuery:
-    """Pass the listing of each batch of files that arrives in ``folder`` to ``handle``, oldest first.
+    """Pass the files that arrive in ``folder`` to ``handle``, as listings of at most ``max_files`` each.
 
-    Content is left to the batch readers, which cut large files into blocks. Files that Spark's source
-    cannot see go along with every batch, and with a single run that found nothing else.
+    Spark's file source only signals that something has arrived, because it orders files by time and cannot
+    see empty ones or names that start with ``_`` or ``.``. All files not yet handled are then passed on in
+    code point order, so the outcome doesn't depend on where batches are cut. The names handled are kept
+    with the checkpoint. Content is left to the batch readers, which cut large files into blocks.
     """
-    files = _file_stream(spark, max_files).load(folder.uri, "binaryFile", _BINARY_FILE_SCHEMA, ignoreMissingFiles=True)
-    names = files.select(F.substring_index("path", "/", -1).alias("source_file"), F.lit(True).alias("in_batch"))
-
-    def handle_listing(batch: DataFrame) -> None:
-        # Beside a name with wildcard characters, Spark's source can report other files twice.
-        listing = list_files(spark, folder).join(batch.distinct(), "source_file", "left")
-        handle(listing.where(f"in_batch OR {_IS_HIDDEN_FROM_SPARK}").drop("in_batch"))
-
-    query = schedule.run(names, handle_listing)
-    if not query.isActive and not any(progress.numInputRows for progress in query.recentProgress):
-        hidden = list_files(spark, folder).where(_IS_HIDDEN_FROM_SPARK)
-        if not hidden.isEmpty():
-            handle(hidden)
+    handled = Table(spark, Folder.at(spark, schedule.checkpoint) / "handled_files", FILE_LISTING, ["source_file"])
+
+    def catch_up() -> None:
+        pending = materialize(missing_rows(handled.read(), list_files(spark, folder), handled.key))
+        while not pending.isEmpty():
+            batch = materialize(pending.orderBy("source_file").limit(max_files)) if max_files else pending
+            handle(batch)
+            handled.append(batch)
+            pending = pending.where(F.col("source_file") > batch.agg(F.max("source_file")).first()[0])
+
+    arrivals = _file_stream(spark).load(folder.uri, "binaryFile", _BINARY_FILE_SCHEMA, ignoreMissingFiles=True)
+    query = schedule.run(arrivals.select("path"), lambda _: catch_up())
+    if not query.isActive:
+        catch_up()
     return query
 
 
-def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+def _file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     # By default Spark would ignore a file that is a week older than the newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -14,7 +14,7 @@ from pricemill.sources.datasets import read_table
 from pricemill.sources.folders import Folder
 from pricemill.sources.warehouse import Warehouse
 from pricemill.streaming.corporate_actions import stream_corporate_actions
-from pricemill.streaming.extremes_board import stream_latest_extremes
+from pricemill.streaming.extremes_board import read_extremes_board, stream_latest_extremes
 from pricemill.streaming.feeds import Schedule, watch_files, watch_parquet
 from pricemill.streaming.ingest import stream_clean_bars, stream_ingest, stream_load_monitor
 from pricemill.streaming.universe import stream_universe
@@ -69,6 +69,33 @@ def test_each_file_is_listed_once_whatever_its_name(spark, schedule, tmp_path, n
     assert sorted(listed) == names
 
 
+@pytest.mark.parametrize("max_files", [1, 2, None])
+def test_prices_do_not_depend_on_times_hidden_names_or_batch_cuts(warehouse, schedule, tmp_path, max_files):
+    closes = {"A.csv": ("X", 1), "B.csv": ("X", 2), "_c.csv": ("X", 3), "c.csv": ("Y", 3), "d.csv": ("Y", 4)}
+    files = {name: price_file((symbol, "2-Jan-24", close)) for name, (symbol, close) in closes.items()}
+    landing = write_files(tmp_path / "landing", files)
+    for name, second in zip(files, (1, 2, 3, 3, 1)):
+        os.utime(landing / name, (second, second))
+    with stop_while_writing(warehouse.file_ledger):
+        stream_ingest(warehouse, landing, schedule, max_files)
+    stream_ingest(warehouse, landing, schedule, max_files)
+    assert tuples(warehouse.bars.read(), "symbol", "close") == [("X", 3.0), ("Y", 4.0)]
+
+
+@pytest.mark.parametrize("max_files", [1, 2, None])
+def test_the_first_announcement_by_name_sets_the_terms(spark, warehouse, schedule, tmp_path, max_files):
+    warehouse.universe_raw.append(frame(spark, UNIVERSE_RAW, [bar("A", "2024-01-01", close=100.0)]))
+    approvals = frame(spark, APPROVALS, [{"symbol": "A", "exec_date": day("2024-01-02"), "answer": "y"}])
+    texts = {"A.csv": "Meeting", "B.csv": "Bonus 1:1", "_c.csv": "Bonus 9:1"}
+    files = {name: announcement_file(("A", text, "02-Jan-2024")) for name, text in texts.items()}
+    inbox = write_files(tmp_path / "inbox", files)
+    with stop_while_writing(warehouse.action_log):
+        stream_corporate_actions(warehouse, inbox, approvals, schedule, max_files)
+    stream_corporate_actions(warehouse, inbox, approvals, schedule, max_files)
+    assert tuples(warehouse.action_log.read(), "adjustment_factor") == [(0.5,)]
+    assert tuples(warehouse.universe.read(), "close") == [(50.0,)]
+
+
 def test_a_running_stream_takes_files_in_order_of_arrival(warehouse, tmp_path):
     landing = write_files(tmp_path / "landing", {"z.csv": price_file(("AAA", "2-Jan-24", 1))})
     query = stream_ingest(warehouse, landing, Schedule(tmp_path / "progress", every="1 second"), max_files=1)
@@ -122,7 +149,7 @@ def test_the_universe_gains_only_missing_member_bars(spark, warehouse, feed):
 def test_the_board_follows_each_symbols_own_last_year(spark, warehouse, feed):
     def deliver(*bars):
         feed(stream_latest_extremes, frame(spark, BARS, bars))
-        return {row.symbol: tuple(row)[1:] for row in warehouse.extremes_board.read().collect()}
+        return {row.symbol: tuple(row)[1:] for row in read_extremes_board(warehouse).collect()}
 
     first, second, last = day("2023-01-01"), day("2023-01-02"), day("2023-12-31")
     blank = (first, None, None, None, None, None, False)
@@ -174,5 +201,5 @@ def test_prices_catch_up_with_the_log_after_a_crash(spark, warehouse, schedule,
     assert warehouse.universe.manifest() == in_step
 
     apply_corporate_actions(batch, inbox, approvals)
-    tables = ("action_log", "universe", "rejects")
+    tables = ("action_log", "universe", "announcement_rejects")
     assert state_of(warehouse, *tables) == state_of(batch, *tables)
