@@ -49,6 +49,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
 
 
+def count_fields(line: Column) -> Column:
+    """How many fields ``split_fields`` gives, without building them."""
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_SPAN, "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(without(unquoted, ",")) + 1
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,66 +1,89 @@
 """Labelling announcements by their wording, so that actions which the patterns miss are still noticed."""
 
 import os
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricemill.models.evaluation import Predictions, evaluate
 from pricemill.operators.announcements import clean_purpose
+from pricemill.operators.joins import lookup, salt_of
 from pricemill.schemas import ROW_KEY
 from pricemill.session import materialize
 from pricemill.sources.folders import Location
 
-MAX_LABELS = 1000
-HASHED_TERMS = 2**14
-# Well below 1, or the many unused hash slots would outweigh the evidence for rare labels.
-SMOOTHING = 0.01
+# Every label is smoothed as if there were so many possible terms, each seen this often.
+POSSIBLE_TERMS, SMOOTHING = 2**14, 0.01
 HOLD_OUT_EVERY = 5
+# Every text has this term, and of the labels only the commonest, which is thus always in the running.
+_FALLBACK_TERM = "*"
 
 
+@dataclass(frozen=True)
 class WordingModel:
-    """Naive Bayes over the words and word pairs of a ``purpose``. Training takes one pass of counting."""
+    """Naive Bayes over the words and word pairs of a ``purpose``, for any number of labels.
 
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
+    The model is a table with a row for each ``term`` and ``label`` seen together. A label competes for
+    a text only if they share a term, so scoring is a join that never pairs all texts with all labels.
+    """
+
+    weights: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame) -> "WordingModel | None":
         """Learn ``label`` from ``purpose``; None if there are no examples."""
-        counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-        labels = [row.label for row in counts.take(MAX_LABELS + 1)]
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} distinct labels; they should be categories, not free text")
-        if not labels:
+        texts = materialize(examples.groupBy("label", _wording()).count())
+        labels = materialize(
+            texts.groupBy("label").agg(
+                F.log(F.sum("count")).alias("prior"),
+                (-F.log(F.sum(F.col("count") * F.size(_terms())) / SMOOTHING + POSSIBLE_TERMS)).alias("unseen"),
+            )
+        )
+        commonest = labels.orderBy(F.desc("prior"), "label").first()
+        if commonest is None:
             return None
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-        numbered = examples.select(_terms(), (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label"))
-        bayes = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(numbered))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
-        return cls(PipelineModel([hashing, bayes, naming]))
+        gains = (
+            texts.select("label", "count", F.explode(_terms()).alias("term"))
+            .groupBy("label", "term")
+            .agg(F.log1p(F.sum("count") / SMOOTHING).alias("gain"))
+        )
+        fallback = labels.where(F.col("label") == commonest.label)
+        fallback = fallback.withColumns({"term": F.lit(_FALLBACK_TERM), "gain": F.lit(0.0)})
+        return cls(materialize(lookup(gains, labels, ["label"], salt_of("term")).unionByName(fallback)))
 
     @classmethod
     def load(cls, location: Location) -> "WordingModel":
-        return cls(PipelineModel.load(os.fspath(location)))
+        return cls(SparkSession.active().read.parquet(os.fspath(location)))
 
     def save(self, location: Location) -> None:
         """Store the model at a location that must not exist yet."""
-        self._pipeline.save(os.fspath(location))
+        self.weights.write.parquet(os.fspath(location))
 
     @property
-    def labels(self) -> list[str]:
-        """The training labels, the commonest first."""
-        return self._pipeline.stages[-1].getLabels()
-
-    def score(self, announcements: DataFrame) -> DataFrame:
-        """Add ``predicted_label``, and ``label_probabilities`` as a map over all labels."""
-        probabilities = F.map_from_arrays(F.lit(self.labels), vector_to_array(F.col("probability")))
-        scored = self._pipeline.transform(announcements.select("*", _terms()))
-        return scored.select(*announcements.columns, "predicted_label", probabilities.alias("label_probabilities"))
+    def commonest_label(self) -> str:
+        return self.weights.where(F.col("term") == _FALLBACK_TERM).first().label
+
+    def score(self, announcements: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+        """Add ``predicted_label``, and ``label_probabilities`` as a map over the given ``labels``."""
+        worded = announcements.select("*", _wording())
+        terms = worded.select("wording").distinct().select(
+            "wording", F.size(_terms()).alias("size"), F.explode(F.array_append(_terms(), _FALLBACK_TERM)).alias("term")
+        )
+        # Rounding keeps the order of addition from deciding between labels that tie.
+        scores = (
+            lookup(terms, self.weights, ["term"], salt_of("wording"), "inner")
+            .groupBy("wording", "label")
+            .agg(F.expr("round(max(prior + size * unseen) + sum(gain), 9) AS score"))
+            .withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy("wording"))))
+        )
+        shares = [F.sum(F.col("odds") * (F.col("label") == label).cast("int")) / F.sum("odds") for label in labels]
+        verdicts = scores.groupBy("wording").agg(
+            F.min(F.struct(-F.col("score"), "label"))["label"].alias("predicted_label"),
+            F.map_from_arrays(F.lit(list(labels)), F.array(*shares)).alias("label_probabilities"),
+        )
+        return lookup(worded, materialize(verdicts), ["wording"], salt_of(*announcements.columns)).drop("wording")
 
 
 def classify_announcements(announcements: DataFrame, model_location: Location) -> Predictions:
@@ -78,7 +101,7 @@ def classify_announcements(announcements: DataFrame, model_location: Location) -
         scored = used.withColumn("predicted_label", commonest)
     else:
         model.save(model_location)
-        commonest = F.lit(model.labels[0])
+        commonest = F.lit(model.commonest_label)
         scored = model.score(used)
     scored = materialize(scored.select(*ROW_KEY, "held_out", "predicted_label", "review_label"))
 
@@ -89,9 +112,13 @@ def classify_announcements(announcements: DataFrame, model_location: Location) -
     return Predictions(scored.drop("review_label"), evaluation)
 
 
-def _terms() -> Column:
-    """The words and signs of the whole text, singly and in pairs, with all numbers alike."""
+def _wording() -> Column:
+    """The words and signs of the whole text, with all numbers alike."""
     text = F.regexp_replace(clean_purpose("purpose"), r"[0-9]+(?:\.[0-9]+)?", "0")
-    spaced = F.array_join(F.regexp_extract_all(text, F.lit(r"\p{L}+|[0:@]"), 0), " ")
-    pairs = F.regexp_extract_all(spaced, F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
-    return F.concat(F.split(spaced, " "), pairs).alias("terms")
+    return F.array_join(F.regexp_extract_all(text, F.lit(r"\p{L}+|[0:@]"), 0), " ").alias("wording")
+
+
+def _terms() -> Column:
+    """The distinct words and word pairs of a ``wording``."""
+    pairs = F.regexp_extract_all("wording", F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
+    return F.array_union(F.split("wording", " "), pairs)

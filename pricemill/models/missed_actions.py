@@ -17,7 +17,7 @@ from pricemill.functions.columns import array_sum, evaluated_once
 from pricemill.functions.numbers import finite
 from pricemill.models.announcement_labels import WordingModel
 from pricemill.operators.announcements import ANNOUNCEMENT_KEY, clean_announcements, combine_actions, drop_noop_actions
-from pricemill.operators.joins import prior_close
+from pricemill.operators.joins import lookup, prior_close, salt_of, salted_join
 from pricemill.schemas import ACTION_KEY, ROW_KEY
 from pricemill.session import materialize
 
@@ -45,11 +45,13 @@ def infer_missed_actions(
     """
     cleaned = materialize(clean_announcements(announcements, "review_label"))
     parsed = materialize(drop_noop_actions(combine_actions(cleaned, bars)).select(*ROW_KEY, *ACTION_KEY))
-    unexplained = _with_price_move(_unexplained_texts(cleaned, parsed, log), bars, log)
+    unexplained = materialize(_with_price_move(_unexplained_texts(cleaned, parsed, log), bars, log))
 
     model = WordingModel.train(_examples(cleaned, parsed, log))
-    no_opinion = F.lit(None).cast("map<string, double>")
-    scored = model.score(unexplained) if model else unexplained.withColumn("label_probabilities", no_opinion)
+    if model:
+        scored = model.score(unexplained, list(ACTION_TYPES))
+    else:
+        scored = unexplained.withColumn("label_probabilities", F.lit(None).cast("map<string, double>"))
 
     proposals = _weigh_explanations(scored, _learn_factor_priors(log))
     reported = ["purpose", "action_type", "proposed_factor", "observed_factor", "basis", "confidence"]
@@ -73,9 +75,9 @@ def _examples(cleaned: DataFrame, parsed: DataFrame, log: DataFrame) -> DataFram
 def _unexplained_texts(cleaned: DataFrame, parsed: DataFrame, log: DataFrame) -> DataFrame:
     """The distinct texts of each ex-date without a known action, each with its first position."""
     texts = cleaned.where("purpose != ''").groupBy(*_EX_DAY, "purpose").agg(F.min(F.struct(*ROW_KEY)).alias("first"))
-    # Spark splits a hot key among tasks only if no aggregation feeds the join directly.
-    known = materialize(parsed.select(_EX_DAY).union(log.select(_EX_DAY)).distinct())
-    return texts.select("first.*", *_EX_DAY, "purpose").join(known, _EX_DAY, "left_anti")
+    known = materialize(parsed.select(_EX_DAY).union(log.select(_EX_DAY)).distinct().selectExpr("*", "true AS known"))
+    marked = lookup(texts.select("first.*", *_EX_DAY, "purpose"), known, _EX_DAY, salt_of("purpose"))
+    return marked.where("known IS NULL").drop("known")
 
 
 def _with_price_move(texts: DataFrame, bars: DataFrame, log: DataFrame) -> DataFrame:
@@ -90,7 +92,8 @@ def _with_price_move(texts: DataFrame, bars: DataFrame, log: DataFrame) -> DataF
         F.log("gross_return").alias("log_move"),
         (F.greatest(daily_noise, F.lit(LEAST_DAILY_NOISE)) * F.sqrt(days)).alias("noise"),
     )
-    return prior_close(texts, bars.where("close > 0")).join(moves, ["symbol", "prior_date"])
+    priced = materialize(prior_close(texts, bars.where("close > 0")))
+    return salted_join(priced, moves, ["symbol", "prior_date"], salt_of(*ROW_KEY), "inner")
 
 
 def _learn_factor_priors(log: DataFrame) -> dict[str, tuple[float, float]]:

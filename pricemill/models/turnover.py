@@ -16,7 +16,6 @@ from pricemill.session import materialize
 LEVEL_BARS = 20
 # The model weighs how far the means of these many earlier bars lie from the usual level.
 FEATURE_BARS = (1, 2, 5, 60)
-MIN_TRAINING_ROWS = 100
 
 
 def forecast_turnover(bars: DataFrame, test_days: int = 56) -> Predictions:
@@ -62,8 +61,8 @@ def _features(bars: DataFrame) -> DataFrame:
 
 
 def _learn_deviation(training: DataFrame) -> Column:
-    """The expected deviation from the usual level; none if there is too little to learn from."""
-    if training.count() < MIN_TRAINING_ROWS:
+    """The expected deviation from the usual level; none if there is nothing to learn from."""
+    if training.isEmpty():
         return F.lit(0.0)
     model = LinearRegression(solver="normal", regParam=1e-4).fit(
         training.select("label", array_to_vector(F.col("features")).alias("features"))

@@ -6,12 +6,12 @@ from pricemill.audits import deliveries
 from pricemill.operators import cleaning, merging
 from pricemill.queries.sql_text import date_in_form, present
 from pricemill.schemas import BARS, CODE_FIELDS, COUNT_FIELDS, HISTORY_LAYOUT, NUMBER_FIELDS, ROW_KEY, TEXT_FIELDS
-from pricemill.sources.datasets import read_for_parsing, read_table
+from pricemill.sources.datasets import read_table
 
 
 def read_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's rows, split into fields but not cleaned."""
-    return read_for_parsing(spark, data_dir, "price_rows")
+    return read_table(spark, data_dir, "price_rows")
 
 
 def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from pricemill.functions.text import has_open_quote, non_blank_lines, split_fields
+from pricemill.functions.text import count_fields, has_open_quote, non_blank_lines
 from pricemill.session import materialize
 from pricemill.sources.folders import FileSet, Folder
 
@@ -61,7 +61,7 @@ class CsvBlocks:
             F.size("lines").alias("line_count"),
             F.get("lines", 0).alias("first_line"),
             F.exists("lines", has_open_quote).alias("open_quote"),
-            F.array_max(F.transform("lines", lambda line: F.size(split_fields(line)))).alias("most_fields"),
+            F.array_max(F.transform("lines", count_fields)).alias("most_fields"),
         )
         so_far = Window.partitionBy("source_file").orderBy("block_start")
         whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,12 +1,8 @@
 """Reading a dataset: a folder that holds deliveries and stored state as ``<name>.parquet``."""
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemill import schemas
-from pricemill.sources.folders import Folder
-
-LEAST_BYTES_PER_TASK = 128 * 2**10
 
 DATASET_SCHEMAS = {
     "price_rows": schemas.PRICE_ROWS,
@@ -32,18 +28,3 @@ def table_location(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset, with its declared schema."""
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(table_location(data_dir, name))
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text, spread over the cores if it is one file with too few row groups to use them.
-
-    A task reads whole row groups, and parsing costs far more than that small shuffle.
-    """
-    rows = read_table(spark, data_dir, name)
-    location = Folder.at(spark, table_location(data_dir, name))
-    file = location.filesystem.get_file_info(location.path)
-    if not file.is_file:
-        return rows
-    tasks = min(spark.sparkContext.defaultParallelism, file.size // LEAST_BYTES_PER_TASK)
-    row_groups = pq.read_metadata(file.path, filesystem=location.filesystem).num_row_groups
-    return rows.repartition(tasks) if tasks > row_groups else rows

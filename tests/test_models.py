@@ -78,6 +78,22 @@ def test_labelling_with_one_label_or_none(spark, tmp_path, label):
     assert tuples(labelled) == [("a", 0, label is not None, label), ("a", 1, False, label)]
 
 
+def test_more_than_a_thousand_labels_are_all_learned(spark, tmp_path):
+    names = ["".join(chr(ord("A") + int(digit)) for digit in f"{i:04d}") for i in range(1001)]
+    rows = [{"source_file": name, "row_index": 1, "purpose": name, "review_label": name} for name in names]
+    unseen = {"source_file": "new", "row_index": 1, "purpose": "unheard of"}
+    labelled, _ = classify_announcements(frame(spark, ANNOUNCEMENTS, [*rows, unseen]), tmp_path / "model")
+    assert dict(tuples(labelled, "source_file", "predicted_label")) == dict(zip(names, names)) | {"new": "AAAA"}
+
+
+@pytest.mark.parametrize("training_rows", [1, 50])
+def test_turnover_is_fitted_on_however_few_rows(spark, training_rows):
+    days = range(20 + training_rows + 56)
+    bars = frame(spark, BARS, (bar("A", START + datetime.timedelta(i), tottrdval=math.exp(i / 10)) for i in days))
+    rows, _ = forecast_turnover(bars)
+    assert all(row.predicted_turnover == pytest.approx(row.actual_turnover, rel=0.01) for row in rows.collect())
+
+
 def test_turnover_forecasts_beat_the_previous_day_without_seeing_their_own(spark, sample_data):
     bars = read_table(spark, sample_data, "bars")
     rows, evaluation = forecast_turnover(bars)
