@@ -27,7 +27,7 @@ def similar_members(returns: DataFrame, last_date: Column, peers: int = 5) -> Da
         F.collect_list(F.struct("age", "log_return")).alias("series"), F.expr("any(log_return != 0) AS has_moved")
     )
     eligible = series.where(f"has_moved AND size(series) >= {MIN_RETURNS}")
-    return nearest_peers(eligible.mapInArrow(_to_unit_vectors, VECTORS), peers)
+    return nearest_peers(eligible.mapInArrow(_to_unit_vectors, VECTORS), peers).found
 
 
 def _to_unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,25 +1,25 @@
 """Approximate nearest neighbours among unit vectors.
 
-The vectors are clustered into cells. Each is a *resident* of one cell, and as a *visitor* is compared
-only with the residents of the cells nearest to it. How many cells that takes depends on how clustered
-the data is, so it is measured: a fixed number of test vectors get their exact peers in one linear
-pass, and as many cells are visited as would have found ``target_recall`` of those.
+The signs of a few random projections deal the vectors into blocks of bounded size, in which similar
+ones are likelier to meet, and only vectors of one block are compared. Each new *deal* uses other
+projections. How many deals it takes depends on how clustered the data is, so the result is audited:
+a random few vectors get their exact peers in one linear pass, and dealing goes on until enough of the
+peers found for those are about as good.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from pricemill.operators.joins import lookup, salt_of
 from pricemill.operators.ranking import first_rows
 from pricemill.schemas import DOUBLE, TEXT, schema_of
 from pricemill.session import materialize, no_rows
@@ -27,150 +27,103 @@ from pricemill.session import materialize, no_rows
 VECTORS = "symbol string, vector array<double>"
 PEERS = schema_of(symbol=TEXT, peer_symbol=TEXT, similarity=DOUBLE)
 
-# Bounds everything that is collected or broadcast per cell; centres of 365 numbers take under 25 MB.
-MAX_CELLS = 8192
-TEST_VECTORS = 256
-# A cell with more residents or more visitors than this is cut into blocks for separate tasks.
-BLOCK_ROWS = 4096
-# Few enough rows that their cosines with all centres fit in memory.
-SLICE_ROWS = 512
+# Blocks grow with the square root of the number of vectors, as far as their cosines fit in memory.
+LEAST_BLOCK_ROWS, MOST_BLOCK_ROWS = 16, 2048
 
 Batches = Iterator[pa.RecordBatch]
 ArrowRows = pa.RecordBatch | pa.Table
 
 
-def nearest_peers(
-    vectors: DataFrame, peers: int = 5, target_recall: float = 0.9, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """For each ``symbol`` with a unit ``vector``: about the ``peers`` most similar others, with exact cosines."""
-    spark = vectors.sparkSession
-    vectors = materialize(vectors)
-    count = vectors.count()
-    if count < 2:
-        return no_rows(spark, PEERS)
-
-    centres = spark.sparkContext.broadcast(_cell_centres(vectors, count))
-    residents = materialize(_thin_copies(vectors, peers).mapInArrow(partial(_settle, centres), f"{VECTORS}, cell long"))
-    cell_sizes = np.zeros(len(centres.value), dtype=np.int64)
-    for cell, size in residents.groupBy("cell").count().collect():
-        cell_sizes[cell] = size
-
-    reach = _cells_to_visit(vectors, residents, centres, peers, target_recall)
-    plan_visits = partial(_plan_visits, centres, cell_sizes, reach, peers)
-    visits = materialize(vectors.mapInArrow(plan_visits, "symbol string, cell long"))
-    blocks = _in_blocks(vectors, residents, visits, block_rows)
-    return _best(blocks.applyInArrow(lambda block: _search(block, peers), PEERS), peers)
-
+class Search(NamedTuple):
+    """The rows of ``PEERS`` that were found, and how many cosines were computed on the way."""
 
-def _cell_centres(vectors: DataFrame, count: int) -> np.ndarray:
-    cells = min(max(math.isqrt(count), 2), MAX_CELLS)
-    features = vectors.select(array_to_vector("vector").alias("features"))
-    # Spark's block solver fails when copies leave it fewer than k distinct centres to start from.
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=1, solver="row").fit(features)
-    centres = np.array(model.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    found: DataFrame
+    comparisons: int
 
 
-def _thin_copies(vectors: DataFrame, peers: int) -> DataFrame:
-    """Equal vectors are equally good peers, so ``peers + 1`` of them can stand for any number."""
-    copies = Window.partitionBy(F.xxhash64(F.col("vector").cast("array<float>"))).orderBy("symbol")
-    return first_rows(vectors, copies, peers + 1)
-
-
-def _cells_to_visit(vectors: DataFrame, residents: DataFrame, centres: Broadcast, peers: int, recall: float) -> int:
-    tests = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(TEST_VECTORS).toArrow()
-    exact = residents.mapInArrow(partial(_exact_peers, tests, centres, peers), f"{PEERS.toDDL()}, cells_needed long")
-    return _best(exact, peers).agg(F.percentile_approx("cells_needed", recall)).first()[0]
-
-
-def _in_blocks(vectors: DataFrame, residents: DataFrame, visits: DataFrame, block_rows: int) -> GroupedData:
-    """Group the vectors so that each visitor meets each resident of the cell in one block of bounded size."""
-    roles = residents.selectExpr("symbol", "cell", "true AS is_resident").union(visits.selectExpr("*", "false"))
-    # One row per cell, so MAX_CELLS bounds its broadcast.
-    grid = roles.groupBy("cell").agg(
-        F.expr(f"1 + count_if(is_resident) div {block_rows} AS resident_parts"),
-        F.expr(f"1 + count_if(NOT is_resident) div {block_rows} AS visitor_parts"),
-    )
-
-    def one_or_all(is_own_side: str, parts: str) -> Column:
-        return F.expr(f"explode(if({is_own_side}, array(pmod(xxhash64(symbol), {parts})), sequence(0L, {parts} - 1)))")
+def nearest_peers(
+    vectors: DataFrame, peers: int = 5, tolerance: float = 0.02, target_share: float = 0.9, audit_size: int = 64
+) -> Search:
+    """For each ``symbol`` with a unit ``vector``: about the ``peers`` most similar others, with exact cosines.
 
-    return (
-        roles.join(vectors, "symbol")
-        .join(F.broadcast(grid), "cell")
-        .withColumn("resident_part", one_or_all("is_resident", "resident_parts"))
-        .withColumn("visitor_part", one_or_all("NOT is_resident", "visitor_parts"))
-        .groupBy("cell", "resident_part", "visitor_part")
-    )
+    The search ends once ``target_share`` of the peers of ``audit_size`` random symbols are at most ``tolerance``
+    below their true last peer. By default that measures the share of all symbols to within about 0.025,
+    however many there are.
+    """
+    vectors = materialize(vectors)
+    count = vectors.count()
+    if count < 2:
+        return Search(no_rows(vectors.sparkSession, PEERS), 0)
+    audited = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(audit_size).toArrow()
+    pairs = materialize(vectors.mapInArrow(partial(_audit, audited, peers), f"{PEERS.toDDL()}, is_exact boolean"))
+    exact = _best(pairs.where("is_exact"), peers)
+    # One row for each audited symbol.
+    standards = F.broadcast(materialize(exact.groupBy("symbol").agg((F.min("similarity") - tolerance).alias("least"))))
+    found = _best(pairs.where("NOT is_exact").drop("is_exact"), peers)
+    comparisons = count * len(audited)
+
+    block_rows = min(max(math.isqrt(count), LEAST_BLOCK_ROWS), MOST_BLOCK_ROWS)
+    centre = _matrix(audited).mean(axis=0)
+    for step in itertools.count():
+        if found.join(standards, "symbol").agg(F.expr("avg(int(similarity >= least))")).first()[0] >= target_share:
+            break
+        # Fewer projections in late steps let even vectors that resemble no others meet their peers.
+        bits = max(math.ceil(math.log2(count / block_rows)) - step // 8, 0)
+        deals = range(math.comb(step + 1, 2), math.comb(step + 2, 2))
+        coded = vectors.mapInArrow(partial(_deal, centre, bits, deals), "symbol string, code long")
+        blocks = _split_crowded(materialize(coded), 2 * block_rows)
+        comparisons += blocks.groupBy("block").count().agg(F.expr("sum(count * count)")).first()[0]
+        compared = vectors.join(blocks, "symbol").groupBy("block")
+        candidates = compared.applyInArrow(lambda block: _search(block, peers), PEERS)
+        found = materialize(_best(found.union(candidates).dropDuplicates(["symbol", "peer_symbol"]), peers))
+    return Search(found, comparisons)
+
+
+def _split_crowded(coded: DataFrame, most_rows: int) -> DataFrame:
+    """Each symbol's ``block``: its code, cut at random into parts if too many share it."""
+    parts = materialize(coded.groupBy("code").agg(F.ceil(F.count("*") / most_rows).alias("parts")))
+    block = F.struct("code", F.pmod(F.xxhash64("symbol", "code"), "parts").alias("part")).alias("block")
+    return materialize(lookup(coded, parts, ["code"], salt_of("symbol")).select("symbol", block))
 
 
 def _best(candidates: DataFrame, peers: int) -> DataFrame:
     return first_rows(candidates, Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer_symbol"), peers)
 
 
-def _settle(centres: Broadcast, batches: Batches) -> Batches:
-    """Add each vector's nearest cell."""
-    for rows in _in_slices(batches):
-        yield rows.append_column("cell", pa.array((_matrix(rows) @ centres.value.T).argmax(axis=1)))
-
+def _deal(centre: np.ndarray, bits: int, deals: range, batches: Batches) -> Batches:
+    """A code for each vector and deal. What all vectors have in common is taken out first."""
+    for rows in filter(len, batches):
+        centred = _matrix(rows) - centre
+        for deal in deals:
+            signs = centred @ np.random.default_rng(deal).standard_normal((len(centre), bits)) > 0
+            yield pa.record_batch({"symbol": rows["symbol"], "code": deal << bits | signs @ (1 << np.arange(bits))})
 
-def _plan_visits(centres: Broadcast, cell_sizes: np.ndarray, reach: int, peers: int, batches: Batches) -> Batches:
-    """Each vector visits its ``reach`` nearest cells, and further ones until they hold enough peers."""
-    for rows in _in_slices(batches):
-        cells = _cells_by_nearness(rows, centres)
-        sizes = cell_sizes[cells]
-        wanted = (np.arange(cells.shape[1]) < reach) | (sizes.cumsum(axis=1) - sizes <= peers)
-        yield pa.record_batch({"symbol": rows["symbol"].take(wanted.nonzero()[0]), "cell": cells[wanted]})
 
-
-def _exact_peers(tests: pa.Table, centres: Broadcast, peers: int, batches: Batches) -> Batches:
-    """The test vectors' best peers in each slice of residents, and how many cells it takes to reach them."""
-    cells_needed = _cells_by_nearness(tests, centres).argsort(axis=1) + 1
-    for residents in _in_slices(batches):
-        pairs, test_rows, resident_rows = _top_pairs(tests, residents, peers)
-        needed = cells_needed[test_rows, residents["cell"].to_numpy()[resident_rows]]
-        yield from _without_self(pairs.append_column("cells_needed", pa.array(needed))).to_batches()
+def _audit(audited: pa.Table, peers: int, batches: Batches) -> Batches:
+    """The audited vectors' best peers. The same cosines give every other its first ones, so none ends up short."""
+    for rows in filter(len, batches):
+        cosines = _matrix(audited) @ _matrix(rows).T
+        for is_exact, sides in (True, (audited, rows, cosines)), (False, (rows, audited, cosines.T)):
+            pairs = _top_pairs(*sides, peers)
+            yield from pairs.append_column("is_exact", pa.repeat(is_exact, len(pairs))).to_batches()
 
 
 def _search(block: pa.Table, peers: int) -> pa.Table:
-    """Each visitor's best peers within one block."""
-    residents, visitors = block.filter(block["is_resident"]), block.filter(pc.invert(block["is_resident"]))
-    if not len(residents) or not len(visitors):
-        return to_arrow_schema(PEERS).empty_table()
-    pairs, _, _ = _top_pairs(visitors, residents, peers)
-    return _without_self(pairs)
-
+    return _top_pairs(block, block, _matrix(block) @ _matrix(block).T, peers)
 
-def _top_pairs(visitors: ArrowRows, residents: ArrowRows, peers: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """Each visitor's best residents as rows of ``PEERS``, with both sides' row numbers.
 
-    One more than ``peers`` is taken, as the visitor may be among the residents.
-    """
-    cosines = _matrix(visitors) @ _matrix(residents).T
-    taken = min(peers + 1, len(residents))
-    resident_rows = np.argpartition(-cosines, taken - 1, axis=1)[:, :taken].ravel()
-    visitor_rows = np.arange(len(visitors)).repeat(taken)
+def _top_pairs(seeking: ArrowRows, offered: ArrowRows, cosines: np.ndarray, peers: int) -> pa.Table:
+    """The best of ``offered`` for each of ``seeking``. One more than ``peers`` is taken, as one may be itself."""
+    taken = min(peers + 1, len(offered))
+    offered_rows = np.argpartition(-cosines, taken - 1, axis=1)[:, :taken].ravel()
+    seeking_rows = np.arange(len(seeking)).repeat(taken)
     pairs = {
-        "symbol": visitors["symbol"].take(visitor_rows),
-        "peer_symbol": residents["symbol"].take(resident_rows),
-        "similarity": cosines[visitor_rows, resident_rows].clip(-1, 1),
+        "symbol": seeking["symbol"].take(seeking_rows),
+        "peer_symbol": offered["symbol"].take(offered_rows),
+        "similarity": cosines[seeking_rows, offered_rows].clip(-1, 1),
     }
-    return pa.table(pairs), visitor_rows, resident_rows
-
-
-def _without_self(pairs: pa.Table) -> pa.Table:
-    return pairs.filter(pc.not_equal(pairs["symbol"], pairs["peer_symbol"]))
-
-
-def _cells_by_nearness(rows: ArrowRows, centres: Broadcast) -> np.ndarray:
-    return np.argsort(-_matrix(rows) @ centres.value.T, axis=1, kind="stable")
+    return pa.table(pairs).filter(pc.not_equal(pairs["symbol"], pairs["peer_symbol"]))
 
 
 def _matrix(rows: ArrowRows) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-
-
-def _in_slices(batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, len(batch), SLICE_ROWS):
-            yield batch.slice(start, SLICE_ROWS)

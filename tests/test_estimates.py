@@ -85,6 +85,22 @@ def test_peers_when_a_third_of_the_symbols_move_as_one(spark, count, days):
     rng = np.random.default_rng(1)
     sectors = rng.normal(size=(12, days))
     vectors = {f"S{i}": sectors[i % 12] + rng.normal(size=days) if i % 3 else sectors[0] for i in range(count)}
+    assert_good_peers(search(spark, vectors).found.collect(), vectors)
+
+
+@pytest.mark.parametrize("sector_weight", [0, 1])
+def test_the_share_of_pairs_compared_falls_as_the_market_grows(spark, sector_weight):
+    rng = np.random.default_rng(1)
+    sectors = sector_weight * rng.normal(size=(12, 250))
+    shares = []
+    for count in 500, 3000:
+        vectors = {f"S{i}": sectors[i % 12] + rng.normal(size=250) for i in range(count)}
+        found, comparisons = search(spark, vectors)
+        assert_good_peers(found.collect(), vectors)
+        shares.append(comparisons / count**2)
+    assert shares[1] < shares[0] and shares[1] < (0.15 if sector_weight else 0.6)
+
+
+def search(spark, vectors):
     rows = [(symbol, (vector / np.linalg.norm(vector)).tolist()) for symbol, vector in vectors.items()]
-    found = nearest_peers(spark.createDataFrame(rows, "symbol string, vector array<double>"), block_rows=64)
-    assert_good_peers(found.collect(), vectors)
+    return nearest_peers(spark.createDataFrame(rows, "symbol string, vector array<double>"))
