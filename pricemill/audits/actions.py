@@ -30,18 +30,20 @@ def approval_issues(approvals: DataFrame, actions: DataFrame) -> DataFrame:
     """Answers that may not do what was meant, one row per symbol, ex-date and issue.
 
     - CONFLICT: both 'y' and 'n' were given, and the 'y' prevails.
-    - UNCLEAR: nothing but text such as 'yes' was given, which approves nothing.
+    - UNCLEAR: other text, such as 'yes' or 'no', was given, or nothing but blanks. Neither has any effect.
     - NO_SUCH_ACTION: a 'y' matches no parsed action, perhaps by a typing error.
     """
     ex_day = ["symbol", "exec_date"]
     answers = approvals.groupBy(ex_day).agg(
-        (F.count_if(is_answer("y")) > 0).alias("approved"), (F.count_if(is_answer("n")) > 0).alias("declined")
+        (F.count_if(is_answer("y")) > 0).alias("approved"),
+        (F.count_if(is_answer("n")) > 0).alias("declined"),
+        (F.count_if(~(is_answer("y") | is_answer("n") | is_answer(""))) > 0).alias("has_other_text"),
     )
     announced = actions.select(*ex_day, F.lit(True).alias("announced")).distinct()
     approved, declined = F.col("approved"), F.col("declined")
     issues = {
         "CONFLICT": approved & declined,
-        "UNCLEAR": ~approved & ~declined,
+        "UNCLEAR": F.col("has_other_text") | ~(approved | declined),
         "NO_SUCH_ACTION": approved & F.isnull("announced"),
     }
     return answers.join(announced, ex_day, "left").select(*ex_day, F.explode(labels_where(issues)).alias("issue"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.operators.components import connected_components
-from pricemill.operators.joins import salt_of
+from pricemill.operators.joins import lookup, salt_of
 from pricemill.schemas import BAR_KEY
 from pricemill.session import materialize
 
@@ -41,17 +41,27 @@ def symbol_lineage(bars: DataFrame) -> DataFrame:
 
 
 def company_histories(bars: DataFrame) -> DataFrame:
-    """One unbroken history per lineage under its current symbol, with the symbol of the day as ``traded_as``.
+    """Every bar under the current symbol of its lineage, with the symbol of the day as ``traded_as``.
 
-    Where symbols of a lineage overlap, the one that traded on for longest supplies the bar.
+    Symbols that trade side by side may be unrelated ones that share a placeholder code, so no bar is
+    dropped. ``overlaps`` marks the bars of such days. ``is_preferred`` picks one bar for each day: that of
+    the symbol that traded on for longest.
     """
     values = [name for name in bars.columns if name not in BAR_KEY]
-    bar = F.struct(F.col("symbol").alias("traded_as"), *values)
-    return (
-        bars.join(symbol_lineage(bars), "symbol")
-        .groupBy(F.col("current_symbol").alias("symbol"), "trade_date")
-        .agg(F.min_by(bar, _latest_first()).alias("bar"))
-        .select(*BAR_KEY, "bar.*")
+    day = ["current_symbol", "trade_date"]
+    joined = bars.join(materialize(symbol_lineage(bars)), "symbol")
+    rivalries = materialize(
+        joined.groupBy(day)
+        .agg(F.min(_latest_first())["symbol"].alias("preferred"), F.count("*").alias("rivals"))
+        .where("rivals > 1")
+    )
+    return lookup(joined, rivalries, day, salt_of("symbol")).select(
+        F.col("current_symbol").alias("symbol"),
+        "trade_date",
+        F.col("symbol").alias("traded_as"),
+        *values,
+        F.isnotnull("rivals").alias("overlaps"),
+        F.expr("coalesce(preferred = symbol, true) AS is_preferred"),
     )
 
 

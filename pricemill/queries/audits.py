@@ -153,9 +153,11 @@ def company_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMPANY_HISTORIES_SQL = f"""
-SELECT l.current_symbol AS symbol, b.trade_date, b.symbol AS traded_as, b.* EXCLUDE (symbol, trade_date)
+SELECT l.current_symbol AS symbol, b.trade_date, b.symbol AS traded_as, b.* EXCLUDE (symbol, trade_date),
+       count(*) OVER same_day > 1 AS "overlaps",
+       row_number() OVER (same_day ORDER BY l.last_date DESC, b.symbol) = 1 AS is_preferred
 FROM bars b JOIN ({SYMBOL_LINEAGE_SQL}) l ON l.symbol = b.symbol
-QUALIFY row_number() OVER (PARTITION BY l.current_symbol, b.trade_date ORDER BY l.last_date DESC, b.symbol) = 1
+WINDOW same_day AS (PARTITION BY l.current_symbol, b.trade_date)
 """
 
 
@@ -184,7 +186,8 @@ WITH answers AS (
     SELECT symbol, exec_date, list(coalesce(lower({trimmed("answer")}), '')) AS given FROM approvals GROUP BY 1, 2
 )
 SELECT symbol, exec_date, 'CONFLICT' AS issue FROM answers WHERE 'y' IN given AND 'n' IN given
-UNION ALL SELECT symbol, exec_date, 'UNCLEAR' FROM answers WHERE NOT ('y' IN given OR 'n' IN given)
+UNION ALL SELECT symbol, exec_date, 'UNCLEAR' FROM answers
+WHERE NOT ('y' IN given OR 'n' IN given) OR NOT list_has_all(['y', 'n', ''], given)
 UNION ALL SELECT symbol, exec_date, 'NO_SUCH_ACTION'
 FROM answers ANTI JOIN ({ACTIONS_SQL}) USING (symbol, exec_date) WHERE 'y' IN given
 """
