@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricemill.session import materialize
+
 
 def daily_mean_returns(returns: DataFrame) -> DataFrame:
     """Per date: how many symbols have a return, and their plain mean, or 1 if none has."""
@@ -20,9 +22,10 @@ def equal_weight_index(returns: DataFrame, base_level: float = 1000.0) -> DataFr
 
 def market_betas(returns: DataFrame, min_returns: int = 20) -> DataFrame:
     """Slope and correlation of each symbol's log returns against those of the index."""
+    returns = materialize(returns.where("gross_return IS NOT NULL").select("symbol", "trade_date", "gross_return"))
     # One row per date, so the calendar bounds its broadcast.
     market = daily_mean_returns(returns).select("trade_date", F.log("mean_gross_return").alias("x"))
-    own = returns.where("gross_return IS NOT NULL").withColumn("y", F.log("gross_return"))
+    own = returns.withColumn("y", F.log("gross_return"))
     # The variance of a constant series can come out a hair above zero, so constancy is tested directly.
     x_varies, y_varies = (F.min(name) < F.max(name) for name in "xy")
     covariance, x_variance, y_variance = F.covar_pop("x", "y"), F.var_pop("x"), F.var_pop("y")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricemill.functions.action_terms import dividend_amount
 from pricemill.functions.windows import symbol_history
 from pricemill.operators.adjustment import adjust_prices
 from pricemill.schemas import BAR_KEY, DOUBLE, schema_of
@@ -36,6 +37,34 @@ def adjusted_returns(closes: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_dividends(announcements: DataFrame, log: DataFrame) -> DataFrame:
+    """The cash ``dividend`` of each symbol and ex-date, per share of today. An amount announced again counts once."""
+    amounts = announcements.select("symbol", "exec_date", dividend_amount(F.col("purpose")).alias("close"))
+    # A dividend is paid on the shares of the day before its ex-date, so it is adjusted like that day's close.
+    as_closes = amounts.dropna().distinct().withColumn("trade_date", F.date_sub("exec_date", 1))
+    return adjust_prices(as_closes, log).groupBy("symbol", "exec_date").agg(F.sum("close").alias("dividend"))
+
+
+def total_returns(closes: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Each close with the ``dividend`` since the one before, their ``gross_total_return`` and its running ``growth``.
+
+    Ex-dates are sorted in among the closes, so each symbol's rows are shuffled once and never paired.
+    """
+    timeline = closes.unionByName(dividends.withColumnRenamed("exec_date", "trade_date"), allowMissingColumns=True)
+    from_here_on = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    next_close_date = F.min(F.when(F.isnotnull("close"), F.col("trade_date"))).over(from_here_on)
+    previous = F.lag("close").over(symbol_history())
+    return (
+        timeline.withColumn("trade_date", next_close_date)
+        .where("trade_date IS NOT NULL")
+        .groupBy(BAR_KEY)
+        .agg(F.max("close").alias("close"), F.sum("dividend").alias("dividend"))
+        .withColumn("dividend", F.coalesce(F.when(previous.isNotNull(), F.col("dividend")), F.lit(0.0)))
+        .withColumn("gross_total_return", (F.col("close") + F.col("dividend")) / previous)
+        .withColumn("growth", F.coalesce(F.product("gross_total_return").over(symbol_history()), F.lit(1.0)))
+    )
+
+
 def rolling_volatility(returns: DataFrame, weeks: int = 12) -> DataFrame:
     """The trailing mean close, and the annualised standard deviation of the log returns."""
     trailing = symbol_history().rangeBetween(-7 * weeks, 0)

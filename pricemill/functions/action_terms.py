@@ -27,6 +27,7 @@ AMOUNT = _pattern(r"R[SE]\.?\s*(\d+(?:\.\d+)?)")
 NEW_FACE_VALUE = _pattern(r"TO\s+R[SE]\.?\s*(\d+(?:\.\d+)?)")
 BONUS_RATIO = _pattern(r"BONUS(?:\s+DEBENTURES)?\s+(\d+)\s*:\s*(\d+)")
 RIGHTS_RATIO = _pattern(r"RIGHTS(?:-EQ)?\s*(\d+)\s*:\s*(\d+)")
+DIVIDEND_AMOUNT = _pattern(r"(?:DIVI?DEND|PAYOUT)[\s-]*(?:R[SE]\.?|PER\s+SHARE)\s*(\d+(?:\.\d+)?)")
 # Possessive digits and the atomic group find the same legs as plain ones, without cubic backtracking.
 RIGHTS_LEG = _pattern(r"(\d++):(\d++)(?>.*?@).*?RS\s*(\d+(?:\.\d+)?)")
 
@@ -36,6 +37,11 @@ def mentions_action(purpose: Column) -> Column:
     return purpose.rlike(f"{SPLIT_KEYWORD}|{BONUS_KEYWORD}|{RIGHTS_KEYWORD}")
 
 
+def dividend_amount(purpose: Column) -> Column:
+    """The first cash dividend per share that the text states, or null."""
+    return F.when(purpose.rlike(DIVIDEND_AMOUNT), _amount(purpose, DIVIDEND_AMOUNT))
+
+
 def split_terms(purpose: Column) -> Column:
     """The old and new face value of a split. The old one is the first amount in the text."""
     return F.when(

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pricemill.analytics import breadth, index, momentum, monthly, returns, similarity
 from pricemill.operators.screens import latest_date
 from pricemill.operators.universe import derive_universe
+from pricemill.queries.actions import CLEAN_ANNOUNCEMENTS_SQL, clean_announcements
 from pricemill.queries.prices import ADJUSTED_BARS_SQL, ADJUSTED_UNIVERSE_SQL, adjust_prices, read_bars_and_log
+from pricemill.queries.sql_text import SPACE, SPACE_CHARACTERS
 from pricemill.schemas import BAR_KEY, HORIZONS
 from pricemill.sources.datasets import read_table
 
@@ -24,6 +26,35 @@ FROM closes c ASOF LEFT JOIN closes p ON c.symbol = p.symbol AND c.trade_date >
 """
 
 
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members' returns with their announced cash dividends, chained into the growth of one unit."""
+    log = read_table(spark, data_dir, "action_log")
+    dividends = returns.adjusted_dividends(clean_announcements(spark, data_dir), log)
+    return returns.total_returns(_closes(spark, data_dir), dividends)
+
+
+_DIVIDEND = rf"(?:DIVI?DEND|PAYOUT)[{SPACE_CHARACTERS}-]*(?:R[SE]\.?|PER{SPACE}+SHARE){SPACE}*(\d+(?:\.\d+)?)"
+
+TOTAL_RETURNS_SQL = f"""
+WITH returns AS MATERIALIZED ({ADJUSTED_RETURNS_SQL}), amounts AS (
+    SELECT DISTINCT symbol, exec_date, try_cast(regexp_extract(purpose, '{_DIVIDEND}', 1) AS DOUBLE) AS amount
+    FROM ({CLEAN_ANNOUNCEMENTS_SQL})
+), dividends AS MATERIALIZED (
+    SELECT symbol, exec_date, amount * (SELECT coalesce(product(adjustment_factor), 1) FROM action_log l
+                                        WHERE l.symbol = a.symbol AND l.exec_date >= a.exec_date) AS amount
+    FROM amounts a
+), paid AS (
+    SELECT symbol, trade_date, "close", lag("close") OVER (PARTITION BY symbol ORDER BY trade_date) AS before,
+           (SELECT coalesce(sum(amount), 0) FROM dividends d
+            WHERE d.symbol = r.symbol AND d.exec_date > r.previous_date AND d.exec_date <= r.trade_date) AS dividend
+    FROM returns r
+)
+SELECT symbol, trade_date, "close", dividend, ("close" + dividend) / before AS gross_total_return,
+       coalesce(product(gross_total_return) OVER (PARTITION BY symbol ORDER BY trade_date), 1) AS growth
+FROM paid
+"""
+
+
 def monthly_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' adjusted daily bars, rolled up into months."""
     return monthly.monthly_bars(adjust_prices(spark, data_dir))

@@ -1,16 +1,18 @@
 """Trial runs of the batch jobs: each works on its own copy of a dataset's state and shows the outcome."""
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemill.functions.dates import month_of
 from pricemill.operators import cleaning, progress
 from pricemill.operators.merging import mark_new
 from pricemill.plans import corporate_actions, export, indicators, ingest, universe
 from pricemill.queries.actions import APPROVED_ACTIONS_SQL, plan_actions
 from pricemill.queries.cleaning import CHECKED_ROWS_SQL, CLEAN_BARS_SQL, read_price_rows
-from pricemill.queries.prices import ADJUSTED_UNIVERSE_SQL, MEMBER_BARS_SQL, MISSING_MEMBER_BARS_SQL
+from pricemill.queries.prices import ADJUSTED_BARS_SQL, ADJUSTED_UNIVERSE_SQL, MEMBER_BARS_SQL, MISSING_MEMBER_BARS_SQL
 from pricemill.queries.sql_text import with_tables
 from pricemill.schemas import ACTION_COLUMNS, ACTION_KEY, BAR_KEY, FILE_FIELDS, INDICATOR_COLUMNS
 from pricemill.session import scratch_folder
@@ -49,6 +51,29 @@ FROM ({CHECKED_ROWS_SQL}) WHERE error_reason IS NOT NULL
 """
 
 
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each row that the bulk delivery's load rejected, once repairs are tried."""
+    warehouse = Warehouse.working_copy(spark, data_dir, "bars")
+    ingest.upsert_bars(warehouse, read_price_rows(spark, data_dir))
+    return ingest.replay_rejects(warehouse)
+
+
+REJECT_OUTCOMES_SQL = f"""
+WITH stored AS MATERIALIZED ({UPSERTED_BARS_SQL}), owners AS (
+    SELECT isin, min(symbol) AS "owner" FROM stored GROUP BY isin HAVING count(DISTINCT symbol) = 1
+), repaired AS (
+    SELECT source_file, row_index, coalesce(symbol, "owner") AS symbol,
+           coalesce(trade_date, name_date) AS trade_date, "close"
+    FROM ({CHECKED_ROWS_SQL}) LEFT JOIN owners USING (isin) WHERE error_reason IS NOT NULL
+)
+SELECT r.*, CASE WHEN r.symbol IS NULL OR r.trade_date IS NULL THEN 'UNREPAIRED'
+                 WHEN s.symbol IS NOT NULL THEN 'ALREADY_STORED'
+                 WHEN row_number() OVER same_key > 1 THEN 'DUPLICATE' ELSE 'INSERTED' END AS status
+FROM repaired r LEFT JOIN stored s ON s.symbol = r.symbol AND s.trade_date = r.trade_date
+WINDOW same_key AS (PARTITION BY r.symbol, r.trade_date ORDER BY source_file DESC, row_index)
+"""
+
+
 def record_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermarks after the latest stored trade date is added."""
     warehouse = Warehouse.working_copy(spark, data_dir, "bars", "watermarks")
@@ -151,6 +176,45 @@ LEFT JOIN universe_raw u ON u.symbol = c.symbol AND u.trade_date = c.trade_date
 """
 
 
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per price table and month: its current rows, and the rows left on disk once a day's jobs have tidied up."""
+    warehouse = Warehouse.working_copy(spark, data_dir, "bars", "universe_raw", "action_log")
+    indicators.update_indicators(warehouse)
+    ingest.upsert_bars(warehouse, read_price_rows(spark, data_dir))
+    universe.build_universe(warehouse, read_table(spark, data_dir, "member_lists"))
+    indicators.update_indicators(warehouse)
+    warehouse.reclaim()
+
+    def rows_on_disk(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        rows = table.read().withColumn("is_current", F.lit(True))
+        if unused := table.unused_folders():
+            rows = rows.union(spark.read.schema(table.schema).parquet(*unused).withColumn("is_current", F.lit(False)))
+        return rows.select(F.lit(name).alias("table_name"), "trade_date", "close", "is_current")
+
+    return (
+        reduce(DataFrame.union, map(rows_on_disk, ("bars", "universe_raw", "universe")))
+        .groupBy("table_name", month_of("trade_date").alias("trade_month"))
+        .agg(
+            F.count_if("is_current").alias("row_count"),
+            F.expr("sum(close) FILTER (WHERE is_current) AS close_sum"),
+            F.count("*").alias("stored_rows"),
+        )
+    )
+
+
+TABLE_MONTHS_SQL = f"""
+SELECT table_name, date_trunc('month', trade_date)::DATE AS trade_month, count(*) AS row_count,
+       sum("close") AS close_sum, count(*) AS stored_rows
+FROM (
+    SELECT 'bars' AS table_name, trade_date, "close" FROM ({UPSERTED_BARS_SQL})
+    UNION ALL SELECT 'universe_raw', trade_date, "close" FROM ({EXTENDED_UNIVERSE_SQL})
+    UNION ALL SELECT 'universe', trade_date, "close"
+    FROM ({with_tables(ADJUSTED_BARS_SQL, universe_raw=EXTENDED_UNIVERSE_SQL)})
+) GROUP BY 1, 2
+"""
+
+
 def log_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after the newly approved actions are appended."""
     warehouse = Warehouse.working_copy(spark, data_dir, "action_log")

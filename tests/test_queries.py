@@ -49,6 +49,8 @@ STATEMENTS = {
     jobs.rebuild_universe: jobs.REBUILT_UNIVERSE_SQL,
     jobs.refresh_changed_indicators: jobs.CHANGED_INDICATORS_SQL,
     jobs.log_actions: jobs.EXTENDED_LOG_SQL,
+    jobs.replay_rejects: jobs.REJECT_OUTCOMES_SQL,
+    jobs.compact_tables: jobs.TABLE_MONTHS_SQL,
     audits.bar_quality_audit: audits.BAR_ISSUES_SQL,
     audits.trading_gaps: audits.TRADING_GAPS_SQL,
     audits.session_coverage: audits.SESSION_COVERAGE_SQL,
@@ -60,6 +62,7 @@ STATEMENTS = {
     audits.revised_action_terms: audits.REVISED_TERMS_SQL,
     audits.approval_issues: audits.APPROVAL_ISSUES_SQL,
     analytics.adjusted_returns: analytics.ADJUSTED_RETURNS_SQL,
+    analytics.total_returns: analytics.TOTAL_RETURNS_SQL,
     analytics.monthly_adjusted_bars: analytics.MONTHLY_BARS_SQL,
     analytics.high_low_breadth: analytics.BREADTH_SQL,
     analytics.near_high_forward_returns: analytics.FORWARD_RETURNS_SQL,
