@@ -12,6 +12,9 @@ from pricemill.llm.expressions import bind, count_matches, text_or_empty
 from pricemill.operators.joins import lookup, salt_of
 from pricemill.session import materialize
 
+# Words that are typical of gambling, pill and adult spam.
+SPAM_WORDS = ("adult", "bets", "casino", "jackpot", "pills", "porn", "spam", "viagra")
+
 _COUNTS = ("urls", "labelled", "unwanted")
 _IDENTIFIER = r"(?i)(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)(?![0-9a-z])"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>"
@@ -32,7 +35,7 @@ class TemplateTree:
     Numbers and identifiers in a path first become ``{n}`` and ``{id}``. Then, level by level, a segment keeps
     its name if all URLs under its parent have it, or if it has ``min_urls`` URLs and its labels differ from
     those of its siblings by ``min_z`` standard errors. All other siblings merge, with their subtrees, into
-    ``*``. What lies deeper than ``max_depth`` segments becomes ``**``.
+    ``*``. On level ``max_depth``, the whole rest of a path counts as one segment.
 
     A template's purity is its share of unwanted labels after adding ``prior_labels`` at the rate of the rest of
     its host, which in turn is smoothed towards that of all hosts. It is blocked from ``block_purity`` on.
@@ -57,7 +60,7 @@ def judge_urls(
     rows each count and each get a row, and ids may be null. Without labels, nothing but rules blocks. No rows
     give no rows.
     """
-    located = pages.select("page_id", *split_url("url"), unwanted.alias("label")).withColumn("shape", _shape(tree))
+    located = pages.select("page_id", *split_url("url"), unwanted.alias("label")).withColumn("shape", _shape())
     shapes = located.groupBy("host", "shape").agg(
         F.count("*").alias("urls"), F.count("label").alias("labelled"), F.count_if("label").alias("unwanted")
     )
@@ -78,12 +81,16 @@ def split_url(url: Column | str) -> tuple[Column, Column]:
 
 
 def looks_like_junk(html: Column | str, min_chars: int = 100, max_marks: float = 0.1) -> Column:
-    """A label from a page's content: hardly any visible text, or much of it punctuation and symbols. Null if absent."""
-    visible = F.regexp_replace(F.regexp_replace(html, _MARKUP, ""), r"&#?\w{1,8};", "&")
-    return bind(
-        visible,
-        lambda text: (F.length(text) < min_chars) | (count_matches(text, r"[\p{P}\p{S}]") > max_marks * F.length(text)),
-    )
+    """A weak label from a page's visible text: hardly any, much punctuation, or a spam word. Null without a page.
+
+    It is often wrong about a single page, which is why only whole templates are blocked.
+    """
+
+    def is_junk(text: Column) -> Column:
+        is_cluttered = count_matches(text, r"[\p{P}\p{S}]") > max_marks * F.length(text)
+        return (F.length(text) < min_chars) | is_cluttered | text.rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
+
+    return bind(F.regexp_replace(F.regexp_replace(html, _MARKUP, " "), r"&#?\w{1,8};", "&"), is_junk)
 
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:
@@ -98,10 +105,9 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _shape(tree: TemplateTree) -> Column:
+def _shape() -> Column:
     """The path with its evidently variable parts replaced."""
-    shape = F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    return F.regexp_replace(shape, rf"(?s)\A((?:/[^/]*+){{{tree.max_depth}}})/.*", "$1/**")
+    return F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
 
 
 def _sums(prefix: str = "") -> list[Column]:
@@ -110,7 +116,7 @@ def _sums(prefix: str = "") -> list[Column]:
 
 def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """Add the ``template`` of each shape, by descending the trees of all hosts together."""
-    shapes = shapes.withColumns({"segments": F.split("shape", "/"), "template": F.lit("")})
+    shapes = shapes.withColumns({"segments": F.split("shape", "/", tree.max_depth + 1), "template": F.lit("")})
     depth = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
     node, branch = ["host", "template"], ["host", "template", "segment"]
     for level in range(1, depth):
