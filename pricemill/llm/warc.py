@@ -7,11 +7,13 @@ and read archives see one chunk at a time, so a payload of any size takes them t
 import base64
 import hashlib
 import io
+import itertools
 import string
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -181,24 +183,26 @@ def _draft_path(folder: Folder, archive: str) -> str:
     return f"{folder.path}/.{archive}.part"
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """Each record as a gzip member of its own, piece by piece, with the number of the archive that it goes in."""
+    archive_no = written = 0
+    for head, data, is_last in (chunk for batch in batches for chunk in zip(*batch.columns)):
+        if head.is_valid:
+            member = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP_FRAMING)
+            if written >= ARCHIVE_BYTES:
+                archive_no, written = archive_no + 1, 0
+        piece = member.compress((head.as_py() or b"") + data.as_py())
+        if is_last.as_py():
+            piece += member.compress(b"\r\n\r\n") + member.flush()
+        written += len(piece)
+        yield archive_no, piece
+
+
 def _write_drafts(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each record as a gzip member of its own, and start another archive when one is full."""
-    chunks = (chunk for batch in batches for chunk in zip(*batch.columns))
-    chunk = next(chunks, None)
-    while chunk:
+    for _, pieces in itertools.groupby(_compress(batches), itemgetter(0)):
         archive = f"{uuid.uuid4().hex}.warc.gz"
         with folder.filesystem.open_output_stream(_draft_path(folder, archive), None, CHUNK_BYTES) as target:
-            while chunk:
-                head, data, is_last = (value.as_py() for value in chunk)
-                if head:
-                    if target.tell() >= ARCHIVE_BYTES:
-                        break
-                    member = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP_FRAMING)
-                    target.write(member.compress(head))
-                target.write(member.compress(data))
-                if is_last:
-                    target.write(member.compress(b"\r\n\r\n") + member.flush())
-                chunk = next(chunks, None)
+            target.writelines(piece for _, piece in pieces)
         yield pa.record_batch({"archive": [archive]})
 
 
