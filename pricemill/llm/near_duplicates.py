@@ -116,7 +116,7 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     homes = members.groupBy("node").agg(F.min("cell").alias("cell"))
     candidates = materialize(nodes.select("node", "key", "size").join(homes, "node"))
     keys = broadcast_if_small(candidates.select("key", "node"))
-    texts = materialize(docs.select(row_key("text"), "text").join(keys, "key").select("node", "text"))
+    texts = materialize(docs.select(row_key("text"), "text").join(keys, "key").select("node", "text").distinct())
 
     visits = candidates.selectExpr("cell", "node", "size", "node AS label")
     links = _verify(_linear_tiles(visits, similarity), texts, similarity)
