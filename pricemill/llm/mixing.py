@@ -27,6 +27,7 @@ class Mix:
 
     sized: DataFrame
     quotas: DataFrame
+    budgets: Sequence[float]
     seed: int
 
     @classmethod
@@ -62,7 +63,7 @@ class Mix:
         )
         remainders = targets.selectExpr("origin", "budget", "target - passes * source_size AS wanted")
         quotas = targets.join(_thresholds(sized, remainders.where("wanted > 0")), ["origin", "budget"], "left")
-        return cls(sized, materialize(quotas.fillna({"threshold": 0})), seed)
+        return cls(sized, materialize(quotas.fillna({"threshold": 0})), budgets, seed)
 
     def report(self, budget: float) -> DataFrame:
         """Every document with its size, its source's size and target, and the words and copies taken of it."""
@@ -77,6 +78,8 @@ class Mix:
         return copies.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
 
     def _with_copies(self, rows: DataFrame, budget: float) -> DataFrame:
+        if budget not in self.budgets:
+            raise ValueError(f"this mix was planned for the budgets {self.budgets}, not for {budget}")
         quoted = lookup(rows, self.quotas.where(F.col("budget") == budget), ["origin"], salt_of("position"), "inner")
         return quoted.withColumn("copies", F.expr("int(passes) + int(position < threshold)"))
 

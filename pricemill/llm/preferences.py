@@ -83,7 +83,8 @@ def format_preferences(
 def with_tokens(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``prompt_ids``, and for each completion its ``_ids`` and a ``_mask`` that is 1 where the loss applies.
 
-    Texts are encoded in parts that end where a span starts or ends, so no token is half masked.
+    Texts are encoded in parts that end where a span starts or ends, so no token is half masked. Columns
+    of these names are replaced.
     """
 
     @F.arrow_udf(from_arrow_type(_TOKENS))
@@ -96,7 +97,8 @@ def with_tokens(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield pa.array([_tokens_of(pair, encode) for pair in rows], _TOKENS)
 
     texts = F.struct("prompt", *SIDES, *(f"{side}_spans" for side in SIDES))
-    return pairs.select(F.struct("*").alias("pair"), tokenize(texts).alias("tokens")).select("pair.*", "tokens.*")
+    tokenized = pairs.drop(*_TOKENS.names).select(F.struct("*").alias("pair"), tokenize(texts).alias("tokens"))
+    return tokenized.select("pair.*", "tokens.*")
 
 
 def _compare(turns: DataFrame) -> DataFrame:

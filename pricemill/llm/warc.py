@@ -60,7 +60,9 @@ def write_pages(
     response and the others revisit it. ``captured_at`` is the records' date, like 2025-01-31T12:00:00Z.
 
     A null html is an empty payload, a null url is written as ``about:blank``, and a null id is left out and
-    counts as the smallest. Rows that tie for the largest id are all responses. No rows write no archive.
+    counts as the smallest. Rows that tie for the largest id are all responses, and rows that agree in id and
+    payload share a record id. No rows write no archive.
+
     Tasks write under hidden names, and only the files of attempts that Spark accepted are then revealed.
     """
     folder = Folder.at(pages.sparkSession, location)
