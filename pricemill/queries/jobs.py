@@ -203,17 +203,19 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-TABLE_MONTHS_SQL = f"""
+_MONTH_TOTALS_SQL = f"""
 SELECT table_name, date_trunc('month', trade_date)::DATE AS trade_month, count(*) AS row_count,
        sum("close") AS close_sum, count(*) AS stored_rows
 FROM (
-    SELECT 'bars' AS table_name, trade_date, "close" FROM ({UPSERTED_BARS_SQL})
+    SELECT 'bars' AS table_name, trade_date, "close" FROM bars
     UNION ALL SELECT 'universe_raw', trade_date, "close" FROM ({EXTENDED_UNIVERSE_SQL})
     UNION ALL SELECT 'universe', trade_date, "close"
     FROM ({with_tables(ADJUSTED_BARS_SQL, universe_raw=EXTENDED_UNIVERSE_SQL)})
 ) GROUP BY 1, 2
 """
 
+TABLE_MONTHS_SQL = with_tables(_MONTH_TOTALS_SQL, bars=UPSERTED_BARS_SQL)
+
 
 def log_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after the newly approved actions are appended."""
