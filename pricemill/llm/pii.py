@@ -42,12 +42,12 @@ class SpanModel:
             .select("draw", "kind", "features", F.coalesce(F.array_contains(truth, span), F.lit(False)).alias("label"))
             .orderBy(F.xxhash64("draw", "features"))
             .limit(sample_size)
-            .toArrow()
+            .collect()
         )
-        held_out = sample["draw"].to_numpy() < HELD_OUT_SHARE
+        held_out = np.array([row.draw < HELD_OUT_SHARE for row in sample])
         if held_out.all():
             raise ValueError("the annotated texts give no proposals to learn from")
-        x, y, kinds = np.array(sample["features"].to_pylist()), sample["label"].to_numpy(), sample["kind"].to_numpy()
+        _, kinds, x, y = map(np.array, zip(*sample))
         trees = BoostedTrees.fit(x[~held_out], y[~held_out]).calibrated(x[held_out], y[held_out])
         chances = trees.probabilities(x)
         by_kind = (held_out & (kinds == kind) for kind in range(len(KINDS)))

@@ -3,12 +3,13 @@
 Every value is drawn at random from a format; none belongs to a real person or account.
 """
 
+import json
 import random
 import re
 import string
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricemill.llm.pii_candidates import CUES, HARMLESS_CUES, UNITS
 
@@ -74,17 +75,17 @@ HARMLESS = [
     "/<l5>/<l8>/<d4>/<l6>",
 ]
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+_EXAMPLES = "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
 
 
 def annotated_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """``text`` and its true ``spans`` of ``kind``, ``start`` and ``end``; about half the sentences have none."""
     rng = random.Random(seed)
-    texts, spans = zip(*(_sentence(rng) for _ in range(count)))
-    return spark.createDataFrame(pa.table({"text": texts, "spans": pa.array(spans, pa.list_(_SPAN))}))
+    examples = json.dumps([_sentence(rng) for _ in range(count)])
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(examples), _EXAMPLES)))
 
 
-def _sentence(rng: random.Random) -> tuple[str, list[dict]]:
+def _sentence(rng: random.Random) -> dict:
     case = rng.choice(["evident", "announced", "unannounced", "harmless"])
     is_personal = case in ("evident", "announced")
     kind, formats = rng.choice(list((EVIDENT if case == "evident" else AMBIGUOUS).items()))
@@ -100,7 +101,8 @@ def _sentence(rng: random.Random) -> tuple[str, list[dict]]:
     if not is_personal and rng.random() < 0.2:
         after = rng.choice(UNITS.split("|"))
     span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
-    return before + value + rng.choice([" ", " ", ". ", ", ", '" ']) + after, [span] if is_personal else []
+    text = before + value + rng.choice([" ", " ", ". ", ", ", '" ']) + after
+    return {"text": text, "spans": [span] if is_personal else []}
 
 
 def _fill(rng: random.Random, form: str) -> str:
