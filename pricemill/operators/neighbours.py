@@ -64,12 +64,14 @@ def nearest_peers(
 
     block_rows = min(max(math.isqrt(count), LEAST_BLOCK_ROWS), MOST_BLOCK_ROWS)
     centre = _matrix(audited).mean(axis=0)
+    deals = range(0)
     for step in itertools.count():
-        if found.join(standards, "symbol").agg(F.expr("avg(int(similarity >= least))")).first()[0] >= target_share:
+        share = found.join(standards, "symbol").agg(F.expr("avg(int(similarity >= least))")).first()[0]
+        if share >= target_share:
             break
+        deals = _further_deals(deals.stop, share, target_share)
         # Fewer projections in late steps let even vectors that resemble no others meet their peers.
         bits = max(math.ceil(math.log2(count / block_rows)) - step // 8, 0)
-        deals = range(math.comb(step + 1, 2), math.comb(step + 2, 2))
         coded = vectors.mapInArrow(partial(_deal, centre, bits, deals), "symbol string, code long")
         blocks = _split_crowded(materialize(coded), 2 * block_rows)
         comparisons += blocks.groupBy("block").count().agg(F.expr("sum(count * count)")).first()[0]
@@ -79,6 +81,12 @@ def nearest_peers(
     return Search(found, comparisons)
 
 
+def _further_deals(made: int, share: float, target_share: float) -> range:
+    """The deals that should reach the target, if each finds the same part of what is still missing."""
+    growth = math.log(1 - target_share) / math.log(1 - share) if 0 < share and target_share < 1 else math.inf
+    return range(made, max(math.ceil(made * min(growth, 4)), made + 1))
+
+
 def _split_crowded(coded: DataFrame, most_rows: int) -> DataFrame:
     """Each symbol's ``block``: its code, cut at random into parts if too many share it."""
     parts = materialize(coded.groupBy("code").agg(F.ceil(F.count("*") / most_rows).alias("parts")))
