@@ -1,10 +1,11 @@
 """Classes of near-duplicate documents, by banded BagMinHash signatures and exact multiset overlap.
 
-Texts that share the key of a band form a *bucket*. No pairs are ever listed. Instead, buckets with
-the same least member are merged into a *cell*, cells are cut into *tiles* of bounded size, and one
-call compares a tile's texts exactly and returns just enough links to connect the similar ones.
+Texts that share the key of a band form a *bucket*. No pairs are ever listed. Instead, related buckets
+are merged into a *cell*, cells are cut into *tiles* of bounded size, and one call compares a tile's
+texts exactly and returns just enough links to connect the similar ones.
 
-1. Each text visits one cell, in about one tile. That joins up a group of copies in linear time.
+1. Each text visits one cell, that of the most central text in its buckets, and meets that *hub* and one
+   tile of others. This joins up a group of copies in linear time.
 2. The buckets that still hold several classes are then searched exhaustively, leaving out only the
    comparisons within a cell's largest class. So no link between members of a bucket is lost.
 """
@@ -111,18 +112,14 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``component`` of the distinct texts that have a near duplicate."""
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = materialize(_least_of_several(entries, "bucket", "node", "cell"))
+    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     members = materialize(lookup(entries, shared, ["bucket"], salt_of("node"), "inner"))
-    homes = members.groupBy("node").agg(F.min("cell").alias("cell"))
-    candidates = materialize(nodes.select("node", "key", "size").join(homes, "node"))
+    candidates = materialize(nodes.select("node", "key", "size").join(_home_cells(members), "node"))
     keys = broadcast_if_small(candidates.select("key", "node"))
     texts = materialize(docs.select(row_key("text"), "text").join(keys, "key").select("node", "text").distinct())
+    components = connected_components(_verify(_linear_tiles(candidates, similarity), texts, similarity))
 
-    visits = candidates.selectExpr("cell", "node", "size", "node AS label")
-    links = _verify(_linear_tiles(visits, similarity), texts, similarity)
-    components = connected_components(links)
-
-    labelled = _with_labels(members.drop("cell"), components, salt_of("node"))
+    labelled = _with_labels(members.drop("crowd"), components, salt_of("node"))
     unsettled = materialize(_least_of_several(labelled, "bucket", "label", "cell"))
     if unsettled.isEmpty():
         return components
@@ -131,6 +128,17 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     return components if further.isEmpty() else connected_components(components.toDF("a", "b").union(further))
 
 
+def _home_cells(members: DataFrame) -> DataFrame:
+    """For each node, as its ``cell``, the most central node that it shares a bucket with.
+
+    The original of many edited copies is in all of their crowded buckets, and so is more central than any copy.
+    """
+    centrality = members.groupBy("node").agg(F.sum("crowd").alias("centrality"))
+    best = F.max(F.struct("centrality", "node")).alias("hub")
+    hubs = materialize(members.join(centrality, "node").groupBy("bucket").agg(best))
+    return lookup(members, hubs, ["bucket"], salt_of("node")).groupBy("node").agg(F.max("hub")["node"].alias("cell"))
+
+
 def _least_of_several(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Each ``group`` that has more than one distinct ``value``, with the least of them as ``name``."""
     extremes = rows.groupBy(group).agg(F.min(value).alias(name), F.max(value).alias("greatest"))
@@ -152,12 +160,17 @@ def _draw(purpose: str, choices: Column | int) -> Column:
 
 
 def _linear_tiles(visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every block of a cell is a tile by itself."""
-    layout = materialize(visits.groupBy("cell").agg(F.ceil(F.sum(_load(similarity))).alias("blocks")))
-    own = _draw("block", F.col("blocks"))
-    second = F.when(_draw("bridge", BRIDGE_EVERY) == 0, _draw("second", F.col("blocks"))).otherwise(own)
-    tiles = F.array_distinct(F.array(F.array(own), F.array(second)))
-    return lookup(visits, layout, ["cell"], salt_of("node")).select("cell", "node", "label", tiles.alias("tiles"))
+    """Every block of a cell forms a tile together with the cell's hub."""
+    blocks = F.col("blocks")
+    layout = materialize(visits.groupBy("cell").agg(F.ceil(F.sum(_load(similarity))).cast("int").alias("blocks")))
+    own = _draw("block", blocks)
+    second = F.when(_draw("bridge", BRIDGE_EVERY) == 0, _draw("second", blocks)).otherwise(own)
+    visitors = lookup(visits.where("node != cell"), layout, ["cell"], salt_of("node"))
+    return (
+        visitors.select("cell", "node", F.explode(F.array_distinct(F.array(own, second))).alias("tile"))
+        .union(layout.select("cell", "cell", F.explode(indices(blocks))))
+        .withColumn("label", F.col("node"))
+    )
 
 
 def _exhaustive_tiles(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -172,8 +185,8 @@ def _exhaustive_tiles(visits: DataFrame, texts: DataFrame, similarity: Similarit
     is_main = F.col("label") == F.col("main_label")
     own = F.when(is_main, others + _draw("block", main)).otherwise(_draw("block", others))
     partners = F.array_remove(indices(F.when(is_main, others).otherwise(others + main)), own)
-    tiles = F.transform(partners, lambda partner: F.array(F.least(own, partner), F.greatest(own, partner)))
-    return lookup(visits, layout, ["cell"], salt_of("node")).select("cell", "node", "label", tiles.alias("tiles"))
+    tile = F.explode(F.transform(partners, lambda partner: F.array(F.least(own, partner), F.greatest(own, partner))))
+    return lookup(visits, layout, ["cell"], salt_of("node")).select("cell", "node", "label", tile.alias("tile"))
 
 
 def _class_layout(visits: DataFrame, similarity: Similarity) -> DataFrame:
@@ -211,7 +224,7 @@ def _loners(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return visits.join(unshared, "node").where(F.expr("(size - unshared) / size") < similarity.threshold)
 
 
-def _verify(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(places: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``-``b`` between the labels of similar texts that meet in a tile; fewer links than texts."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -223,6 +236,5 @@ def _verify(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             leaders = labels[least_connected(len(labels), classes[a], classes[b])]
         return pa.table({"a": labels[leaders != labels], "b": leaders[leaders != labels]})
 
-    placed = texts.join(visits.hint("shuffle_hash"), "node")
-    tiled = placed.select("cell", F.explode("tiles").alias("tile"), "label", "text")
-    return materialize(tiled.groupBy("cell", "tile").applyInArrow(link, "a long, b long"))
+    tiles = texts.join(places.hint("shuffle_hash"), "node").groupBy("cell", "tile")
+    return materialize(tiles.applyInArrow(link, "a long, b long"))

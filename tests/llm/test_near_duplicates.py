@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pricemill.llm import near_duplicates
 from pricemill.llm.bags import Bags
 from pricemill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.builders import tuples
@@ -58,6 +59,17 @@ def test_classes_by_brute_force(spark, block_shingles):
     assert tuples(found) == [(i, first, classes.count(first), i == first) for i, first in enumerate(classes)]
 
 
+def test_copies_that_resemble_only_their_original_need_no_exhaustive_search(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_exhaustive_tiles")
+    rng = random.Random(1)
+    original = prose(rng, 200)
+    edits = [[], *(rng.sample(range(200), 4) for _ in range(999))]
+    rng.shuffle(edits)
+    texts = [" ".join(text(rng, 1) if i in edit else word for i, word in enumerate(original)) for edit in edits]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(block_shingles=4000))
+    assert tuples(found.select("class_id", "class_size").distinct()) == [(0, 1000)]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark, either_join):
     rng = random.Random(1)
     long, other = text(rng, 100_000), text(rng, 50)
