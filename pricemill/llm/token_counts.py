@@ -10,7 +10,7 @@ from pricemill.llm.batches import small_batches
 from pricemill.llm.expressions import text_or_empty
 from pricemill.llm.selection import row_key, with_keys, without_keys
 from pricemill.llm.vocabulary import Vocabulary
-from pricemill.operators.joins import fits_broadcast, lookup, salt_of
+from pricemill.operators.joins import broadcast_if_small, fits_broadcast, lookup, salt_of
 from pricemill.session import materialize
 from pricemill.sources.folders import Folder, Location
 
@@ -35,14 +35,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: Location) -> Da
     n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
     index = materialize(docs.select(row_key("text"), n_bytes, digest))
 
-    stored = spark.read.schema(CACHE_SCHEMA).parquet(folder.uri)
-    contents = materialize(
-        index.groupBy("content_digest")
-        .agg(F.min("key").alias("key"))
-        .join(stored.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens")), "content_digest", "left")
-    )
-    counts = contents.where("n_tokens IS NOT NULL").selectExpr("content_digest", "n_tokens", "true AS from_cache")
-    misses = contents.where("n_tokens IS NULL").select("key")
+    contents = materialize(index.groupBy("content_digest").agg(F.min("key").alias("key")))
+    # For a small batch, a large cache is only scanned and not shuffled.
+    wanted = broadcast_if_small(contents.select("content_digest"))
+    stored = spark.read.schema(CACHE_SCHEMA).parquet(folder.uri).join(wanted, "content_digest", "left_semi")
+    hits = materialize(stored.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens")))
+    misses = materialize(contents.join(hits, "content_digest", "left_anti").select("key"))
+
+    counts = hits.withColumn("from_cache", F.lit(True))
     if not misses.isEmpty():
         texts = _rows_of(docs, misses, index).select(digest, text_or_empty().alias("text"))
         fresh = materialize(_encode(texts, vocabulary).distinct())
