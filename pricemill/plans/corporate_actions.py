@@ -1,7 +1,9 @@
 """From announcement files to logged actions and adjusted prices."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pricemill.functions.action_terms import mentions_action
 from pricemill.operators.announcements import (
     bad_factor_rejects,
     clean_announcements,
@@ -41,7 +43,7 @@ def plan_lines(warehouse: Warehouse, lines: DataFrame, approvals: DataFrame) ->
     Rights are priced on unadjusted closes, so a factor doesn't depend on what was applied before.
     """
     lines = materialize(lines)
-    announcements = clean_announcements(lines)
+    announcements = clean_announcements(lines).where(mentions_action(F.col("purpose")))
     histories = matching_rows(warehouse.universe_raw.read(), announcements, "symbol")
     combined = materialize(combine_actions(announcements, histories))
     rejects = bad_line_rejects(lines).unionByName(bad_factor_rejects(combined))
