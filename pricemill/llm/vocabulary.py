@@ -1,7 +1,9 @@
 """Tokenizer files, read once by the application and loaded again inside tasks."""
 
+import base64
 import hashlib
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,10 +12,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from pricemill.llm.batches import offsets_of
 
+LIBRARIES = {".json": tokenizers, ".model": sentencepiece, ".tiktoken": tiktoken}
+# A rank file holds neither the pattern that splits a text nor the special token that follows its ranks.
+RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+# That pattern overflows the stack on far longer runs of white space, so such runs are encoded in parts.
+_LONG_BLANK = re.compile(r"(\s{1000})")
+
 REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 1000
 _SPACING_PROBE = "  It's 12,5 %\tof the\r\n\ncafé's  ( «menu» ) !\n"
@@ -21,7 +31,7 @@ _SPACING_PROBE = "  It's 12,5 %\tof the\r\n\ncafé's  ( «menu» ) !\n"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a ``.json`` file of the tokenizers library or of a ``.model`` file of sentencepiece.
+    """The content of a tokenizer file for one of the ``LIBRARIES``.
 
     ``ignores_spacing`` declares that the tokenizer splits at white space and then drops it. The tokens
     of a text are then those of its words, and each distinct word needs to be encoded only once.
@@ -35,8 +45,8 @@ class Vocabulary:
     def load(cls, name: str, folder: str | None = None, ignores_spacing: bool = False) -> "Vocabulary":
         """Read a file from ``folder``, by default the one named by the variable ``TOKENIZER_DIR``."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        if path.suffix not in (".json", ".model"):
-            raise ValueError(f"{name} is neither a .json nor a .model file")
+        if path.suffix not in LIBRARIES:
+            raise ValueError(f"{name} must end in one of {list(LIBRARIES)}")
         vocabulary = cls(path.read_bytes(), path.suffix, ignores_spacing)
         if ignores_spacing:
             encode = vocabulary.encoder()
@@ -48,7 +58,7 @@ class Vocabulary:
     @property
     def digest(self) -> str:
         """Changes whenever counts could: with the file, the library's version or the treatment of spacing."""
-        library = tokenizers if self.suffix == ".json" else sentencepiece
+        library = LIBRARIES[self.suffix]
         version = f"{library.__name__} {library.__version__} {self.ignores_spacing}\n"
         return hashlib.sha256(version.encode() + self.content).hexdigest()
 
@@ -63,6 +73,8 @@ class Vocabulary:
         """A function from a text to its token ids, with no special tokens added."""
         if self.suffix == ".model":
             return sentencepiece.SentencePieceProcessor(model_proto=self.content).encode
+        if self.suffix == ".tiktoken":
+            return _ranks_encoder(self.content)
         tokenizer = self.tokenizer()
         return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -74,6 +86,13 @@ class Vocabulary:
         return lambda texts: np.array([len(encode(text)) for text in texts.to_pylist()], np.int64)
 
 
+def _ranks_encoder(content: bytes) -> Callable[[str], list[int]]:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    special = {END_OF_TEXT: len(ranks)}
+    encode = tiktoken.Encoding("ranks", pat_str=RANKS_PATTERN, mergeable_ranks=ranks, special_tokens=special).encode
+    return lambda text: [token for part in _LONG_BLANK.split(text) for token in encode(part, allowed_special="all")]
+
+
 class _WordCounter:
     """Adds up the token counts of words, and remembers about ``REMEMBERED_WORDS`` of those counts."""
 
