@@ -15,8 +15,13 @@ from pricemill.operators.joins import matching_rows
 from pricemill.plans.indicators import refresh_changed_indicators
 from pricemill.schemas import APPROVALS
 from pricemill.session import materialize, no_rows
-from pricemill.sources.announcement_files import bad_line_rejects, scan_announcements
-from pricemill.sources.folders import Location
+from pricemill.sources.announcement_files import (
+    bad_line_rejects,
+    is_announcement_file,
+    read_announcements,
+    scan_announcements,
+)
+from pricemill.sources.folders import FileSet, Location
 from pricemill.sources.warehouse import Warehouse
 
 
@@ -57,6 +62,21 @@ def log_actions(warehouse: Warehouse, plan: DataFrame) -> None:
     warehouse.action_log.insert_missing(log_entries(approved_actions(plan)))
 
 
+def log_announced_actions(warehouse: Warehouse, folder: Location, approvals: DataFrame) -> None:
+    """Plan and log the actions in ``folder``, unless no file, answer or bar has changed since that was last done."""
+    files = FileSet.matching(warehouse.spark, folder, is_announcement_file())
+    inputs = {"files": _fingerprint(files.files), "answers": _fingerprint(approvals)}
+    inputs |= warehouse.versions("universe_raw")
+    if inputs != warehouse.action_log.manifest().inputs:
+        log_actions(warehouse, plan_lines(warehouse, read_announcements(files), approvals))
+        warehouse.action_log.record_inputs(inputs)
+
+
+def _fingerprint(rows: DataFrame) -> int:
+    """Stands in for a version number: it changes with the rows, but not with their order."""
+    return int(rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))).first()[0] or 0)
+
+
 def apply_corporate_actions(warehouse: Warehouse, folder: Location, approvals: DataFrame) -> DataFrame:
     """Log the approved actions announced in ``folder``, then adjust the prices of their symbols.
 

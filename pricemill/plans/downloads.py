@@ -15,9 +15,9 @@ from pricemill.sources.warehouse import Warehouse
 def unpack_archives(warehouse: Warehouse, downloads: Location, landing: Location) -> DataFrame:
     """Unpack the new ZIP files in ``downloads`` into ``landing``, and log broken ones as rejects.
 
-    Archives stay where they are. A sound one is spared a second reading only if its name, size and time of
-    modification are unchanged and it went to this same folder; broken ones are tried again. Returns every
-    file unpacked to ``landing`` so far, with its archive and checksum.
+    Archives stay where they are. One is spared a second reading only if its name, size and time of modification
+    are unchanged and it was read for this same folder. Returns every file unpacked to ``landing`` so far, with
+    its archive and checksum.
     """
     spark, ledger = warehouse.spark, warehouse.archive_ledger
     source, target = Folder.at(spark, downloads), Folder.at(spark, landing)
@@ -30,10 +30,9 @@ def unpack_archives(warehouse: Warehouse, downloads: Location, landing: Location
     target.create()
     if pending.count:
         archives = Archives(pending)
-        broken = archives.broken()
-        warehouse.write_rejects(broken.unionByName(archives.unwritable(), allowMissingColumns=True))
+        warehouse.write_rejects(archives.broken().unionByName(archives.unwritable(), allowMissingColumns=True))
         warehouse.unpacked_files.upsert(archives.unpack(target, earlier=unpacked()).select("*", here))
-        ledger.append(missing_rows(broken, pending.files, ["source_file"]))
+        ledger.append(pending.files)
     return unpacked()
 
 

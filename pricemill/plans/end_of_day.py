@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pricemill.plans.corporate_actions import log_actions, plan_corporate_actions
+from pricemill.plans.corporate_actions import log_announced_actions
 from pricemill.plans.downloads import unpack_archives
 from pricemill.plans.indicators import refresh_changed_indicators
 from pricemill.plans.ingest import ingest_history
@@ -28,5 +28,5 @@ def end_of_day_run(
     unpack_archives(warehouse, downloads, landing)
     ingest_history(warehouse, landing)
     build_universe(warehouse, members)
-    log_actions(warehouse, plan_corporate_actions(warehouse, announcements, approvals))
+    log_announced_actions(warehouse, announcements, approvals)
     refresh_changed_indicators(warehouse)

@@ -9,7 +9,7 @@ afterwards, names the folders that now make up the table::
     bars/data/9e41.../trade_month=2025-02-01/
     bars/manifests/000000002.json
 
-No write deletes anything, so a DataFrame keeps showing the table as it was when it was read.
+No write deletes earlier data, so a DataFrame keeps showing the table as it was when it was read.
 """
 
 import datetime
@@ -153,7 +153,7 @@ class Table:
             self._commit(current, self._read(current, scattered), scattered)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced, empty and unfinished writes, which can go once no job is using the table."""
+        """The folders of replaced and unfinished writes, which can go once no job is using the table."""
         return [(self.folder / name).uri for name in self._unused()]
 
     def reclaim(self) -> None:
@@ -202,15 +202,19 @@ class Table:
             self._publish(base, base._replace(parts=parts, **changes))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` to a new folder, and return the folder of each part that got any."""
+        """Write ``rows`` to a new folder, which is kept only if there are any. Returns the folder of each part."""
         name = f"data/{uuid.uuid4().hex}"
         target = self.folder / name
         self.own_writes.add(name)
-        if not self.date_column:
+        if self.date_column:
+            write_by_month(rows, self.date_column, self.key, target)
+            filled = self._month_folders(name)
+        else:
             rows.hint("rebalance").write.parquet(target.uri)
-            return {UNPARTITIONED: name} if _has_rows(target) else {}
-        write_by_month(rows, self.date_column, self.key, target)
-        return self._month_folders(name)
+            filled = {UNPARTITIONED: name} if _has_rows(target) else {}
+        if not filled:
+            target.filesystem.delete_dir(target.path)
+        return filled
 
     def _month_folders(self, write: str) -> dict[str, str]:
         names = (entry.base_name for entry in (self.folder / write).entries())

@@ -6,7 +6,12 @@ import pytest
 
 from pricemill.operators.adjustment import adjust_prices, prices_as_of
 from pricemill.operators.announcements import clean_announcements, combine_actions, rights_legs
-from pricemill.plans.corporate_actions import apply_corporate_actions, log_actions, plan_corporate_actions
+from pricemill.plans.corporate_actions import (
+    apply_corporate_actions,
+    log_actions,
+    log_announced_actions,
+    plan_corporate_actions,
+)
 from pricemill.schemas import ACTION_LOG, ANNOUNCEMENTS, APPROVALS, UNIVERSE_RAW
 from pricemill.sources.announcement_files import scan_announcements
 from tests.builders import announcement_file, bar, day, frame, logged, tuples, write_files
@@ -133,3 +138,20 @@ def test_each_approved_action_is_applied_once(spark, warehouse, tmp_path):
     assert tuples(warehouse.universe.read(), "close", "week_high_4") == [(50.0, 50.0), (55.0, 55.0)]
     assert tuples(warehouse.universe_raw.read(), "close") == [(55.0,), (100.0,)]
     assert tuples(warehouse.read_rejects(), "row_index", "error_reason") == [(4, "BAD_FACTOR"), (5, "BAD_LINE")]
+
+
+def test_a_changed_answer_file_or_bar_is_planned_again(spark, warehouse, tmp_path):
+    def logged_after(name, *symbols, answer="y"):
+        if name:
+            content = announcement_file(*((symbol, "Bonus 1:1", "02-Jan-2024") for symbol in symbols))
+            write_files(tmp_path / "inbox", {name: content})
+        answers = ({"symbol": symbol, "exec_date": day("2024-01-02"), "answer": answer} for symbol in "ABC")
+        log_announced_actions(warehouse, tmp_path / "inbox", frame(spark, APPROVALS, answers))
+        return "".join(symbol for (symbol,) in tuples(warehouse.action_log.read(), "symbol"))
+
+    warehouse.universe_raw.append(frame(spark, UNIVERSE_RAW, [bar("A", "2024-01-01"), bar("B", "2024-01-01")]))
+    assert logged_after("a.csv", "A", "C", answer="n") == ""
+    assert logged_after(None) == "A"
+    assert logged_after("b.csv", "B") == "AB"
+    warehouse.universe_raw.append(frame(spark, UNIVERSE_RAW, [bar("C", "2024-01-01")]))
+    assert logged_after(None) == "ABC"

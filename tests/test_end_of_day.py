@@ -70,9 +70,9 @@ def test_a_run_writes_only_the_months_that_its_input_changes(spark, warehouse, t
     warehouse.bars.append(frame(spark, BARS, [bar("AAA", "2023-12-01", close=50.0, high=200.0)]))
     folders = deliver(tmp_path)
     run(warehouse, folders)
-    files, first = set(tmp_path.glob("warehouse/universe*/**")), warehouse.universe.manifest().parts
+    files, first = set(tmp_path.glob("warehouse/**")), warehouse.universe.manifest().parts
     run(warehouse, folders)
-    assert set(tmp_path.glob("warehouse/universe*/**")) == files
+    assert set(tmp_path.glob("warehouse/**")) == files
 
     write_files(folders["landing"], {"c.csv": price_file(("AAA", "4-Jan-24", 97))})
     for name in "universe_raw", "universe":
