@@ -1,4 +1,8 @@
-"""From raw documents to a training mix: quality, near duplicates, benchmark leaks, personal data, mixing."""
+"""From raw documents to a training mix: quality, near duplicates, benchmark leaks, personal data, mixing.
+
+Every stage reads texts of any length whole, passes further columns through whatever their names, accepts
+nulls in any column, and turns an empty table into an empty one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,28 +17,43 @@ from pricemill.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or are outliers in their language and source."""
+    """Drop the documents that fail the base rules or are outliers in their language and source.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates."""
+    """Keep the document with the least id of each class of near duplicates.
+
+    Null ids come last, and of rows that tie one stays. Null and empty texts form one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date."""
+    """Replace personal data by tags, and bring ``n_chars`` up to date.
+
+    Every row stays, and null and empty texts stay as they are.
+    """
     redacted = redact_personal_data(docs, SpanModel.train(annotated_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its target weight. ``copy_no`` tells repeats apart."""
+    """Leave out or repeat documents until each source has its target weight. ``copy_no`` tells repeats apart.
+
+    Null is a source of its own, null and empty texts weigh nothing, and repeated rows are taken equally often.
+    """
     return production_mix(docs).take(docs, MIX_BUDGET)
 
 
@@ -48,11 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored in the shared folder and read again.
-
-    Null and empty texts go in the first stage, and all but one of repeated rows in the second. Nulls in other
-    columns, very long texts and further columns pass through. An empty table gives an empty mix.
-    """
+    """Apply all stages to the folder's documents. Each result is stored in the shared folder and read again."""
     folder = scratch_folder(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
