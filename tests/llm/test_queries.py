@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import random
 import re
 from collections import Counter
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from pricemill.llm import queries, statements
-from tests.llm.corpus import CLASHING, assert_columns_match_sql
+from tests.llm.corpus import CLASHING, assert_columns_match_sql, assert_passes_through, documents, text
 
 STATEMENTS = {
     queries.url_verdicts: statements.URL_RULE_MATCHES_SQL,
@@ -54,6 +55,18 @@ def test_resampling_agrees_with_labels_that_it_has_not_seen(spark, data_root, tm
     assert sum(kept[row["doc_id"]] == row["quality"] for row in held_out) >= 0.97 * len(held_out)
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_left"), [("quality_rules", 3), ("near_dedup", 3), ("decontamination", 5), ("pii", 5)]
+)
+def test_each_stage_copes_with_odd_rows_of_its_own(spark, sample_data, name, rows_left):
+    rng = random.Random(1)
+    rows = [(None, None), (1, ""), (2, text(rng, 50_000)), *[(3, text(rng, 99), "xx", "web")] * 2]
+    docs = documents(spark, rows).selectExpr("*", "bigint(NULL) AS n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_data)
+    assert result.count() == rows_left and result.columns == docs.columns
+    assert_passes_through(result, docs)
+
+
 def test_every_stage_takes_effect_and_spares_clean_documents(spark, sample_data, tmp_path):
     given = queries.read(spark, sample_data, "documents")
     odd = given.limit(1).selectExpr("NULL", "explode(array(NULL, '', text, text))", "NULL", "NULL", "NULL")
