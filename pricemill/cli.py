@@ -23,7 +23,7 @@ APPROVALS_HELP = "CSV file or folder with the header symbol,exec_date,answer"
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its options are passed to its job by name, after the warehouse."""
     options = vars(_parser().parse_args(arguments))
-    job, root, output, rows = (options.pop(name) for name in ("job", "root", "output", "rows"))
+    job, root, output, rows, reclaim = (options.pop(name) for name in ("job", "root", "output", "rows", "reclaim"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pricemill").setLevel(logging.INFO)
 
@@ -33,13 +33,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "checkpoint" in options:
         options["schedule"] = Schedule(options.pop("checkpoint"), options.pop("every"))
 
-    result = job(Warehouse(spark, root), **options)
+    warehouse = Warehouse(spark, root)
+    result = job(warehouse, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None and output:
         result.write.parquet(output)
     elif result is not None:
         result.show(rows, truncate=False)
+    if reclaim:
+        warehouse.reclaim()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", required=True, help="folder of the stored tables")
     parser.add_argument("--output", help="new folder for the command's whole result, as Parquet")
     parser.add_argument("--rows", type=int, default=50, help="how many rows to print when there is no --output")
+    parser.add_argument("--reclaim", action="store_true", help="at the end, remove what this run wrote and superseded")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, job: Callable, *positional: str) -> argparse.ArgumentParser:

@@ -63,12 +63,12 @@ def watch_files(
     handled = Table(spark, Folder.at(spark, schedule.checkpoint) / "handled_files", FILE_LISTING, ["source_file"])
 
     def catch_up() -> None:
-        pending = materialize(missing_rows(handled.read(), list_files(spark, folder), handled.key))
+        pending = arrived = materialize(missing_rows(handled.read(), list_files(spark, folder), handled.key))
         while not pending.isEmpty():
             batch = materialize(pending.orderBy("source_file").limit(max_files)) if max_files else pending
             handle(batch)
             handled.append(batch)
-            pending = pending.where(F.col("source_file") > batch.agg(F.max("source_file")).first()[0])
+            pending = arrived.where(F.col("source_file") > batch.agg(F.max("source_file")).first()[0])
 
     arrivals = _file_stream(spark).load(folder.uri, "binaryFile", _BINARY_FILE_SCHEMA, ignoreMissingFiles=True)
     query = schedule.run(arrivals.select("path"), lambda _: catch_up())

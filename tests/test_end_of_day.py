@@ -131,5 +131,5 @@ def test_command_line(spark, finished, tmp_path, capsys):
     assert tuples(spark.read.parquet(str(tmp_path / "screen"))) == [("AAA", 96.0, 96.0, 100.0)]
 
     write_files(folders["landing"], {"c.csv": price_file(("AAA", "4-Jan-24", 97))})
-    pricemill("watch-prices", folders["landing"], "--checkpoint", tmp_path / "progress")
+    pricemill("--reclaim", "watch-prices", folders["landing"], "--checkpoint", tmp_path / "progress")
     assert "|2024-01-04|2024-01-05|2 " in pricemill("fetch-range", "--today", "2024-01-05")
