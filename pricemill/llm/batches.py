@@ -120,7 +120,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
         left = np.repeat(lengths[long], further) - skipped
         pieces = eights[np.repeat(starts[long], further) + skipped] & _LOW_BYTES[np.minimum(left, 8)]
         hashes[long] += np.add.reduceat(mix(pieces + skipped.astype(np.uint64) * GOLDEN), offsets_of(further)[:-1])
-    return mix(hashes + GOLDEN)
+    return mix(hashes + lengths.view(np.uint64) * GOLDEN)
 
 
 def sum_over_rows(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], *shape: int) -> np.ndarray:

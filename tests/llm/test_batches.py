@@ -3,7 +3,7 @@
 import re
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from pricemill.llm.batches import Words, slices_of
@@ -13,6 +13,7 @@ TEXTS = st.lists(st.none() | st.text("aAbé😀\0 \t\n,’«", max_size=60) | st
 
 @settings(deadline=None)
 @given(TEXTS, st.booleans(), st.integers(1, 3))
+@example(["a", "a\0"], False, 1)
 def test_ngrams_have_equal_hashes_exactly_if_they_have_equal_words(texts, drop_punctuation, size):
     grams = Words.of(pa.array(["skipped", *texts], pa.string())[1:], drop_punctuation).ngrams(size)
     words = [re.findall("[abé😀]+" if drop_punctuation else "[^ \t\n]+", (text or "").lower()) for text in texts]
