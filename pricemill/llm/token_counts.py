@@ -35,16 +35,16 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: Location) -> Da
     n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
     index = materialize(docs.select(row_key("text"), n_bytes, digest))
 
-    contents = materialize(index.groupBy("content_digest").agg(F.min("key").alias("key")))
+    contents = materialize(_representatives(index))
     # For a small batch, a large cache is only scanned and not shuffled.
     wanted = broadcast_if_small(contents.select("content_digest"))
     stored = spark.read.schema(CACHE_SCHEMA).parquet(folder.uri).join(wanted, "content_digest", "left_semi")
     hits = materialize(stored.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens")))
-    misses = materialize(contents.join(hits, "content_digest", "left_anti").select("key"))
+    misses = materialize(contents.join(hits, "content_digest", "left_anti").select("key", "is_repeated"))
 
     counts = hits.withColumn("from_cache", F.lit(True))
     if not misses.isEmpty():
-        texts = _rows_of(docs, misses, index).select(digest, text_or_empty().alias("text"))
+        texts = _texts_of(docs, misses, index).select(digest, text_or_empty().alias("text"))
         fresh = materialize(_encode(texts, vocabulary).distinct())
         fresh.write.mode("append").parquet(folder.uri)
         counts = counts.unionByName(fresh.withColumn("from_cache", F.lit(False)))
@@ -59,6 +59,24 @@ def content_digest(text: Column, vocabulary: Vocabulary) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _representatives(index: DataFrame) -> DataFrame:
+    """The least ``key`` of each content, which ``is_repeated`` if the first and last row with that key differ."""
+    ends = (F.min(F.struct("key", (sign * F.col("row_no")).alias("row_no"))) for sign in (1, -1))
+    contents = index.withColumn("row_no", F.monotonically_increasing_id()).groupBy("content_digest").agg(*ends)
+    return contents.toDF("content_digest", "first", "last").selectExpr(
+        "content_digest", "first.key", "first.row_no != -last.row_no AS is_repeated"
+    )
+
+
+def _texts_of(docs: DataFrame, misses: DataFrame, index: DataFrame) -> DataFrame:
+    """One ``text`` for each miss. Only those of rows that no id tells apart are shuffled to find it."""
+    texts = _rows_of(docs, misses.where("NOT is_repeated").select("key"), index).select("text")
+    repeated = misses.where("is_repeated")
+    if repeated.isEmpty():
+        return texts
+    return texts.union(with_keys(docs, row_key("text"), repeated).select("text").distinct())
+
+
 def _rows_of(docs: DataFrame, misses: DataFrame, index: DataFrame) -> DataFrame:
     """Filter by the shorter list: with a warm cache few rows are wanted, with a cold one few are not."""
     if fits_broadcast(misses):
