@@ -1,5 +1,7 @@
 """Reading numbers from dirty text and writing them back. Nothing here raises on a bad value."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,10 +28,12 @@ def finite(number: Column) -> Column:
 
 def plain_decimal(number: Column) -> Column:
     """A double in its shortest form without an exponent and with at least one decimal place."""
-    padded = F.format_string("%.325f", number)
-    return F.when(F.abs(number).between(0.001, 9_999_999), number.cast("string")).when(
-        number.isNotNull(), F.regexp_replace(padded, r"(?<!\.)0++\z", "")
-    )
+    size = F.abs(number)
+    # Java writes such sizes with an exponent, and sometimes with more digits than it takes to read them back.
+    is_extreme = (size < 0.001) | size.between(1e7, sys.float_info.max)
+    roundings = F.transform(F.sequence(F.lit(0), F.lit(17)), lambda n: F.printf(F.format_string("%%.%de", n), number))
+    shortest = F.slice(F.filter(roundings, lambda text: text.cast("double") == number), 1, 1)
+    return F.when(is_extreme, F.get(F.transform(shortest, _without_exponent), 0)).otherwise(number.cast("string"))
 
 
 def whole_number(digits: Column) -> Column:
@@ -47,6 +51,14 @@ def clamp(number: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(number, F.lit(float(lowest))), F.lit(float(highest)))
 
 
+def _without_exponent(scientific: Column) -> Column:
+    """A text like -2.5e-04 as -0.00025."""
+    sign, digits = F.regexp_extract(scientific, r"\A-?", 0), F.regexp_replace(scientific, "e.*|[-.]", "")
+    whole_places, zero = F.substring_index(scientific, "e", -1).try_cast("int") + 1, F.lit("0")
+    padded = F.concat(F.repeat(zero, 1 - whole_places), digits, F.repeat(zero, whole_places + 1 - F.length(digits)))
+    return F.concat(sign, F.overlay(padded, F.lit("."), F.greatest(whole_places, F.lit(1)) + 1, 0))
+
+
 def _number_text(text: Column) -> Column:
     """The number without padding, commas and spaces, or empty text. A clean value costs one match."""
     ungrouped = without(without(strip(text), ","), " ")

@@ -71,6 +71,12 @@ def test_plain_decimals_have_no_exponent(spark):
     assert evaluate(spark, numbers.plain_decimal, [*values, None], DOUBLE) == {**expected, None: None}
 
 
+def test_plain_decimals_of_extreme_size_are_the_shortest(spark):
+    values = [2e23, -8.41e21, 2.82879384806159e17, 1e7, 9999999.5, 0.001, -0.0009, 5e-324, 1.7976931348623157e308]
+    expected = {value: np.format_float_positional(value, trim="0") for value in values}
+    assert evaluate(spark, numbers.plain_decimal, [*values, np.inf], DOUBLE) == {**expected, np.inf: "Infinity"}
+
+
 def test_strip_removes_all_unicode_white_space(spark):
     padded = f"{text.WHITE_SPACE}a\xa0b{text.WHITE_SPACE}"
     assert evaluate(spark, text.strip, [padded, "à"]) == {padded: "a\xa0b", "à": "à"}
