@@ -5,22 +5,33 @@ from pyspark.sql import functions as F
 
 from pricemill.functions.dates import month_of
 from pricemill.operators.cleaning import preferred_row
+from pricemill.operators.joins import lookup, salt_of
 from pricemill.schemas import BAR_KEY, ROW_KEY
+from pricemill.session import materialize
 
 # 2**14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
 
 def duplicate_key_report(valid: DataFrame) -> DataFrame:
-    """Each symbol and day with several rows: how much they differ, and which of them the load keeps."""
-    keys = valid.groupBy(BAR_KEY).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("source_file").alias("file_count"),
-        F.count_distinct("series").alias("series_count"),
-        F.count_distinct("close").alias("close_count"),
-        preferred_row(*ROW_KEY, "series").alias("kept"),
+    """Each symbol and day with several rows: how much they differ, and which of them the load keeps.
+
+    Every distinct count copies the rows that it looks at, so the keys with one row are left out first.
+    """
+    rows = materialize(valid.select(*BAR_KEY, *ROW_KEY, "series", "close"))
+    repeated = materialize(rows.groupBy(BAR_KEY).count().where("count > 1").drop("count"))
+    keys = (
+        lookup(rows, repeated, BAR_KEY, salt_of(*ROW_KEY), "inner")
+        .groupBy(BAR_KEY)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.count_distinct("series").alias("series_count"),
+            F.count_distinct("close").alias("close_count"),
+            preferred_row(*ROW_KEY, "series").alias("kept"),
+        )
     )
-    return keys.where("row_count > 1").selectExpr(
+    return keys.selectExpr(
         "* EXCEPT (kept)",
         "kept.source_file AS kept_file",
         "kept.row_index AS kept_row_index",
