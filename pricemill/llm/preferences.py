@@ -52,13 +52,25 @@ def format_preferences(
     then by role and text; repeated rows count once. A null text is empty, a null role is ``unknown``, and
     turns without ``conv_id`` belong to no pair. Texts are never cut. No rows give no rows.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), text_or_empty().alias("text"))
-    piece = F.expr(f"coalesce(turn div {piece_turns}, 0) AS piece")
     chosen, rejected = (
-        turns.where("conv_id IS NOT NULL").select("conv_id", piece, turn.alias(side))
+        turns.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
         for side, turns in zip(SIDES, (chosen, rejected))
     )
-    turns = chosen.unionByName(rejected, allowMissingColumns=True)
+    return format_sided_turns(chosen.union(rejected), template, piece_turns)
+
+
+def format_sided_turns(sided: DataFrame, template: ChatTemplate = ChatTemplate(), piece_turns: int = 1024) -> DataFrame:
+    """``format_preferences`` for one table, whose column ``side`` calls each turn ``chosen`` or ``rejected``.
+
+    Turns of any other side, or of none, belong to no pair. This is the cheaper layout if the sides of a pair
+    are stored together: they are then shuffled as one row, in which what they share compresses away.
+    """
+    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), text_or_empty().alias("text"))
+    turns = sided.where(F.isnotnull("conv_id") & F.col("side").isin(*SIDES)).select(
+        "conv_id",
+        F.expr(f"coalesce(turn div {piece_turns}, 0) AS piece"),
+        *(F.when(F.col("side") == side, turn).alias(side) for side in SIDES),
+    )
     pieces = lookup(_compare(turns), materialize(_forks_of_long_pairs(turns)), ["conv_id"], salt_of("piece"))
     split = pieces.withColumn("shared_turns", F.expr("if(piece > fork_piece, 0, agreeing)"))
 
