@@ -6,8 +6,9 @@ texts exactly and returns just enough links to connect the similar ones.
 
 1. Each text visits one cell, that of the most central text in its buckets, and meets that *hub* and one
    tile of others. This joins up a group of copies in linear time.
-2. The buckets that still hold several classes are then searched exhaustively, leaving out only the
-   comparisons within a cell's largest class. So no link between members of a bucket is lost.
+2. Each bucket that still holds several classes goes whole to the cell that its hub visited. These cells
+   are searched exhaustively, leaving out only the comparisons within a cell's largest class and the
+   texts that provably reach no other. So no link between members of a bucket is lost.
 """
 
 from collections.abc import Iterator
@@ -114,13 +115,16 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     members = materialize(lookup(entries, shared, ["bucket"], salt_of("node"), "inner"))
-    candidates = materialize(nodes.select("node", "key", "size").join(_home_cells(members), "node"))
+    hubs = _hubs(members)
+    homes = lookup(members, hubs, ["bucket"], salt_of("node")).groupBy("node").agg(F.max("hub")["node"].alias("cell"))
+    candidates = materialize(nodes.select("node", "key", "size").join(homes, "node"))
     keys = broadcast_if_small(candidates.select("key", "node"))
     texts = materialize(docs.select(row_key("text"), "text").join(keys, "key").select("node", "text").distinct())
     components = connected_components(_verify(_linear_tiles(candidates, similarity), texts, similarity))
 
     labelled = _with_labels(members.drop("crowd"), components, salt_of("node"))
-    unsettled = materialize(_least_of_several(labelled, "bucket", "label", "cell"))
+    mixed = hubs.join(_least_of_several(labelled, "bucket", "label", "least"), "bucket").select("bucket", "hub.node")
+    unsettled = materialize(mixed.join(candidates, "node").select("bucket", "cell"))
     if unsettled.isEmpty():
         return components
     visits = materialize(lookup(labelled, unsettled, ["bucket"], salt_of("node"), "inner").drop("bucket").distinct())
@@ -128,15 +132,14 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     return components if further.isEmpty() else connected_components(components.toDF("a", "b").union(further))
 
 
-def _home_cells(members: DataFrame) -> DataFrame:
-    """For each node, as its ``cell``, the most central node that it shares a bucket with.
+def _hubs(members: DataFrame) -> DataFrame:
+    """For each ``bucket``, as its ``hub``, the ``centrality`` and ``node`` of its most central member.
 
     The original of many edited copies is in all of their crowded buckets, and so is more central than any copy.
     """
     centrality = members.groupBy("node").agg(F.sum("crowd").alias("centrality"))
     best = F.max(F.struct("centrality", "node")).alias("hub")
-    hubs = materialize(members.join(centrality, "node").groupBy("bucket").agg(best))
-    return lookup(members, hubs, ["bucket"], salt_of("node")).groupBy("node").agg(F.max("hub")["node"].alias("cell"))
+    return materialize(members.join(centrality, "node").groupBy("bucket").agg(best))
 
 
 def _least_of_several(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
@@ -204,7 +207,8 @@ def _class_layout(visits: DataFrame, similarity: Similarity) -> DataFrame:
 def _loners(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The visits of texts with too many shingles that no other visitor has to reach the threshold.
 
-    This empties, in linear time, the cells of unrelated documents that merely share a passage.
+    At best, a partner has all the remaining shingles and is as small as the cell's smallest possible partner.
+    In linear time, this rules out documents that merely share a passage, and copies edited slightly too much.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +225,13 @@ def _loners(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         .groupBy("node")
         .agg(F.count("*").alias("unshared"))
     )
-    return visits.join(unshared, "node").where(F.expr("(size - unshared) / size") < similarity.threshold)
+    counted = materialize(
+        visits.join(unshared, "node", "left").selectExpr("cell", "node", "size", "size - nvl(unshared, 0) AS shared")
+    )
+    partners = counted.where(F.col("shared") / F.col("size") >= similarity.threshold)
+    smallest = materialize(partners.groupBy("cell").agg(F.min("size").alias("smallest")))
+    at_best = F.expr("shared / (size + greatest(smallest - shared, 0))")
+    return lookup(counted, smallest, ["cell"], salt_of("node")).where(at_best < similarity.threshold)
 
 
 def _verify(places: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

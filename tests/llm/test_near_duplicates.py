@@ -70,6 +70,24 @@ def test_copies_that_resemble_only_their_original_need_no_exhaustive_search(spar
     assert tuples(found.select("class_id", "class_size").distinct()) == [(0, 1000)]
 
 
+@pytest.mark.parametrize("with_excerpt", [False, True])
+def test_near_misses_are_compared_only_if_a_smaller_text_could_reach_them(spark, monkeypatch, with_excerpt):
+    rng = random.Random(1)
+    original = prose(rng, 104)
+    close, missing = ([original[:kept] + prose(rng, 104 - kept) for _ in range(100)] for kept in (100, 90))
+    texts = [" ".join(words) for words in [*close, *missing, *[original[:84]] * with_excerpt]]
+    verify, compared = near_duplicates._verify, []
+
+    def tallied(places, *rest):
+        compared.append(places.count())
+        return verify(places, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", tallied)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(block_shingles=500))
+    assert tuples(found, "doc_id", "class_id") == list(enumerate(plain_classes(texts)))
+    assert with_excerpt or compared[1:] == [0]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark, either_join):
     rng = random.Random(1)
     long, other = text(rng, 100_000), text(rng, 50)
