@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricemill.llm.batches import Words, ranges, small_batches
-from pricemill.llm.expressions import uniform
-from pricemill.llm.latent import NO_TERM, PASSAGE_WORDS, LatentSpace, PassageFrequencies, passages_of, without_repeats
+from pricemill.llm.latent import (
+    NO_TERM,
+    PASSAGE_WORDS,
+    LatentSpace,
+    Outline,
+    PassageFrequencies,
+    passages_of,
+    without_repeats,
+)
 from pricemill.llm.selection import row_key, without_keys
 from pricemill.operators.joins import broadcast_if_small
 from pricemill.session import materialize, no_rows
@@ -27,7 +35,7 @@ from pricemill.session import materialize, no_rows
 CLOSING_WORDS = 3
 # How many times longer than an item its rewording may be.
 STRETCH = 1.5
-# In the SVD, the sampled passages of the corpus together weigh this much against those of the benchmark.
+# In the SVD, all passages of the corpus together weigh this much against those of the benchmark.
 CORPUS_WEIGHT = 0.5
 _WINDOWS_PER_STEP = 512
 # Up to 384 words, or up to 512 if those are the last.
@@ -40,14 +48,13 @@ class Retrieval:
     """How candidates are found.
 
     The benchmark is indexed in blocks of about ``block_bytes``. Each block's space of ``rank`` dimensions is
-    fitted to all its passages and a hash sample of about ``sample_passages`` of the corpus. Word frequencies
-    and the search itself cover all documents. One pass over them serves as many indexes as measure at most
-    ``pass_bytes`` together, but at least one, which bounds what is broadcast.
+    fitted to all its passages and all those of the corpus. Word frequencies and the search cover all documents
+    too. One pass over them, for fitting or searching, serves as many blocks as measure at most ``pass_bytes``
+    together, but at least one, which bounds what is broadcast and what a task holds.
     """
 
     rank: int = 128
     min_cosine: float = 0.4
-    sample_passages: int = 20_000
     block_bytes: int = 2**17
     pass_bytes: int = 2**26
 
@@ -203,6 +210,26 @@ class BenchmarkIndex:
         return (common / len(item), answer_found) if common / len(item) >= needed or is_quoted else None
 
 
+@dataclass(frozen=True)
+class _Block:
+    """A block of benchmark items whose space is yet to be fitted, with the weight of a corpus passage in it."""
+
+    number: int
+    item_ids: pa.Array
+    items: Words
+    answers: Words
+    outline: Outline
+    corpus_weight: float
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that a task's totals take while the space is fitted."""
+        return math.prod(self.outline.shape) * np.dtype(float).itemsize
+
+
+_Measured = TypeVar("_Measured", BenchmarkIndex, _Block)
+
+
 def _share_run(first: list[int], second: list[int], length: int) -> bool:
     runs, others = (zip(*(words[skip:] for skip in range(length))) for words in (first, second))
     return not set(runs).isdisjoint(others)
@@ -229,8 +256,8 @@ def _search(
             yield from index.search(batch["key"], words, min_cosine, evidence)
 
 
-def packed(indexes: Iterable[BenchmarkIndex], max_bytes: int) -> Iterator[list[BenchmarkIndex]]:
-    """All indexes, in runs that measure at most ``max_bytes``. A larger index is a run by itself."""
+def packed(indexes: Iterable[_Measured], max_bytes: int) -> Iterator[list[_Measured]]:
+    """All indexes or blocks, in runs that measure at most ``max_bytes``. A larger one is a run by itself."""
     run, size = [], 0
     for index in indexes:
         if run and size + index.nbytes > max_bytes:
@@ -243,23 +270,29 @@ def packed(indexes: Iterable[BenchmarkIndex], max_bytes: int) -> Iterator[list[B
 
 
 def benchmark_indexes(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval) -> Iterator[BenchmarkIndex]:
-    """The index of each block of the benchmark in turn, with word weights from all of ``docs``."""
+    """The index of each block of the benchmark in turn, with word weights and a space from all of ``docs``."""
     frequencies = PassageFrequencies.count(docs)
-    share = min(1.0, retrieval.sample_passages / max(frequencies.passages, 1))
-    sample = materialize(docs.where(uniform("doc_id", "text") < share).select("text").distinct())
-
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     sections = F.explode(F.regexp_extract_all("text", F.lit(_SECTION), 0)).alias("text")
     items = materialize(benchmark.select("item_id", sections, answer.cast("string").alias("answer")).distinct())
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 0
-    blocks = math.ceil(size / retrieval.block_bytes)
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == number)
-        item_ids, texts, answers = (column.combine_chunks() for column in block.toArrow().columns)
+    count = math.ceil(size / retrieval.block_bytes)
+    items = items.withColumn("block", F.pmod(F.xxhash64("*"), F.lit(count)))
+    for blocks in packed(_blocks(items, count, frequencies, retrieval.rank), retrieval.pass_bytes):
+        own = items.select("text", *((F.col("block") == block.number).cast("double") for block in blocks))
+        corpus = docs.select("text", *(F.lit(block.corpus_weight) for block in blocks))
+        weighted = own.union(corpus).toDF("text", *(f"weight_{block.number}" for block in blocks))
+        for block, space in zip(blocks, LatentSpace.fit_together(weighted, [block.outline for block in blocks])):
+            yield BenchmarkIndex.of(space, block.item_ids, block.items, block.answers)
+
+
+def _blocks(items: DataFrame, count: int, frequencies: PassageFrequencies, rank: int) -> Iterator[_Block]:
+    for number in range(count):
+        rows = items.where(F.col("block") == number).drop("block").toArrow()
+        item_ids, texts, answers = (column.combine_chunks() for column in rows.columns)
         words = Words.of(texts, drop_punctuation=True)
         if passages := math.ceil(len(words.hashes) / PASSAGE_WORDS):
-            weight = CORPUS_WEIGHT * passages / max(share * frequencies.passages, passages)
-            weighted = block.selectExpr("text", "1D AS weight").union(sample.withColumn("weight", F.lit(weight)))
+            weight = float(CORPUS_WEIGHT * passages / max(frequencies.passages, passages))
             vocabulary = np.unique(words.hashes)
-            space = LatentSpace.fit(weighted, vocabulary, frequencies.idf(vocabulary), min(retrieval.rank, passages))
-            yield BenchmarkIndex.of(space, item_ids, words, Words.of(answers, drop_punctuation=True))
+            outline = Outline(vocabulary, frequencies.idf(vocabulary), min(rank, passages))
+            yield _Block(number, item_ids, words, Words.of(answers, drop_punctuation=True), outline, weight)

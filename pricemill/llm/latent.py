@@ -3,6 +3,8 @@
 The SVD follows Halko, Martinsson and Tropp, "Finding Structure with Randomness" (2011).
 """
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,16 +21,26 @@ OVERSAMPLING = 8
 PRIOR_PASSAGES = 100
 # Stands for padding, for unknown words and for repeats. As an index it picks the last row of a table.
 NO_TERM = -1
+# Bounds the vectors that a task holds while fitting, however long a text is.
+_PASSAGES_PER_STEP = 8192
+# So many running sums stay in the processor's cache.
+_SUMS_PER_STEP = 256
 
 
 def passages_of(terms: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Cut each text into rows of ``PASSAGE_WORDS`` distinct terms. Also returns where each text's rows start."""
-    offsets = offsets_of(-(-words.counts // PASSAGE_WORDS))
-    passages = np.full((offsets[-1], PASSAGE_WORDS), NO_TERM, np.int32)
-    passages.ravel()[ranges(offsets[:-1] * PASSAGE_WORDS, words.counts)] = terms
+    passages, offsets = _in_rows(terms, words.counts)
     return without_repeats(passages), offsets
 
 
+def _in_rows(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Consecutive runs of ``counts`` values, each in rows padded with ``NO_TERM``, and where each run's rows start."""
+    offsets = offsets_of(-(-counts // PASSAGE_WORDS))
+    rows = np.full((offsets[-1], PASSAGE_WORDS), NO_TERM, np.int32)
+    rows.ravel()[ranges(offsets[:-1] * PASSAGE_WORDS, counts)] = values
+    return rows, offsets
+
+
 def without_repeats(passages: np.ndarray) -> np.ndarray:
     """Cap the frequency of a term at one for each row, so that a stuttered word cannot outweigh the others."""
     passages = np.sort(passages, axis=1)
@@ -63,6 +75,20 @@ class PassageFrequencies:
         return np.log((self.passages + PRIOR_PASSAGES) / (self.holders[buckets] + 1))
 
 
+@dataclass(frozen=True)
+class Outline:
+    """A space that is yet to be fitted: the hashes of its words, their IDF and its number of dimensions."""
+
+    vocabulary: np.ndarray
+    idf: np.ndarray
+    rank: int
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The words and dimensions of the subspace in which the singular vectors are sought."""
+        return len(self.vocabulary), min(self.rank + OVERSAMPLING, len(self.vocabulary))
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """The hashes of the known words, and for each its IDF times its row of the scaled singular vectors."""
@@ -83,17 +109,21 @@ class LatentSpace:
         pass applies A'A to random vectors to find the subspace, and another gives the small matrix whose
         eigenvectors rotate it. A is never stored, and only arrays of vocabulary size leave the tasks.
         """
-        shape = len(vocabulary), min(rank + OVERSAMPLING, len(vocabulary))
+        return cls.fit_together(texts.select("text", "weight"), [Outline(vocabulary, idf, rank)])[0]
 
-        def gram_times(basis: np.ndarray) -> np.ndarray:
-            return idf[:, None] * sum_over_rows(texts, cls.of(vocabulary, idf, basis)._add_to_terms, *shape)
+    @classmethod
+    def fit_together(cls, texts: DataFrame, outlines: Sequence[Outline]) -> list["LatentSpace"]:
+        """Fit several spaces in the same two passes. Beside ``text``, ``texts`` has a column of weights for each."""
+
+        def spanned_by(bases: Sequence[np.ndarray]) -> list["LatentSpace"]:
+            return [cls.of(outline.vocabulary, outline.idf, basis) for outline, basis in zip(outlines, bases)]
 
-        subspace = np.linalg.qr(gram_times(np.random.default_rng(0).standard_normal(shape))).Q
-        squares, rotation = np.linalg.eigh(subspace.T @ gram_times(subspace))
-        # Dividing by the singular values keeps the directions of common words from drowning out the others.
-        # The floor keeps those with hardly any signal from being blown up.
-        floor = max(np.median(squares[-rank:]), 1e-3 * squares[-1])
-        return cls.of(vocabulary, idf, (subspace @ rotation / np.sqrt(np.maximum(squares, floor)))[:, -rank:])
+        shapes = [outline.shape for outline in outlines]
+        probes = spanned_by([np.random.default_rng(0).standard_normal(shape) for shape in shapes])
+        images = _sum_over_passages(texts, probes, _add_to_terms, shapes)
+        subspaces = [np.linalg.qr(outline.idf[:, None] * image).Q for outline, image in zip(outlines, images)]
+        grams = _sum_over_passages(texts, spanned_by(subspaces), _add_products, [(size, size) for _, size in shapes])
+        return spanned_by(list(map(_scaled_directions, subspaces, grams, (outline.rank for outline in outlines))))
 
     def terms(self, words: Words) -> np.ndarray:
         """The place of each word in the vocabulary, or ``NO_TERM``."""
@@ -101,18 +131,65 @@ class LatentSpace:
 
     def embed(self, passages: np.ndarray) -> np.ndarray:
         """The latent vector of each row of terms."""
-        vectors = self.term_vectors[passages[:, 0]]
-        for column in passages.T[1:]:
-            vectors += self.term_vectors[column]
-        return vectors
+        return _sums_of(self.term_vectors, passages)
+
+
+def _scaled_directions(subspace: np.ndarray, gram: np.ndarray, rank: int) -> np.ndarray:
+    squares, rotation = np.linalg.eigh(gram)
+    # Dividing by the singular values keeps the directions of common words from drowning out the others.
+    # The floor keeps those with hardly any signal from being blown up.
+    floor = max(np.median(squares[-rank:]), 1e-3 * squares[-1])
+    return (subspace @ rotation / np.sqrt(np.maximum(squares, floor)))[:, -rank:]
+
+
+def _sum_over_passages(
+    texts: DataFrame, spaces: Sequence[LatentSpace], add: Callable[..., None], shapes: Sequence[tuple[int, int]]
+) -> list[np.ndarray]:
+    """For each space, the array of its shape that ``add(total, passages, vectors, weights)`` makes of all texts."""
+    bounds = offsets_of(np.array([math.prod(shape) for shape in shapes]))
+
+    def by_space(totals: np.ndarray) -> list[np.ndarray]:
+        return [total.reshape(shape) for total, shape in zip(np.split(totals, bounds[1:-1]), shapes)]
 
-    def _add_to_terms(self, totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        """Add each passage's weighted vector to the total of every term that it holds."""
+    def add_batch(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in small_batches([batch]):
             words = Words.of(part["text"], drop_punctuation=True)
-            passages, offsets = passages_of(self.terms(words), words)
-            vectors = self.embed(passages).T * np.repeat(part["weight"].to_numpy(), np.diff(offsets))
-            rows, places = np.nonzero(passages != NO_TERM)
-            terms = passages[rows, places]
-            for dimension, values in enumerate(vectors):
-                totals[:, dimension] += np.bincount(terms, values[rows], len(totals))
+            for space, total, column in zip(spaces, by_space(totals), part.drop_columns("text").columns, strict=True):
+                passages, offsets = passages_of(space.terms(words), words)
+                weights = np.repeat(column.to_numpy().astype(np.float32), np.diff(offsets))
+                for first in range(0, len(passages), _PASSAGES_PER_STEP):
+                    step = slice(first, first + _PASSAGES_PER_STEP)
+                    add(total, passages[step], space.embed(passages[step]), weights[step, None])
+
+    return by_space(sum_over_rows(texts, add_batch, bounds[-1]))
+
+
+def _add_to_terms(totals: np.ndarray, passages: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> None:
+    """Add each passage's weighted vector to the total of every term that it holds.
+
+    Each term's passages are laid out in rows, as a passage's terms are, so that whole vectors are added at once.
+    """
+    known = np.flatnonzero(passages != NO_TERM)
+    by_term = np.sort(passages.ravel()[known].astype(np.int64) << 32 | known // PASSAGE_WORDS)
+    counts = np.bincount(by_term >> 32)
+    terms = np.flatnonzero(counts)
+    holders, offsets = _in_rows(by_term & 0xFFFFFFFF, counts[terms])
+    weighted = np.zeros((len(vectors) + 1, vectors.shape[1]), np.float32)
+    np.multiply(vectors, weights, out=weighted[:-1])
+    totals[terms] += np.add.reduceat(_sums_of(weighted, holders), offsets[:-1])
+
+
+def _add_products(total: np.ndarray, _passages: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> None:
+    """Add the weighted outer product of each passage's vector with itself."""
+    scaled = vectors * np.sqrt(weights)
+    total += scaled.T @ scaled
+
+
+def _sums_of(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of ``picks``, the sum of the rows of ``table`` that it names."""
+    sums = table.take(picks[:, 0], axis=0)
+    for first in range(0, len(picks), _SUMS_PER_STEP):
+        step = sums[first : first + _SUMS_PER_STEP]
+        for column in picks[first : first + _SUMS_PER_STEP].T[1:]:
+            step += table.take(column, axis=0)
+    return sums

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricemill.llm.batches import Words
 from pricemill.llm.decontamination import (
+    CORPUS_WEIGHT,
     Retrieval,
     benchmark_indexes,
     common_subsequence_length,
@@ -20,7 +21,7 @@ from pricemill.llm.decontamination import (
     flag_contaminated,
     packed,
 )
-from pricemill.llm.latent import LatentSpace
+from pricemill.llm.latent import LatentSpace, PassageFrequencies
 from tests.builders import tuples
 from tests.llm.corpus import assert_passes_through, documents, prose, table, text
 
@@ -47,6 +48,43 @@ def test_the_space_is_that_of_an_exact_svd(spark):
     assert np.linalg.svdvals(np.linalg.svd(holds * idf).Vh[:5] @ basis).min() > 0.99
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    rng = np.random.default_rng(1)
+    terms = np.array([f"t{i}" for i in range(8)])
+    holds = rng.random((50_000, 8)) < np.linspace(0.001, 0.6, 8)
+    docs = documents(spark, enumerate(" ".join(["other", *terms[row]]) for row in holds))
+    in_items = np.eye(8) + np.eye(8, k=1) > 0
+    items = [" ".join(np.resize(terms[row], 16)) for row in in_items]
+    (index,) = benchmark_indexes(docs, table(spark, ITEMS, enumerate(items)), Retrieval())
+
+    words = Words.of(pa.array(terms))
+    idf = PassageFrequencies.count(docs).idf(words.hashes)
+    passages = np.vstack([in_items, holds * np.sqrt(CORPUS_WEIGHT * len(items) / len(holds))]) * idf
+    _, values, directions = np.linalg.svd(passages, full_matrices=False)
+    exact = idf[:, None] * directions.T / np.sqrt(np.maximum(values**2, np.median(values**2)))
+    fitted = index.space.term_vectors[index.space.terms(words)]
+    assert fitted @ fitted.T == pytest.approx(exact @ exact.T, abs=1e-5)
+
+
+def test_blocks_are_fitted_in_the_same_two_passes_as_they_would_be_alone(spark):
+    rng = random.Random(1)
+    items = [text(rng, 40) for _ in range(60)]
+    docs = documents(spark, enumerate(f"{text(rng, 50)} {item}" for item in items))
+
+    def fit(**settings):
+        reads = spark.sparkContext.accumulator(0)
+        counted = docs.withColumn("text", F.udf(lambda value: reads.add(1) or value)("text"))
+        retrieval = Retrieval(block_bytes=6000, **settings)
+        indexes = list(benchmark_indexes(counted, table(spark, ITEMS, enumerate(items)), retrieval))
+        return indexes, reads.value / len(items)
+
+    (together, shared_passes), (alone, own_passes) = fit(), fit(pass_bytes=0)
+    # The first pass counts word frequencies.
+    assert (shared_passes, own_passes) == (1 + 2, 1 + 2 * 3)
+    for first, second in zip(together, alone, strict=True):
+        assert first.vectors @ first.vectors.T == pytest.approx(second.vectors @ second.vectors.T, abs=1e-4)
+
+
 @pytest.mark.parametrize("retrieval", [Retrieval(), Retrieval(block_bytes=30_000)])
 def test_recall_against_comparing_every_document_with_every_item(spark, retrieval):
     rng = random.Random(1)
