@@ -26,14 +26,17 @@ def mark_new(rows: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFra
     return rows.join(known, list(key), "left").select(*rows.columns, F.col("is_new").isNull().alias("is_new"))
 
 
+def mark_changes(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """All rows of ``new`` with the ``change_type`` of ``changed_rows``, which is null for the others."""
+    values, old_values = F.struct(*compared), F.col("old_values")
+    change_type = F.when(old_values.isNull(), "INSERTED").when(~values.eqNullSafe(old_values), "UPDATED")
+    paired = new.join(old.select(*key, values.alias("old_values")), list(key), "left")
+    return paired.select(*new.columns, change_type.alias("change_type"))
+
+
 def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The rows of ``new`` that ``old`` lacks (INSERTED) or has with other ``compared`` values (UPDATED)."""
-    values, old_values = F.struct(*compared), F.col("old_values")
-    return (
-        new.join(old.select(*key, values.alias("old_values")), list(key), "left")
-        .where(~values.eqNullSafe(old_values))
-        .select(*new.columns, F.when(old_values.isNull(), "INSERTED").otherwise("UPDATED").alias("change_type"))
-    )
+    return mark_changes(old, new, key, compared).where("change_type IS NOT NULL")
 
 
 def price_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:

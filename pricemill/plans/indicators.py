@@ -5,10 +5,10 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.functions.dates import date_literal
+from pricemill.functions.dates import date_literal, month_of
 from pricemill.operators import extremes
 from pricemill.operators.joins import broadcast_if_small
-from pricemill.operators.merging import changed_rows, missing_rows
+from pricemill.operators.merging import changed_rows, mark_changes, missing_rows
 from pricemill.operators.universe import derive_universe
 from pricemill.schemas import BAR_KEY, HORIZONS, INDICATOR_COLUMNS, PRICE_FIELDS, UNIVERSE, extreme_columns
 from pricemill.session import materialize, no_rows
@@ -70,12 +70,36 @@ def refresh_changed_indicators(warehouse: Warehouse) -> DataFrame:
     affected = _Spans(missing_rows(universe.read_months_of(written), written, BAR_KEY).union(adjusted))
     reach = 7 * max(HORIZONS)
     derived = derive_universe(affected.rows_around(warehouse.universe_raw, reach, reach), warehouse.action_log.read())
-    changes = materialize(_changes(*(affected.rows_around(rows, days_after=reach) for rows in (universe, derived))))
-    universe.upsert(changes)
+    old, new = (affected.rows_around(rows, days_after=reach) for rows in (universe, derived))
+    recomputed = materialize(mark_changes(old, new, BAR_KEY, _DERIVED_COLUMNS))
+    changes = recomputed.where("change_type IS NOT NULL")
+    _store_changes(universe, changes, recomputed)
     universe.record_inputs(inputs)
     return changes
 
 
+def _store_changes(universe: Table, changes: DataFrame, recomputed: DataFrame) -> None:
+    """Replace each symbol's bars from its first change to its last, in the months that have one, from ``recomputed``.
+
+    An action changes a whole history, which soon gives more keys than can be broadcast. With one row for each
+    symbol instead, the stored bars need not be shuffled and sorted just to find those that stay.
+    """
+    day, month = F.col("trade_date"), month_of("trade_date")
+    stretches = changes.groupBy(F.col("symbol").alias("changed_symbol")).agg(
+        F.min(day).alias("first_change"), F.max(day).alias("last_change"), F.collect_set(month).alias("months")
+    )
+    stretches = broadcast_if_small(materialize(stretches))
+    is_replaced = (
+        (F.col("symbol") == F.col("changed_symbol"))
+        & day.between(F.col("first_change"), F.col("last_change"))
+        & F.array_contains("months", month)
+    )
+    universe.merge(
+        recomputed.join(stretches, is_replaced, "left_semi"),
+        lambda stored, incoming: stored.join(stretches, is_replaced, "left_anti").unionByName(incoming),
+    )
+
+
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed_rows(old, new, BAR_KEY, _DERIVED_COLUMNS)
 

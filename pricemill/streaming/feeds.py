@@ -1,7 +1,8 @@
 """Folders as streams, and starting a stream."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pricemill.sources.tables import Table
 BatchHandler = Callable[[DataFrame], object]
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -71,12 +73,30 @@ def watch_files(
             pending = arrived.where(F.col("source_file") > batch.agg(F.max("source_file")).first()[0])
 
     arrivals = _file_stream(spark).load(folder.uri, "binaryFile", _BINARY_FILE_SCHEMA, ignoreMissingFiles=True)
-    query = schedule.run(arrivals.select("path"), lambda _: catch_up())
+    with _few_listing_tasks(spark, schedule):
+        query = schedule.run(arrivals.select("path"), lambda _: catch_up())
     if not query.isActive:
         catch_up()
     return query
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession, schedule: Schedule) -> Iterator[None]:
+    """Have Spark look up a batch's files in one task per core, unless the session asks for another number.
+
+    By default each file gets a task, up to 10,000, and again when the stream restarts. A file source reads
+    the setting from the session at every batch, so it stays in place for a stream in the background.
+    """
+    is_unset = spark.conf.get(_LISTING_TASKS_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset and not schedule.every:
+            spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
 def _file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     # By default Spark would ignore a file that is a week older than the newest.
     reader = spark.readStream.option("maxFileAge", "36500d")

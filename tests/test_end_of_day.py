@@ -3,13 +3,16 @@
 import pytest
 
 from pricemill.cli import main
+from pricemill.operators import joins
 from pricemill.plans.end_of_day import end_of_day_run
 from pricemill.plans.indicators import refresh_changed_indicators, update_indicators
 from pricemill.plans.universe import build_universe, rebuild_universe
 from pricemill.schemas import ACTION_LOG, APPROVALS, BARS
+from pricemill.sources.tables import Table
 from pricemill.sources.warehouse import Warehouse
 from tests.builders import announcement_file, archive, bar, day, frame, logged, price_file, tuples, write_files
 from tests.interruptions import state_of, stop_while_writing
+from tests.test_scaling import plan_of
 
 TABLES_IN_WRITE_ORDER = (
     "rejects",
@@ -102,6 +105,28 @@ def test_a_refresh_follows_new_members_new_actions_and_a_revised_log(spark, ware
     assert refreshed_closes() == [(100, 100), (100, 100), (50, 100), (10, 10), (10, 10)]
 
 
+def test_an_action_on_a_long_history_is_stored_without_a_shuffled_join(spark, warehouse, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    dates = [*(f"2020-01-{number:02}" for number in range(1, 31)), "2020-03-02", "2020-05-04", "2024-01-02"]
+    prices = {date: None if date == "2020-03-02" else 100.0 for date in dates}
+    bars = (bar(symbol, date, close=price) for symbol in "AB" for date, price in prices.items())
+    warehouse.bars.append(frame(spark, BARS, bars))
+    build_universe(warehouse, ["A", "B"])
+    update_indicators(warehouse)
+    before, plans, write = warehouse.universe.manifest().parts, [], Table._write
+
+    warehouse.action_log.append(frame(spark, ACTION_LOG, [logged("A", "2020-06-01", 0.5)]))
+    monkeypatch.setattr(Table, "_write", lambda table, rows: plans.append(plan_of(rows)) or write(table, rows))
+    assert tuples(refresh_changed_indicators(warehouse), "symbol", "change_type") == [("A", "UPDATED")] * 31
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+    after, refreshed = warehouse.universe.manifest().parts, state_of(warehouse, "universe")
+    assert sorted(month for month in after if after[month] != before[month]) == ["2020-01-01", "2020-05-01"]
+    update_indicators(warehouse)
+    assert state_of(warehouse, "universe") == refreshed
+
+
 def test_corrections_reach_the_universe_only_by_a_rebuild(spark, warehouse):
     warehouse.bars.upsert(frame(spark, BARS, [bar("AAA", "2024-01-02", close=1.0), bar("aaa", "2024-01-02")]))
     build_universe(warehouse, ["AAA"])

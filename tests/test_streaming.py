@@ -69,6 +69,18 @@ def test_each_file_is_listed_once_whatever_its_name(spark, schedule, tmp_path, n
     assert sorted(listed) == names
 
 
+def test_a_large_delivery_does_not_take_a_task_for_each_file(spark, schedule, tmp_path):
+    cores, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    files = {f"{number}.csv": "x" for number in range(100 + cores)}
+    folder, counts, settings = Folder.at(spark, write_files(tmp_path / "inbox", files)), [], spark.conf.getAll
+    query = watch_files(spark, folder, lambda listing: counts.append(listing.count()), schedule)
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < len(files)
+    assert counts == [len(files)] and spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("max_files", [1, 2, None])
 def test_prices_do_not_depend_on_times_hidden_names_or_batch_cuts(warehouse, schedule, tmp_path, max_files):
     closes = {"A.csv": ("X", 1), "B.csv": ("X", 2), "_c.csv": ("X", 3), "c.csv": ("Y", 3), "d.csv": ("Y", 4)}
