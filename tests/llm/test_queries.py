@@ -7,11 +7,12 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from pricemill.llm import queries, statements
+from pricemill.llm import decontamination, queries, statements
 from tests.llm.corpus import CLASHING, assert_columns_match_sql, assert_passes_through, documents, text
 
 STATEMENTS = {
@@ -67,6 +68,26 @@ def test_each_stage_copes_with_odd_rows_of_its_own(spark, sample_data, name, row
     assert_passes_through(result, docs)
 
 
+def test_decontamination_learns_from_all_documents_whatever_their_ids(spark, tmp_path, monkeypatch):
+    rng = random.Random(1)
+    words = [f"w{i}" for i in range(30)]
+    items = [" ".join(rng.sample(words, 16)) for _ in words]
+    pq.write_table(pa.table({"item_id": range(len(items)), "text": items}), tmp_path / "benchmark.parquet")
+    clean = [" ".join(rng.sample(words, 3)) for _ in range(50_000)]
+    indexes, fit = [], decontamination.benchmark_indexes
+
+    def fit_and_keep(*arguments):
+        indexes.extend(fit(*arguments))
+        return indexes[-1:]
+
+    monkeypatch.setattr(decontamination, "benchmark_indexes", fit_and_keep)
+    for first_id in 0, 10**6:
+        docs = documents(spark, enumerate([items[0], *clean], first_id))
+        assert corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).count() == len(clean)
+    first, second = (index.space.term_vectors @ index.space.term_vectors.T for index in indexes)
+    assert first == pytest.approx(second, abs=1e-5)
+
+
 def test_every_stage_takes_effect_and_spares_clean_documents(spark, sample_data, tmp_path):
     given = queries.read(spark, sample_data, "documents")
     odd = given.limit(1).selectExpr("NULL", "explode(array(NULL, '', text, text))", "NULL", "NULL", "NULL")
