@@ -7,12 +7,15 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from pricemill.llm import decontamination, queries, statements
+from pricemill.llm.batches import Words
+from pricemill.llm.latent import PRIOR_PASSAGES
 from tests.llm.corpus import CLASHING, assert_columns_match_sql, assert_passes_through, documents, text
 
 STATEMENTS = {
@@ -88,6 +91,28 @@ def test_decontamination_learns_from_all_documents_whatever_their_ids(spark, tmp
     assert first == pytest.approx(second, abs=1e-5)
 
 
+def test_decontamination_uses_the_exact_counts_and_svd_of_all_documents(spark, tmp_path, monkeypatch):
+    terms = np.array([f"t{i}" for i in range(8)])
+    holds = np.random.default_rng(1).random((50_000, 8)) < np.linspace(0, 0.6, 8)
+    # A word that only one document holds is miscounted by any sample, scaled up or not.
+    holds[-1, 0] = True
+    in_items = np.eye(8) + np.eye(8, k=1) > 0
+    items = [" ".join(np.resize(terms[row], 16)) for row in in_items]
+    pq.write_table(pa.table({"item_id": range(len(items)), "text": items}), tmp_path / "benchmark.parquet")
+    indexes, fit = [], decontamination.benchmark_indexes
+    monkeypatch.setattr(decontamination, "benchmark_indexes", lambda *given: indexes.extend(fit(*given)) or indexes)
+    docs = documents(spark, enumerate(" ".join(["other", *terms[row]]) for row in holds))
+    assert corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).count() == len(holds)
+
+    idf = np.log((len(holds) + PRIOR_PASSAGES) / (holds.sum(axis=0) + 1))
+    passages = np.vstack([in_items, holds * np.sqrt(decontamination.CORPUS_WEIGHT * len(items) / len(holds))]) * idf
+    _, values, directions = np.linalg.svd(passages, full_matrices=False)
+    exact = idf[:, None] * directions.T / np.sqrt(np.maximum(values**2, np.median(values**2)))
+    (space,) = (index.space for index in indexes)
+    fitted = space.term_vectors[space.terms(Words.of(pa.array(terms)))]
+    assert fitted @ fitted.T == pytest.approx(exact @ exact.T, abs=1e-5)
+
+
 def test_every_stage_takes_effect_and_spares_clean_documents(spark, sample_data, tmp_path):
     given = queries.read(spark, sample_data, "documents")
     odd = given.limit(1).selectExpr("NULL", "explode(array(NULL, '', text, text))", "NULL", "NULL", "NULL")
