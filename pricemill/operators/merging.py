@@ -2,17 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricemill.functions.columns import any_of
 from pricemill.operators.joins import broadcast_if_small
 from pricemill.schemas import BAR_KEY, NUMBER_FIELDS
+from pricemill.session import partition_count
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, nulls included, and the stored rows whose key they don't have."""
-    replaced = broadcast_if_small(incoming.select(*key))
-    return stored.join(replaced, list(key), "left_anti").select(stored.columns).unionByName(incoming)
+def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], gather_by: Column | None = None) -> DataFrame:
+    """The incoming rows, nulls included, and the stored rows whose key they don't have. A null matches no key.
+
+    ``gather_by`` is a value that follows from the key, such as its month. With it, both sides are shuffled
+    together into even ranges of that value and the key. That one shuffle brings equal keys together and
+    leaves the result ready to be written by that value.
+    """
+    if gather_by is None:
+        replaced = broadcast_if_small(incoming.select(*key))
+        return stored.join(replaced, list(key), "left_anti").select(stored.columns).unionByName(incoming)
+    both = stored.withColumn("is_incoming", F.lit(False)).unionByName(incoming.withColumn("is_incoming", F.lit(True)))
+    order = [gather_by, *key]
+    return (
+        both.repartitionByRange(partition_count(both), *order)
+        .sortWithinPartitions(order)
+        .withColumn("has_incoming", F.max("is_incoming").over(Window.partitionBy(order)))
+        .where(F.col("is_incoming") | ~F.col("has_incoming") | any_of(map(F.isnull, key)))
+        .select(stored.columns)
+    )
 
 
 def missing_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

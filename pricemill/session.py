@@ -1,5 +1,6 @@
 """Session set-up and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITION_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# What Spark's rows set aside for each column.
+COLUMN_BYTES = 8
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partition_count(rows: DataFrame) -> int:
+    """About how many shuffle partitions of Spark's advisory size a cheaply read frame fills."""
+    spark = rows.sparkSession
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(PARTITION_SIZE_SETTING))
+    return max(math.ceil(rows.count() * len(rows.columns) * COLUMN_BYTES / size), 1)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

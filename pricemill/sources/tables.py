@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from pricemill.functions.dates import month_of
+from pricemill.operators.joins import fits_broadcast
 from pricemill.operators.merging import missing_rows, upsert
 from pricemill.session import no_rows
 from pricemill.sources.folders import Folder, Location
@@ -127,17 +128,25 @@ class Table:
         current = self.manifest()
         self._commit(current, missing_rows(self.read_months_of(rows, current), rows, self.key))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the months that ``rows`` touch, and no others, as ``combine(stored, rows)``."""
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], gathered: bool = False
+    ) -> None:
+        """Rewrite the months that ``rows`` touch, and no others, as ``combine(stored, rows)``.
+
+        If ``combine`` leaves its result ``gathered`` by month, that is written without another shuffle.
+        """
         current = self.manifest()
         if parts := self._parts_of(rows):
             touched = current.parts.keys() & parts
             combined = combine(self._read(current, touched), rows.select(self.schema.names))
-            self._commit(current, combined, touched, revised_in=current.version + 1)
+            self._commit(current, combined, touched, gathered, revised_in=current.version + 1)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of any stored rows with their keys."""
-        self.merge(rows, lambda stored, incoming: upsert(stored, incoming, self.key))
+        # With too many keys to broadcast, a join would shuffle the stored rows and the write would do so again.
+        gathered = bool(self.date_column) and not self.is_empty() and not fits_broadcast(rows.select(*self.key))
+        month = month_of(self.date_column) if gathered else None
+        self.merge(rows, lambda stored, incoming: upsert(stored, incoming, self.key, month), gathered)
 
     def record_inputs(self, versions: dict[str, int] | None) -> None:
         """Note which versions of other tables this one now reflects, so that a later run can skip what they held."""
@@ -191,11 +200,15 @@ class Table:
         months = rows.select(month_of(self.date_column)).distinct().collect()
         return {part for (month,) in months for part in (month.isoformat(), UNPARTITIONED)}
 
-    def _commit(self, base: Manifest, rows: DataFrame, replaced: Collection[str] = (), **changes: object) -> None:
+    def _commit(
+        self, base: Manifest, rows: DataFrame, replaced: Collection[str] = (), gathered: bool = False, **changes: object
+    ) -> None:
         rows = rows.select(self.schema.names).to(self.schema)
         parts = {part: folders for part, folders in base.parts.items() if part not in replaced}
         if self.date_column and parts.pop(UNPARTITIONED, None):
             rows = rows.union(self._read(base, [UNPARTITIONED]))
+        if gathered:
+            rows = rows.withColumn(MONTH, month_of(self.date_column))
         for part, folder in self._write(rows).items():
             parts[part] = [*parts.get(part, []), folder]
         if parts != base.parts:
@@ -229,10 +242,11 @@ class Table:
 
 
 def write_by_month(rows: DataFrame, date_column: str, order: Sequence[str], target: Folder) -> None:
-    """Add ``rows`` to the month folders of ``target``."""
-    # Rebalancing gathers small months into one task and splits large ones among many.
-    by_month = rows.withColumn(MONTH, month_of(date_column)).hint("rebalance", F.col(MONTH))
-    by_month.sortWithinPartitions(MONTH, *order).write.parquet(target.uri, mode="append", partitionBy=MONTH)
+    """Add ``rows`` to the month folders of ``target``. Rows that bring their ``MONTH`` count as gathered by it."""
+    if MONTH not in rows.columns:
+        # Rebalancing gathers small months into one task and splits large ones among many.
+        rows = rows.withColumn(MONTH, month_of(date_column)).hint("rebalance", F.col(MONTH))
+    rows.sortWithinPartitions(MONTH, *order).write.parquet(target.uri, mode="append", partitionBy=MONTH)
 
 
 def _has_rows(folder: Folder) -> bool:
