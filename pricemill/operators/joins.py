resume_ingest: don't rewrite months that a restart leaves unchanged

Symptom: resume_ingest wrote and read 203 MB of shuffle for 0.05 GB of input.
Evidence: The restarted load merged bars that were stored already, which shuffled and rewrote all 1.15 million stored bars (73 MB) to change none.
Fix: If a delivery's last day is stored as it is, compare the rest by key and row digest, and merge only the months with a new, different or repeated bar. Other deliveries are merged whole as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 1232 s, shuffle 4.04 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.29 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 239 -> 172 MB; at 6 GB of input CPU 4582 -> 4449 s, shuffle 24.60 -> 11.27 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 7.52 GB, longest task 16 -> 31 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1163 -> 1206 s, shuffle 4.04 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.29 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 239 -> 172 MB.

@@ -51,6 +51,11 @@ def matching_rows(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.join(broadcast_if_small(wanted.select(column).distinct()), column, "left_semi")
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, keep the ``rows`` that match ``keys``, or all if there are too many to broadcast."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def prior_close(announcements: DataFrame, bars: DataFrame) -> DataFrame:
     """As-of join: add the date and close of the symbol's last bar strictly before ``exec_date``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.functions.columns import any_of
-from pricemill.operators.joins import broadcast_if_small
+from pricemill.operators.joins import broadcast_if_small, narrowed_to
 from pricemill.schemas import BAR_KEY, NUMBER_FIELDS
 from pricemill.session import partition_count
 
@@ -56,6 +56,17 @@ def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str], compared: S
     return mark_changes(old, new, key, compared).where("change_type IS NOT NULL")
 
 
+def changed_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys at which an upsert could change anything: those that are new, have other values or are repeated.
+
+    Rows are compared by a 128-bit digest, so that their values need not be shuffled.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*stored.columns)))).alias("digest")
+    old, new = (rows.select(*key, digest) for rows in (narrowed_to(stored, incoming.select(*key)), incoming))
+    marked = mark_changes(old, new, key, ["digest"]).withColumn("copies", F.count("*").over(Window.partitionBy(*key)))
+    return marked.where("change_type IS NOT NULL OR copies > 1").select(*key)
+
+
 def price_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per stored number that upserting the incoming bars would change."""
     changes = [

@@ -48,13 +48,14 @@ def load_price_files(warehouse: Warehouse, folder: Folder, listing: DataFrame, o
 def upsert_bars(warehouse: Warehouse, raw: DataFrame, unreadable: DataFrame | None = None) -> DataFrame:
     """Clean raw rows and merge them into the stored bars. Returns the merged bars with their origin.
 
-    Rows without a usable key go to the rejects table, and so do the ``unreadable`` files.
+    Rows without a usable key go to the rejects table, and so do the ``unreadable`` files. A delivery that
+    is merged already, as after a stop, rewrites no bars.
     """
     bars, rejects = stage_bars(check_keys(raw))
     if unreadable is not None:
         rejects = rejects.unionByName(unreadable, allowMissingColumns=True)
     warehouse.write_rejects(rejects)
-    warehouse.bars.upsert(bars)
+    warehouse.bars.upsert(warehouse.bars.without_unchanged_months(bars))
     return bars
 
 

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from pricemill.functions.dates import month_of
+from pricemill.functions.dates import date_literal, month_of
 from pricemill.operators.joins import fits_broadcast
-from pricemill.operators.merging import missing_rows, upsert
+from pricemill.operators.merging import changed_keys, missing_rows, upsert
 from pricemill.session import no_rows
 from pricemill.sources.folders import Folder, Location
 
@@ -148,6 +148,24 @@ class Table:
         month = month_of(self.date_column) if gathered else None
         self.merge(rows, lambda stored, incoming: upsert(stored, incoming, self.key, month), gathered)
 
+    def without_unchanged_months(self, rows: DataFrame) -> DataFrame:
+        """Of ``rows`` that were upserted before, leave out the months that another upsert would not change.
+
+        Rows whose last day brings a change are taken for new, and all are kept without comparing the other days.
+        All are kept too while the table is adopted files, which the next write has to sort into months anyway.
+        """
+        if not self.date_column or self.is_empty() or UNPARTITIONED in self.manifest().parts:
+            return rows
+        last_day = rows.agg(F.max(self.date_column)).first()[0]
+        if last_day is None:
+            return rows
+        is_last = F.col(self.date_column) == date_literal(last_day)
+        stored = self.read_between(last_day, last_day).where(is_last)
+        if not changed_keys(stored, rows.where(is_last), self.key).isEmpty():
+            return rows
+        changed = self._parts_of(changed_keys(self.read_months_of(rows), rows, self.key))
+        return rows.where(month_of(self.date_column).cast("string").isin(changed))
+
     def record_inputs(self, versions: dict[str, int] | None) -> None:
         """Note which versions of other tables this one now reflects, so that a later run can skip what they held."""
         current = self.manifest()

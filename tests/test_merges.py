@@ -5,9 +5,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricemill.operators import joins
+from pricemill.plans.ingest import ingest_history
 from pricemill.schemas import BARS
 from pricemill.session import PARTITION_SIZE_SETTING
-from tests.builders import bar, day, frame, tuples
+from tests.builders import bar, day, frame, price_file, tuples, write_files
+from tests.interruptions import stop_while_writing
 from tests.test_scaling import plan_of
 
 
@@ -82,3 +84,30 @@ def test_a_large_upsert_shares_a_crowded_day_among_tasks_and_writes_few_files(
     file_rows = [count for _, count in files.groupBy("file").count().collect()]
     assert sum(file_rows) == 3600 and max(file_rows) < 1000 and len(file_rows) < 2 * 13
     assert (written_plans[-1].count("Exchange"), written_plans[-1].count("Sort ")) == (1, 1)
+
+
+def test_a_restarted_load_leaves_the_bars_that_it_has_merged(warehouse, tmp_path):
+    files = {"a.csv": price_file(("AAA", "2-Jan-24", 1), ("AAA", "1-Feb-24", 2), ("", "bad", 3))}
+    landing = write_files(tmp_path / "landing", files)
+    with stop_while_writing(warehouse.file_ledger):
+        ingest_history(warehouse, landing)
+    merged = warehouse.bars.manifest()
+    assert tuples(ingest_history(warehouse, landing), "close") == [(1.0,), (2.0,)]
+    assert warehouse.bars.manifest() == merged
+    assert tuples(warehouse.file_ledger.read(), "source_file") == [("a.csv",)]
+
+
+def test_only_months_that_an_upsert_would_not_change_are_left_out(spark, warehouse, either_size):
+    alike = [
+        bar("SAME", "2024-01-02", close=1.0),
+        bar("SAME", "2024-02-01", close=1.0),
+        bar(None, "2024-04-01"),
+        bar("TWICE", "2024-05-01"),
+        bar("SAME", "2024-12-02", close=float("nan")),
+    ]
+    stored = [bar("MOVED", "0987-06-05", open=1.0), bar("NUDGED", "2024-02-01", close=0.3), bar("TWICE", "2024-05-01")]
+    incoming = [bar("MOVED", "0987-06-05", high=1.0), bar("NUDGED", "2024-02-01", close=0.1 + 0.2)]
+    warehouse.bars.append(frame(spark, BARS, [*alike, *stored, bar("OTHER", "2024-01-02")]))
+    kept = warehouse.bars.without_unchanged_months(frame(spark, BARS, [*alike, *incoming, bar("NEW", "2024-06-03")]))
+    assert tuples(kept, "symbol") == [(None,), ("MOVED",), ("NEW",), ("NUDGED",), ("SAME",), ("TWICE",)]
+    assert warehouse.bars.without_unchanged_months(frame(spark, BARS, [])).isEmpty()
