@@ -9,7 +9,7 @@ from pricemill.operators.cleaning import check_keys, dedupe_bars, stage_bars
 from pricemill.operators.merging import missing_rows
 from pricemill.operators.progress import latest_watermark, pending_files
 from pricemill.operators.repair import rejected_price_rows, repair_rows
-from pricemill.schemas import ROW_KEY, SOURCED_BARS
+from pricemill.schemas import BAR_KEY, ROW_KEY, SOURCED_BARS
 from pricemill.session import materialize, no_rows
 from pricemill.sources.folders import FileSet, Folder, Location, list_files
 from pricemill.sources.price_files import PriceFiles, is_price_file, scan_bars_csv
@@ -65,11 +65,16 @@ def replay_rejects(warehouse: Warehouse) -> DataFrame:
     No stored bar changes and every reject stays logged. Outcomes are stored before the bars, so after a stop
     they stand and only the insert is done again. Unrepaired rows get another chance in every run.
     """
-    outcomes = warehouse.reject_outcomes
+    outcomes, bars_state = warehouse.reject_outcomes, warehouse.bars.manifest()
     settled = outcomes.read().where("status != 'UNREPAIRED'")
     rejected = missing_rows(settled, rejected_price_rows(warehouse.rejects.read()), ROW_KEY)
-    outcomes.upsert(materialize(repair_rows(rejected, warehouse.bars.read())))
-    warehouse.bars.insert_missing(dedupe_bars(outcomes.read().where("status = 'INSERTED'")))
+    judged = materialize(repair_rows(rejected, warehouse.bars.read()))
+    outcomes.upsert(judged)
+    # The repair has just found the new rows' keys missing, so only those of earlier runs are looked up again.
+    new, earlier = (rows.where("status = 'INSERTED'") for rows in (judged, settled))
+    rivals = earlier.join(new, BAR_KEY, "left_semi")
+    warehouse.bars.append_if_unchanged(dedupe_bars(new.unionByName(rivals)), bars_state)
+    warehouse.bars.insert_missing(dedupe_bars(earlier))
     return outcomes.read().select(*ROW_KEY, "symbol", "trade_date", "close", "status")
 
 

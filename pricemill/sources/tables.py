@@ -118,6 +118,10 @@ class Table:
         """Add ``rows`` without regard to keys."""
         self._commit(self.manifest(), rows)
 
+    def append_if_unchanged(self, rows: DataFrame, as_of: Manifest) -> None:
+        """Add ``rows`` that were found missing in the state ``as_of``. Raises if the table has changed since."""
+        self._commit(as_of, rows)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         current = self.manifest()

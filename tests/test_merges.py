@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricemill.operators import joins
-from pricemill.plans.ingest import ingest_history
+from pricemill.plans.ingest import ingest_history, replay_rejects
 from pricemill.schemas import BARS
 from pricemill.session import PARTITION_SIZE_SETTING
 from tests.builders import bar, day, frame, price_file, tuples, write_files
@@ -111,3 +111,34 @@ def test_only_months_that_an_upsert_would_not_change_are_left_out(spark, warehou
     kept = warehouse.bars.without_unchanged_months(frame(spark, BARS, [*alike, *incoming, bar("NEW", "2024-06-03")]))
     assert tuples(kept, "symbol") == [(None,), ("MOVED",), ("NEW",), ("NUDGED",), ("SAME",), ("TWICE",)]
     assert warehouse.bars.without_unchanged_months(frame(spark, BARS, [])).isEmpty()
+
+
+def test_a_replay_does_not_search_the_bars_again_for_the_gaps_that_it_found(warehouse, tmp_path, written_plans):
+    files = {
+        "20240103_a.csv": price_file(("AAA", "2-Jan-24", 1), ("AAA", "bad", 2), ("AAA", "bad", 2)),
+        "undated.csv": price_file(("", "", 3)),
+    }
+    ingest_history(warehouse, write_files(tmp_path / "landing", files))
+    written_plans.clear()
+    assert tuples(replay_rejects(warehouse), "status") == [("DUPLICATE",), ("INSERTED",), ("UNREPAIRED",)]
+    assert tuples(warehouse.bars.read(), "close") == [(1.0,), (2.0,)]
+    assert written_plans and not any("FileScan" in plan for plan in written_plans)
+
+
+def test_rows_of_a_stopped_replay_compete_with_later_ones_for_their_gaps(warehouse, tmp_path):
+    first = {"20240103_b.csv": price_file(("AAA", "bad", 1), ("BBB", "bad", 2), ("CCC", "bad", 3))}
+    later = {"20240103_a.csv": price_file(("AAA", "bad", 4)), "20240103_c.csv": price_file(("BBB", "bad", 5))}
+    ingest_history(warehouse, write_files(tmp_path / "landing", first))
+    with stop_while_writing(warehouse.bars):
+        replay_rejects(warehouse)
+    ingest_history(warehouse, write_files(tmp_path / "landing", later))
+    replay_rejects(warehouse)
+    assert tuples(warehouse.bars.read(), "symbol", "close") == [("AAA", 1.0), ("BBB", 5.0), ("CCC", 3.0)]
+
+
+def test_rows_found_missing_in_an_outdated_state_are_refused(spark, warehouse):
+    outdated, rows = warehouse.bars.manifest(), frame(spark, BARS, [bar("A", "2024-01-02")])
+    warehouse.bars.append(rows)
+    with pytest.raises(RuntimeError, match="another job"):
+        warehouse.bars.append_if_unchanged(rows, outdated)
+    assert warehouse.bars.read().count() == 1
