@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from pricemill.operators.joins import broadcast_if_small
+from pricemill.operators.joins import broadcast_if_small, fits_broadcast, narrowed_to
 from pricemill.operators.merging import missing_rows
 from pricemill.operators.universe import member_symbols, select_universe
 from pricemill.plans.indicators import update_indicators
@@ -38,7 +38,11 @@ def build_universe(warehouse: Warehouse, symbols: Symbols | None = None) -> None
     if not warehouse.universe_raw.is_empty():
         stored = warehouse.universe_raw.read_months_of(candidates)
         missing = materialize(missing_rows(stored, candidates.select(BAR_KEY), BAR_KEY))
-        candidates = warehouse.bars.read_months_of(missing).join(broadcast_if_small(missing), BAR_KEY, "left_semi")
+        bars = warehouse.bars.read_months_of(missing)
+        if not fits_broadcast(missing):
+            # The join below will shuffle whole bars, and only those of members can match.
+            bars = narrowed_to(bars, warehouse.members.read())
+        candidates = bars.join(broadcast_if_small(missing), BAR_KEY, "left_semi")
     warehouse.universe_raw.append(candidates)
     warehouse.universe_raw.record_inputs(inputs)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pricemill.operators import joins
 from pricemill.plans.ingest import ingest_history, replay_rejects
+from pricemill.plans.universe import build_universe
 from pricemill.schemas import BARS
 from pricemill.session import PARTITION_SIZE_SETTING
 from tests.builders import bar, day, frame, price_file, tuples, write_files
@@ -142,3 +143,13 @@ def test_rows_found_missing_in_an_outdated_state_are_refused(spark, warehouse):
     with pytest.raises(RuntimeError, match="another job"):
         warehouse.bars.append_if_unchanged(rows, outdated)
     assert warehouse.bars.read().count() == 1
+
+
+def test_only_members_bars_are_shuffled_to_fill_many_gaps(spark, warehouse, no_broadcasts, monkeypatch, written_plans):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    bars = [bar(symbol, f"2024-01-{n:02d}", close=1.0) for symbol in ("MEMBER", "OTHER", None) for n in range(1, 31)]
+    warehouse.bars.append(frame(spark, BARS, [*bars, bars[1]]))
+    warehouse.universe_raw.append(frame(spark, BARS, [bar("MEMBER", "2024-01-01", close=2.0)]))
+    build_universe(warehouse, ["MEMBER", "MEMBER", None])
+    assert tuples(warehouse.universe_raw.read(), "symbol", "close") == [*[("MEMBER", 1.0)] * 30, ("MEMBER", 2.0)]
+    assert "BroadcastHashJoin" in written_plans[-1].partition("Exchange hashpartitioning(symbol")[2]
